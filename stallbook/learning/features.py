@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.logic import or_zero
-from stallbook.functions.text import ascii_lower
 from stallbook.sources.scratch import materialize
 
+# The highest price that the column holds. Sellers enter it when they have no price yet.
+PLACEHOLDER_PRICE = "9999999999.99"
 
-def title_words(title: Column | str) -> Column:
-    """The distinct words of a whole title in order of appearance, with ASCII letters in lower case."""
-    return F.array_distinct(F.regexp_extract_all(ascii_lower(title), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+
+def is_usable_price(price: str) -> Column:
+    """Whether a column holds a price that someone could be meant to pay."""
+    return F.expr(f"{price} > 0 AND {price} < {PLACEHOLDER_PRICE}")
 
 
 def track_record(examples: DataFrame, keys: Sequence[str], target: Column | str) -> DataFrame:
@@ -21,15 +23,21 @@ def track_record(examples: DataFrame, keys: Sequence[str], target: Column | str)
 
 
 def with_track_record(
-    rows: DataFrame, record: DataFrame, name: str, prior: Column, strength: float, own_target: Column | None = None
+    rows: DataFrame, record: DataFrame, name: str, prior: float, strength: float, own_target: str | None = None
 ) -> DataFrame:
     """Add as ``name`` the mean target of the row's key, pulled toward ``prior`` as if by ``strength`` examples.
 
-    Training rows pass ``own_target`` to leave themselves out, so that the feature doesn't leak their label.
+    Training rows name their ``own_target`` to leave themselves out, so that the feature doesn't leak their label.
     """
     past_sum, past_count = or_zero("past_sum"), or_zero("past_count")
-    if own_target is not None:
-        past_sum, past_count = past_sum - own_target, past_count - 1
+    if own_target:
+        past_sum, past_count = past_sum - F.col(own_target), past_count - 1
     keys = [column for column in record.columns if column not in ("past_sum", "past_count")]
     shrunk_mean = (past_sum + prior * strength) / (past_count + strength)
     return rows.join(record, keys, "left").withColumn(name, shrunk_mean).drop("past_sum", "past_count")
+
+
+def in_fixed_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """Store the rows laid out by unique keys, so that a seeded algorithm draws the same ones in every run."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))

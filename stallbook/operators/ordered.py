@@ -34,7 +34,7 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     settings = rows.sparkSession.conf
     limit = int(settings.get(HOT_GROUP_SETTING, str(_HOT_GROUP_ROWS)))
     # A hash collision merely slices an ordinary group as well.
-    group_hash = F.xxhash64(*keys)
+    group_hash = F.xxhash64(*keys) if keys else F.lit(0)
     hot_groups, size = materialize_measured(
         rows.groupBy(group_hash.alias("hot_hash")).count().where(F.col("count") > limit),
         groups=F.count("*"),

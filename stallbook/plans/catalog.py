@@ -7,9 +7,21 @@ from string import Template
 
 from pyspark.sql import DataFrame
 
-from stallbook.plans import changes, customers, estimates, listings, orders, purchases, quality, sellers, snapshots, streams
-
-AREAS = (sellers, purchases, snapshots, listings, orders, customers, changes, quality, streams, estimates)
+from stallbook.plans import (
+    changes,
+    customers,
+    estimates,
+    listings,
+    models,
+    orders,
+    purchases,
+    quality,
+    sellers,
+    snapshots,
+    streams,
+)
+
+AREAS = (sellers, purchases, snapshots, listings, orders, customers, changes, quality, streams, estimates, models)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
