@@ -75,7 +75,7 @@ def _tastes(history: DataFrame) -> DataFrame:
         HashingTF(inputCol="categories", outputCol="bought", numFeatures=CATEGORY_BUCKETS),
         IDF(inputCol="bought", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=TASTES, maxIter=8, seed=0, predictionCol="taste"),
+        KMeans(k=TASTES, maxIter=8, seed=0, solver="row", predictionCol="taste"),
     ]
     return materialize(Pipeline(stages=stages).fit(profiles).transform(profiles).select("buyer_id", "taste"))
 
@@ -104,7 +104,7 @@ def _from_overall_ranking(candidates: DataFrame, closed: DataFrame, buyers: Data
 
     A buyer to whom n listings are closed finds them within the first n + k places.
     """
-    popularity = materialize(candidates.groupBy("item_id").agg((-F.sum("weight")).alias("most_popular_first")))
+    popularity = candidates.groupBy("item_id").agg((-F.sum("weight")).alias("most_popular_first"))
     ranking = scan_groups(popularity, [], ["most_popular_first", "item_id"], place=running_total(F.lit(1)))
     closed = closed.join(buyers, "buyer_id", "left_semi")
     places = (

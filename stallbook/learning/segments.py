@@ -49,7 +49,7 @@ def segment_buyers(orders: DataFrame, as_of: date, currency: str, segments: int
     # The grid doesn't grow with the number of buyers, so repeated passes and several starts cost little.
     grid = in_fixed_order(buyers.groupBy(cell.alias("cell")).count().withColumn("features", array_to_vector("cell")), "cell")
     fits = in_parallel(
-        orders.sparkSession, lambda seed: KMeans(k=segments, weightCol="count", seed=seed, tol=0.02).fit(grid), range(STARTS)
+        orders.sparkSession, lambda seed: KMeans(k=segments, weightCol="count", seed=seed, tol=0.02, solver="row").fit(grid), range(STARTS)
     )
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     spends = [centre[MEASURES.index("spend")] for centre in model.clusterCenters()]

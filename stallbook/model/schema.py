@@ -2,15 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.times import moment
-
-# As a field's default: the time of the run that inserts the row.
-RUN_TIME = object()
+# As a field's default: the time at which the row is inserted.
+NOW = object()
 
 
 @dataclass(frozen=True)
@@ -64,12 +61,12 @@ class Table:
         """The rows as they are stored: the declared fields, then the generated columns."""
         return rows.select(*self.columns, *(compute().alias(column.name) for column, compute in self.generated.items()))
 
-    def with_defaults(self, rows: DataFrame, run_time: datetime) -> DataFrame:
+    def with_defaults(self, rows: DataFrame, now: Column) -> DataFrame:
         """Add the fields that the rows omit, each with its default. A null that is given stays null."""
         given = set(rows.columns)
         return rows.withColumns(
             {
-                column.name: moment(run_time) if column.default is RUN_TIME else F.lit(column.default).cast(column.type)
+                column.name: now if column.default is NOW else F.lit(column.default).cast(column.type)
                 for column in self.fields
                 if column.name not in given
             }

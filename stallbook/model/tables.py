@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import MONEY, ORDER_TOTAL, final_price, total_amount
 from stallbook.functions.times import TIMESTAMP, month_label
-from stallbook.model.schema import RUN_TIME, Field, Table, fields, text
+from stallbook.model.schema import NOW, Field, Table, fields, text
 
 
 def _id(name: str) -> Field:
@@ -16,8 +16,8 @@ def _order_month() -> Column:
     return F.coalesce(month_label("created_at"), F.lit("unknown"))
 
 
-_CREATED_AT = Field("created_at", TIMESTAMP, default=RUN_TIME)
-_AUDIT = (_CREATED_AT, Field("updated_at", TIMESTAMP, default=RUN_TIME), text("updated_by", 50))
+_CREATED_AT = Field("created_at", TIMESTAMP, default=NOW)
+_AUDIT = (_CREATED_AT, Field("updated_at", TIMESTAMP, default=NOW), text("updated_by", 50))
 _DELETED_AT = Field("deleted_at", TIMESTAMP)
 
 # A user, who may both buy and sell. ``dni`` is the national id number.

@@ -173,7 +173,7 @@ def reciprocal_trades(orders: DataFrame) -> DataFrame:
     mutual = trades.groupBy(*pair).agg(F.expr("min(a_buys) <> max(a_buys) AS is_mutual")).where("is_mutual")
     # The closest orders in opposite directions are always neighbours in time, so no others are compared.
     timeline = scan_groups(
-        materialize(join_summary(trades, mutual, pair, "left_semi")),
+        join_summary(trades, mutual, pair, "left_semi"),
         pair,
         ["created_at", "order_id"],
         previous=preceding(F.struct("a_buys", "created_at")),

@@ -26,13 +26,20 @@ _HOT_GROUP_ROWS = 50_000
 _MAX_BROADCAST_GROUPS = 500_000
 
 
-def split_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_hot_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rescan: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of hot groups (None if there are none) with a ``slice_id``.
 
-    Slice ids never decrease along a group's order. Finding the hot groups costs one counting pass.
+    Slice ids never decrease along a group's order. The rows are read more than once, so they are stored
+    first, unless ``rescan`` says that they come straight from files and are cheaper to read again.
     """
     settings = rows.sparkSession.conf
     limit = int(settings.get(HOT_GROUP_SETTING, str(_HOT_GROUP_ROWS)))
+    if not rescan:
+        rows, total = materialize_measured(rows, rows=F.count("*"))
+        if total["rows"] <= limit:
+            return rows, None
     # A hash collision merely slices an ordinary group as well.
     group_hash = F.xxhash64(*keys) if keys else F.lit(0)
     hot_groups, size = materialize_measured(
@@ -113,9 +120,11 @@ def following(value: Column) -> Scan:
     )
 
 
-def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+def scan_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rescan: bool = False, **scans: Scan
+) -> DataFrame:
     """Add one column per scan, each computed along ``order`` within the groups of ``keys``."""
-    ordinary, hot = split_hot_groups(rows, keys, order)
+    ordinary, hot = split_hot_groups(rows, keys, order, rescan)
     scanned = _scan_within(ordinary, keys, order, scans)
     return scanned if hot is None else scanned.unionByName(_scan_slices(hot, keys, order, scans))
 
@@ -135,7 +144,7 @@ def _scan_slices(hot: DataFrame, keys: Sequence[str], order: Sequence[str], scan
     )
     within = _scan_within(join_slices(hot, carried, keys), [*keys, SLICE], order, scans)
     resumed = {name: scan.resume(F.col(name), F.col(f"carried.{name}")) for name, scan in scans.items()}
-    return within.withColumns(resumed).drop("carried")
+    return within.withColumns(resumed).drop("carried", SLICE)
 
 
 def as_of_join(
@@ -146,6 +155,7 @@ def as_of_join(
     state_order: Sequence[str],
     name: str,
     inclusive: bool = True,
+    rescan: bool = False,
 ) -> DataFrame:
     """Add to each event, as the struct ``name``, the last state of its keys up to the event's time.
 
@@ -167,5 +177,6 @@ def as_of_join(
             ),
         ]
     )
-    merged = scan_groups(timeline, keys, ["at_time", "at_side", "at_id"], **{name: preceding(F.col("new_state"))})
+    order = ["at_time", "at_side", "at_id"]
+    merged = scan_groups(timeline, keys, order, rescan, **{name: preceding(F.col("new_state"))})
     return merged.where(F.col("at_side") == event_side).select(*events.columns, name)

@@ -124,6 +124,7 @@ def price_against_snapshot(orders: DataFrame, snapshots: DataFrame) -> DataFrame
         state_order=["snapshot_date", "snapshot_id"],
         name="snapshot",
         inclusive=False,
+        rescan=True,
     )
     return matched.where("snapshot IS NOT NULL").selectExpr(
         "order_id",

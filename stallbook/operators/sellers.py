@@ -19,7 +19,6 @@ from stallbook.operators import hierarchy
 from stallbook.operators.filters import completed, created_in, dated, live, paid_sales
 from stallbook.operators.keyed import top_k
 from stallbook.operators.ordered import group_total, running_total, scan_groups
-from stallbook.sources.scratch import materialize
 
 # What the sales team's two standing reports cover unless told otherwise.
 MOBILE_PHONES = "Celulares y Smartphones"
@@ -81,7 +80,7 @@ def birthday_calendar(
         .when(this_year >= as_of, this_year)
         .otherwise(F.add_months("birth_date", months_to_this_year + 12))
     )
-    sellers = materialize(
+    sellers = (
         live(customers)
         .select("customer_id", "birth_date", next_birthday.alias("next_birthday"))
         .join(counts.withColumn("most_sales_first", -F.col(heading)), "customer_id")
@@ -220,9 +219,7 @@ def monthly_growth(orders: DataFrame) -> DataFrame:
 
 def revenue_concentration(orders: DataFrame) -> DataFrame:
     """Rank all sellers within each currency. Tier A makes the first 80% of revenue, B the next 15%, C the rest."""
-    sellers = materialize(
-        paid_sales(orders).groupBy("currency", "seller_id").agg(revenue().alias("revenue")).where("revenue > 0")
-    )
+    sellers = paid_sales(orders).groupBy("currency", "seller_id").agg(revenue().alias("revenue")).where("revenue > 0")
     ranked = scan_groups(
         sellers.withColumn("most_revenue_first", -F.col("revenue")),
         ["currency"],
@@ -257,9 +254,8 @@ def fulfilment(orders: DataFrame) -> DataFrame:
     deliveries = orders.where(is_timed).select(
         "seller_id", "order_id", hours_between("created_at", "delivered_at").alias("hours")
     )
-    ranked = scan_groups(
-        deliveries, ["seller_id"], ["hours", "order_id"], place=running_total(F.lit(1)), size=group_total(F.lit(1))
-    )
+    counters = {"place": running_total(F.lit(1)), "size": group_total(F.lit(1))}
+    ranked = scan_groups(deliveries, ["seller_id"], ["hours", "order_id"], rescan=True, **counters)
     percentiles = ranked.groupBy("seller_id").agg(
         F.expr("min(hours) FILTER (WHERE place * 2 >= size) AS median_hours"),
         F.expr("min(hours) FILTER (WHERE place * 10 >= size * 9) AS p90_hours"),

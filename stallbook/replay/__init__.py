@@ -1,0 +1,9 @@
+"""All five feeds applied in one order of arrival, with the result that one-by-one processing would give.
+
+A message makes one *statement* per row that it names. A statement's ``turn`` sorts it among all the others,
+and it takes effect completely or not at all. Statements on one row are a sorted scan of that row. What ties
+different rows together is only whether a key is taken or a row is still referred to, and such conflicts are
+rare. So Spark guesses which statements they refuse, works out in parallel what follows, and corrects the
+guess until it confirms itself. A statement depends only on earlier ones, so each pass puts at least the
+earliest mistake right, and the one guess that confirms itself is the serial result.
+"""

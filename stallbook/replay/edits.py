@@ -1,0 +1,140 @@
+"""Field updates, soft deletes and registrations, once it is known when which rows were erased."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stallbook.functions.logic import first_label
+from stallbook.functions.money import amounts_overflow
+from stallbook.model.rules import LIVE_PRIMARY, Unique, rules_of
+from stallbook.model.tables import ADDRESSES, CUSTOMERS, ITEMS, ORDERS, PHONES
+from stallbook.operators.keyed import flag_known, join_summary, union_all
+from stallbook.operators.ordered import preceding, scan_groups
+from stallbook.operators.updates import ORDER_NUMBERS, parse_value
+from stallbook.operators.validation import Tables
+from stallbook.replay.conflicts import obstacles, revise, subject
+from stallbook.replay.statements import ROW, on
+from stallbook.replay.trade import STILL_REFERENCED
+from stallbook.sources.scratch import materialize, materialize_measured
+
+_CUSTOMER_KEYS = rules_of(CUSTOMERS, Unique)
+_PRIMARY_CONTACT_KEYS = [rule for table in (ADDRESSES, PHONES) for rule in rules_of(table, Unique) if rule.among == LIVE_PRIMARY]
+# Each of an order's three charges is below 10^10, so goods worth less than this can't overflow 10^12.
+_SAFE_GOODS_VALUE = 10**12 - 3 * 10**10
+
+
+def refuse_missing_rows(statements: DataFrame, trade: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Refuse the statements whose row doesn't exist at their turn, and the hard deletes that are ``blocked``."""
+    statements = flag_known(statements, "turn", blocked, "is_blocked")
+    erased = (
+        statements.where("operation = 'HARD_DELETE' AND reason IS NULL AND is_stored AND NOT is_blocked")
+        .groupBy(ROW)
+        .agg(F.min("turn").alias("erased_at"))
+    )
+    erased_owners = erased.where(F.col("table_name") == CUSTOMERS.name).selectExpr(
+        "row_id AS owner_id", "erased_at AS owner_erased_at"
+    )
+    listings = trade.where(on(ITEMS) & F.expr("operation <> 'UPSERT'")).select("turn", "was_listed")
+    exists = F.expr("coalesce(was_listed, is_stored AND (turn > least(erased_at, owner_erased_at)) IS NOT TRUE, false)")
+    refusal = first_label({"unknown_row": ~exists, STILL_REFERENCED: F.col("is_blocked")})
+    return (
+        join_summary(join_summary(statements, erased, ROW), erased_owners, "owner_id")
+        .join(listings, "turn", "left")
+        .withColumn("reason", F.coalesce("reason", refusal))
+        .drop("is_blocked", "erased_at", "owner_erased_at", "was_listed")
+    )
+
+
+def key_clashes(tables: Tables, statements: DataFrame, forms: DataFrame) -> DataFrame:
+    """The otherwise valid statements and forms that want an email, national id or primary place that is taken."""
+    moves = _key_moves(tables, statements, forms)
+    contested = (
+        moves.groupBy("subject")
+        .agg(F.expr("min(holder) <> max(holder) AND count(turn) > 0 AS is_contested"))
+        .where("is_contested")
+    )
+    rivals = join_summary(moves, contested, "subject", "left_semi").select("rule", "holder").distinct()
+    moves = materialize(join_summary(moves, rivals, ["rule", "holder"], "left_semi"))
+
+    guess = moves.selectExpr("turn", "rule AS obstacle").limit(0)
+    while True:
+        held = preceding(F.expr("IF(obstacle IS NULL, struct(subject), NULL)"))
+        changes = scan_groups(moves.join(guess, "turn", "left"), ["rule", "holder"], ["turn"], held=held).where(
+            "NOT subject <=> held.subject"
+        )
+        entries = changes.where("obstacle IS NULL").selectExpr("turn", "stack(2, subject, 1, held.subject, -1) AS (subject, delta)")
+        found = obstacles(entries.dropna(subset="subject"), changes.dropna(subset=["turn", "subject"]))
+        guess, mistakes = revise(guess, found)
+        if mistakes is None:
+            return guess
+
+
+def _key_moves(tables: Tables, statements: DataFrame, forms: DataFrame) -> DataFrame:
+    """From which ``turn`` on each ``holder`` row has which ``subject`` under a unique ``rule``; null gives one up."""
+
+    def moves(rows: DataFrame, holder: str, rule: Unique, value: Column) -> DataFrame:
+        turn = ["turn"] if "turn" in rows.columns else []
+        return rows.select(
+            *turn, F.lit(rule.name).alias("rule"), F.col(holder).alias("holder"), subject(rule.name, value).alias("subject")
+        )
+
+    found = []
+    for rule in _CUSTOMER_KEYS:
+        (column,) = rule.columns
+        changes = statements.where(on(CUSTOMERS) & F.expr(f"operation = 'HARD_DELETE' OR column_name = '{column}'"))
+        found += [moves(rows, "customer_id", rule, F.col(column)) for rows in (forms, tables[CUSTOMERS])]
+        found.append(moves(changes, "row_id", rule, F.col("new_value")))
+    for rule in _PRIMARY_CONTACT_KEYS:
+        changes = statements.where(on(rule.table) & F.expr("is_primary AND operation <> 'UPDATE'"))
+        found.append(moves(tables[rule.table].where(rule.among), rule.table.key, rule, F.col("customer_id")))
+        found.append(moves(changes, "row_id", rule, F.expr("IF(operation = 'RESTORE', owner_id, NULL)")))
+    return materialize(union_all(found))
+
+
+def overflows(statements: DataFrame) -> DataFrame:
+    """The otherwise valid updates after which their order's total or final price would be too large to store."""
+    new_values = {name: parse_value(ORDERS, name, F.col("new_value")) for name in ORDER_NUMBERS}
+    sets = {name: F.col("column_name") == name for name in ORDER_NUMBERS}
+    updates = statements.where(on(ORDERS) & F.col("column_name").isin(*ORDER_NUMBERS))
+    most_units = F.greatest(F.abs(F.col("quantity").cast("bigint")), F.when(sets["quantity"], new_values["quantity"]))
+    at_risk = updates.where(most_units * F.abs("unit_price") >= _SAFE_GOODS_VALUE).select("row_id").distinct()
+    updates = join_summary(updates, at_risk, "row_id", "left_semi").withColumn("is_refused", F.lit(False))
+
+    last_values = {
+        f"last_{name}": preceding(F.when(sets[name] & ~F.col("is_refused"), F.struct(new_values[name].alias("value"))))
+        for name in ORDER_NUMBERS
+    }
+    terms_after = {
+        name: F.when(sets[name], new_values[name]).otherwise(F.expr(f"IF(last_{name} IS NULL, {name}, last_{name}.value)"))
+        for name in ORDER_NUMBERS
+    }
+    while True:
+        judged = (
+            scan_groups(updates, ["row_id"], ["turn"], **last_values)
+            .withColumn("update", F.struct(*updates.drop("is_refused", "was_refused").columns))
+            .withColumns(terms_after)
+            .select("update.*", F.col("is_refused").alias("was_refused"), amounts_overflow().alias("is_refused"))
+        )
+        updates, counts = materialize_measured(judged, mistakes=F.expr("count_if(is_refused <> was_refused)"))
+        if not counts["mistakes"]:
+            return updates.where("is_refused").select("turn", F.lit("amount_overflow").alias("obstacle"))
+
+
+def with_outcomes(statements: DataFrame, new_listings: DataFrame) -> DataFrame:
+    """Add each statement's ``outcome``. A soft delete or restore that finds its row in that state is ``unchanged``."""
+    toggles = statements.where("reason IS NULL AND operation IN ('SOFT_DELETE', 'RESTORE')").selectExpr(
+        "turn", *ROW, "is_deleted", "operation = 'SOFT_DELETE' AS deletes"
+    )
+    births = new_listings.selectExpr("turn", "turn.table_name", "item_id AS row_id", "false AS deletes")
+    history = scan_groups(union_all([toggles, births]), ROW, ["turn"], was_deleted=preceding(F.col("deletes")))
+    repeats = history.where("deletes = coalesce(was_deleted, is_deleted)").select("turn")
+    outcome = first_label(
+        {
+            "rejected": F.isnotnull("reason"),
+            "unchanged": F.col("is_repeat"),
+            "updated": F.expr("operation = 'UPDATE'"),
+            "deleted": F.expr("operation = 'SOFT_DELETE'"),
+            "restored": F.expr("operation = 'RESTORE'"),
+        },
+        otherwise="erased",
+    )
+    return flag_known(statements, "turn", repeats, "is_repeat").withColumn("outcome", outcome).drop("is_repeat")

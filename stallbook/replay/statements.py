@@ -1,0 +1,110 @@
+"""Turning messages into statements, and what applied statements make of a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stallbook.functions.logic import any_true, first_label
+from stallbook.model.schema import Table
+from stallbook.model.tables import (
+    ADDRESSES,
+    CATEGORIES,
+    CUSTOMERS,
+    DELETE_REQUESTS,
+    FIELD_UPDATES,
+    ITEMS,
+    ORDERS,
+    PHONES,
+    STORED_TABLES,
+)
+from stallbook.operators.deletes import OPERATIONS
+from stallbook.operators.keyed import union_all
+from stallbook.operators.updates import EDITABLE_COLUMNS, ORDER_NUMBERS, value_fault
+from stallbook.operators.validation import Tables
+
+ROW = ["table_name", "row_id"]
+
+_IS_DELETED = "deleted_at IS NOT NULL AS is_deleted"
+_CONTACT_FACTS = (_IS_DELETED, "customer_id AS owner_id", "is_primary")
+_STORED_FACTS = {
+    CUSTOMERS: (_IS_DELETED,),
+    ADDRESSES: _CONTACT_FACTS,
+    PHONES: _CONTACT_FACTS,
+    CATEGORIES: ("nullif(parent_id, category_id) AS parent_id",),
+    ITEMS: (_IS_DELETED,),
+    ORDERS: (*ORDER_NUMBERS, "unit_price", *ORDERS.partition_by),
+}
+
+
+def on(table: Table) -> Column:
+    """Whether a statement is on the table."""
+    return F.col("turn.table_name") == table.name
+
+
+def with_turn(messages: DataFrame, feed: Table, table_name: Column | str) -> DataFrame:
+    """Add ``turn``: by time of arrival, and at equal times by the name of the feed, the id and the table."""
+    parts = {"feed": F.lit(feed.name), "message_id": F.col(feed.key), "table_name": F.lit(table_name)}
+    return messages.withColumn("turn", F.struct("received_at", *(part.alias(name) for name, part in parts.items())))
+
+
+def _per_named_row(messages: DataFrame, feed: Table) -> DataFrame:
+    """One statement per distinct message and row that it names, or one without a row if it names none."""
+    rows = (
+        F.when(F.isnotnull(table.key), F.struct(F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id")))
+        for table in STORED_TABLES
+        if table.key in feed.columns
+    )
+    named = messages.distinct().select("*", F.inline_outer(F.array_compact(F.array(*rows))))
+    return with_turn(named, feed, F.col("table_name"))
+
+
+def row_statements(updates: DataFrame, delete_requests: DataFrame, tables: Tables) -> DataFrame:
+    """Field updates and delete requests as statements, each with a few facts about its row as it is stored.
+
+    ``reason`` is set on a statement that is wrong whatever the tables hold.
+    """
+    value_faults = (F.when(on(table), value_fault(table, columns)) for table, columns in EDITABLE_COLUMNS.items())
+    update_fault = F.when(F.isnull("row_id"), "no_id").otherwise(F.coalesce(*value_faults))
+    delete_fault = first_label(
+        {
+            "unknown_operation": ~any_true(F.col("operation").isin(*OPERATIONS)),
+            "no_id": F.isnull("row_id"),
+            "not_soft_deletable": on(CATEGORIES) & (F.col("operation") != "HARD_DELETE"),
+        }
+    )
+    statements = [
+        _per_named_row(updates, FIELD_UPDATES)
+        .withColumns({"reason": update_fault, "operation": F.lit("UPDATE")})
+        .select("turn", *ROW, "operation", "reason", "column_name", "new_value", "updated_by"),
+        _per_named_row(delete_requests, DELETE_REQUESTS)
+        .withColumn("reason", delete_fault)
+        .select("turn", *ROW, "operation", "reason", "requested_at"),
+    ]
+    stored = (
+        tables[table].selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS row_id", "true AS is_stored", *facts)
+        for table, facts in _STORED_FACTS.items()
+    )
+    return union_all(statements).join(union_all(stored), ROW, "left")
+
+
+def apply_effects(stored: DataFrame, table: Table, effects: Sequence[DataFrame]) -> DataFrame:
+    """The table after applied statements, each a ``turn``, a ``row_id`` and the columns that it sets.
+
+    The last value of each column holds, and a row is stamped with the arrival of its last statement.
+    """
+
+    def versioned(statements: DataFrame) -> DataFrame:
+        stamped = statements.withColumn("updated_at", F.col("turn.received_at"))
+        names = [name for name in stamped.columns if name in table.columns]
+        values = (F.struct("turn", F.col(name).alias("value")).alias(f"last_{name}") for name in names)
+        return stamped.select(F.col("row_id").alias(table.key), *values)
+
+    versions = union_all(map(versioned, effects))
+    last = versions.groupBy(table.key).agg(*(F.max(name).alias(name) for name in versions.columns[1:]))
+    return stored.join(last, table.key, "full").selectExpr(
+        *(
+            f"IF(last_{name} IS NULL, {name}, last_{name}.value) AS {name}" if f"last_{name}" in last.columns else name
+            for name in table.columns
+        )
+    )

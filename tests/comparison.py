@@ -42,3 +42,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result is what the statement gives over the folder's tables."""
     assert_same_table(result.toArrow(), run_sql(data_dir, sql))
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The named columns, by default all, as sorted tuples with nulls first."""
+    return [tuple(row) for row in frame.select(*(columns or ["*"])).orderBy(*(columns or frame.columns)).collect()]

@@ -1,0 +1,215 @@
+"""A marketplace in dictionaries that handles one message at a time. The parallel replay has to agree with it."""
+
+import json
+import re
+from datetime import date
+from decimal import ROUND_HALF_UP, Decimal, localcontext
+
+import pyarrow.parquet as pq
+
+from stallbook.model import rules
+from stallbook.model.schema import Table
+from stallbook.model.tables import ADDRESSES, CATEGORIES, CUSTOMERS, FEEDS, ITEMS, ORDERS, PHONES, STORED_TABLES
+from stallbook.operators.listings import REPORTED_COLUMNS
+from stallbook.operators.signups import CONTACT_FIELDS, CONTACT_LISTS, CUSTOMER_FIELDS
+from stallbook.operators.updates import EDITABLE_COLUMNS, ORDER_NUMBERS
+
+
+class Rejected(Exception):
+    pass
+
+
+def _reject_if(condition, reason: str) -> None:
+    if condition:
+        raise Rejected(reason)
+
+
+def _check(table: Table, row: dict, columns, padding: str = "") -> None:
+    for name in columns:
+        field, value = table[name], row.get(name)
+        _reject_if(value is None and field.required, f"NOT_NULL_{name.upper()}")
+        if value is not None:
+            _reject_if(field.max_length and len(value.rstrip(padding)) > field.max_length, f"LENGTH_{name.upper()}")
+            for rule in rules.checks_on(table, name):
+                _reject_if(isinstance(rule, rules.Matches) and not re.fullmatch(rule.pattern, value), rule.name)
+                _reject_if(isinstance(rule, rules.OneOf) and value not in rule.allowed, rule.name)
+                _reject_if(isinstance(rule, rules.AtLeast) and value < rule.minimum, rule.name)
+
+
+def _check_amounts(order: dict) -> None:
+    amounts = [order["quantity"] * order["unit_price"]]
+    if None not in (order["shipping_cost"], order["taxes"], order["discount"]):
+        amounts.append(amounts[0] + order["shipping_cost"] + order["taxes"] - order["discount"])
+    _reject_if(max(map(abs, amounts)) >= 10**12, "amount_overflow")
+
+
+def _parse(type_name: str, text: str | None):
+    if text is None or type_name == "string":
+        return text
+    if type_name == "boolean":
+        _reject_if(text not in ("true", "false"), "unreadable_value")
+        return text == "true"
+    if type_name == "int":
+        _reject_if(not re.fullmatch("-?[0-9]+", text) or not -(2**31) <= int(text) < 2**31, "unreadable_value")
+        return int(text)
+    _reject_if(not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text), "unreadable_value")
+    with localcontext(prec=len(text) + 5):
+        amount = Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    _reject_if(abs(amount) >= 10**10, "unreadable_value")
+    return amount
+
+
+def _decode_form(payload: str | None) -> dict:
+    def has_shape(value, strings, **other) -> bool:
+        types = dict.fromkeys(strings, str) | other
+        return isinstance(value, dict) and all(isinstance(value.get(name), kind | None) for name, kind in types.items())
+
+    try:
+        form = json.loads(payload)
+    except (TypeError, ValueError):
+        form = None
+    _reject_if(not has_shape(form, CUSTOMER_FIELDS, addresses=list, phones=list), "malformed")
+    for table, name in CONTACT_LISTS.items():
+        form[name] = form.get(name) or []
+        _reject_if(not all(has_shape(entry, CONTACT_FIELDS[table], is_primary=bool) for entry in form[name]), "malformed")
+    return form
+
+
+class SerialMarketplace:
+    """New users, contacts and orders get the ``(feed, message id, ...)`` of their origin in place of an id."""
+
+    def __init__(self, data_dir: str):
+        def read(table: Table) -> dict:
+            rows = pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
+            return {row[table.key]: dict.fromkeys(table.columns) | row for row in rows}
+
+        self.tables = {table: read(table) for table in STORED_TABLES}
+        self.order_numbers = {order["order_number"] for order in self.tables[ORDERS].values()}
+        self.log = []
+        messages = [(row["received_at"], feed.name, key, row) for feed in FEEDS for key, row in read(feed).items()]
+        for self.now, feed, message_id, message in sorted(messages):
+            for table in self._targets(feed, message):
+                try:
+                    outcome, reason = getattr(self, feed)(message, table), None
+                except Rejected as rejection:
+                    outcome, reason = "rejected", str(rejection)
+                self.log.append((feed, message_id, table and table.name, outcome, reason))
+
+    @staticmethod
+    def _targets(feed: str, message: dict) -> list[Table | None]:
+        fixed = {"signup": CUSTOMERS, "item_report": ITEMS, "purchase_request": ORDERS}
+        if feed in fixed:
+            return [fixed[feed]]
+        named = [table for table in STORED_TABLES if message.get(table.key) is not None]
+        return sorted(named, key=lambda table: table.name) or [None]
+
+    def _insert(self, table: Table, row_id, values: dict) -> None:
+        row = {field.name: values.get(field.name, field.default) for field in table.fields}
+        self.tables[table][row_id] = row | {table.key: row_id, "created_at": self.now, "updated_at": self.now}
+
+    def _find(self, table: Table, message: dict) -> dict:
+        _reject_if(message[table.key] not in self.tables[table], "unknown_row")
+        return self.tables[table][message[table.key]]
+
+    def _having(self, table: Table, column: str, value) -> list[dict]:
+        return [row for row in self.tables[table].values() if row[column] == value]
+
+    def signup(self, message: dict, table: Table) -> str:
+        form = _decode_form(message["payload"])
+        try:
+            _check(CUSTOMERS, form, CUSTOMER_FIELDS, padding=" ")
+            _reject_if(not re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", form["birth_date"]), "birth_date")
+            form["birth_date"] = date.fromisoformat(form["birth_date"])
+        except (Rejected, ValueError) as fault:
+            raise Rejected("invalid_customer") from fault
+        try:
+            for contacts, name in CONTACT_LISTS.items():
+                for entry in form[name]:
+                    _check(contacts, entry, CONTACT_FIELDS[contacts], padding=" ")
+                _reject_if(sum(bool(entry.get("is_primary")) for entry in form[name]) > 1, "primaries")
+            _reject_if(len({entry["phone_number"] for entry in form["phones"]}) < len(form["phones"]), "numbers")
+        except Rejected as fault:
+            raise Rejected("invalid_contact") from fault
+        _reject_if(self._having(CUSTOMERS, "dni", form["dni"]), "UQ_CUSTOMER_DNI")
+        _reject_if(self._having(CUSTOMERS, "email", form["email"]), "UQ_CUSTOMER_EMAIL")
+        customer_id = ("signup", message["signup_id"])
+        self._insert(table, customer_id, {name: form[name] for name in CUSTOMER_FIELDS})
+        for contacts, name in CONTACT_LISTS.items():
+            for index, entry in enumerate(form[name]):
+                known = {field: entry[field] for field in (*CONTACT_FIELDS[contacts], "is_primary") if field in entry}
+                self._insert(contacts, (*customer_id, index), known | {"customer_id": customer_id})
+        return "inserted"
+
+    def item_report(self, report: dict, table: Table) -> str:
+        _check(table, report, ["item_id", *REPORTED_COLUMNS], padding=" ")
+        _reject_if(report["category_id"] not in self.tables[CATEGORIES], "FK_ITEM_CATEGORY")
+        _reject_if(report["seller_id"] not in self.tables[CUSTOMERS], "FK_ITEM_SELLER")
+        state = {name: report[name] for name in (*REPORTED_COLUMNS, "updated_by")}
+        state |= {"title": report["title"][:255], "currency": report["currency"][:3]}
+        if report["item_id"] in self.tables[table]:
+            self._find(table, report).update(state, updated_at=self.now)
+            return "updated"
+        self._insert(table, report["item_id"], state)
+        return "inserted"
+
+    def purchase_request(self, request: dict, table: Table) -> str:
+        quantity, listing = request["quantity"], self.tables[ITEMS].get(request["item_id"])
+        _reject_if(quantity is not None and quantity <= 0, "invalid_quantity")
+        _reject_if(listing is None, "item_not_found")
+        _reject_if(listing["status"] not in ("ACTIVE", None), "item_not_active")
+        _reject_if(request["buyer_id"] is not None and request["buyer_id"] == request["seller_id"], "self_purchase")
+        stock = listing["stock_quantity"]
+        _reject_if(None not in (quantity, stock) and quantity > stock, "insufficient_stock")
+        order = request | {"unit_price": listing["price"], "currency": listing["currency"]}
+        _check(table, order, ["order_number", "buyer_id", "seller_id", "quantity", "unit_price", "currency", "payment_method"])
+        _check_amounts(order)
+        _reject_if(order["buyer_id"] not in self.tables[CUSTOMERS], "FK_ORDER_BUYER")
+        _reject_if(order["seller_id"] not in self.tables[CUSTOMERS], "FK_ORDER_SELLER")
+        _reject_if(order["order_number"] in self.order_numbers, "UQ_ORDER_NUMBER")
+        self.order_numbers.add(order["order_number"])
+        self._insert(table, ("purchase_request", request["request_id"]), order)
+        listing["updated_at"] = self.now
+        if stock is not None:
+            listing.update(stock_quantity=stock - quantity, status="SOLD_OUT" if stock == quantity else listing["status"])
+        return "inserted"
+
+    def field_update(self, update: dict, table: Table | None) -> str:
+        _reject_if(table is None, "no_id")
+        column = update["column_name"]
+        _reject_if(column not in EDITABLE_COLUMNS[table], "column_not_editable")
+        change = {column: _parse(table[column].type, update["new_value"])}
+        _check(table, change, [column])
+        row = self._find(table, update)
+        if column == "email" and row["email"] != change["email"]:
+            _reject_if(self._having(CUSTOMERS, "email", change["email"]), "UQ_CUSTOMER_EMAIL")
+        if column in ORDER_NUMBERS:
+            _check_amounts(row | change)
+        row.update(change, updated_by=update["updated_by"], updated_at=self.now)
+        return "updated"
+
+    def delete_request(self, request: dict, table: Table | None) -> str:
+        operation = request["operation"]
+        _reject_if(operation not in ("SOFT_DELETE", "RESTORE", "HARD_DELETE"), "unknown_operation")
+        _reject_if(table is None, "no_id")
+        _reject_if(table is CATEGORIES and operation != "HARD_DELETE", "not_soft_deletable")
+        row = self._find(table, request)
+        if operation == "HARD_DELETE":
+            return self._erase(table, row)
+        if (operation == "RESTORE") == (row["deleted_at"] is None):
+            return "unchanged"
+        if operation == "RESTORE" and row.get("is_primary"):
+            siblings = self._having(table, "customer_id", row["customer_id"])
+            is_taken = any(other["is_primary"] and other["deleted_at"] is None for other in siblings)
+            _reject_if(is_taken, f"UQ_CUSTOMER_PRIMARY_{table.name.upper()}")
+        row.update(deleted_at=None if operation == "RESTORE" else request["requested_at"], updated_at=self.now)
+        return "restored" if operation == "RESTORE" else "deleted"
+
+    def _erase(self, table: Table, row: dict) -> str:
+        for rule in rules.foreign_keys_to(table, cascading=False):
+            referrers = self._having(rule.table, rule.column, row[table.key])
+            _reject_if(any(referrer is not row for referrer in referrers), "still_referenced")
+        for rule in rules.foreign_keys_to(table, cascading=True):
+            for child in self._having(rule.table, rule.column, row[table.key]):
+                del self.tables[rule.table][child[rule.table.key]]
+        del self.tables[table][row[table.key]]
+        return "erased"
