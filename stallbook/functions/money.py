@@ -21,7 +21,8 @@ def goods_value() -> Column:
 
 def order_value() -> Column:
     """What the buyer pays. The three charges are amounts, and a null one makes the value null."""
-    return F.expr("quantity * unit_price + shipping_cost + taxes - discount")
+    # The charges on their own fit 64-bit arithmetic, which is much faster than that on wide decimals.
+    return F.expr("quantity * unit_price + (shipping_cost + taxes - discount)")
 
 
 def total_amount() -> Column:

@@ -36,14 +36,3 @@ def newer_than_logged(changes: DataFrame, logged: DataFrame, keys: Sequence[str]
     applied = logged.groupBy(*keys).agg(F.max(F.struct(*version)).alias("applied"))
     is_newer = F.isnull("applied") | (F.struct(*version) > F.col("applied"))
     return changes.join(applied, list(keys), "left").where(is_newer).drop("applied")
-
-
-def highest_id(warehouse: Warehouse, table: Table) -> int:
-    """The highest id that the table has ever held, rows removed since included."""
-    stored = warehouse.read(table).agg(F.max(table.key)).first()[0]
-    return max(stored or 0, warehouse.mark(f"highest_id/{table.name}", 0))
-
-
-def retire_ids(warehouse: Warehouse, tables: Sequence[Table]) -> dict[str, int]:
-    """Marks to commit with a removal, so that the ids of removed rows are never handed out again."""
-    return {f"highest_id/{table.name}": highest_id(warehouse, table) for table in tables}

@@ -1,14 +1,13 @@
 """Loading raw rows into the warehouse so that every declared constraint holds."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stallbook.model.rules import parents_of
 from stallbook.model.schema import Table, fields
 from stallbook.model.tables import ADDRESSES, CATEGORIES, CUSTOMERS, ITEMS, ORDERS, PHONES, SNAPSHOTS, STORED_TABLES
 from stallbook.operators.keyed import union_all
 from stallbook.operators.validation import Tables, screen
-from stallbook.sources.scratch import in_parallel, materialize
+from stallbook.sources.scratch import in_parallel
 from stallbook.sources.warehouse import Warehouse, Write, append, replace
 
 # Every table comes after the tables that it refers to.
@@ -31,7 +30,7 @@ def load_tables(warehouse: Warehouse, raw: Tables) -> None:
     def screened(table: Table) -> list[Write]:
         stored = {other: warehouse.read(other) for other in (table, *parents_of(table))}
         batch = raw[table].join(stored[table].select(table.key), table.key, "left_anti")
-        rows = materialize(screen(batch, table, stored))
+        rows = screen(batch, table, stored)
         return [append(table, rows.where("reason IS NULL")), replace(REJECTED_ROWS[table], rows.where("reason IS NOT NULL"))]
 
     for stage in LOAD_STAGES:

@@ -6,8 +6,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.logic import first_label
-from stallbook.jobs.bookkeeping import highest_id
 from stallbook.model.schema import Table, fields
 from stallbook.model.tables import ITEMS, SNAPSHOTS
 from stallbook.operators import snapshots
@@ -47,13 +45,12 @@ def backfill_snapshots(warehouse: Warehouse, dates: Sequence[date], run_time: da
     days = [(day,) for day in dates]
     try:
         taken = snapshots.item_snapshot(warehouse.read(ITEMS), dates)
-        reviewed = taken.withColumn("reason", first_label(snapshots.snapshot_faults(strict=False)))
         merged = snapshots.merge_snapshot(
-            warehouse.read(SNAPSHOTS, days), reviewed.where("reason IS NULL"), highest_id(warehouse, SNAPSHOTS), run_time
+            warehouse.read(SNAPSHOTS, days), taken.where("reason IS NULL"), warehouse.highest_id(SNAPSHOTS), run_time
         )
         warehouse.commit(
             replace_partitions(SNAPSHOTS, merged, days),
-            replace_partitions(UNSTORABLE_ITEMS, reviewed.where("reason IS NOT NULL"), days),
+            replace_partitions(UNSTORABLE_ITEMS, taken.where("reason IS NOT NULL"), days),
         )
     except Exception as error:
         raise SnapshotFailed(dates, error) from error

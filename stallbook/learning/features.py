@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.logic import or_zero
-from stallbook.sources.scratch import materialize
+from stallbook.sources.scratch import materialize, materialize_for_join
 
 # The highest price that the column holds. Sellers enter it when they have no price yet.
 PLACEHOLDER_PRICE = "9999999999.99"
@@ -19,7 +19,8 @@ def is_usable_price(price: str) -> Column:
 
 def track_record(examples: DataFrame, keys: Sequence[str], target: Column | str) -> DataFrame:
     """The sum and count of a target per key. It stays a table, so there may be any number of keys."""
-    return materialize(examples.groupBy(*keys).agg(F.sum(target).alias("past_sum"), F.count("*").alias("past_count")))
+    totals = examples.groupBy(*keys).agg(F.sum(target).alias("past_sum"), F.count("*").alias("past_count"))
+    return materialize_for_join(totals)
 
 
 def with_track_record(

@@ -42,6 +42,10 @@ class Table:
     def columns(self) -> list[str]:
         return [column.name for column in self.fields]
 
+    @property
+    def stored_columns(self) -> list[str]:
+        return [column.name for column in (*self.fields, *self.generated)]
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{column.name} {column.type}" for column in self.fields)

@@ -12,7 +12,7 @@ from stallbook.operators.filters import completed, dated, live, paid_sales
 from stallbook.operators.graph import connected_components, page_rank
 from stallbook.operators.keyed import join_summary, latest, union_all
 from stallbook.operators.ordered import preceding, scan_groups
-from stallbook.sources.scratch import materialize
+from stallbook.sources.scratch import materialize_for_join
 
 
 def _contact_summary(contacts: DataFrame, key: str, details: list[str], counter: str) -> DataFrame:
@@ -129,7 +129,7 @@ def linked_accounts(customers: DataFrame, phones: DataFrame, orders: DataFrame)
         .where("holders > 1")
     )
     links = join_summary(identifiers, shared, ["kind", "value"], "inner").select("customer_id", "first_holder")
-    members = materialize(connected_components(links).toDF("customer_id", "group_id"))
+    members = materialize_for_join(connected_components(links).toDF("customer_id", "group_id"))
     sized = join_summary(members, members.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
     purchases = (
         orders.where("buyer_id <> seller_id")

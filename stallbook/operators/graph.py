@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.keyed import flag_known, join_summary, union_all
-from stallbook.sources.scratch import materialize, materialize_measured
+from stallbook.operators.keyed import join_summary, union_all
+from stallbook.sources.scratch import materialize, materialize_for_join, materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     shares = edges.join(nodes, F.expr("source = node")).selectExpr(
         "source", "target", "weight / out_weight AS share", "in_degree > 0 AS is_inner"
     )
-    inner_edges = materialize(shares.where("is_inner").drop("is_inner"))
+    inner_edges = materialize_for_join(shares.where("is_inner").drop("is_inner"))
     outer_edges = shares.where("NOT is_inner").selectExpr("target AS node", "share AS base_share")
     targets = materialize(
         union_all([nodes.where("in_degree > 0").withColumn("base_share", F.lit(0.0)), outer_edges])

@@ -32,13 +32,24 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     return top_k(rows, keys, [F.desc(column) for column in version], 1).drop("ranking")
 
 
+def without_copies(messages: DataFrame, message_id: str) -> DataFrame:
+    """One row per message id. The result is partitioned by that id, so a join on it needs no further shuffle."""
+    return top_k(messages, [message_id], [message_id], 1).drop("ranking")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] | str, how: str = "left") -> DataFrame:
     """Join rows to an aggregate that was grouped on the same keys, letting Spark split hot keys.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate would keep its own partitioning and prevent that, so the summary gives it up first.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An aggregate
+    would keep its own partitioning and prevent that. Passing it through a generator makes Spark forget it.
     """
-    return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+    unpartitioned = summary.select(F.inline(F.array(F.struct("*"))))
+    return rows.join(unpartitioned, keys if isinstance(keys, str) else list(keys), how)
+
+
+def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys occur among ``others``. A key may be hot on either side."""
+    return join_summary(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def flag_known(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:

@@ -148,35 +148,22 @@ def _scan_slices(hot: DataFrame, keys: Sequence[str], order: Sequence[str], scan
 
 
 def as_of_join(
-    events: DataFrame,
-    states: DataFrame,
-    keys: Sequence[str],
-    event_order: Sequence[str],
-    state_order: Sequence[str],
-    name: str,
-    inclusive: bool = True,
-    rescan: bool = False,
+    events: DataFrame, states: DataFrame, key: str, event_order: Sequence[str], state_order: Sequence[str], name: str
 ) -> DataFrame:
-    """Add to each event, as the struct ``name``, the last state of its keys up to the event's time.
+    """Add to each event, as the struct ``name``, the last state of its key up to and including the event's time.
 
-    Each order is a time column and an id that breaks ties. A state at the event's very time counts only if
-    ``inclusive``. The struct is null if there is no such state or a key is null. The two sides are merged
-    in time order, so no event is ever paired with more than one state.
+    Each order is a time column and an id that breaks ties. The struct is null if there is no such state or
+    the key is null. The two sides are merged in time order, so no event is ever paired with more than one state.
     """
-    (event_time, event_id), (state_time, state_id) = event_order, state_order
-    event_side, state_side = (1, 0) if inclusive else (0, 1)
-    timeline = union_all(
-        [
-            events.withColumns({"at_time": F.col(event_time), "at_side": F.lit(event_side), "at_id": F.col(event_id)}),
-            states.dropna(subset=list(keys)).select(
-                *keys,
-                F.col(state_time).alias("at_time"),
-                F.lit(state_side).alias("at_side"),
-                F.col(state_id).alias("at_id"),
-                F.struct(*(column for column in states.columns if column not in keys)).alias("new_state"),
-            ),
-        ]
+    position = ["at_time", "is_event", "at_id"]
+
+    def positioned(rows: DataFrame, order: Sequence[str], is_event: bool) -> DataFrame:
+        time, row_id = map(F.col, order)
+        return rows.withColumns(dict(zip(position, (time, F.lit(is_event), row_id))))
+
+    new_states = positioned(states.dropna(subset=key), state_order, is_event=False).select(
+        key, *position, F.struct(*states.drop(key).columns).alias("new_state")
     )
-    order = ["at_time", "at_side", "at_id"]
-    merged = scan_groups(timeline, keys, order, rescan, **{name: preceding(F.col("new_state"))})
-    return merged.where(F.col("at_side") == event_side).select(*events.columns, name)
+    timeline = union_all([positioned(events, event_order, is_event=True), new_states])
+    merged = scan_groups(timeline, [key], position, **{name: preceding(F.col("new_state"))})
+    return merged.where("is_event").select(*events.columns, name)

@@ -1,6 +1,6 @@
 """Reports on the order table: amounts, audits, subtotals and the narrow extract of paid sales."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.logic import all_labels
@@ -8,7 +8,7 @@ from stallbook.functions.money import amounts_overflow, final_price, revenue, to
 from stallbook.functions.text import or_unknown
 from stallbook.operators import hierarchy
 from stallbook.operators.filters import dated, paid_sales
-from stallbook.operators.ordered import as_of_join
+from stallbook.operators.keyed import union_all
 from stallbook.operators.sellers import sales_with_category
 
 
@@ -116,17 +116,15 @@ def price_against_snapshot(orders: DataFrame, snapshots: DataFrame) -> DataFrame
     recent = orders.where(F.col("created_at") > F.lit(history_start).cast("timestamp_ntz")).selectExpr(
         "order_id", "item_id", "unit_price", "currency", "date(created_at) AS order_date"
     )
-    matched = as_of_join(
-        recent,
-        snapshots.select("item_id", "snapshot_date", "snapshot_id", "price", "status", "currency"),
-        keys=["item_id"],
-        event_order=["order_date", "order_id"],
-        state_order=["snapshot_date", "snapshot_id"],
-        name="snapshot",
-        inclusive=False,
-        rescan=True,
+    # The lookup is per listing and day, so the calendar bounds its window however many orders a listing has.
+    day = ["item_id", "order_date"]
+    closes = snapshots.selectExpr(
+        "item_id", "snapshot_date + 1 AS order_date", "struct(snapshot_date, price, status, currency) AS close"
     )
-    return matched.where("snapshot IS NOT NULL").selectExpr(
+    last_close = F.last("close", ignorenulls=True).over(Window.partitionBy("item_id").orderBy("order_date"))
+    lookup = union_all([recent.select(day).distinct(), closes]).withColumn("snapshot", last_close)
+    known = lookup.where("close IS NULL AND snapshot IS NOT NULL").drop("close")
+    return recent.join(known, day).selectExpr(
         "order_id",
         "item_id",
         "unit_price",

@@ -54,7 +54,7 @@ def stale_quotes(quotes: DataFrame, listed: DataFrame) -> DataFrame:
     order = ["seen_at", "message_id"]
     columns = ["item_id", *order, "price", "currency"]
     return (
-        as_of_join(quotes.select(columns), listed.select(columns), ["item_id"], order, order, "report")
+        as_of_join(quotes.select(columns), listed.select(columns), "item_id", order, order, "report")
         .where(F.col("report.seen_at") >= F.col("seen_at") - QUOTE_LIFETIME)
         .where("price <> report.price OR currency <> report.currency")
         .selectExpr(

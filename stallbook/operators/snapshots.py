@@ -38,9 +38,12 @@ def snapshot_faults(strict: bool) -> dict[str, Column]:
 def item_snapshot(items: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The current state of every listing, drafts and deleted ones too, once per date.
 
-    A date is only a label: a past one gets today's values. ``end_of_day_history`` finds the true ones.
+    ``reason`` names the rule that keeps a row from being stored, if any. A date is only a label: a past one
+    gets today's values. ``end_of_day_history`` finds the true ones.
     """
-    return items.select("item_id", F.explode(F.lit(sorted(set(dates))).cast("array<date>")).alias("snapshot_date"), *STATE)
+    snapshot_date = F.explode(F.lit(sorted(set(dates))).cast("array<date>"))
+    reason = first_label(snapshot_faults(strict=False))
+    return items.select("item_id", snapshot_date.alias("snapshot_date"), *STATE, reason.alias("reason"))
 
 
 def merge_snapshot(stored: DataFrame, taken: DataFrame, highest_id: int, run_time: datetime) -> DataFrame:

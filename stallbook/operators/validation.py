@@ -10,8 +10,8 @@ from stallbook.functions.text import stored_length
 from stallbook.model.rules import Check, ForeignKey, Unique, checks_on, rules_of
 from stallbook.model.schema import Table
 from stallbook.operators import hierarchy
-from stallbook.operators.keyed import flag_known, join_summary, union_all
-from stallbook.sources.scratch import materialize
+from stallbook.operators.keyed import join_summary, union_all
+from stallbook.sources.scratch import materialize_for_join
 
 Tables = Mapping[Table, DataFrame]
 
@@ -110,10 +110,10 @@ def duplicates(rows: DataFrame, rule: Unique) -> DataFrame:
     return sharing.select(*_identified(rule.table, rule.name), "group_size", "first_row_id")
 
 
-def orphans(tables: Tables, rule: ForeignKey) -> DataFrame:
-    """The rows whose foreign key names no row of the parent table. A soft-deleted parent is still there."""
-    children = tables[rule.table].select(*_identified(rule.table, rule.name), F.col(rule.column).alias("missing_id"))
-    parent_ids = tables[rule.parent].select(F.col(rule.parent.key).alias("missing_id"))
+def orphans(rows: DataFrame, parents: DataFrame, rule: ForeignKey) -> DataFrame:
+    """The rows whose foreign key names none of the parents. A soft-deleted parent is still there."""
+    children = rows.select(*_identified(rule.table, rule.name), F.col(rule.column).alias("missing_id"))
+    parent_ids = parents.select(F.col(rule.parent.key).alias("missing_id"))
     return children.where("missing_id IS NOT NULL").join(parent_ids, "missing_id", "left_anti").select(children.columns)
 
 
@@ -123,7 +123,7 @@ def violations(tables: Tables) -> DataFrame:
     for table, rows in tables.items():
         found.append(broken_checks(rows, table, rules_of(table, Check)))
         found += [duplicates(rows, rule) for rule in rules_of(table, Unique)]
-        found += [orphans(tables, rule) for rule in rules_of(table, ForeignKey)]
+        found += [orphans(rows, tables[rule.parent], rule) for rule in rules_of(table, ForeignKey)]
     return union_all(rows.select("table_name", "rule", "row_id") for rows in found)
 
 
@@ -148,47 +148,35 @@ def screen(batch: DataFrame, table: Table, stored: Tables) -> DataFrame:
     order: ``check`` for a fault of the row itself; ``unique`` for a key that a stored row has, or a row
     of lower id that passed the checks; ``reference`` for a parent that is neither stored nor admitted.
     """
-    rows = batch.withColumn("failed_check", first_label(row_faults(table)))
-    rows = _with_key_clashes(rows, table, stored[table])
-    rows = _with_missing_parents(rows, table, stored)
-    kinds = {"check": "failed_check", "unique": "failed_unique", "reference": "failed_reference"}
-    reason = first_label({kind: F.isnotnull(column) for kind, column in kinds.items()})
-    return rows.select(*batch.columns, reason.alias("reason"), F.coalesce(*kinds.values()).alias("rule"))
-
-
-def _with_key_clashes(rows: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
-    holders = union_all([stored, rows.where("failed_check IS NULL").withColumn("new_id", F.col(table.key))])
-    rows = rows.withColumn("failed_unique", F.lit(None).cast("string"))
-    primary_key = Unique(f"PK_{table.name.upper()}", table, (table.key,))
-    for rule in (primary_key, *rules_of(table, Unique)):
-        # A key that is stored has no winner in the batch, and neither has a repeated id.
-        winner = "NULL" if rule is primary_key else "IF(count(new_id) = count(*), min(new_id), NULL)"
-        contested = (
-            holders.where(rule.among)
-            .groupBy(*rule.columns)
-            .agg(F.count("*").alias("holders"), F.expr(winner).cast("bigint").alias("winner"))
-            .where("holders > 1")
-        )
-        loses = F.expr(f"({rule.among}) AND holders > 1 AND NOT winner <=> {table.key}")
-        rows = (
-            join_summary(rows, contested, rule.columns)
-            .withColumn("failed_unique", F.coalesce("failed_unique", F.when(loses, rule.name)))
-            .drop("holders", "winner")
-        )
-    return rows
-
-
-def _with_missing_parents(rows: DataFrame, table: Table, stored: Tables) -> DataFrame:
-    rows = rows.withColumn("failed_reference", F.lit(None).cast("string"))
+    fault = first_label(row_faults(table))
+    sound = batch.where(fault.isNull())
+    keys = [Unique(f"PK_{table.name.upper()}", table, (table.key,)), *rules_of(table, Unique)]
+    # The checks against other rows run on the keys alone, and whole rows meet only their verdict.
+    refused = {rule: _key_losers(sound, stored[table], rule) for rule in keys}
     for rule in rules_of(table, ForeignKey):
         parents = stored[rule.parent]
         if rule.parent is table:
-            rows = materialize(rows)
-            parents = hierarchy.roots(union_all([parents, rows.where("failed_check IS NULL AND failed_unique IS NULL")]))
-        is_orphan = F.expr(f"{rule.column} IS NOT NULL AND NOT has_parent")
-        rows = (
-            flag_known(rows, rule.column, parents.select(rule.parent.key), "has_parent")
-            .withColumn("failed_reference", F.coalesce("failed_reference", F.when(is_orphan, rule.name)))
-            .drop("has_parent")
-        )
-    return rows
+            admitted = sound.join(union_all(refused.values()).toDF(table.key), table.key, "left_anti")
+            parents = hierarchy.roots(union_all([parents, admitted]))
+        refused[rule] = orphans(batch, parents, rule).select("row_id")
+    places = union_all(ids.withColumn("place", F.lit(place)) for place, ids in enumerate(refused.values()))
+    verdicts = places.groupBy(F.col("row_id").alias(table.key)).agg(F.min("place").alias("place"))
+
+    place = F.col("place")
+    reason = first_label({"check": fault.isNotNull(), "unique": place < len(keys), "reference": place.isNotNull()})
+    broken = F.coalesce(fault, F.lit([rule.name for rule in refused])[place])
+    judged = batch.join(materialize_for_join(verdicts), table.key, "left")
+    return judged.select(*batch.columns, reason.alias("reason"), broken.alias("rule"))
+
+
+def _key_losers(batch: DataFrame, stored: DataFrame, rule: Unique) -> DataFrame:
+    """The ``row_id`` of each batch row whose key is stored or on a row of lower id. A repeated id has no winner."""
+    claims = batch.where(rule.among).select(*rule.columns, F.col(rule.table.key).alias("row_id"))
+    has_winner = F.expr("count(row_id) = count(*) AND min(row_id) < max(row_id)")
+    contested = (
+        union_all([claims, stored.where(rule.among).select(*rule.columns)])
+        .groupBy(*rule.columns)
+        .agg(F.count("*").alias("holders"), F.when(has_winner, F.min("row_id")).alias("winner"))
+        .where("holders > 1")
+    )
+    return join_summary(claims, contested, rule.columns, "inner").where("NOT winner <=> row_id").select("row_id")

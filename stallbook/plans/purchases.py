@@ -16,11 +16,11 @@ from stallbook.sources.warehouse import Warehouse, read_tables
 
 def _logged_decisions(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """The stored decisions on these requests, whether this run or an earlier one made them."""
-    return warehouse.read(PURCHASE_DECISIONS).join(requests, "request_id", "left_semi")
+    return warehouse.read(PURCHASE_DECISIONS).join(requests.select("request_id").distinct(), "request_id", "left_semi")
 
 
 def _trial_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return purchases.decide_purchases(*read_tables(spark, data_dir, PURCHASE_REQUESTS, ITEMS, CUSTOMERS, ORDERS))
+    return purchases.trial_decisions(*read_tables(spark, data_dir, PURCHASE_REQUESTS, ITEMS, CUSTOMERS, ORDERS))
 
 
 def process_purchases(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.logic import first_label
 from stallbook.jobs import snapshots as snapshot_jobs
-from stallbook.jobs.bookkeeping import highest_id
 from stallbook.model.tables import ITEM_REPORTS, ITEMS, SNAPSHOTS
 from stallbook.operators import snapshots
+from stallbook.operators.keyed import flag_known
 from stallbook.plans.context import (
     HISTORY_END,
     HISTORY_START,
@@ -29,7 +29,7 @@ _log = logging.getLogger(__name__)
 def preview_item_snapshot(spark: SparkSession, data_dir: str, snapshot_date: date = WEEK_START) -> DataFrame:
     """Every listing's price, status and currency under a date, and any rule it would break, without storing them."""
     taken = snapshots.item_snapshot(read_table(spark, data_dir, ITEMS), [snapshot_date])
-    return taken.withColumn("broken_rule", first_label(snapshots.snapshot_faults(strict=False)))
+    return taken.withColumnRenamed("reason", "broken_rule")
 
 
 def populate_item_snapshot(
@@ -41,17 +41,12 @@ def populate_item_snapshot(
 ) -> DataFrame:
     """Store one date's snapshot of all listings, and return the snapshot table with what happened to each row."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    highest_before = highest_id(warehouse, SNAPSHOTS)
+    highest_before = warehouse.highest_id(SNAPSHOTS)
     snapshot_jobs.populate_snapshot(warehouse, snapshot_date, run_time)
-    left_out = warehouse.read(snapshot_jobs.UNSTORABLE_ITEMS, [(snapshot_date,)])
-    taken = (
-        warehouse.read(ITEMS)
-        .join(left_out, "item_id", "left_anti")
-        .select("item_id", F.lit(snapshot_date).alias("snapshot_date"), F.lit(True).alias("is_taken"))
-    )
+    taken = snapshots.item_snapshot(warehouse.read(ITEMS), [snapshot_date]).where("reason IS NULL")
     action = first_label({"inserted": F.col("snapshot_id") > highest_before, "updated": F.col("is_taken")}, "kept")
     stored, is_that_day = warehouse.read(SNAPSHOTS), F.col("snapshot_date") == snapshot_date
-    that_day = stored.where(is_that_day).join(taken, list(snapshots.SNAPSHOT_KEY), "left")
+    that_day = flag_known(stored.where(is_that_day), "item_id", taken.select("item_id"), "is_taken")
     return that_day.unionByName(stored.where(~is_that_day), allowMissingColumns=True).select(
         *SNAPSHOTS.columns, action.alias("action")
     )

@@ -12,5 +12,5 @@ def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty table, in a form that lets the optimizer drop every join and union with it."""
-    columns = ", ".join(f"CAST(NULL AS {column.type}) AS {column.name}" for column in table.fields)
+    columns = ", ".join(f"CAST(NULL AS {column.type}) AS {column.name}" for column in (*table.fields, *table.generated))
     return spark.sql(f"SELECT {columns} LIMIT 0")

@@ -7,6 +7,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+# The session setting that says up to how many bytes a measured intermediate result is broadcast.
+BROADCAST_SETTING = "spark.stallbook.broadcastBytes"
+_BROADCAST_BYTES = 32 << 20
+_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +46,21 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return materialize(observed), observation.get
 
 
+def materialize_for_join(rows: DataFrame) -> DataFrame:
+    """Materialize rows that a large table will be joined with, and mark them for broadcast if they measure small.
+
+    Adaptive execution would reach the same join, but only after it has shuffled the large table.
+    """
+    lengths = [
+        F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+        for name, type_name in rows.dtypes
+        if type_name.startswith(_VARIABLE_WIDTH)
+    ]
+    stored, size = materialize_measured(rows, bytes=F.sum(sum(lengths, F.lit(8 * (len(rows.columns) + 1)))))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    return F.broadcast(stored) if (size["bytes"] or 0) <= limit else stored
+
+
 def in_parallel(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
     """Run a Spark action for each of a few arguments at once, so that none leaves the cluster idle."""
     with ThreadPoolExecutor() as pool:

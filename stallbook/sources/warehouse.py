@@ -12,10 +12,11 @@ No file is ever changed or deleted: a failed run leaves only folders that no man
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.model.schema import Table
@@ -67,7 +68,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, exports: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._manifest = {"version": 0, "exports": exports, "tables": {}, "marks": {}}
+        self._manifest = {"version": 0, "exports": exports, "exported_ids": {}, "tables": {}, "marks": {}}
         self.refresh()
 
     def refresh(self) -> None:
@@ -84,6 +85,16 @@ class Warehouse:
         """A note of progress that a job committed together with its tables."""
         return self._manifest["marks"].get(name, default)
 
+    def highest_id(self, table: Table) -> int:
+        """The highest id that one of the stored tables has ever held, rows removed since included.
+
+        Every write notes its highest id and an export is scanned once, so this doesn't get slower as a table grows.
+        """
+        exports, exported_ids = self._manifest["exports"], self._manifest["exported_ids"]
+        if exports and table.name not in exported_ids:
+            exported_ids[table.name] = read_export(self.spark, exports, table).agg(F.max(table.key)).first()[0]
+        return max(exported_ids.get(table.name) or 0, self._entry(table)["highest_id"])
+
     def folders(self, table: Table, partitions: Sequence[tuple] | None = None) -> list[str]:
         """The folders that hold the table's written rows, or those of some of its partitions."""
         wanted = None if partitions is None else _partition_names(table, partitions)
@@ -95,14 +106,13 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Sequence[tuple] | None = None) -> DataFrame:
         """The table with its generated columns, or some of its partitions; empty if nothing is stored."""
-        exported = self._exported(table)
-        if partitions is not None:
-            exported = exported.where(_in_partitions(table, _partition_names(table, partitions)))
-        folders = self.folders(table, partitions)
-        if not folders:
-            return exported
-        reader = self.spark.read.schema(table.stored_schema).option("basePath", f"{self.root}/{table.name}")
-        return exported.unionByName(reader.parquet(*folders).drop("write_id"))
+        parts = []
+        if self._entry(table)["reads_export"]:
+            parts.append(self._exported(table, partitions))
+        if folders := self.folders(table, partitions):
+            reader = self.spark.read.schema(table.stored_schema).option("basePath", f"{self.root}/{table.name}")
+            parts.append(reader.parquet(*folders).select(table.stored_columns))
+        return reduce(lambda exported, written: exported.union(written), parts) if parts else no_rows(self.spark, table)
 
     def commit(self, *writes: Write, marks: Mapping[str, object] | None = None) -> None:
         """Run the writes, at most one per table, and then publish all of them and the marks in one step."""
@@ -122,35 +132,39 @@ class Warehouse:
 
     def _entry(self, table: Table) -> dict:
         reads_export = self._manifest["exports"] is not None and table in (*STORED_TABLES, *FEEDS)
-        unwritten = {"folders": [], "reads_export": reads_export, "replaced_in_export": []}
+        unwritten = {"folders": [], "highest_id": 0, "reads_export": reads_export, "replaced_in_export": []}
         return self._manifest["tables"].get(table.name, unwritten)
 
-    def _exported(self, table: Table) -> DataFrame:
-        """The exported rows that still belong to the table."""
-        entry = self._entry(table)
-        if not entry["reads_export"]:
-            return table.with_generated(no_rows(self.spark, table))
+    def _exported(self, table: Table, partitions: Sequence[tuple] | None) -> DataFrame:
+        """The exported rows that still belong to the table, or to some of its partitions."""
         rows = table.with_generated(read_export(self.spark, self._manifest["exports"], table))
-        return rows.where(~_in_partitions(table, entry["replaced_in_export"])) if entry["replaced_in_export"] else rows
+        if replaced := self._entry(table)["replaced_in_export"]:
+            rows = rows.where(~_in_partitions(table, replaced))
+        return rows if partitions is None else rows.where(_in_partitions(table, _partition_names(table, partitions)))
 
     def _write(self, write: Write) -> dict:
         """Write the rows to a new folder and return the table's next manifest entry."""
-        table, entry = write.table, self._entry(write.table)
-        written = self._write_folder(table, write.rows)
+        table, entry = write.table, dict(self._entry(write.table))
+        rows = table.with_generated(write.rows)
+        if table.partition_by:
+            # Unlike a repartition, a rebalance spreads one very large month or day over many tasks.
+            rows = rows.hint("rebalance", *table.partition_by).sortWithinPartitions(*table.partition_by, *table.sort_by)
+        if table in STORED_TABLES:
+            ids = Observation()
+            written = self._write_folder(table, rows.observe(ids, F.max(table.key).alias("highest")))
+            entry["highest_id"] = max(entry["highest_id"], ids.get["highest"] or 0)
+        else:
+            written = self._write_folder(table, rows)
+
         if write.replaces_table:
-            return {"folders": written, "reads_export": False, "replaced_in_export": []}
+            return entry | {"folders": written, "reads_export": False, "replaced_in_export": []}
         replaced = _partition_names(table, write.replaced_partitions)
-        return {
-            "folders": [folder for folder in entry["folders"] if _partition_of(folder) not in replaced] + written,
-            "reads_export": entry["reads_export"],
-            "replaced_in_export": sorted(replaced.union(entry["replaced_in_export"])) if entry["reads_export"] else [],
-        }
+        if entry["reads_export"]:
+            entry["replaced_in_export"] = sorted(replaced.union(entry["replaced_in_export"]))
+        kept = [folder for folder in entry["folders"] if _partition_of(folder) not in replaced]
+        return entry | {"folders": kept + written}
 
     def _write_folder(self, table: Table, rows: DataFrame) -> list[str]:
-        rows = table.with_generated(rows)
-        if table.partition_by:
-            # Unlike a repartition, a rebalance spreads one very large month or day over many tasks.
-            rows = rows.hint("rebalance", *table.partition_by).sortWithinPartitions(*table.partition_by, *table.sort_by)
         home, folders = f"{self.root}/{table.name}", [f"write_id={uuid.uuid4()}"]
         rows.write.partitionBy(*table.partition_by).parquet(f"{home}/{folders[0]}")
         for column in table.partition_by:
@@ -185,9 +199,7 @@ def _partition_names(table: Table, partitions: Sequence[tuple]) -> set[str]:
     }
 
 
-def _in_partitions(table: Table, names: Sequence[str]) -> Column:
-    parts = [
-        F.concat(F.lit(f"{column}="), F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION)))
-        for column in table.partition_by
-    ]
-    return F.concat_ws("/", *parts).isin(*sorted(names)) if names else F.lit(False)
+def _in_partitions(table: Table, names: Iterable[str]) -> Column:
+    """A filter for an exported table. Those have one partition column, which is never null."""
+    (column,) = table.partition_by
+    return F.col(column).isin([name.partition("=")[2] for name in sorted(names)])
