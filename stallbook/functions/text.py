@@ -1,6 +1,7 @@
 """Matching, measuring and normalising text."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def stored_length(text: Column | str) -> Column:
     return F.length(F.rtrim(text))
 
 
+def is_longer(text: Column, limit: int, length: Callable[[Column], Column] = stored_length) -> Column:
+    """Whether the text exceeds the limit. Characters are counted only where the byte count leaves that open."""
+    return (F.octet_length(text) > limit) & (length(text) > limit)
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

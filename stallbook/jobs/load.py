@@ -6,7 +6,7 @@ from stallbook.model.rules import parents_of
 from stallbook.model.schema import Table, fields
 from stallbook.model.tables import ADDRESSES, CATEGORIES, CUSTOMERS, ITEMS, ORDERS, PHONES, SNAPSHOTS, STORED_TABLES
 from stallbook.operators.keyed import union_all
-from stallbook.operators.validation import Tables, screen
+from stallbook.operators.validation import Tables, key_losers, screen
 from stallbook.sources.scratch import in_parallel
 from stallbook.sources.warehouse import Warehouse, Write, append, replace
 
@@ -26,11 +26,14 @@ def load_tables(warehouse: Warehouse, raw: Tables) -> None:
     A row whose id is already stored is skipped, so a rerun loads nothing twice. The other refused rows,
     the children of refused parents among them, become the content of ``rejected_<table>``.
     """
+    stored = {table: warehouse.read(table) for table in STORED_TABLES}
+    batches = {table: raw[table].join(rows.select(table.key), table.key, "left_anti") for table, rows in stored.items()}
+    found = in_parallel(warehouse.spark, lambda table: key_losers(batches[table], stored[table], table), STORED_TABLES)
+    losers = dict(zip(STORED_TABLES, found))
 
     def screened(table: Table) -> list[Write]:
-        stored = {other: warehouse.read(other) for other in (table, *parents_of(table))}
-        batch = raw[table].join(stored[table].select(table.key), table.key, "left_anti")
-        rows = screen(batch, table, stored)
+        parents = {parent: warehouse.read(parent) for parent in parents_of(table)}
+        rows = screen(batches[table], table, losers[table], parents)
         return [append(table, rows.where("reason IS NULL")), replace(REJECTED_ROWS[table], rows.where("reason IS NOT NULL"))]
 
     for stage in LOAD_STAGES:

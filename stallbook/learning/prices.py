@@ -11,12 +11,15 @@ from stallbook.learning.features import is_usable_price
 from stallbook.operators.ordered import preceding, scan_groups
 from stallbook.sources.scratch import materialize, materialize_measured
 
-# A move is a jump if it lies this many of the category's standard deviations from its usual move.
+# A move is a jump if it lies this many of the category's standard deviations from its usual move, and is by
+# a larger factor than an ordinary promotion.
 JUMP_DEVIATIONS = 4
-# A discount is fake if it cuts at least this much, soon after an unusual rise, and gives back little more.
-FAKE_CUT = 0.10
+JUMP_FACTOR = 1.25
+# A discount is fake if a settled price rose unusually and was soon cut by this much, saving the buyer little.
+SETTLED_AFTER = timedelta(days=3)
 FAKE_RISE_DEVIATIONS = 2
 FAKE_WITHIN = timedelta(days=14)
+FAKE_CUT = 0.10
 FAKE_REAL_SAVING = 0.05
 # The number of moves at which a category's own habits count as much as those of the whole marketplace.
 OWN_NORM_MOVES = 30
@@ -31,33 +34,37 @@ def price_anomalies(snapshots: DataFrame, reports: DataFrame, items: DataFrame)
     """One row per listing and kind of ``finding``, with its number of ``occurrences`` and the worst of them.
 
     The findings are ``impossible_price`` (zero, negative or the placeholder), ``fake_discount`` and
-    ``price_jump``. ``usual_price`` is the price before the episode, and ``surprise`` the size of the jump, or of
-    the rise before the discount, in standard deviations.
+    ``price_jump``. An episode leads from ``usual_price`` to ``price``. ``seen_at`` and ``surprise``, in standard
+    deviations, describe its first move: the jump, or the rise before the discount.
     """
     moves = _with_surprise(materialize(_price_moves(snapshots, reports, items)))
-    previous_move = preceding(F.struct("seen_at", "old_price", "surprise"))
-    episodes = scan_groups(moves, ["item_id"], _TIMELINE, rise=previous_move)
+    episodes = scan_groups(
+        moves,
+        ["item_id"],
+        _TIMELINE,
+        last_change_at=preceding(F.expr("IF(old_price IS NULL, NULL, seen_at)")),
+        cut=following(F.struct("seen_at", "price", "move")),
+    )
     is_fake_discount = (
-        (F.expm1("move") <= -FAKE_CUT)
-        & (F.col("rise.surprise") >= FAKE_RISE_DEVIATIONS)
-        & (F.col("seen_at") <= F.col("rise.seen_at") + FAKE_WITHIN)
-        & (F.col("price") >= F.col("rise.old_price") * (1 - FAKE_REAL_SAVING))
+        F.coalesce(F.col("seen_at") >= F.col("last_change_at") + SETTLED_AFTER, F.lit(True))
+        & (F.col("surprise") >= FAKE_RISE_DEVIATIONS)
+        & (F.col("cut.seen_at") <= F.col("seen_at") + FAKE_WITHIN)
+        & (F.expm1("cut.move") <= -FAKE_CUT)
+        & (F.col("cut.price") >= F.col("old_price") * (1 - FAKE_REAL_SAVING))
     )
     kinds = {
         "impossible_price": ~is_usable_price("price"),
         "fake_discount": is_fake_discount,
-        "price_jump": F.abs("surprise") >= JUMP_DEVIATIONS,
+        "price_jump": (F.abs("surprise") >= JUMP_DEVIATIONS) & (F.exp(F.abs("move")) > JUMP_FACTOR),
     }
-    findings = episodes.withColumn("finding", first_label(kinds)).where("finding IS NOT NULL").withColumns(
-        {
-            "usual_price": F.expr("IF(finding = 'fake_discount', rise.old_price, old_price)"),
-            "surprise": F.expr("IF(finding = 'fake_discount', rise.surprise, surprise)"),
-        }
-    )
-    details = F.struct("category_id", "seen_at", "currency", "price", "usual_price", "surprise")
+    shown_price = F.expr("IF(finding = 'fake_discount', cut.price, price) AS price")
+    details = F.struct("category_id", "seen_at", "currency", shown_price, F.expr("old_price AS usual_price"), "surprise")
+    worst = F.max_by(details, F.struct(F.abs("surprise"), *_TIMELINE))
     return (
-        findings.groupBy("item_id", "finding")
-        .agg(F.count("*").alias("occurrences"), F.max_by(details, F.struct(F.abs("surprise"), *_TIMELINE)).alias("worst"))
+        episodes.withColumn("finding", first_label(kinds))
+        .where("finding IS NOT NULL")
+        .groupBy("item_id", "finding")
+        .agg(F.count("*").alias("occurrences"), worst.alias("worst"))
         .select("item_id", "finding", "occurrences", "worst.*")
     )
 

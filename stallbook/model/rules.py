@@ -137,6 +137,7 @@ RULES = (
     Unique("UQ_ITEM_SNAPSHOT_DATE", SNAPSHOTS, ("item_id", "snapshot_date")),
     ForeignKey("FK_SNAPSHOT_ITEM", SNAPSHOTS, "item_id", ITEMS),
 )
+PRIMARY_CONTACT_KEYS = [rule for rule in RULES if isinstance(rule, Unique) and rule.among == LIVE_PRIMARY]
 
 
 def rules_of(table: Table, *kinds: type[Rule]) -> Sequence[Rule]:
@@ -144,6 +145,11 @@ def rules_of(table: Table, *kinds: type[Rule]) -> Sequence[Rule]:
     return [rule for rule in RULES if rule.table is table and isinstance(rule, kinds or Rule)]
 
 
+def primary_key(table: Table) -> Unique:
+    """The rule that a table's id is unique."""
+    return Unique(f"PK_{table.name.upper()}", table, (table.key,))
+
+
 def checks_on(table: Table, column: str) -> Sequence[Check]:
     """The checks that a value of one column has to pass."""
     return [check for check in rules_of(table, Check) if check.column == column]

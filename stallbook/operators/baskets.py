@@ -1,27 +1,31 @@
 """Which listings are bought together, counted exactly however large a basket is.
 
-A basket of up to ``NARROW_BASKET`` items gives each of them a bounded number of partners, which Spark
-counts directly. A wider one, such as a reseller's, would give quadratically many rows. Its items are
-hashed into blocks instead, and each pair of blocks is one task that multiplies two 0/1 matrices and
-returns only the best partners of each item.
+A narrow basket gives each of its items a bounded number of partners, which Spark counts directly. A wide one,
+such as a reseller's, would give quadratically many, so its pairs are never listed. Wide baskets only add to
+the pairs that narrow ones found, and name each item's few best partners by wide baskets alone. Any other pair
+is beaten by those few and can't reach the ranking.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.functions.times import month_start
+from stallbook.functions.logic import or_zero
 from stallbook.operators.filters import completed, dated
-from stallbook.operators.keyed import join_summary, top_k
-from stallbook.sources.scratch import materialize, materialize_measured
+from stallbook.operators.keyed import add_up, join_summary, top_k, union_all
+from stallbook.sources.scratch import materialize, materialize_for_join, materialize_measured
 
-NARROW_BASKET = 64
-BLOCK_ITEMS = 2048
+NARROW_BASKET = 200
+BLOCK_ITEMS = 1024
+# By how much each range of partners is longer than the one before it.
+_RANGE_GROWTH = 8
 
 _BASKET = ["buyer_id", "month"]
+_PAIR_COUNTS = "item_id bigint, other_item_id bigint, shared_baskets bigint"
 
 
 def bought_together(
@@ -32,81 +36,117 @@ def bought_together(
     A basket holds the listings of one buyer's completed orders in one month. ``narrow`` and
     ``block_items`` shape the work, never the result.
     """
-    members = materialize(
-        dated(completed(orders)).select("buyer_id", month_start("created_at").alias("month"), "item_id").distinct()
-    )
-    wide_baskets, found = materialize_measured(
-        members.groupBy(*_BASKET).count().where(F.col("count") > narrow), baskets=F.count("*")
-    )
-    if found["baskets"]:
-        shared = _count_narrow(members.join(wide_baskets, _BASKET, "left_anti"))
-        shared = _add_wide(shared, members.join(wide_baskets, _BASKET, "left_semi"), k, block_items)
+    month = F.expr("year(created_at) * 12 + month(created_at) AS month")
+    members = materialize(dated(completed(orders)).select("buyer_id", month, "item_id").distinct())
+    wide_baskets = materialize_for_join(members.groupBy(_BASKET).count().where(F.col("count") > narrow))
+    if wide_baskets.isEmpty():
+        shared = _mirrored(_count_narrow(members, "item_id"))
     else:
-        shared = _count_narrow(members)
-    best = top_k(
-        shared.where(F.col("shared_baskets") >= min_shared), ["item_id"], [F.desc("shared_baskets"), "other_item_id"], k
-    )
+        wide = members.join(wide_baskets, _BASKET, "left_semi")
+        degrees = materialize_for_join(wide.groupBy("item_id").agg(F.count("*").alias("degree")))
+        rest = members.join(wide_baskets, _BASKET, "left_anti").join(degrees, "item_id", "left")
+        found = [
+            _mirrored(_add_wide_overlap(materialize(_count_narrow(rest, "degree", "item_id")), wide)),
+            _best_in_wide(wide, degrees.where(F.col("degree") >= min_shared), k, block_items),
+        ]
+        shared = union_all(found).groupBy("item_id", "other_item_id").agg(F.max("shared_baskets").alias("shared_baskets"))
+    best = _best(shared.where(F.col("shared_baskets") >= min_shared), k)
     return best.join(members.groupBy("item_id").agg(F.count("*").alias("baskets")), "item_id").selectExpr(
         "item_id", "ranking", "other_item_id", "shared_baskets", "shared_baskets / baskets AS confidence"
     )
 
 
-def _count_narrow(members: DataFrame) -> DataFrame:
-    """Shared baskets per pair of items. Each pair is counted in one direction and then mirrored."""
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k(pairs, ["item_id"], [F.desc("shared_baskets"), "other_item_id"], k)
+
+
+def _mirrored(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, low, high, high, low) AS (item_id, other_item_id)", "shared_baskets")
+
+
+def _count_narrow(members: DataFrame, *order: str) -> DataFrame:
+    """Shared narrow baskets per pair of items, of which ``low`` comes before ``high`` in the given order."""
+    before = Window.partitionBy(_BASKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        members.groupBy(*_BASKET)
-        .agg(F.sort_array(F.collect_list("item_id")).alias("items"))
-        .selectExpr("items", "posexplode(items) AS (place, high)")
-        .selectExpr("high", "explode(slice(items, 1, place)) AS low")
+        members.withColumn("earlier_items", F.collect_list("item_id").over(before))
+        .selectExpr("explode(earlier_items) AS low", "item_id AS high")
         .groupBy("low", "high")
         .agg(F.count("*").alias("shared_baskets"))
-        .selectExpr("stack(2, low, high, high, low) AS (item_id, other_item_id)", "shared_baskets")
     )
 
 
-def _add_wide(narrow_counts: DataFrame, wide_members: DataFrame, k: int, block_items: int) -> DataFrame:
-    """Raise the narrow counts by the wide baskets for every pair that can rank in an item's first ``k``.
-
-    A tile adds both kinds of count for its two blocks and keeps ``k`` partners per item. A pair that it
-    drops stays undercounted, but ``k`` others are then known to beat it.
-    """
-    narrow_counts = materialize(narrow_counts)
-    wide_items, found = materialize_measured(wide_members.select("item_id").distinct(), items=F.count("*"))
-    blocks = math.ceil(found["items"] / block_items)
-    block, other_block = (F.pmod(F.xxhash64(item), F.lit(blocks)) for item in ("item_id", "other_item_id"))
-
-    pieces = materialize(wide_members.groupBy(*_BASKET, block.alias("block")).agg(F.collect_list("item_id").alias("items")))
-    occupied = pieces.groupBy(*_BASKET).agg(F.collect_list("block").alias("blocks"))
-    basket_tiles = (
-        join_summary(pieces, occupied, _BASKET)
-        .select(*_BASKET, "block", "items", F.explode("blocks").alias("other_block"))
-        .join(pieces.toDF(*_BASKET, "other_block", "other_items"), [*_BASKET, "other_block"])
-        .select("block", "other_block", "items", "other_items")
+def _add_wide_overlap(pairs: DataFrame, wide: DataFrame) -> DataFrame:
+    """Add the wide baskets that each pair shares, starting from the item that is in fewer, 64 months at a time."""
+    months = wide.groupBy("item_id", "buyer_id", F.shiftright("month", 6).alias("era")).agg(
+        F.expr("bit_or(shiftleft(1L, month & 63)) AS months")
     )
-    counted_tiles = (
-        narrow_counts.join(wide_items, "item_id", "left_semi")
-        .join(wide_items.toDF("other_item_id"), "other_item_id", "left_semi")
-        .withColumns({"block": block, "other_block": other_block})
+    months = materialize_for_join(months)
+    overlaps = (
+        pairs.join(months.toDF("low", "buyer_id", "era", "low_months"), "low")
+        .join(months.toDF("high", "buyer_id", "era", "high_months"), ["high", "buyer_id", "era"])
+        .selectExpr("low", "high", "bit_count(low_months & high_months) AS shared_baskets")
     )
+    return add_up([pairs, overlaps], ["low", "high"])
+
+
+def _best_in_wide(wide: DataFrame, degrees: DataFrame, k: int, block_items: int) -> DataFrame:
+    """The ``k`` best partners by wide baskets alone, among the items whose ``degree`` in them is given.
+
+    Partners are tried in growing ranges of id. Ties go to the lower id, so an item is done as soon as ``k``
+    partners share all of its baskets, which for most happens in the first range. After that, only a partner
+    with more baskets than an item's k-th best shares with it can still get in.
+    """
+    best, items = wide.sparkSession.createDataFrame([], _PAIR_COUNTS).limit(0), degrees.count()
+    if not items:
+        return best
+    lengths = [block_items]
+    while lengths[-1] < items:
+        lengths.append(lengths[-1] * _RANGE_GROWTH)
+    shares = [min(length / items, 1.0) for length in lengths]
+    range_ends = degrees.agg(F.percentile_approx("item_id", shares)).first()[0]
+
+    members = materialize(wide.join(degrees, "item_id"))
+    seekers, untried, open_items = members, members, items
+    for length, end in zip(lengths, range_ends):
+        in_range = F.col("item_id") <= end if length < items else F.lit(True)
+        blocks = (math.ceil(count / block_items) for count in (open_items, min(length, items)))
+        best = materialize(_best(union_all([best, _tile_best(seekers, untried.where(in_range), *blocks, k)]), k))
+        bars = best.where(F.col("ranking") == k).selectExpr("item_id", "shared_baskets AS bar")
+        seekers, left = materialize_measured(
+            members.join(bars, "item_id", "left").where(or_zero("bar") < F.col("degree")),
+            items=F.ceil(F.sum(1 / F.col("degree"))),
+            lowest_bar=F.min(or_zero("bar")),
+        )
+        if not left["items"]:
+            break
+        open_items, untried = left["items"], untried.where(~in_range & (F.col("degree") > left["lowest_bar"]))
+    return best.drop("ranking")
+
+
+def _tile_best(seekers: DataFrame, partners: DataFrame, blocks: int, other_blocks: int, k: int) -> DataFrame:
+    """Hash both sides' items into blocks and return, for each two blocks, every seeker's ``k`` best partners."""
+
+    def pieces(members: DataFrame, count: int, *names: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("item_id"), F.lit(count))
+        return members.groupBy(*_BASKET, block).agg(F.collect_list("item_id")).toDF(*_BASKET, *names)
+
     # Tiles are small to read but slow to compute, so they are kept from being merged into few tasks.
-    tasks = min(blocks**2, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    baskets_by_tile, counts_by_tile = (
-        side.repartition(tasks, "block", "other_block").groupBy("block", "other_block")
-        for side in (basket_tiles, counted_tiles)
-    )
-    tile_best = baskets_by_tile.cogroup(counts_by_tile).applyInArrow(_tile_ranker(k), narrow_counts.schema)
+    tasks = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    other_pieces = pieces(partners, other_blocks, "other_block", "other_items")
+    occupied = other_pieces.groupBy(_BASKET).agg(F.collect_list("other_block").alias("other_blocks"))
     return (
-        narrow_counts.unionByName(tile_best)
-        .groupBy("item_id", "other_item_id")
-        .agg(F.max("shared_baskets").alias("shared_baskets"))
+        join_summary(pieces(seekers, blocks, "block", "items"), occupied, _BASKET)
+        .withColumn("other_block", F.explode("other_blocks"))
+        .join(other_pieces, [*_BASKET, "other_block"])
+        .select("block", "other_block", "items", "other_items")
+        .repartition(tasks, "block", "other_block")
+        .groupBy("block", "other_block")
+        .applyInArrow(_tile_ranker(k), _PAIR_COUNTS)
     )
 
 
 def _tile_ranker(k: int, baskets_per_product: int = 1024):
-    """The task for one tile. It is nested so that it travels with the job."""
-
-    def distinct_ids(lists: pa.ChunkedArray) -> np.ndarray:
-        return np.unique(lists.combine_chunks().flatten().to_numpy())
+    """The task for one tile: a product of two 0/1 matrices. It is nested so that it travels with the job."""
 
     def incidence(lists: pa.ListArray, ids: np.ndarray) -> np.ndarray:
         matrix = np.zeros((len(lists), len(ids)), np.float32)
@@ -114,28 +154,27 @@ def _tile_ranker(k: int, baskets_per_product: int = 1024):
         matrix[rows, np.searchsorted(ids, lists.flatten().to_numpy())] = 1
         return matrix
 
-    def rank_tile(baskets: pa.Table, counted: pa.Table) -> pa.Table:
-        counted = counted.select(["item_id", "other_item_id", "shared_baskets"])
-        if not baskets.num_rows:
-            return counted.slice(0, 0)
-        counted_ids, counted_others, counts = (column.to_numpy() for column in counted.columns)
-        ids = np.union1d(distinct_ids(baskets["items"]), counted_ids)
-        others = np.union1d(distinct_ids(baskets["other_items"]), counted_others)
-
-        shared = np.zeros((len(ids), len(others)))
-        shared[np.searchsorted(ids, counted_ids), np.searchsorted(others, counted_others)] = counts
-        for batch in baskets.to_batches(baskets_per_product):
-            shared += incidence(batch["items"], ids).T @ incidence(batch["other_items"], others)
+    def rank_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = others = np.empty(0, np.int64)
+        shared = np.zeros((0, 0))
+        for batch in batches:
+            seen, seen_others, counted = ids, others, shared
+            ids = np.union1d(ids, batch["items"].flatten().to_numpy())
+            others = np.union1d(others, batch["other_items"].flatten().to_numpy())
+            shared = np.zeros((len(ids), len(others)))
+            shared[np.ix_(np.searchsorted(ids, seen), np.searchsorted(others, seen_others))] = counted
+            for start in range(0, len(batch), baskets_per_product):
+                baskets = batch.slice(start, baskets_per_product)
+                shared += incidence(baskets["items"], ids).T @ incidence(baskets["other_items"], others)
         _, own_rows, own_columns = np.intersect1d(ids, others, return_indices=True)
         shared[own_rows, own_columns] = 0
 
-        rows, winners = np.arange(len(ids)), []
+        rows = np.arange(len(ids))
         for _ in range(k):
             # Columns are in id order, so among equal counts the lowest id comes first.
             best = shared.argmax(axis=1)
-            winners.append(pa.table([ids, others[best], shared[rows, best].astype(np.int64)], counted.column_names))
-            winners[-1] = winners[-1].filter(shared[rows, best] > 0)
+            counts = shared[rows, best].astype(np.int64)
+            yield pa.record_batch({"item_id": ids, "other_item_id": others[best], "shared_baskets": counts}).filter(counts > 0)
             shared[rows, best] = 0
-        return pa.concat_tables(winners)
 
     return rank_tile

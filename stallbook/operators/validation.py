@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.logic import all_labels, first_label, or_zero
-from stallbook.functions.text import stored_length
-from stallbook.model.rules import Check, ForeignKey, Unique, checks_on, rules_of
+from stallbook.functions.text import is_longer, stored_length
+from stallbook.model.rules import Check, ForeignKey, Unique, checks_on, primary_key, rules_of
 from stallbook.model.schema import Table
 from stallbook.operators import hierarchy
 from stallbook.operators.keyed import join_summary, union_all
-from stallbook.sources.scratch import materialize_for_join
+from stallbook.sources.scratch import materialize, materialize_for_join
 
 Tables = Mapping[Table, DataFrame]
 
@@ -34,7 +34,7 @@ def row_faults(
         if field.required:
             faults[f"NOT_NULL_{name.upper()}"] = value.isNull()
         if field.max_length:
-            faults[f"LENGTH_{name.upper()}"] = length(value) > field.max_length
+            faults[f"LENGTH_{name.upper()}"] = is_longer(value, field.max_length, length)
         faults |= {check.name: check.broken_by(value) for check in checks_on(table, name)}
     return faults
 
@@ -73,7 +73,7 @@ def overlong_text(rows: DataFrame, table: Table) -> DataFrame:
                 F.lit(field.max_length).alias("max_length"),
                 length.alias("actual_length"),
             )
-            cases.append((length > field.max_length, details))
+            cases.append((is_longer(F.col(field.name), field.max_length), details))
     return _findings(rows, table, cases)
 
 
@@ -104,10 +104,35 @@ def shared_keys(rows: DataFrame, rule: Unique) -> DataFrame:
     )
 
 
-def duplicates(rows: DataFrame, rule: Unique) -> DataFrame:
-    """Every row that shares a unique key with another, the first of each group included."""
-    sharing = join_summary(rows.where(rule.among), shared_keys(rows, rule), rule.columns, "inner")
-    return sharing.select(*_identified(rule.table, rule.name), "group_size", "first_row_id")
+def _key_claims(rows: DataFrame, rules: Sequence[Unique], *kept: Column) -> DataFrame:
+    """One row per row and unique ``rule`` that applies to it, with its ``key`` as a list of texts. One scan."""
+    claims = (
+        F.struct(F.lit(rule.name).alias("rule"), F.when(F.expr(rule.among), _as_texts(rule.columns)).alias("key"))
+        for rule in rules
+    )
+    return rows.select(*kept, F.inline(F.array(*claims))).where("key IS NOT NULL")
+
+
+def _as_texts(columns: Sequence[str]) -> Column:
+    return F.array(*(F.col(name).cast("string") for name in columns))
+
+
+def _possibly_shared(claims: DataFrame) -> DataFrame:
+    """The claims whose key hashes like another's. Nearly all keys are unique, and of those only a hash is shuffled."""
+    hashed = claims.withColumn("key_hash", F.xxhash64("rule", "key"))
+    repeated = materialize_for_join(hashed.groupBy("key_hash").count().where("count > 1"))
+    return materialize(hashed.join(repeated, "key_hash", "left_semi").drop("key_hash"))
+
+
+def duplicates(tables: Tables, rules: Sequence[Unique]) -> DataFrame:
+    """Every row that shares one of the unique keys with another, the first of each group included."""
+    own_rules = {table: [rule for rule in rules if rule.table is table] for table in tables}
+    claims = _possibly_shared(
+        union_all(_key_claims(tables[table], own, *_identified(table)) for table, own in own_rules.items() if own)
+    )
+    groups = claims.groupBy("rule", "key").agg(F.count("*").alias("group_size"), F.min("row_id").alias("first_row_id"))
+    sharing = join_summary(claims, groups.where("group_size > 1"), ["rule", "key"], "inner")
+    return sharing.select("table_name", "rule", "row_id", "group_size", "first_row_id")
 
 
 def orphans(rows: DataFrame, parents: DataFrame, rule: ForeignKey) -> DataFrame:
@@ -119,10 +144,9 @@ def orphans(rows: DataFrame, parents: DataFrame, rule: ForeignKey) -> DataFrame:
 
 def violations(tables: Tables) -> DataFrame:
     """Every (table, rule, row id) that breaks a named rule, each rule tested alone."""
-    found = []
+    found = [duplicates(tables, [rule for table in tables for rule in rules_of(table, Unique)])]
     for table, rows in tables.items():
         found.append(broken_checks(rows, table, rules_of(table, Check)))
-        found += [duplicates(rows, rule) for rule in rules_of(table, Unique)]
         found += [orphans(rows, tables[rule.parent], rule) for rule in rules_of(table, ForeignKey)]
     return union_all(rows.select("table_name", "rule", "row_id") for rows in found)
 
@@ -141,42 +165,48 @@ def scorecard(tables: Tables, found: DataFrame) -> DataFrame:
     return declared.join(counts, "rule", "left").withColumn("violations", or_zero("violations"))
 
 
-def screen(batch: DataFrame, table: Table, stored: Tables) -> DataFrame:
-    """Decide which rows of a batch can join the ``stored`` table and its parents without breaking a rule.
+def key_losers(batch: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """The ``row_id`` and ``rule`` of each batch row with a key that is stored, or on a sound row of lower id.
+
+    The id is a key too, and none of the rows that repeat one is admitted.
+    """
+    rows = union_all([batch.withColumn("is_sound", first_label(row_faults(table)).isNull()), stored])
+    kept = (F.col(table.key).alias("row_id"), F.col("is_sound"))
+    claims = _possibly_shared(_key_claims(rows, [primary_key(table), *rules_of(table, Unique)], *kept))
+    has_winner = F.expr("count(is_sound) = count(*) AND min(row_id) < max(row_id)")
+    contested = (
+        claims.where("is_sound IS NOT FALSE")
+        .groupBy("rule", "key")
+        .agg(F.count("*").alias("holders"), F.when(has_winner, F.min("row_id")).alias("winner"))
+        .where("holders > 1")
+    )
+    rivals = join_summary(claims.where("is_sound"), contested, ["rule", "key"], "inner")
+    return materialize(rivals.where("NOT winner <=> row_id").select("row_id", "rule"))
+
+
+def screen(batch: DataFrame, table: Table, losers: DataFrame, parents: Tables) -> DataFrame:
+    """Decide which rows of a batch can be stored, given its ``key_losers`` and the stored tables that it refers to.
 
     Adds the first broken ``rule`` and its kind as ``reason``; both are null on a good row. The kinds, in
-    order: ``check`` for a fault of the row itself; ``unique`` for a key that a stored row has, or a row
-    of lower id that passed the checks; ``reference`` for a parent that is neither stored nor admitted.
+    order: ``check`` for a fault of the row itself, ``unique`` for a key that is taken, and ``reference`` for a
+    parent that is neither stored nor admitted with this batch.
     """
     fault = first_label(row_faults(table))
-    sound = batch.where(fault.isNull())
-    keys = [Unique(f"PK_{table.name.upper()}", table, (table.key,)), *rules_of(table, Unique)]
     # The checks against other rows run on the keys alone, and whole rows meet only their verdict.
-    refused = {rule: _key_losers(sound, stored[table], rule) for rule in keys}
+    findings = [losers]
     for rule in rules_of(table, ForeignKey):
-        parents = stored[rule.parent]
+        known = parents[rule.parent]
         if rule.parent is table:
-            admitted = sound.join(union_all(refused.values()).toDF(table.key), table.key, "left_anti")
-            parents = hierarchy.roots(union_all([parents, admitted]))
-        refused[rule] = orphans(batch, parents, rule).select("row_id")
-    places = union_all(ids.withColumn("place", F.lit(place)) for place, ids in enumerate(refused.values()))
-    verdicts = places.groupBy(F.col("row_id").alias(table.key)).agg(F.min("place").alias("place"))
+            admitted = batch.where(fault.isNull()).join(losers, F.col(table.key) == F.col("row_id"), "left_anti")
+            known = hierarchy.roots(union_all([known, admitted]))
+        findings.append(orphans(batch, known, rule).select("row_id", "rule"))
+    keys = [primary_key(table), *rules_of(table, Unique)]
+    in_order = F.lit([rule.name for rule in (*keys, *rules_of(table, ForeignKey))])
+    first_place = F.min(F.array_position(in_order, F.col("rule"))).cast("int")
+    verdicts = union_all(findings).groupBy(F.col("row_id").alias(table.key)).agg(first_place.alias("place"))
 
     place = F.col("place")
-    reason = first_label({"check": fault.isNotNull(), "unique": place < len(keys), "reference": place.isNotNull()})
-    broken = F.coalesce(fault, F.lit([rule.name for rule in refused])[place])
-    judged = batch.join(materialize_for_join(verdicts), table.key, "left")
-    return judged.select(*batch.columns, reason.alias("reason"), broken.alias("rule"))
-
-
-def _key_losers(batch: DataFrame, stored: DataFrame, rule: Unique) -> DataFrame:
-    """The ``row_id`` of each batch row whose key is stored or on a row of lower id. A repeated id has no winner."""
-    claims = batch.where(rule.among).select(*rule.columns, F.col(rule.table.key).alias("row_id"))
-    has_winner = F.expr("count(row_id) = count(*) AND min(row_id) < max(row_id)")
-    contested = (
-        union_all([claims, stored.where(rule.among).select(*rule.columns)])
-        .groupBy(*rule.columns)
-        .agg(F.count("*").alias("holders"), F.when(has_winner, F.min("row_id")).alias("winner"))
-        .where("holders > 1")
+    reason = first_label({"check": fault.isNotNull(), "unique": place <= len(keys), "reference": place.isNotNull()})
+    return batch.join(materialize_for_join(verdicts), table.key, "left").select(
+        *batch.columns, reason.alias("reason"), F.coalesce(fault, F.element_at(in_order, place)).alias("rule")
     )
-    return join_summary(claims, contested, rule.columns, "inner").where("NOT winner <=> row_id").select("row_id")

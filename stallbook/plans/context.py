@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.model.schema import Table
 from stallbook.sources.scratch import new_folder
-from stallbook.sources.warehouse import Warehouse, read_tables
+from stallbook.sources.warehouse import Warehouse, is_warehouse, read_tables
 
 # Called without dates, the queries reproduce the close of the week of 15 September 2025. The jobs and the
 # command line default to the present instead.
@@ -20,7 +20,10 @@ RUN_TIME = datetime(2025, 9, 22)
 
 def open_warehouse(spark: SparkSession, data_dir: str | None, warehouse_dir: str | None) -> Warehouse:
     """The warehouse to write to. A new one starts from the tables in ``data_dir``, or empty if that is None."""
-    return Warehouse(spark, warehouse_dir or new_folder(spark, "warehouse"), exports=data_dir)
+    root = warehouse_dir or new_folder(spark, "warehouse")
+    if data_dir and is_warehouse(spark, data_dir) and not is_warehouse(spark, root):
+        raise ValueError(f"A new warehouse starts from raw tables. To write to {data_dir}, pass it as warehouse_dir.")
+    return Warehouse(spark, root, exports=data_dir)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.jobs.models import publish_model
+from stallbook.jobs.models import publish_model, published_model
 from stallbook.learning import demand, listings, prices, recommendations, segments
 from stallbook.learning.orders import delivery_hours, fit_delivery_hours, fit_failure_risk, has_failed
 from stallbook.model.tables import CATEGORIES, ITEM_REPORTS, ITEMS, ORDERS, SNAPSHOTS
@@ -18,12 +18,22 @@ FORECAST_CUTOFF = date(2025, 7, 1)
 
 
 def predict_order_failure(
-    spark: SparkSession, data_dir: str, cutoff: date = ORDER_CUTOFF, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = ORDER_CUTOFF,
+    train: bool = True,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Each recent order's chance of being cancelled or returned. The model is kept as ``order_failure``."""
-    orders = read_table(spark, data_dir, ORDERS)
-    model = fit_failure_risk(orders, cutoff)
-    publish_model(open_warehouse(spark, data_dir, warehouse_dir), "order_failure", model)
+    """Each recent order's chance of being cancelled or returned.
+
+    The trained model is kept in the warehouse. Without ``train``, the one that was kept last does the scoring.
+    """
+    warehouse, orders = open_warehouse(spark, data_dir, warehouse_dir), read_table(spark, data_dir, ORDERS)
+    if train:
+        model = fit_failure_risk(orders, cutoff)
+        publish_model(warehouse, "order_failure", model)
+    else:
+        model = published_model(warehouse, "order_failure")
     scored = model.predict(created_since(orders, cutoff), "failure_risk")
     return scored.select("order_id", has_failed().alias("failed"), "failure_risk")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.jobs.load import VIOLATIONS, load_report, load_tables
-from stallbook.model.rules import LIVE_PRIMARY, RULES, After, AtLeast, Check, ForeignKey, Matches, OneOf, Unique, rules_of
+from stallbook.model.rules import PRIMARY_CONTACT_KEYS, RULES, After, AtLeast, Check, ForeignKey, Matches, OneOf, Unique, rules_of
 from stallbook.model.tables import FEEDS, FIELD_UPDATES, ITEM_REPORTS, ITEMS, ORDERS, PURCHASE_REQUESTS, STORED_TABLES
 from stallbook.operators import updates, validation
 from stallbook.operators.keyed import union_all
@@ -83,8 +83,8 @@ def check_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows that share a business key, each pointing to the first row of its group."""
-    keys = [rule for rule in RULES if isinstance(rule, Unique) and rule.among != LIVE_PRIMARY]
-    return union_all(validation.duplicates(read_table(spark, data_dir, rule.table), rule) for rule in keys)
+    keys = [rule for rule in RULES if isinstance(rule, Unique) and rule not in PRIMARY_CONTACT_KEYS]
+    return validation.duplicates(_stored(spark, data_dir), keys)
 
 
 def check_single_primary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +93,7 @@ def check_single_primary(spark: SparkSession, data_dir: str) -> DataFrame:
         validation.shared_keys(read_table(spark, data_dir, rule.table), rule).selectExpr(
             f"'{rule.name}' AS rule", "customer_id", "group_size AS primary_rows", "first_row_id", "last_row_id"
         )
-        for rule in RULES
-        if isinstance(rule, Unique) and rule.among == LIVE_PRIMARY
+        for rule in PRIMARY_CONTACT_KEYS
     )
 
 

@@ -1,4 +1,4 @@
-"""The streaming jobs, each replayed over stored feeds in several micro-batches and read back at the end."""
+"""The streaming jobs, each run over stored feeds in several micro-batches and read back at the end."""
 
 from datetime import datetime
 
@@ -13,14 +13,14 @@ from stallbook.operators.sellers import MOBILE_PHONES, SALES_MEASURES, TOP_SELLE
 from stallbook.plans.context import RUN_TIME, open_warehouse
 from stallbook.sources.warehouse import Warehouse, read_tables
 from stallbook.streaming import listings, orders, purchases, signups
-from stallbook.streaming.runner import StreamJob, replay
+from stallbook.streaming.runner import StreamJob, backfill
 
 BATCHES = 3
 
 
-def _replayed(job: StreamJob, spark: SparkSession, data_dir: str, batches: int, warehouse_dir: str | None) -> Warehouse:
+def _streamed(job: StreamJob, spark: SparkSession, data_dir: str, batches: int, warehouse_dir: str | None) -> Warehouse:
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    replay(job, warehouse, read_tables(spark, data_dir, *job.feeds), batches)
+    backfill(job, warehouse, read_tables(spark, data_dir, *job.feeds), batches)
     return warehouse
 
 
@@ -28,7 +28,7 @@ def stream_purchases(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Accept or reject purchase requests in order of arrival, carrying the stock from batch to batch."""
-    warehouse = _replayed(purchases.PurchaseDecisions(), spark, data_dir, batches, warehouse_dir)
+    warehouse = _streamed(purchases.PurchaseDecisions(), spark, data_dir, batches, warehouse_dir)
     return warehouse.read(purchases.LIVE_DECISIONS).drop("received_at", "day")
 
 
@@ -36,7 +36,7 @@ def stream_hourly_demand(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep counts of requests and units per hour and category, unaffected by late and repeated messages."""
-    warehouse = _replayed(purchases.HourlyDemand(), spark, data_dir, batches, warehouse_dir)
+    warehouse = _streamed(purchases.HourlyDemand(), spark, data_dir, batches, warehouse_dir)
     return warehouse.read(purchases.HOURLY_DEMAND).drop("day")
 
 
@@ -44,7 +44,7 @@ def stream_buyer_sessions(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep each buyer's shopping sessions, which take the place of a cart."""
-    warehouse = _replayed(purchases.BuyerSessions(), spark, data_dir, batches, warehouse_dir)
+    warehouse = _streamed(purchases.BuyerSessions(), spark, data_dir, batches, warehouse_dir)
     return warehouse.read(purchases.BUYER_SESSIONS).drop("day")
 
 
@@ -52,7 +52,7 @@ def stream_stale_quotes(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep the list of buyers who were shown another price than the seller had reported within the hour."""
-    warehouse = _replayed(purchases.StaleQuotes(), spark, data_dir, batches, warehouse_dir)
+    warehouse = _streamed(purchases.StaleQuotes(), spark, data_dir, batches, warehouse_dir)
     return warehouse.read(purchases.STALE_QUOTES).drop("requested_at", "day")
 
 
@@ -64,7 +64,7 @@ def stream_item_updates(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Keep stored listings at their last reported price, stock and status, naming the report that holds."""
-    warehouse = _replayed(listings.ItemUpdates(run_time), spark, data_dir, batches, warehouse_dir)
+    warehouse = _streamed(listings.ItemUpdates(run_time), spark, data_dir, batches, warehouse_dir)
     holding = latest(warehouse.read(APPLIED_REPORTS), ["item_id"], REPORT_ORDER).select("item_id", "report_id")
     items = warehouse.read(ITEMS).select("item_id", *listings.OFFER_COLUMNS, "updated_by", "updated_at")
     return items.join(holding, "item_id", "left")
@@ -74,7 +74,7 @@ def stream_item_snapshots(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep each reported listing's closing state and price range per day, correcting past days as needed."""
-    warehouse = _replayed(listings.ItemDays(), spark, data_dir, batches, warehouse_dir)
+    warehouse = _streamed(listings.ItemDays(), spark, data_dir, batches, warehouse_dir)
     return warehouse.read(listings.REPORTED_DAYS).drop("reported_at")
 
 
@@ -87,7 +87,7 @@ def stream_top_sellers(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Keep a category's monthly seller ranking as orders come in."""
-    warehouse = _replayed(orders.TopSellers(category, k), spark, data_dir, batches, warehouse_dir)
+    warehouse = _streamed(orders.TopSellers(category, k), spark, data_dir, batches, warehouse_dir)
     return warehouse.read(orders.SELLER_RANKING).select("anio", "mes", "ranking", "seller_id", *SALES_MEASURES)
 
 
@@ -95,7 +95,7 @@ def stream_order_states(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep the number of orders in each status and payment status as updates come in."""
-    return _replayed(orders.OrderStates(), spark, data_dir, batches, warehouse_dir).read(orders.ORDER_STATE_COUNTS)
+    return _streamed(orders.OrderStates(), spark, data_dir, batches, warehouse_dir).read(orders.ORDER_STATE_COUNTS)
 
 
 def stream_signups(
@@ -106,6 +106,6 @@ def stream_signups(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Register users as their forms come in, and tell what became of each form."""
-    warehouse = _replayed(signups.Signups(run_time), spark, data_dir, batches, warehouse_dir)
+    warehouse = _streamed(signups.Signups(run_time), spark, data_dir, batches, warehouse_dir)
     details = (f"IF(outcome = 'accepted', {name}, NULL) AS {name}" for name in ("email", "dni"))
     return warehouse.read(SIGNUP_DECISIONS).selectExpr("signup_id", "outcome", *details)

@@ -5,32 +5,34 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.keyed import union_all
 from stallbook.operators.ordered import running_total, scan_groups
-from stallbook.sources.scratch import materialize_measured
+from stallbook.sources.scratch import materialize_for_join
 
 
 def subject(*parts: Column | str) -> Column:
     """The name of something to compete for, from literal words and columns; null if one of them is null."""
     texts = (F.lit(part).cast("string") for part in parts)
-    return F.concat(*(piece for text in texts for piece in (text, F.lit("/"))))
+    return F.concat(*(piece for text in texts for piece in (text, F.lit("/")))).alias("subject")
 
 
-def obstacles(entries: DataFrame, needs: DataFrame) -> DataFrame:
-    """The ``turn`` of each statement with an unmet need, and as ``obstacle`` the alphabetically first such rule.
+def unmet(needs: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ``turn`` and ``rule`` of each need whose ``subject`` has a positive balance just before that turn.
 
-    An entry changes its ``subject``'s balance by ``delta`` at a ``turn``, or from the start if that is null. A
-    need is met if the entries before its turn leave its subject's balance at zero.
+    An entry changes its subject's balance by ``delta`` at its turn, or from the start if that is null.
     """
     net = entries.groupBy("subject", "turn").agg(F.sum("delta").alias("delta"), F.lit(True).alias("is_entry"))
     ledger = union_all([net, needs.select("subject", "turn", "rule", F.lit(0).alias("delta"))])
     balances = scan_groups(ledger, ["subject"], ["turn", "is_entry"], balance=running_total(F.col("delta")))
-    return balances.where("rule IS NOT NULL AND balance > 0").groupBy("turn").agg(F.min("rule").alias("obstacle"))
+    return balances.where("rule IS NOT NULL AND balance > 0").select("turn", "rule")
 
 
-def revise(guess: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The found obstacles as the next guess, and the turns on which they differ from the last; None if on none."""
-    differs = F.expr("NOT obstacle <=> guessed")
-    compared, counts = materialize_measured(
-        found.join(guess.withColumnRenamed("obstacle", "guessed"), "turn", "full"), mistakes=F.count_if(differs)
+def revise(guess: DataFrame, broken: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The next guess of each turn's ``obstacle``, and the turns on which it differs from the last one.
+
+    Of several broken rules, the alphabetically first is the obstacle.
+    """
+    compared = materialize_for_join(
+        union_all([broken, guess])
+        .groupBy("turn")
+        .agg(F.min("rule").alias("obstacle"), F.expr("NOT min(rule) <=> min(obstacle) AS is_corrected"))
     )
-    mistakes = compared.where(differs).select("turn") if counts["mistakes"] else None
-    return compared.where("obstacle IS NOT NULL").drop("guessed"), mistakes
+    return compared.select("turn", "obstacle").dropna(), compared.where("is_corrected").select("turn")

@@ -1,0 +1,77 @@
+"""Deciding every statement of the five feeds."""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stallbook.model.tables import (
+    CUSTOMERS,
+    DELETE_REQUESTS,
+    FIELD_UPDATES,
+    ITEM_REPORTS,
+    ORDERS,
+    PURCHASE_REQUESTS,
+    SIGNUPS,
+)
+from stallbook.operators.keyed import assign_ids, union_all
+from stallbook.operators.signups import decode_forms, form_fault, number_forms
+from stallbook.operators.validation import Tables
+from stallbook.replay import edits
+from stallbook.replay.statements import on, row_statements, valid, with_turn
+from stallbook.replay.trade import settle_trade
+from stallbook.sources.scratch import in_parallel, materialize, materialize_for_join
+
+
+class Decisions(NamedTuple):
+    """All statements by kind. Each has a ``turn``, a ``row_id``, an ``outcome`` and, if rejected, a ``reason``."""
+
+    reports: DataFrame
+    purchases: DataFrame
+    forms: DataFrame
+    edits: DataFrame
+
+    def log(self) -> DataFrame:
+        """One row per statement with its message, its table and what became of it."""
+        return union_all(rows.select("turn.*", "row_id", "outcome", "reason") for rows in self)
+
+
+def decide_feeds(tables: Tables, feeds: Tables, highest_customer_id: int, highest_order_id: int) -> Decisions:
+    """Decide trade and erasures first, since nothing else affects them, and then all other statements."""
+    spark = tables[CUSTOMERS].sparkSession
+    forms = decode_forms(number_forms(feeds[SIGNUPS], highest_customer_id)).drop("payload")
+    forms = with_turn(forms, SIGNUPS, CUSTOMERS.name).withColumn("reason", form_fault())
+    statements = row_statements(feeds[FIELD_UPDATES], feeds[DELETE_REQUESTS], tables)
+    forms, statements = in_parallel(spark, materialize, [forms, statements])
+
+    trade, blocked = settle_trade(tables, feeds[ITEM_REPORTS], feeds[PURCHASE_REQUESTS], statements)
+    statements = materialize(edits.refuse_missing_rows(statements, trade, blocked))
+    checks = [
+        lambda: edits.key_clashes(tables, valid(statements), valid(forms)),
+        lambda: edits.overflows(valid(statements)),
+    ]
+    refusals = union_all(in_parallel(spark, lambda check: check(), checks))
+
+    reports = trade.where("operation = 'UPSERT'").selectExpr(
+        "*",
+        "item_id AS row_id",
+        "CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN was_listed THEN 'updated' ELSE 'inserted' END AS outcome",
+    )
+    decided = [
+        _inserts(assign_ids(trade.where(on(ORDERS)), "order_id", highest_order_id, ["turn.message_id"]), "order_id"),
+        _inserts(_refused_by(forms, refusals), "customer_id"),
+        edits.with_outcomes(_refused_by(statements, refusals), reports.where("outcome = 'inserted'")),
+    ]
+    return Decisions(reports, *in_parallel(spark, materialize_for_join, decided))
+
+
+def _refused_by(statements: DataFrame, refusals: DataFrame) -> DataFrame:
+    judged = statements.join(refusals, "turn", "left")
+    return judged.withColumn("reason", F.coalesce("reason", "obstacle")).drop("obstacle")
+
+
+def _inserts(statements: DataFrame, new_id: str) -> DataFrame:
+    """Add the ``row_id`` and ``outcome`` of statements that create a row."""
+    return statements.selectExpr(
+        "*", f"IF(reason IS NULL, {new_id}, NULL) AS row_id", "IF(reason IS NULL, 'inserted', 'rejected') AS outcome"
+    )

@@ -5,19 +5,17 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.logic import first_label
 from stallbook.functions.money import amounts_overflow
-from stallbook.model.rules import LIVE_PRIMARY, Unique, rules_of
-from stallbook.model.tables import ADDRESSES, CUSTOMERS, ITEMS, ORDERS, PHONES
-from stallbook.operators.keyed import flag_known, join_summary, union_all
+from stallbook.model.rules import PRIMARY_CONTACT_KEYS, Unique, rules_of
+from stallbook.model.tables import CUSTOMERS, ITEMS, ORDERS
+from stallbook.operators.keyed import flag_known, join_summary, matching, union_all
 from stallbook.operators.ordered import preceding, scan_groups
 from stallbook.operators.updates import ORDER_NUMBERS, parse_value
 from stallbook.operators.validation import Tables
-from stallbook.replay.conflicts import obstacles, revise, subject
+from stallbook.replay.conflicts import revise, subject, unmet
 from stallbook.replay.statements import ROW, on
 from stallbook.replay.trade import STILL_REFERENCED
 from stallbook.sources.scratch import materialize, materialize_measured
 
-_CUSTOMER_KEYS = rules_of(CUSTOMERS, Unique)
-_PRIMARY_CONTACT_KEYS = [rule for table in (ADDRESSES, PHONES) for rule in rules_of(table, Unique) if rule.among == LIVE_PRIMARY]
 # Each of an order's three charges is below 10^10, so goods worth less than this can't overflow 10^12.
 _SAFE_GOODS_VALUE = 10**12 - 3 * 10**10
 
@@ -52,19 +50,19 @@ def key_clashes(tables: Tables, statements: DataFrame, forms: DataFrame) -> Data
         .agg(F.expr("min(holder) <> max(holder) AND count(turn) > 0 AS is_contested"))
         .where("is_contested")
     )
-    rivals = join_summary(moves, contested, "subject", "left_semi").select("rule", "holder").distinct()
-    moves = materialize(join_summary(moves, rivals, ["rule", "holder"], "left_semi"))
+    moves = materialize(matching(moves, join_summary(moves, contested, "subject", "left_semi"), "rule", "holder"))
 
+    held = preceding(F.expr("IF(obstacle IS NULL, struct(subject), NULL)"))
     guess = moves.selectExpr("turn", "rule AS obstacle").limit(0)
     while True:
-        held = preceding(F.expr("IF(obstacle IS NULL, struct(subject), NULL)"))
-        changes = scan_groups(moves.join(guess, "turn", "left"), ["rule", "holder"], ["turn"], held=held).where(
-            "NOT subject <=> held.subject"
+        history = scan_groups(moves.join(guess, "turn", "left"), ["rule", "holder"], ["turn"], held=held)
+        changes = history.where("NOT subject <=> held.subject")
+        entries = changes.where("obstacle IS NULL").selectExpr(
+            "turn", "stack(2, subject, 1, held.subject, -1) AS (subject, delta)"
         )
-        entries = changes.where("obstacle IS NULL").selectExpr("turn", "stack(2, subject, 1, held.subject, -1) AS (subject, delta)")
-        found = obstacles(entries.dropna(subset="subject"), changes.dropna(subset=["turn", "subject"]))
-        guess, mistakes = revise(guess, found)
-        if mistakes is None:
+        claims = changes.dropna(subset=["turn", "subject"])
+        guess, corrected = revise(guess, unmet(claims, entries.dropna(subset="subject")))
+        if corrected.isEmpty():
             return guess
 
 
@@ -74,16 +72,16 @@ def _key_moves(tables: Tables, statements: DataFrame, forms: DataFrame) -> DataF
     def moves(rows: DataFrame, holder: str, rule: Unique, value: Column) -> DataFrame:
         turn = ["turn"] if "turn" in rows.columns else []
         return rows.select(
-            *turn, F.lit(rule.name).alias("rule"), F.col(holder).alias("holder"), subject(rule.name, value).alias("subject")
+            *turn, F.lit(rule.name).alias("rule"), F.col(holder).alias("holder"), subject(rule.name, value)
         )
 
     found = []
-    for rule in _CUSTOMER_KEYS:
+    for rule in rules_of(CUSTOMERS, Unique):
         (column,) = rule.columns
         changes = statements.where(on(CUSTOMERS) & F.expr(f"operation = 'HARD_DELETE' OR column_name = '{column}'"))
         found += [moves(rows, "customer_id", rule, F.col(column)) for rows in (forms, tables[CUSTOMERS])]
         found.append(moves(changes, "row_id", rule, F.col("new_value")))
-    for rule in _PRIMARY_CONTACT_KEYS:
+    for rule in PRIMARY_CONTACT_KEYS:
         changes = statements.where(on(rule.table) & F.expr("is_primary AND operation <> 'UPDATE'"))
         found.append(moves(tables[rule.table].where(rule.among), rule.table.key, rule, F.col("customer_id")))
         found.append(moves(changes, "row_id", rule, F.expr("IF(operation = 'RESTORE', owner_id, NULL)")))
@@ -96,26 +94,31 @@ def overflows(statements: DataFrame) -> DataFrame:
     sets = {name: F.col("column_name") == name for name in ORDER_NUMBERS}
     updates = statements.where(on(ORDERS) & F.col("column_name").isin(*ORDER_NUMBERS))
     most_units = F.greatest(F.abs(F.col("quantity").cast("bigint")), F.when(sets["quantity"], new_values["quantity"]))
-    at_risk = updates.where(most_units * F.abs("unit_price") >= _SAFE_GOODS_VALUE).select("row_id").distinct()
-    updates = join_summary(updates, at_risk, "row_id", "left_semi").withColumn("is_refused", F.lit(False))
-
-    last_values = {
-        f"last_{name}": preceding(F.when(sets[name] & ~F.col("is_refused"), F.struct(new_values[name].alias("value"))))
-        for name in ORDER_NUMBERS
-    }
-    terms_after = {
-        name: F.when(sets[name], new_values[name]).otherwise(F.expr(f"IF(last_{name} IS NULL, {name}, last_{name}.value)"))
-        for name in ORDER_NUMBERS
-    }
+    at_risk = updates.where(most_units * F.abs("unit_price") >= _SAFE_GOODS_VALUE)
+    updates = matching(updates, at_risk, "row_id").selectExpr(
+        "turn",
+        "row_id",
+        "column_name",
+        "new_value",
+        "unit_price",
+        f"struct({', '.join(ORDER_NUMBERS)}) AS stored",
+        "false AS is_refused",
+    )
+
+    last_values, terms_after = {}, {}
+    for name, value in new_values.items():
+        accepted_value = F.when(sets[name] & ~F.col("is_refused"), F.struct(value.alias("value")))
+        last_values[f"last_{name}"] = preceding(accepted_value)
+        before = F.expr(f"IF(last_{name} IS NULL, stored.{name}, last_{name}.value)")
+        terms_after[name] = F.when(sets[name], value).otherwise(before)
     while True:
-        judged = (
+        updates, counts = materialize_measured(
             scan_groups(updates, ["row_id"], ["turn"], **last_values)
-            .withColumn("update", F.struct(*updates.drop("is_refused", "was_refused").columns))
             .withColumns(terms_after)
-            .select("update.*", F.col("is_refused").alias("was_refused"), amounts_overflow().alias("is_refused"))
+            .withColumns({"was_refused": F.col("is_refused"), "is_refused": amounts_overflow()}),
+            corrected=F.expr("count_if(is_refused <> was_refused)"),
         )
-        updates, counts = materialize_measured(judged, mistakes=F.expr("count_if(is_refused <> was_refused)"))
-        if not counts["mistakes"]:
+        if not counts["corrected"]:
             return updates.where("is_refused").select("turn", F.lit("amount_overflow").alias("obstacle"))
 
 

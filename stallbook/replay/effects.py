@@ -1,0 +1,79 @@
+"""What decided statements make of the stored tables."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stallbook.model.rules import ForeignKey, rules_of
+from stallbook.model.schema import Table
+from stallbook.model.tables import ITEMS
+from stallbook.operators.keyed import latest, union_all
+from stallbook.operators.listings import REPORTED_COLUMNS
+from stallbook.operators.updates import EDITABLE_COLUMNS, parse_value
+from stallbook.replay.statements import on, valid
+
+
+def edited(stored: DataFrame, table: Table, statements: DataFrame) -> DataFrame:
+    """A table's stored rows after its field updates and deletes, and after the erasures that cascade to it."""
+    updates = statements.where(on(table) & F.expr("outcome = 'updated'"))
+    new_values = {
+        f"last_{name}": F.when(
+            F.col("column_name") == name, F.struct("turn", parse_value(table, name, F.col("new_value")).alias("value"))
+        )
+        for name in EDITABLE_COLUMNS[table]
+    }
+    versions = [_versions(updates.withColumns(new_values), updated_by="updated_by"), _toggles(statements, table)]
+    rows = _with_last_versions(stored, table, versions, "left")
+    owners = {table.key: table} | {rule.column: rule.parent for rule in rules_of(table, ForeignKey) if rule.cascades}
+    for column, owner in owners.items():
+        rows = rows.join(_erasures(statements, owner).selectExpr(f"row_id AS {column}"), column, "left_anti")
+    return rows
+
+
+def listings_after(stored: DataFrame, reports: DataFrame, purchases: DataFrame, statements: DataFrame) -> DataFrame:
+    """The item table after everything that was applied to it. A report brings an erased listing back afresh."""
+    births = reports.where("outcome = 'inserted'")
+    unreported = ITEMS.pick("description", "published_at", "end_date", "deleted_at")
+    blanks = {field.name: f"CAST(NULL AS {field.type})" for field in unreported}
+    sales = valid(purchases).withColumn("row_id", F.col("item_id"))
+    versions = [
+        _versions(valid(reports), **{name: name for name in (*REPORTED_COLUMNS, "updated_by")}),
+        _versions(births, created_at="turn.received_at", **blanks),
+        _versions(sales, stock_quantity="stock_after"),
+        _versions(sales.where("stock_after = 0"), status="'SOLD_OUT'"),
+        _toggles(statements, ITEMS),
+    ]
+    lives = union_all(rows.select("turn", "row_id", "outcome") for rows in (births, _erasures(statements, ITEMS)))
+    gone = latest(lives, ["row_id"], ["turn"]).where("outcome = 'erased'").selectExpr("row_id AS item_id")
+    return _with_last_versions(stored, ITEMS, versions, "full").join(gone, "item_id", "left_anti")
+
+
+def _erasures(statements: DataFrame, table: Table) -> DataFrame:
+    return statements.where(on(table) & F.expr("outcome = 'erased'"))
+
+
+def _toggles(statements: DataFrame, table: Table) -> DataFrame:
+    toggles = statements.where(on(table) & F.expr("outcome IN ('deleted', 'restored')"))
+    return _versions(toggles, deleted_at="IF(outcome = 'deleted', requested_at, NULL)")
+
+
+def _versions(statements: DataFrame, **values: str) -> DataFrame:
+    """As ``last_<column>``, each value that a statement writes together with its turn. Every statement stamps its row."""
+    stamped = values | {"updated_at": "turn.received_at"}
+    versioned = statements.withColumns(
+        {f"last_{name}": F.expr(f"struct(turn, {value} AS value)") for name, value in stamped.items()}
+    )
+    return versioned.select("row_id", *(name for name in versioned.columns if name.startswith("last_")))
+
+
+def _with_last_versions(stored: DataFrame, table: Table, versions: Sequence[DataFrame], how: str) -> DataFrame:
+    stacked = union_all(versions).withColumnRenamed("row_id", table.key)
+    last = stacked.groupBy(table.key).agg(*(F.max(name).alias(name) for name in stacked.drop(table.key).columns))
+    written = set(last.columns)
+    return stored.join(last, table.key, how).selectExpr(
+        *(
+            f"IF(last_{name} IS NULL, {name}, last_{name}.value) AS {name}" if f"last_{name}" in written else name
+            for name in table.columns
+        )
+    )

@@ -1,6 +1,4 @@
-"""Turning messages into statements, and what applied statements make of a table."""
-
-from collections.abc import Sequence
+"""Turning messages into statements."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +31,7 @@ _STORED_FACTS = {
     PHONES: _CONTACT_FACTS,
     CATEGORIES: ("nullif(parent_id, category_id) AS parent_id",),
     ITEMS: (_IS_DELETED,),
-    ORDERS: (*ORDER_NUMBERS, "unit_price", *ORDERS.partition_by),
+    ORDERS: (*ORDER_NUMBERS, "unit_price", "created_at"),
 }
 
 
@@ -42,6 +40,11 @@ def on(table: Table) -> Column:
     return F.col("turn.table_name") == table.name
 
 
+def valid(statements: DataFrame) -> DataFrame:
+    """The statements against which no ``reason`` has been found."""
+    return statements.where("reason IS NULL")
+
+
 def with_turn(messages: DataFrame, feed: Table, table_name: Column | str) -> DataFrame:
     """Add ``turn``: by time of arrival, and at equal times by the name of the feed, the id and the table."""
     parts = {"feed": F.lit(feed.name), "message_id": F.col(feed.key), "table_name": F.lit(table_name)}
@@ -51,7 +54,7 @@ def with_turn(messages: DataFrame, feed: Table, table_name: Column | str) -> Dat
 def _per_named_row(messages: DataFrame, feed: Table) -> DataFrame:
     """One statement per distinct message and row that it names, or one without a row if it names none."""
     rows = (
-        F.when(F.isnotnull(table.key), F.struct(F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id")))
+        F.expr(f"IF({table.key} IS NULL, NULL, struct('{table.name}' AS table_name, {table.key} AS row_id))")
         for table in STORED_TABLES
         if table.key in feed.columns
     )
@@ -86,25 +89,3 @@ def row_statements(updates: DataFrame, delete_requests: DataFrame, tables: Table
         for table, facts in _STORED_FACTS.items()
     )
     return union_all(statements).join(union_all(stored), ROW, "left")
-
-
-def apply_effects(stored: DataFrame, table: Table, effects: Sequence[DataFrame]) -> DataFrame:
-    """The table after applied statements, each a ``turn``, a ``row_id`` and the columns that it sets.
-
-    The last value of each column holds, and a row is stamped with the arrival of its last statement.
-    """
-
-    def versioned(statements: DataFrame) -> DataFrame:
-        stamped = statements.withColumn("updated_at", F.col("turn.received_at"))
-        names = [name for name in stamped.columns if name in table.columns]
-        values = (F.struct("turn", F.col(name).alias("value")).alias(f"last_{name}") for name in names)
-        return stamped.select(F.col("row_id").alias(table.key), *values)
-
-    versions = union_all(map(versioned, effects))
-    last = versions.groupBy(table.key).agg(*(F.max(name).alias(name) for name in versions.columns[1:]))
-    return stored.join(last, table.key, "full").selectExpr(
-        *(
-            f"IF(last_{name} IS NULL, {name}, last_{name}.value) AS {name}" if f"last_{name}" in last.columns else name
-            for name in table.columns
-        )
-    )

@@ -11,25 +11,25 @@ from stallbook.functions.logic import first_label
 from stallbook.model.rules import ForeignKey, rules_of
 from stallbook.model.schema import Table
 from stallbook.model.tables import CATEGORIES, ITEM_REPORTS, ITEMS, ORDERS, PURCHASE_REQUESTS, SNAPSHOTS
-from stallbook.operators.keyed import flag_known, join_summary, top_k, union_all
+from stallbook.operators.keyed import flag_known, join_summary, matching, top_k, union_all, without_copies
 from stallbook.operators.listings import REPORTED_COLUMNS, report_faults, without_padding
 from stallbook.operators.ordered import preceding, scan_groups
 from stallbook.operators.purchases import decide, order_fault
 from stallbook.operators.validation import Tables
-from stallbook.replay.conflicts import obstacles, revise, subject
-from stallbook.replay.statements import ROW, on, with_turn
-from stallbook.sources.scratch import materialize, materialize_measured
+from stallbook.replay.conflicts import revise, subject, unmet
+from stallbook.replay.statements import ROW, on, valid, with_turn
+from stallbook.sources.scratch import materialize, materialize_for_join
 
 STILL_REFERENCED = "still_referenced"
+NUMBER_TAKEN = "UQ_ORDER_NUMBER"
 
-_ORDER_TERMS = ("order_number", "buyer_id", "seller_id", "quantity", "discount", "taxes", "shipping_cost", "payment_method")
+_PARTIES = ("buyer_id", "seller_id")
+_ORDER_TERMS = ("order_number", *_PARTIES, "quantity", "discount", "taxes", "shipping_cost", "payment_method")
 _CHANGES_LISTING = "operation IN ('UPSERT', 'HARD_DELETE')"
 _LISTING = """struct(
-    IF(operation = 'HARD_DELETE', NULL, true) AS is_listed, turn.message_id AS lot_id,
-    seller_id, category_id, price, currency, stock_quantity, status
+    IF(operation = 'HARD_DELETE', NULL, true) AS is_listed, turn.message_id AS lot_id, seller_id, category_id,
+    price AS unit_price, currency, stock_quantity AS opening_stock, status AS item_status
 )"""
-# A purchase of a listing that doesn't exist is stopped by a guard before its foreign key is looked at.
-_PARENT_KEYS = [rule for table in (ITEMS, ORDERS) for rule in rules_of(table, ForeignKey) if rule.parent is not ITEMS]
 
 
 def settle_trade(
@@ -37,156 +37,152 @@ def settle_trade(
 ) -> tuple[DataFrame, DataFrame]:
     """Every statement on a listing or new order with its ``reason`` to fail, and the blocked hard deletes' turns.
 
-    ``was_listed`` tells whether the statement's listing existed at its turn.
+    Reports have the ``operation`` UPSERT and purchases INSERT. ``was_listed`` tells whether the listing existed
+    at the turn of a statement on it.
     """
-    removals = materialize(_removals(statements, tables))
+    removals = materialize_for_join(_removals(statements, tables))
     attempts = removals.where("standing_obstacle IS NULL")
-    toggles = statements.where(on(ITEMS) & F.expr("reason IS NULL AND operation <> 'HARD_DELETE'"))
-    events = materialize(_listing_events(tables, reports, requests, union_all([removals.where(on(ITEMS)), toggles])))
+    toggles = valid(statements).where("operation IN ('SOFT_DELETE', 'RESTORE')")
+    events = materialize(_listing_events(tables, reports, requests, union_all([removals, toggles]).where(on(ITEMS))))
     needs = materialize(_needs(events, attempts))
-    subjects = materialize(needs.select("subject").distinct())
+    subjects = materialize_for_join(needs.select("subject").distinct())
 
     guess = attempts.where(~on(ITEMS)).select("turn", F.lit(STILL_REFERENCED).alias("obstacle"))
     played = materialize(_play(events, guess.limit(0)))
     while True:
-        entries = _entries(played, attempts.join(guess, "turn", "left_anti"), tables[CATEGORIES])
-        guess, mistakes = revise(guess, obstacles(entries.join(subjects, "subject", "left_semi"), needs))
-        if mistakes is None:
-            blocked = union_all([removals.where("standing_obstacle IS NOT NULL").select("turn"), guess.select("turn")])
-            return played.where("turn IS NOT NULL"), blocked
-        affected, found = materialize_measured(
-            needs.join(mistakes, "turn", "left_semi").select("item_id").dropna(), listings=F.count("*")
-        )
-        if found["listings"]:
-            again = _play(join_summary(events, affected.distinct(), "item_id", "left_semi"), guess)
-            played = materialize(join_summary(played, affected.distinct(), "item_id", "left_anti").unionByName(again))
+        erasures = top_k(attempts.join(guess, "turn", "left_anti"), ROW, ["turn"], 1)
+        entries = _entries(played, erasures, tables[CATEGORIES]).join(subjects, "subject", "left_semi")
+        guess, corrected = revise(guess, unmet(needs, entries))
+        if corrected.isEmpty():
+            blocked = [removals.where("standing_obstacle IS NOT NULL"), guess]
+            return played.where("turn IS NOT NULL"), union_all(rows.select("turn") for rows in blocked)
+        affected = materialize_for_join(needs.join(corrected, "turn", "left_semi").select("item_id").distinct())
+        if not affected.dropna().isEmpty():
+            played_again = _play(events.join(affected, "item_id", "left_semi"), guess)
+            played = materialize(played.join(affected, "item_id", "left_anti").unionByName(played_again))
+
+
+def _parent_keys(table: Table) -> list[ForeignKey]:
+    """The foreign keys that a report or purchase can break. A missing listing is caught earlier, by a guard."""
+    return [rule for rule in rules_of(table, ForeignKey) if rule.parent is not ITEMS]
+
+
+def _parent(state: str, rule: ForeignKey, prefix: str = "") -> Column:
+    """The subject that counts whether the row that a foreign key names is ``referenced`` or ``erased``."""
+    return subject(state, rule.parent.name, F.col(prefix + rule.column))
+
+
+def _own_row(state: str) -> Column:
+    return subject(state, F.col("table_name"), F.col("row_id"))
+
+
+def _order_number() -> Column:
+    return subject("order_number", F.col("order_number"))
 
 
 def _removals(statements: DataFrame, tables: Tables) -> DataFrame:
-    """The hard deletes that may find a row. Orders and snapshots never go, so what they refer to is blocked for good."""
-    pinned = union_all(
-        tables[table].select(F.inline(F.array(*map(_parent_row, rules_of(table, ForeignKey)))))
-        for table in (ORDERS, SNAPSHOTS)
-    )
-    wanted = statements.where(F.expr("operation = 'HARD_DELETE' AND reason IS NULL") & (F.col("is_stored") | on(ITEMS)))
-    return join_summary(wanted, pinned.distinct().withColumn("standing_obstacle", F.lit(STILL_REFERENCED)), ROW)
+    """The hard deletes that may find a row. Orders and snapshots stay, so what they refer to is blocked for good."""
 
+    def referred_to(table: Table) -> DataFrame:
+        rules = rules_of(table, ForeignKey)
+        pairs = ", ".join(f"'{rule.parent.name}', {rule.column}" for rule in rules)
+        return tables[table].selectExpr(f"stack({len(rules)}, {pairs}) AS (table_name, row_id)")
 
-def _parent_row(rule: ForeignKey) -> Column:
-    return F.struct(F.lit(rule.parent.name).alias("table_name"), F.col(rule.column).alias("row_id"))
+    pinned = referred_to(ORDERS).union(referred_to(SNAPSHOTS)).distinct()
+    wanted = valid(statements).where(F.expr("operation = 'HARD_DELETE'") & (F.col("is_stored") | on(ITEMS)))
+    return join_summary(wanted, pinned.withColumn("standing_obstacle", F.lit(STILL_REFERENCED)), ROW)
 
 
 def _listing_events(tables: Tables, reports: DataFrame, requests: DataFrame, deletes: DataFrame) -> DataFrame:
     """The stored listings and all that happens to them. A ``standing_obstacle`` is one that no message can lift."""
-    reports = with_turn(reports.distinct(), ITEM_REPORTS, ITEMS.name).withColumn("fault", first_label(report_faults()))
-    reports = without_padding(reports).select("turn", "item_id", *REPORTED_COLUMNS, "updated_by", "fault")
-    stored_numbers = tables[ORDERS].select("order_number").join(requests, "order_number", "left_semi").distinct()
+    reports = with_turn(without_copies(reports, "report_id"), ITEM_REPORTS, ITEMS.name)
+    reports = without_padding(reports.withColumn("fault", first_label(report_faults()))).selectExpr(
+        "turn", "item_id", *REPORTED_COLUMNS, "updated_by", "fault", "NULL AS standing_obstacle"
+    )
+    purchases = with_turn(without_copies(requests, "request_id"), PURCHASE_REQUESTS, ORDERS.name)
+    stored_numbers = matching(tables[ORDERS].select("order_number"), requests, "order_number").distinct()
     purchases = join_summary(
-        with_turn(requests.distinct(), PURCHASE_REQUESTS, ORDERS.name).select("turn", "item_id", *_ORDER_TERMS),
-        stored_numbers.withColumn("standing_obstacle", F.lit("UQ_ORDER_NUMBER")),
+        purchases.select("turn", "item_id", *_ORDER_TERMS),
+        stored_numbers.withColumn("standing_obstacle", F.lit(NUMBER_TAKEN)),
         "order_number",
     )
+    stored = tables[ITEMS].select("item_id", *REPORTED_COLUMNS).drop("title")
     return union_all(
         [
-            tables[ITEMS].select("item_id", *REPORTED_COLUMNS, F.lit("UPSERT").alias("operation")).drop("title"),
-            _with_missing_parents(reports.selectExpr("*", "'UPSERT' AS operation", "NULL AS standing_obstacle"), ITEMS, tables),
-            _with_missing_parents(purchases.withColumn("operation", F.lit("INSERT")), ORDERS, tables),
+            union_all([stored, _with_missing_parents(reports, ITEMS, tables)]).withColumn("operation", F.lit("UPSERT")),
+            _with_missing_parents(purchases, ORDERS, tables).withColumn("operation", F.lit("INSERT")),
             deletes.selectExpr("turn", "row_id AS item_id", "operation", "standing_obstacle"),
         ]
     )
 
 
 def _with_missing_parents(rows: DataFrame, table: Table, tables: Tables) -> DataFrame:
-    for rule in _PARENT_KEYS:
-        if rule.table is table:
-            rows = flag_known(rows, rule.column, tables[rule.parent].select(rule.parent.key), "has_parent")
-            obstacle = F.least("standing_obstacle", F.when(~F.col("has_parent"), rule.name))
-            rows = rows.withColumn("standing_obstacle", obstacle).drop("has_parent")
+    for rule in _parent_keys(table):
+        rows = flag_known(rows, rule.column, tables[rule.parent].select(rule.parent.key), "has_parent")
+        obstacle = F.least("standing_obstacle", F.when(~F.col("has_parent"), rule.name))
+        rows = rows.withColumn("standing_obstacle", obstacle).drop("has_parent")
     return rows
 
 
 def _play(events: DataFrame, guess: DataFrame) -> DataFrame:
     """Run each listing's events in turn, taking the guessed obstacles as given."""
-    guessed = events.join(guess, "turn", "left").withColumn(
-        "reason", F.coalesce("fault", F.least("standing_obstacle", "obstacle"))
+    guessed = (
+        events.join(guess, "turn", "left")
+        .withColumn("reason", F.coalesce("fault", F.least("standing_obstacle", "obstacle")))
+        .drop("fault", "standing_obstacle", "obstacle")
     )
     new_listing = F.expr(f"IF(reason IS NULL AND {_CHANGES_LISTING}, {_LISTING}, NULL)")
-    timeline = scan_groups(
-        guessed.drop("fault", "standing_obstacle", "obstacle"), ["item_id"], ["turn"], listing=preceding(new_listing)
-    )
+    timeline = scan_groups(guessed, ["item_id"], ["turn"], listing=preceding(new_listing))
+    offered = ("is_listed", "lot_id", "opening_stock", "item_status", "unit_price", "currency")
     offers = (
-        timeline.where(on(ORDERS))
-        .select("turn", "item_id", "operation", "reason", *_ORDER_TERMS, "listing")
-        .selectExpr(
-            "* EXCEPT (listing)",
-            "listing.is_listed",
-            "listing.lot_id",
-            "listing.stock_quantity AS opening_stock",
-            "listing.status AS item_status",
-            "listing.price AS unit_price",
-            "listing.currency",
-        )
+        timeline.where("operation = 'INSERT'")
+        .select("turn", "item_id", "operation", "reason", *_ORDER_TERMS, *(f"listing.{name}" for name in offered))
         .withColumn("reason", F.coalesce(order_fault(), "reason"))
+        .withColumn("is_unstorable", F.isnotnull("reason"))
     )
-    purchases = decide(offers, ["turn"], lot=["item_id", "lot_id"], unstorable=F.isnotnull("reason"))
-    return union_all(
-        [
-            purchases.withColumn("reason", F.expr("IF(outcome IN ('accepted', 'invalid_order'), reason, outcome)")).drop(
-                "lot_id", "item_status", "outcome"
-            ),
-            timeline.where("operation <> 'INSERT'").withColumn("was_listed", F.isnotnull("listing.is_listed")),
-        ]
+    purchases = (
+        decide(offers, ["turn"], lot=["item_id", "lot_id"])
+        .withColumn("reason", F.expr("IF(outcome IN ('accepted', 'invalid_order'), reason, outcome)"))
+        .drop("lot_id", "item_status", "outcome")
     )
-
-
-def _referenced(parent: Table | Column, row_id: str) -> Column:
-    return subject("referenced", parent.name if isinstance(parent, Table) else parent, F.col(row_id))
+    others = timeline.where("operation <> 'INSERT'").withColumn("was_listed", F.isnotnull("listing.is_listed"))
+    return union_all([purchases, others])
 
 
 def _needs(events: DataFrame, attempts: DataFrame) -> DataFrame:
     """What statements need of other rows, as far as another message could take it away."""
-    erased = subject("erased", F.col("table_name"), F.col("row_id"))
-    parents = (
-        F.struct(
-            F.when(on(rule.table), subject("erased", rule.parent.name, F.col(rule.column))).alias("subject"),
-            F.lit(rule.name).alias("rule"),
-        )
-        for rule in _PARENT_KEYS
-    )
-    number = F.struct(subject("number", F.col("order_number")).alias("subject"), F.lit("UQ_ORDER_NUMBER").alias("rule"))
-    contested = [
-        attempts.select(erased.alias("subject")).distinct(),
-        events.groupBy(number["subject"].alias("subject")).count().where("count > 1").drop("count"),
-    ]
-    of_events = events.select("turn", "item_id", F.inline(F.array(*parents, number)))
+    wants = {NUMBER_TAKEN: _order_number()}
+    for table in (ITEMS, ORDERS):
+        wants |= {rule.name: F.when(on(table), _parent("erased", rule)) for rule in _parent_keys(table)}
+    of_events = events.select("turn", "item_id", *(wanted.alias(rule) for rule, wanted in wants.items()))
+    of_events = of_events.unpivot(["turn", "item_id"], None, "rule", "subject").where("subject IS NOT NULL")
+    repeated_numbers = events.groupBy(_order_number()).count().where("count > 1")
+    contested = union_all([attempts.select(_own_row("erased")), repeated_numbers])
     of_attempts = attempts.select(
         "turn",
         F.when(on(ITEMS), F.col("row_id")).alias("item_id"),
-        _referenced(F.col("table_name"), "row_id").alias("subject"),
         F.lit(STILL_REFERENCED).alias("rule"),
+        _own_row("referenced"),
     )
-    return join_summary(of_events, union_all(contested), "subject", "left_semi").unionByName(of_attempts)
+    return matching(of_events, contested, "subject").unionByName(of_attempts)
 
 
 def _entries(played: DataFrame, erasures: DataFrame, categories: DataFrame) -> DataFrame:
     """How the stored rows and the applied statements take and release references, order numbers and rows."""
 
     def booked(rows: DataFrame, *changes: tuple[Column, int]) -> DataFrame:
-        entries = (F.struct(name.alias("subject"), F.lit(delta).alias("delta")) for name, delta in changes)
+        entries = (F.struct(name, F.lit(delta).alias("delta")) for name, delta in changes)
         return rows.select("turn", F.inline(F.array(*entries)))
 
     def references(table: Table, delta: int, prefix: str = "") -> list[tuple[Column, int]]:
-        return [(_referenced(rule.parent, prefix + rule.column), delta) for rule in rules_of(table, ForeignKey)]
+        return [(_parent("referenced", rule, prefix), delta) for rule in rules_of(table, ForeignKey)]
 
-    applied = played.where("reason IS NULL")
-    relistings = applied.where(_CHANGES_LISTING)
     subcategories = categories.where("parent_id <> category_id").withColumn("turn", F.lit(None))
-    erased = subject("erased", F.col("table_name"), F.col("row_id"))
     return union_all(
         [
-            booked(applied.where(on(ORDERS)), (subject("number", F.col("order_number")), 1), *references(ORDERS, 1)),
-            booked(relistings, *references(ITEMS, 1), *references(ITEMS, -1, "listing.")),
+            booked(valid(played).where(on(ORDERS)), (_order_number(), 1), *references(ORDERS, 1)),
+            booked(valid(played).where(_CHANGES_LISTING), *references(ITEMS, 1), *references(ITEMS, -1, "listing.")),
             booked(subcategories, *references(CATEGORIES, 1)),
-            booked(top_k(erasures, ROW, ["turn"], 1), (erased, 1), *references(CATEGORIES, -1)),
+            booked(erasures, (_own_row("erased"), 1), *references(CATEGORIES, -1)),
         ]
     )

@@ -30,12 +30,24 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 def create_text(spark: SparkSession, file: str, content: str) -> None:
     """Create a file that appears complete or not at all. Raises FileExistsError rather than replace one."""
-    file_system, path = _locate(spark, file)
-    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{file}.{uuid.uuid4().hex}.draft"
+    file_system, path = _locate(spark, draft)
+    stream = file_system.create(path, False)
     try:
         stream.write(content.encode())
     finally:
         stream.close()
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        raise FileExistsError(file)
+    move(spark, draft, file)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Raises FileExistsError rather than replace one."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise FileExistsError(target)

@@ -177,9 +177,14 @@ class Warehouse:
         return folders
 
 
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    """Whether any job has committed to the folder."""
+    return bool(files.children(spark, f"{folder}/_manifests"))
+
+
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Scan tables from ``folder``, which is either a warehouse or a folder of raw exports."""
-    if files.children(spark, f"{folder}/_manifests"):
+    if is_warehouse(spark, folder):
         warehouse = Warehouse(spark, folder)
         return [warehouse.read(table) for table in tables]
     return [read_export(spark, folder, table) for table in tables]
