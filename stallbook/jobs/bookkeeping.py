@@ -31,6 +31,11 @@ def quarantine(warehouse: Warehouse, table: Table, reviewed: DataFrame) -> Write
     return append(table, unseen(warehouse, table, refused))
 
 
+def logged_since(log: DataFrame, messages: DataFrame, time_column: str) -> DataFrame:
+    """The log from the earliest of the messages on. Older entries can't outrank any, so their files are skipped."""
+    return log.where(F.col(time_column) >= messages.agg(F.min(time_column)).scalar())
+
+
 def newer_than_logged(changes: DataFrame, logged: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The changes that come after all logged ones of their key, so that a repeated or late one undoes nothing."""
     applied = logged.groupBy(*keys).agg(F.max(F.struct(*version)).alias("applied"))

@@ -79,7 +79,7 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> list[tuple]:
         """The partitions that the rows fall into. Partitions are days or months, so there are few."""
         generated = {column.name: compute for column, compute in self.generated.items()}
-        values = [generated[name]() if name in generated else name for name in self.partition_by]
+        values = [name if name in rows.columns else generated[name]() for name in self.partition_by]
         return [tuple(row) for row in rows.select(*values).distinct().collect()]
 
 

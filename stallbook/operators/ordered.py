@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.logic import or_zero
 from stallbook.operators.keyed import union_all
-from stallbook.sources.scratch import materialize, materialize_measured
+from stallbook.sources.scratch import broadcast_if_small, materialize, materialize_for_join, materialize_measured
 
 SLICE = "slice_id"
 
 # The session setting that says how many rows a group may have before it counts as hot.
 HOT_GROUP_SETTING = "spark.stallbook.hotGroupRows"
 _HOT_GROUP_ROWS = 50_000
-_MAX_BROADCAST_GROUPS = 500_000
+_HOT_GROUP_BYTES = 24
 
 
 def split_hot_groups(
@@ -49,8 +49,7 @@ def split_hot_groups(
     )
     if not size["groups"]:
         return rows, None
-    if size["groups"] <= _MAX_BROADCAST_GROUPS:
-        hot_groups = F.broadcast(hot_groups)
+    hot_groups = broadcast_if_small(hot_groups, size["groups"] * _HOT_GROUP_BYTES)
     is_hot = group_hash == F.col("hot_hash")
     slices = min(math.ceil(size["members"] / limit), int(settings.get("spark.sql.shuffle.partitions")))
     sliced = rows.join(hot_groups, is_hot, "left_semi").repartitionByRange(slices, *keys, *order)
@@ -61,7 +60,7 @@ def split_hot_groups(
 def join_slices(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join one row per group and slice. Packed in a struct, null keys match like any other."""
     slice_key = F.struct(*keys, SLICE).alias("slice_key")
-    summary = per_slice.select("*", slice_key).drop(*keys, SLICE)
+    summary = materialize_for_join(per_slice.select("*", slice_key).drop(*keys, SLICE))
     return rows.select("*", slice_key).join(summary, "slice_key", "left").drop("slice_key")
 
 

@@ -50,4 +50,4 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. Raises FileExistsError rather than replace one."""
     (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
     if file_system.exists(new) or not file_system.rename(old, new):
-        raise FileExistsError(target)
+        raise FileExistsError(target) if file_system.exists(new) else OSError(f"Could not move {source} to {target}")

@@ -57,8 +57,13 @@ def materialize_for_join(rows: DataFrame) -> DataFrame:
         if type_name.startswith(_VARIABLE_WIDTH)
     ]
     stored, size = materialize_measured(rows, bytes=F.sum(sum(lengths, F.lit(8 * (len(rows.columns) + 1)))))
+    return broadcast_if_small(stored, size["bytes"] or 0)
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark the rows for broadcast if their size is within the session's limit. Larger ones join by shuffle."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    return F.broadcast(stored) if (size["bytes"] or 0) <= limit else stored
+    return F.broadcast(rows) if measured_bytes <= limit else rows
 
 
 def in_parallel(spark: SparkSession, action: Callable, arguments: Iterable) -> list:

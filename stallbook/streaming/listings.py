@@ -22,7 +22,11 @@ from stallbook.streaming.runner import StreamJob
 
 REPORTED_DAYS = Table(
     "reported_item_day",
-    (*SNAPSHOTS.pick(*SNAPSHOT_KEY, *STATE), *ITEM_REPORTS.pick(*REPORT_ORDER), *fields(low_price=MONEY, high_price=MONEY)),
+    (
+        *SNAPSHOTS.pick(*SNAPSHOT_KEY, *STATE),
+        *ITEM_REPORTS.pick(*REPORT_ORDER),
+        *fields(low_price=MONEY, high_price=MONEY),
+    ),
     partition_by=("snapshot_date",),
     sort_by=("item_id",),
 )
@@ -45,8 +49,9 @@ class ItemUpdates(StreamJob):
     def writes(self, warehouse: Warehouse, batch: DataFrame) -> Sequence[Write]:
         items = warehouse.read(ITEMS)
         faults = {"unknown_item": ~F.col("is_listed")} | row_faults(ITEMS, OFFER_COLUMNS, length=F.length)
-        reviewed = flag_known(batch, "item_id", items.select("item_id"), "is_listed").withColumn("reason", first_label(faults))
-        winners = reports_to_apply(warehouse, reviewed, self.run_time or datetime.now())
+        flagged = flag_known(batch, "item_id", items.select("item_id"), "is_listed")
+        reviewed = flagged.withColumn("reason", first_label(faults))
+        winners = reports_to_apply(warehouse, batch, reviewed, self.run_time or datetime.now())
         assignments = {name: F.col(f"change.{name}") for name in (*OFFER_COLUMNS, "updated_by", "updated_at")}
         return [
             replace(ITEMS, update_rows(items, winners, "item_id", assignments)),
@@ -66,4 +71,5 @@ class ItemDays(StreamJob):
 
     def writes(self, warehouse: Warehouse, batch: DataFrame) -> Sequence[Write]:
         days = REPORTED_DAYS.partitions_of(batch)
-        return [replace_partitions(REPORTED_DAYS, close_days(warehouse.read(REPORTED_DAYS, days).unionByName(batch)), days)]
+        closed = close_days(warehouse.read(REPORTED_DAYS, days).unionByName(batch))
+        return [replace_partitions(REPORTED_DAYS, closed, days)]

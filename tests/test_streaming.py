@@ -10,7 +10,7 @@ from stallbook.jobs.listings import REFUSED_REPORTS
 from stallbook.model.tables import CUSTOMERS, ITEMS
 from stallbook.plans import streams
 from stallbook.plans.catalog import plain_sql
-from stallbook.sources.warehouse import Warehouse
+from stallbook.sources.warehouse import Warehouse, append
 from stallbook.streaming import listings, orders, purchases, signups
 from stallbook.streaming.runner import StreamJob, start
 from tests import chaos
@@ -47,6 +47,20 @@ def test_a_crash_before_or_after_a_batchs_commit_loses_and_repeats_nothing(
     assert_matches_sql(resumed, chaos_dir, plain_sql("stream_top_sellers"))
 
 
+def test_a_batch_is_worked_out_again_if_another_job_commits_first(spark, warehouse_of, monkeypatch):
+    warehouse = warehouse_of(item(1))
+
+    def lose_the_race(*writes, marks):
+        monkeypatch.undo()
+        Warehouse(spark, warehouse.root).commit(append(ITEMS, frame(spark, item(2))))
+        warehouse.commit(*writes, marks=marks)
+
+    warehouse.commit()
+    monkeypatch.setattr(warehouse, "commit", lose_the_race)
+    listings.ItemUpdates().apply_batch(warehouse, frame(spark, report(1, price=12)), batch_id=0)
+    assert rows_of(warehouse.read(ITEMS), "item_id", "price") == [(1, 12), (2, 10)]
+
+
 def test_shuffled_and_redelivered_messages_change_no_result(spark, chaos_dir, tmp_path):
     jobs = {
         "stream_hourly_demand": (purchases.HourlyDemand(), purchases.HOURLY_DEMAND),
