@@ -7,7 +7,7 @@ from stallbook.model.schema import Table, fields
 from stallbook.model.tables import ADDRESSES, CATEGORIES, CUSTOMERS, ITEMS, ORDERS, PHONES, SNAPSHOTS, STORED_TABLES
 from stallbook.operators.keyed import union_all
 from stallbook.operators.validation import Tables, key_losers, screen
-from stallbook.sources.scratch import in_parallel
+from stallbook.sources.scratch import in_parallel, materialize
 from stallbook.sources.warehouse import Warehouse, Write, append, replace
 
 # Every table comes after the tables that it refers to.
@@ -33,8 +33,9 @@ def load_tables(warehouse: Warehouse, raw: Tables) -> None:
 
     def screened(table: Table) -> list[Write]:
         parents = {parent: warehouse.read(parent) for parent in parents_of(table)}
-        rows = screen(batches[table], table, losers[table], parents)
-        return [append(table, rows.where("reason IS NULL")), replace(REJECTED_ROWS[table], rows.where("reason IS NOT NULL"))]
+        rows = materialize(screen(batches[table], table, losers[table], parents))
+        admitted, refused = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL")
+        return [append(table, admitted), replace(REJECTED_ROWS[table], refused)]
 
     for stage in LOAD_STAGES:
         warehouse.commit(*(write for writes in in_parallel(warehouse.spark, screened, stage) for write in writes))
@@ -44,7 +45,7 @@ def load_report(warehouse: Warehouse) -> DataFrame:
     """Per table, the rows that it holds and those that the last load refused, by kind of reason."""
     counts = []
     for table in STORED_TABLES:
-        rows = union_all([warehouse.read(table).select(table.key), warehouse.read(REJECTED_ROWS[table]).select("reason")])
+        rows = union_all([warehouse.read(table), warehouse.read(REJECTED_ROWS[table])])
         counts.append(
             rows.selectExpr(
                 f"'{table.name}' AS table_name",

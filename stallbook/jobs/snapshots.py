@@ -16,7 +16,10 @@ _DAILY_STATE = SNAPSHOTS.pick(*SNAPSHOT_KEY, *STATE)
 
 UNSTORABLE_ITEMS = Table("unstorable_item", (*_DAILY_STATE, *fields(reason="string")), partition_by=("snapshot_date",))
 END_OF_DAY_HISTORY = Table(
-    "item_end_of_day", (*_DAILY_STATE, *fields(report_id="bigint")), partition_by=("snapshot_date",), sort_by=("item_id",)
+    "item_end_of_day",
+    (*_DAILY_STATE, *fields(report_id="bigint")),
+    partition_by=("snapshot_date",),
+    sort_by=("item_id",),
 )
 STATE_PERIODS = Table(
     "item_state_period",
@@ -56,7 +59,9 @@ def backfill_snapshots(warehouse: Warehouse, dates: Sequence[date], run_time: da
         raise SnapshotFailed(dates, error) from error
 
 
-def populate_snapshot(warehouse: Warehouse, snapshot_date: date | None = None, run_time: datetime | None = None) -> None:
+def populate_snapshot(
+    warehouse: Warehouse, snapshot_date: date | None = None, run_time: datetime | None = None
+) -> None:
     """Store the snapshot of one date, by default today. Running it again adds no row and changes no id."""
     backfill_snapshots(warehouse, [snapshot_date or date.today()], run_time)
 

@@ -31,7 +31,8 @@ def word_votes(examples: DataFrame) -> DataFrame:
     The weight is the squared share of the word's titles that lie there, counting one imagined title against
     it. So a product name outvotes both a rare word and an adjective that every department uses.
     """
-    counts = examples.select("root_id", F.explode(title_words("title")).alias("word")).groupBy("word", "root_id").count()
+    words = examples.select("root_id", F.explode(title_words("title")).alias("word"))
+    counts = words.groupBy("word", "root_id").count()
     return counts.groupBy("word").agg(
         F.expr("min_by(root_id, struct(-count, root_id)) AS voted_root_id"),
         # Exact weights add up to the same total in any order, so equal titles always get equal answers.
@@ -76,7 +77,8 @@ def suggest_prices(items: DataFrame, cutoff: date) -> DataFrame:
         adjusted = with_track_record(rows, record, "adjustment", prior=0, strength=strength)
         return adjusted.withColumn("estimate", F.expr("estimate + adjustment"))
 
-    examples, fresh = (rows.withColumn("estimate", F.lit(overall["mean"])) for rows in (examples, created_since(listings, cutoff)))
+    examples = examples.withColumn("estimate", F.lit(overall["mean"]))
+    fresh = created_since(listings, cutoff).withColumn("estimate", F.lit(overall["mean"]))
     for keys, strength in PRICE_FACTORS.items():
         record = track_record(examples, keys, F.expr("log_price - estimate"))
         examples, fresh = refined(examples, record, strength), refined(fresh, record, strength)

@@ -58,7 +58,8 @@ def price_anomalies(snapshots: DataFrame, reports: DataFrame, items: DataFrame)
         "price_jump": (F.abs("surprise") >= JUMP_DEVIATIONS) & (F.exp(F.abs("move")) > JUMP_FACTOR),
     }
     shown_price = F.expr("IF(finding = 'fake_discount', cut.price, price) AS price")
-    details = F.struct("category_id", "seen_at", "currency", shown_price, F.expr("old_price AS usual_price"), "surprise")
+    usual_price = F.col("old_price").alias("usual_price")
+    details = F.struct("category_id", "seen_at", "currency", shown_price, usual_price, "surprise")
     worst = F.max_by(details, F.struct(F.abs("surprise"), *_TIMELINE))
     return (
         episodes.withColumn("finding", first_label(kinds))
@@ -112,7 +113,8 @@ def _with_surprise(moves: DataFrame) -> DataFrame:
         squares=F.sum("squares") / F.sum("moves"),
     )
     mean, mean_square = (
-        (F.col(name) + (overall[name] or 0) * OWN_NORM_MOVES) / (F.col("moves") + OWN_NORM_MOVES) for name in ("total", "squares")
+        (F.col(name) + (overall[name] or 0) * OWN_NORM_MOVES) / (F.col("moves") + OWN_NORM_MOVES)
+        for name in ("total", "squares")
     )
     deviation = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(_SMALLEST_DEVIATION**2)))
     return (

@@ -13,8 +13,8 @@ from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.filters import completed, created_before
 from stallbook.learning.features import in_fixed_order
+from stallbook.operators.filters import completed, created_before
 from stallbook.operators.keyed import top_k, union_all
 from stallbook.operators.ordered import running_total, scan_groups
 from stallbook.sources.scratch import materialize, materialize_measured
@@ -63,7 +63,8 @@ def _history(orders: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
     listings = items.selectExpr(
         "item_id", "category_id", "seller_id AS owner_id", "status = 'ACTIVE' AND deleted_at IS NULL AS is_candidate"
     )
-    return created_before(completed(orders), cutoff).groupBy(_PAIR).agg(weight.alias("weight")).join(listings, "item_id", "left")
+    purchases = created_before(completed(orders), cutoff).groupBy(_PAIR).agg(weight.alias("weight"))
+    return purchases.join(listings, "item_id", "left")
 
 
 def _tastes(history: DataFrame) -> DataFrame:
@@ -85,7 +86,8 @@ def _from_shortlists(candidates: DataFrame, closed: DataFrame, tastes: DataFrame
     scores = candidates.join(tastes, "buyer_id").groupBy("taste", "item_id").agg(F.expr("double(sum(weight)) AS score"))
     # There are at most TASTES * k * SHORTLIST_PER_PLACE entries, which bounds the broadcasts and lists below.
     entries = materialize(top_k(scores, ["taste"], [F.desc("score"), "item_id"], k * SHORTLIST_PER_PLACE))
-    shortlists = entries.groupBy("taste").agg(F.expr("sort_array(collect_list(struct(ranking, item_id, score))) AS entries"))
+    best_first = F.sort_array(F.collect_list(F.struct("ranking", "item_id", "score")))
+    shortlists = entries.groupBy("taste").agg(best_first.alias("entries"))
     struck_out = (
         closed.join(F.broadcast(entries), "item_id", "left_semi")
         .groupBy("buyer_id")

@@ -47,10 +47,10 @@ def segment_buyers(orders: DataFrame, as_of: date, currency: str, segments: int
     point = [(value - found[f"mean_{name}"]) / (found[f"deviation_{name}"] or 1) for name, value in logs.items()]
     cell = F.array(*(F.rint(axis * CELLS_PER_DEVIATION) / CELLS_PER_DEVIATION for axis in point))
     # The grid doesn't grow with the number of buyers, so repeated passes and several starts cost little.
-    grid = in_fixed_order(buyers.groupBy(cell.alias("cell")).count().withColumn("features", array_to_vector("cell")), "cell")
-    fits = in_parallel(
-        orders.sparkSession, lambda seed: KMeans(k=segments, weightCol="count", seed=seed, tol=0.02, solver="row").fit(grid), range(STARTS)
-    )
+    cells = buyers.groupBy(cell.alias("cell")).count()
+    grid = in_fixed_order(cells.withColumn("features", array_to_vector("cell")), "cell")
+    starts = [KMeans(k=segments, weightCol="count", seed=seed, tol=0.02, solver="row") for seed in range(STARTS)]
+    fits = in_parallel(orders.sparkSession, lambda start: start.fit(grid), starts)
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     spends = [centre[MEASURES.index("spend")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spends)), key=spends.__getitem__)

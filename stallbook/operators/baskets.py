@@ -49,7 +49,8 @@ def bought_together(
             _mirrored(_add_wide_overlap(materialize(_count_narrow(rest, "degree", "item_id")), wide)),
             _best_in_wide(wide, degrees.where(F.col("degree") >= min_shared), k, block_items),
         ]
-        shared = union_all(found).groupBy("item_id", "other_item_id").agg(F.max("shared_baskets").alias("shared_baskets"))
+        full_count = F.max("shared_baskets").alias("shared_baskets")
+        shared = union_all(found).groupBy("item_id", "other_item_id").agg(full_count)
     best = _best(shared.where(F.col("shared_baskets") >= min_shared), k)
     return best.join(members.groupBy("item_id").agg(F.count("*").alias("baskets")), "item_id").selectExpr(
         "item_id", "ranking", "other_item_id", "shared_baskets", "shared_baskets / baskets AS confidence"
@@ -174,7 +175,8 @@ def _tile_ranker(k: int, baskets_per_product: int = 1024):
             # Columns are in id order, so among equal counts the lowest id comes first.
             best = shared.argmax(axis=1)
             counts = shared[rows, best].astype(np.int64)
-            yield pa.record_batch({"item_id": ids, "other_item_id": others[best], "shared_baskets": counts}).filter(counts > 0)
+            partners = pa.record_batch({"item_id": ids, "other_item_id": others[best], "shared_baskets": counts})
+            yield partners.filter(counts > 0)
             shared[rows, best] = 0
 
     return rank_tile

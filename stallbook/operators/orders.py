@@ -7,7 +7,7 @@ from stallbook.functions.logic import all_labels
 from stallbook.functions.money import amounts_overflow, final_price, revenue, total_amount
 from stallbook.functions.text import or_unknown
 from stallbook.operators import hierarchy
-from stallbook.operators.filters import dated, paid_sales
+from stallbook.operators.filters import dated
 from stallbook.operators.keyed import union_all
 from stallbook.operators.sellers import sales_with_category
 
@@ -72,7 +72,8 @@ def category_rollup(orders: DataFrame, items: DataFrame, categories: DataFrame)
     # Orders shrink to one row per seller before they fan out to the category's ancestors.
     per_seller = (
         dated(sales_with_category(orders, items))
-        .groupBy(F.col("category_id").alias("descendant_id"), F.year("created_at").alias("order_year"), "currency", "seller_id")
+        .withColumns({"descendant_id": F.col("category_id"), "order_year": F.year("created_at")})
+        .groupBy("descendant_id", "order_year", "currency", "seller_id")
         .agg(F.count("*").alias("orders"), F.sum("quantity").alias("units"), revenue().alias("revenue"))
     )
     return (

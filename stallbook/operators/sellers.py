@@ -9,11 +9,11 @@ import itertools
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.logic import first_label
-from stallbook.functions.money import ratio, revenue
+from stallbook.functions.money import REVENUE, ratio, revenue
 from stallbook.functions.times import hours_between, month_start
 from stallbook.operators import hierarchy
 from stallbook.operators.filters import completed, created_in, dated, live, paid_sales
@@ -96,10 +96,10 @@ def birthday_calendar(
     )
 
 
-def sales_in_categories(orders: DataFrame, items: DataFrame, category_ids: DataFrame) -> DataFrame:
-    """Paid sales of the live listings that lie directly in the given categories."""
+def in_categories(sales: DataFrame, items: DataFrame, category_ids: DataFrame) -> DataFrame:
+    """The sales of live listings that lie directly in the given categories."""
     listings = live(items).join(category_ids, "category_id", "left_semi")
-    return paid_sales(orders).join(listings.select("item_id"), "item_id", "left_semi")
+    return sales.join(listings.select("item_id"), "item_id", "left_semi")
 
 
 def sales_with_category(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -112,14 +112,14 @@ def monthly_totals(sales: DataFrame, *keys: str) -> DataFrame:
     return (
         dated(sales)
         .groupBy(F.year("created_at").alias("anio"), F.month("created_at").alias("mes"), *keys, "seller_id")
-        .agg(
-            F.count("*").alias("cantidad_ventas"),
-            F.sum("quantity").alias("cantidad_productos"),
-            revenue().alias("monto_total"),
-        )
+        .agg(*_sales_measures(revenue()))
     )
 
 
+def _sales_measures(takings: Column) -> list[Column]:
+    return [measure.alias(name) for measure, name in zip((F.count("*"), F.sum("quantity"), takings), SALES_MEASURES)]
+
+
 def best_of_month(totals: DataFrame, k: int, keys: Sequence[str] = ()) -> DataFrame:
     """The ``k`` best sellers per month and ``keys`` by revenue, then units. Unknown revenue ranks first."""
     order = [F.desc_nulls_first("monto_total"), F.desc("cantidad_productos"), "seller_id"]
@@ -139,7 +139,7 @@ def _yearly_totals(
 ) -> DataFrame:
     if currency is not None:
         orders = orders.where(F.col("currency") == currency)
-    return monthly_totals(sales_in_categories(created_in(orders, year), items, category_ids))
+    return monthly_totals(in_categories(paid_sales(created_in(orders, year)), items, category_ids))
 
 
 def monthly_category_sales(
@@ -150,7 +150,7 @@ def monthly_category_sales(
     year: int = REPORT_YEAR,
     currency: str | None = None,
 ) -> DataFrame:
-    """Each seller's monthly totals in one category, without its subcategories. Currencies add up unless one is named."""
+    """Each seller's monthly totals in a category without its subcategories, in one currency or all added up."""
     return _yearly_totals(orders, items, hierarchy.named(categories, category), year, currency)
 
 
@@ -164,9 +164,27 @@ def top_sellers_by_month(
     k: int = TOP_SELLERS,
 ) -> DataFrame:
     """The names and totals of a category's ``k`` best sellers in each month of a year, by month and rank."""
-    ranked = best_of_month(monthly_category_sales(orders, items, categories, category, year), k)
+    return _named_ranking(monthly_category_sales(orders, items, categories, category, year), customers, k)
+
+
+def top_sellers_from_extract(
+    extract: DataFrame,
+    items: DataFrame,
+    categories: DataFrame,
+    customers: DataFrame,
+    category: str = MOBILE_PHONES,
+    year: int = REPORT_YEAR,
+    k: int = TOP_SELLERS,
+) -> DataFrame:
+    """The same ranking from the extract of paid sales. A final price too large to be stored there adds nothing."""
+    sales = in_categories(extract.where(F.col("anio") == year), items, hierarchy.named(categories, category))
+    totals = sales.groupBy("anio", "mes", "seller_id").agg(*_sales_measures(F.sum("final_price").cast(REVENUE)))
+    return _named_ranking(totals, customers, k)
+
+
+def _named_ranking(totals: DataFrame, customers: DataFrame, k: int) -> DataFrame:
     return (
-        _with_live_seller(ranked, customers)
+        _with_live_seller(best_of_month(totals, k), customers)
         .orderBy("mes", "ranking")
         .select("mes", "anio", "nombre_vendedor", "apellido_vendedor", *SALES_MEASURES)
     )

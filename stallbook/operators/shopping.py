@@ -40,13 +40,10 @@ def sessions(requests: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Dat
 
 def price_sightings(requests: DataFrame, reports: DataFrame) -> DataFrame:
     """The prices that buyers saw and that sellers reported, in one shape and told apart by ``is_report``."""
-    quoted = requests.selectExpr(
-        "request_id AS message_id", "false AS is_report", "item_id", "requested_at AS seen_at", "unit_price AS price", "currency"
-    )
-    listed = reports.where("price >= 0").selectExpr(
-        "report_id AS message_id", "true AS is_report", "item_id", "reported_at AS seen_at", "price", "currency"
-    )
-    return quoted.unionByName(listed).dropna(subset=["item_id", "price", "currency"])
+    quoted = requests.select("request_id", F.lit(False), "item_id", "requested_at", "unit_price", "currency")
+    listed = reports.where("price >= 0").select("report_id", F.lit(True), "item_id", "reported_at", "price", "currency")
+    sightings = quoted.union(listed).toDF("message_id", "is_report", "item_id", "seen_at", "price", "currency")
+    return sightings.dropna(subset=["item_id", "price", "currency"])
 
 
 def stale_quotes(quotes: DataFrame, listed: DataFrame) -> DataFrame:

@@ -66,10 +66,9 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
         .where("value IS NOT NULL")
     )
     found = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = (found[place].cast(REVENUE).alias(name) for place, name in enumerate(QUANTILES))
     estimates, extent = materialize_measured(
-        values.groupBy(*group).agg(
-            F.count("*").alias("orders"), *(found[place].cast(REVENUE).alias(name) for place, name in enumerate(QUANTILES))
-        ),
+        values.groupBy(*group).agg(F.count("*").alias("orders"), *quantiles),
         inexact=F.count_if(F.greatest(*(F.abs(name) for name in QUANTILES)) >= _EXACT_IN_DOUBLE),
     )
     if not extent["inexact"]:

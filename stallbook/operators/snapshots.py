@@ -30,9 +30,8 @@ def snapshot_faults(strict: bool) -> dict[str, Column]:
     declared = row_faults(SNAPSHOTS, STATE)
     if not strict:
         declared["CK_SNAPSHOT_STATUS"] &= F.col("status") != "SOLD_OUT"
-    return {
-        rule: declared[rule] for rule in ("NOT_NULL_STATUS", "CK_SNAPSHOT_STATUS", "CK_SNAPSHOT_PRICE", "LENGTH_CURRENCY")
-    }
+    breakable = ("NOT_NULL_STATUS", "CK_SNAPSHOT_STATUS", "CK_SNAPSHOT_PRICE", "LENGTH_CURRENCY")
+    return {rule: declared[rule] for rule in breakable}
 
 
 def item_snapshot(items: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -91,7 +90,8 @@ def close_days(states: DataFrame) -> DataFrame:
 
 def end_of_day_history(items: DataFrame, reports: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Each listing's true state at the end of each day: its last report so far, or else its stored row."""
-    states = union_all([reported_states(reports).where(F.col("snapshot_date") <= last_day), items.select("item_id", *STATE)])
+    reported = reported_states(reports).where(F.col("snapshot_date") <= last_day)
+    states = union_all([reported, items.select("item_id", *STATE)])
     changes = latest(
         states.withColumn("since", F.greatest("snapshot_date", F.lit(first_day))), ["item_id", "since"], REPORT_ORDER
     )

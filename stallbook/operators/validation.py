@@ -191,13 +191,13 @@ def screen(batch: DataFrame, table: Table, losers: DataFrame, parents: Tables) -
     order: ``check`` for a fault of the row itself, ``unique`` for a key that is taken, and ``reference`` for a
     parent that is neither stored nor admitted with this batch.
     """
-    fault = first_label(row_faults(table))
+    rows, fault = batch.withColumn("fault", first_label(row_faults(table))), F.col("fault")
     # The checks against other rows run on the keys alone, and whole rows meet only their verdict.
     findings = [losers]
     for rule in rules_of(table, ForeignKey):
         known = parents[rule.parent]
         if rule.parent is table:
-            admitted = batch.where(fault.isNull()).join(losers, F.col(table.key) == F.col("row_id"), "left_anti")
+            admitted = rows.where(fault.isNull()).join(losers, F.col(table.key) == F.col("row_id"), "left_anti")
             known = hierarchy.roots(union_all([known, admitted]))
         findings.append(orphans(batch, known, rule).select("row_id", "rule"))
     keys = [primary_key(table), *rules_of(table, Unique)]
@@ -207,6 +207,6 @@ def screen(batch: DataFrame, table: Table, losers: DataFrame, parents: Tables) -
 
     place = F.col("place")
     reason = first_label({"check": fault.isNotNull(), "unique": place <= len(keys), "reference": place.isNotNull()})
-    return batch.join(materialize_for_join(verdicts), table.key, "left").select(
+    return rows.join(materialize_for_join(verdicts), table.key, "left").select(
         *batch.columns, reason.alias("reason"), F.coalesce(fault, F.element_at(in_order, place)).alias("rule")
     )

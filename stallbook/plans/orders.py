@@ -33,7 +33,8 @@ def paid_sales_extract(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def refresh_paid_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Patch the paid-sales extract for pending status updates and return the sales added and removed."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    return extracts.refresh_paid_sales(warehouse, read_table(spark, data_dir, FIELD_UPDATES)).drop("item_id", "currency")
+    changes = extracts.refresh_paid_sales(warehouse, read_table(spark, data_dir, FIELD_UPDATES))
+    return changes.drop("item_id", "currency")
 
 
 def order_state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,4 +97,5 @@ def nightly_close(
         .join(purchases.sales_per_item(_logged_decisions(warehouse, requests)), "item_id", "left")
         .fillna(0, ["orders_placed", "units_sold"])
     )
-    return flag_known(closing, "item_id", warehouse.read(SNAPSHOTS, [(business_date,)]).select("item_id"), "in_snapshot")
+    snapshot = warehouse.read(SNAPSHOTS, [(business_date,)])
+    return flag_known(closing, "item_id", snapshot.select("item_id"), "in_snapshot")

@@ -4,7 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.jobs.load import VIOLATIONS, load_report, load_tables
-from stallbook.model.rules import PRIMARY_CONTACT_KEYS, RULES, After, AtLeast, Check, ForeignKey, Matches, OneOf, Unique, rules_of
+from stallbook.model.rules import (
+    PRIMARY_CONTACT_KEYS,
+    RULES,
+    After,
+    AtLeast,
+    Check,
+    ForeignKey,
+    Matches,
+    OneOf,
+    Unique,
+    rules_of,
+)
 from stallbook.model.tables import FEEDS, FIELD_UPDATES, ITEM_REPORTS, ITEMS, ORDERS, PURCHASE_REQUESTS, STORED_TABLES
 from stallbook.operators import updates, validation
 from stallbook.operators.keyed import union_all

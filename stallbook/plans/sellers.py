@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.jobs.extracts import stored_paid_sales
 from stallbook.model.tables import CATEGORIES, CUSTOMERS, ITEMS, ORDERS
 from stallbook.operators import sellers
 from stallbook.operators.sellers import (
@@ -13,7 +14,7 @@ from stallbook.operators.sellers import (
     REPORT_YEAR,
     TOP_SELLERS,
 )
-from stallbook.plans.context import RUN_DATE, read_table
+from stallbook.plans.context import RUN_DATE, open_warehouse, read_table
 from stallbook.sources.warehouse import read_tables
 
 
@@ -42,7 +43,11 @@ def seller_birthday_calendar(
 
 
 def monthly_category_sales(
-    spark: SparkSession, data_dir: str, category: str = MOBILE_PHONES, year: int = REPORT_YEAR, currency: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    category: str = MOBILE_PHONES,
+    year: int = REPORT_YEAR,
+    currency: str | None = None,
 ) -> DataFrame:
     """Every seller's paid orders, units and revenue in one category for each month of a year."""
     tables = read_tables(spark, data_dir, ORDERS, ITEMS, CATEGORIES)
@@ -57,6 +62,20 @@ def top_sellers_by_month(
     return sellers.top_sellers_by_month(*tables, category, year, k)
 
 
+def top_sellers_from_extract(
+    spark: SparkSession,
+    data_dir: str,
+    category: str = MOBILE_PHONES,
+    year: int = REPORT_YEAR,
+    k: int = TOP_SELLERS,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """The monthly seller ranking from one year of the paid-sales extract, which is written first if there is none."""
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    tables = (warehouse.read(table) for table in (ITEMS, CATEGORIES, CUSTOMERS))
+    return sellers.top_sellers_from_extract(stored_paid_sales(warehouse), *tables, category, year, k)
+
+
 def top_sellers_with_subcategories(
     spark: SparkSession,
     data_dir: str,

@@ -59,7 +59,7 @@ def _toggles(statements: DataFrame, table: Table) -> DataFrame:
 
 
 def _versions(statements: DataFrame, **values: str) -> DataFrame:
-    """As ``last_<column>``, each value that a statement writes together with its turn. Every statement stamps its row."""
+    """As ``last_<column>``, each value that a statement writes, with its turn. Every statement stamps its row."""
     stamped = values | {"updated_at": "turn.received_at"}
     versioned = statements.withColumns(
         {f"last_{name}": F.expr(f"struct(turn, {value} AS value)") for name, value in stamped.items()}

@@ -19,8 +19,9 @@ from stallbook.sources.scratch import materialize
 from stallbook.sources.warehouse import Warehouse, Write, append, replace, replace_partitions
 from stallbook.streaming.runner import StreamJob
 
-_SELLER_MONTH = fields(
-    seller_id="bigint", anio="int", mes="int", cantidad_ventas="bigint", cantidad_productos="bigint", monto_total=REVENUE
+_SELLER_MONTH = (
+    *fields(seller_id="bigint", anio="int", mes="int"),
+    *fields(cantidad_ventas="bigint", cantidad_productos="bigint", monto_total=REVENUE),
 )
 SELLER_TOTALS = Table("live_seller_total", _SELLER_MONTH, partition_by=("anio",), sort_by=("mes",))
 SELLER_RANKING = Table("live_seller_ranking", (*_SELLER_MONTH, *fields(ranking="int")), partition_by=("anio",))
@@ -45,11 +46,11 @@ class TopSellers(StreamJob):
 
     def select(self, orders: DataFrame) -> DataFrame:
         terms = ("quantity", "unit_price", "shipping_cost", "taxes", "discount")
-        return paid_sales(orders).select("seller_id", "item_id", "created_at", *SALE_STATES, *terms)
+        return paid_sales(orders).select("seller_id", "item_id", "created_at", *terms)
 
     def writes(self, warehouse: Warehouse, batch: DataFrame) -> Sequence[Write]:
         scope = hierarchy.named(warehouse.read(CATEGORIES), self.category)
-        added = materialize(sellers.monthly_totals(sellers.sales_in_categories(batch, warehouse.read(ITEMS), scope)))
+        added = materialize(sellers.monthly_totals(sellers.in_categories(batch, warehouse.read(ITEMS), scope)))
         years = SELLER_TOTALS.partitions_of(added)
         totals = add_up([warehouse.read(SELLER_TOTALS, years), added], ["anio", "mes", "seller_id"])
         return [

@@ -46,14 +46,14 @@ BUYER_SESSIONS = daily_table(
 
 PRICE_SIGHTINGS = daily_table(
     "price_sighting",
-    fields(message_id="bigint", is_report="boolean", item_id="bigint", seen_at=TIMESTAMP, price=MONEY, currency="string"),
+    (*fields(message_id="bigint", is_report="boolean", seen_at=TIMESTAMP), *ITEMS.pick("item_id", "price", "currency")),
     "seen_at",
 )
 STALE_QUOTES = daily_table(
     "stale_quote",
     (
-        *fields(request_id="bigint", item_id="bigint", report_id="bigint", quoted_price=MONEY, quoted_currency="string"),
-        *fields(listed_price=MONEY, listed_currency="string", requested_at=TIMESTAMP),
+        *fields(request_id="bigint", requested_at=TIMESTAMP, item_id="bigint", report_id="bigint"),
+        *fields(quoted_price=MONEY, quoted_currency="string", listed_price=MONEY, listed_currency="string"),
     ),
     "requested_at",
 )
@@ -142,13 +142,9 @@ class BuyerSessions(StreamJob):
         )
         logged = warehouse.read(SESSION_REQUESTS).where(F.col("day") >= F.lit(reopened["first_day"]))
         earlier = join_summary(logged, spans, "buyer_id", "inner").where("requested_at BETWEEN span_start AND span_end")
-        sessions = shopping.sessions(fresh.unionByName(earlier.select(fresh.columns)))
-        return [
-            append(SESSION_REQUESTS, fresh),
-            replace_partitions(
-                BUYER_SESSIONS, union_all([recent.where("NOT is_reopened"), sessions]), BUYER_SESSIONS.partitions_of(recent)
-            ),
-        ]
+        rebuilt = shopping.sessions(fresh.unionByName(earlier.select(fresh.columns)))
+        sessions, days = union_all([recent.where("NOT is_reopened"), rebuilt]), BUYER_SESSIONS.partitions_of(recent)
+        return [append(SESSION_REQUESTS, fresh), replace_partitions(BUYER_SESSIONS, sessions, days)]
 
 
 class StaleQuotes(StreamJob):
@@ -175,4 +171,5 @@ class StaleQuotes(StreamJob):
             listed=known.where("is_report").join(touched, "item_id", "left_semi"),
         )
         unaffected = warehouse.read(STALE_QUOTES, days).join(touched, ["item_id", "day"], "left_anti")
-        return [append(PRICE_SIGHTINGS, fresh), replace_partitions(STALE_QUOTES, union_all([unaffected, findings]), days)]
+        current = union_all([unaffected, findings])
+        return [append(PRICE_SIGHTINGS, fresh), replace_partitions(STALE_QUOTES, current, days)]

@@ -93,7 +93,8 @@ def _purchase() -> dict:
 
 def order(row_id: int, **values) -> Record:
     states = {"status": "COMPLETED", "payment_status": "PAID", "shipping_status": "DELIVERED"}
-    return _stored(tables.ORDERS, row_id, values, order_number=f"O-{row_id}", created_at=JANUARY, **states, **_purchase())
+    placed = {"order_number": f"O-{row_id}", "created_at": JANUARY}
+    return _stored(tables.ORDERS, row_id, values, **placed, **states, **_purchase())
 
 
 def snapshot(row_id: int, item_id: int, day: date, **values) -> Record:
@@ -142,5 +143,6 @@ def export(folder: Path, rows: Iterable[Record]) -> str:
     for table in (*tables.STORED_TABLES, *tables.FEEDS):
         own = _arrow_table(table, [row for row in rows if row.table is table])
         # Exports don't carry a category's path.
-        pq.write_table(own.drop_columns(["path"] if table is tables.CATEGORIES else []), folder / f"{table.name}.parquet")
+        exported = own.drop_columns("path") if table is tables.CATEGORIES else own
+        pq.write_table(exported, folder / f"{table.name}.parquet")
     return str(folder)

@@ -64,7 +64,8 @@ class _Dice(random.Random):
         edge = self.of(datetime(2020, 1, 1), datetime(2020, 2, 1), datetime(2021, 1, 1), datetime(2024, 1, 1))
         # Santiago's clocks skip the first hour of both these September days.
         start = self.mostly(edge, datetime(2020, 9, 6), datetime(2025, 9, 7), datetime(2025, 7, 1), odds=0.4)
-        offset = self.of(timedelta(), -timedelta(microseconds=1), timedelta(minutes=30), timedelta(days=self.randint(-9, 9)))
+        some_days = timedelta(days=self.randint(-9, 9))
+        offset = self.of(timedelta(), -timedelta(microseconds=1), timedelta(minutes=30), some_days)
         return self.mostly(start + offset, None, odds=0.05)
 
     def deleted_at(self) -> datetime | None:
@@ -76,7 +77,8 @@ class _Dice(random.Random):
         return {"received_at": arrived} | ({event_column: happened} if event_column else {})
 
     def charges(self) -> dict:
-        return {name: self.mostly(self.of(0, "1.50"), None, 500, odds=0.05) for name in ("discount", "taxes", "shipping_cost")}
+        names = ("discount", "taxes", "shipping_cost")
+        return {name: self.mostly(self.of(0, "1.50"), None, 500, odds=0.05) for name in names}
 
     def blanked(self, row: Record) -> Record:
         optional = [name for name in row.table.columns[1:] if not name.endswith("_at")]
@@ -97,10 +99,11 @@ def marketplace(seed: int) -> list[Record]:
 
 def _people(dice: _Dice):
     for row_id in range(1, SIZES[CUSTOMERS] + 1):
+        own_dni, neighbours_dni = str(10_000_000 + row_id), str(10_000_000 + row_id - 1)
         yield builders.customer(
             row_id,
             first_name=dice.mostly("Ana", "", "x" * 51, "x" * 50 + "  "),
-            dni=dice.mostly(str(10_000_000 + row_id), str(10_000_000 + row_id - 1), "123456", "1234567\n", "", odds=0.3),
+            dni=dice.mostly(own_dni, neighbours_dni, "123456", "1234567\n", "", odds=0.3),
             email=dice.mostly(f"user{row_id}@example.com", "user1@example.com", "USER2@example.com", "nobody", ""),
             gender=dice.mostly("M", "m"),
             birth_date=dice.of(date(1990, 9, 22), date(1992, 2, 29), date(1985, 9, 21), date(2000, 12, 31)),
@@ -117,7 +120,8 @@ def _people(dice: _Dice):
 def _catalogue(dice: _Dice):
     size = SIZES[CATEGORIES]
     for row_id in range(1, size + 1):
-        parent = None if row_id < 3 else dice.mostly(dice.randint(row_id // 2, row_id - 1), row_id, row_id + 1, 99, odds=0.15)
+        broken_links = (row_id, row_id + 1, 99)
+        parent = None if row_id < 3 else dice.mostly(dice.randint(row_id // 2, row_id - 1), *broken_links, odds=0.15)
         name = {"name": dice.of(MOBILE_PHONES, MOBILE_PHONES + " ", "C5", "")} if dice.random() < 0.15 else {}
         flags = {"level": dice.mostly(1, -1, None), "is_active": dice.mostly(True, False, None)}
         yield builders.category(row_id, parent, **name, **flags)
@@ -160,7 +164,8 @@ def _history(dice: _Dice):
             created_at=created_at,
             delivered_at=dice.mostly((created_at or builders.JANUARY) + timedelta(hours=dice.randint(-2, 30)), None),
         )
-    slots = [(item_id, date(2025, 8, 30) + timedelta(days)) for item_id in (-1, *range(1, BUSY_IDS)) for days in range(18)]
+    days = [date(2025, 8, 30) + timedelta(number) for number in range(18)]
+    slots = [(item_id, day) for item_id in (-1, *range(1, BUSY_IDS)) for day in days]
     for row_id, (item_id, day) in enumerate(dice.sample(slots, len(slots) * 3 // 4), start=1):
         state = {"price": dice.price(), "currency": dice.currency(), "status": dice.item_status() or "SOLD"}
         yield builders.snapshot(row_id, item_id, day, **state)
@@ -183,8 +188,8 @@ def _request(dice: _Dice, number: int) -> Record:
 
 
 def _report(dice: _Dice, number: int) -> Record:
-    item_id = dice.row_id(SIZES[ITEMS] + 3)
-    return builders.report(number, **dice.times("reported_at"), **_offer(dice), item_id=item_id, updated_by=f"s{number}")
+    item_id, times = dice.row_id(SIZES[ITEMS] + 3), dice.times("reported_at")
+    return builders.report(number, **times, **_offer(dice), item_id=item_id, updated_by=f"s{number}")
 
 
 def _update(dice: _Dice, number: int) -> Record:
@@ -208,8 +213,8 @@ def _signup(dice: _Dice, number: int) -> Record:
 
     home = {"street": dice.mostly("Güemes", "x" * 31, None, odds=0.05), "number": "1", "city": "Salta", "country": "AR"}
     fields = {
-        "dni": dice.mostly(str(20_000_000 + number), str(20_000_000 + number - 1), str(10_000_000 + number // 10), odds=0.4),
-        "email": dice.mostly(f"new{number}@example.com", f"new{number + 1}@example.com", f"user{number // 8}@example.com", odds=0.4),
+        "dni": str(dice.mostly(20_000_000 + number, 20_000_000 + number - 1, 10_000_000 + number // 10, odds=0.4)),
+        "email": dice.mostly(f"new{number}", f"new{number + 1}", f"user{number // 8}", odds=0.4) + "@example.com",
         "birth_date": dice.mostly("2000-02-29", "2001-02-29", "2000-2-9", "2000-02-09 ", None, odds=0.06),
         "addresses": dice.mostly([home | primary() for _ in range(dice.randint(0, 2))], None),
         "phones": [
@@ -217,5 +222,7 @@ def _signup(dice: _Dice, number: int) -> Record:
             for _ in range(dice.randint(0, 2))
         ],
     }
-    sound = builders.form(number, **fields | dice.mostly({}, {"notes": {"any": [1]}}, {"dni": 20_000_000}, {"phones": "none"}))
-    return builders.signup(number, dice.mostly(sound, sound[:-1], sound + "x", f"[{sound}]", "", "null"), **dice.times(None))
+    fields |= dice.mostly({}, {"notes": {"any": [1]}}, {"dni": 20_000_000}, {"phones": "none"})
+    whole = builders.form(number, **fields)
+    payload = dice.mostly(whole, whole[:-1], whole + "x", f"[{whole}]", "", "null")
+    return builders.signup(number, payload, **dice.times(None))

@@ -33,7 +33,7 @@ def _is_close(left, right) -> bool:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_is_close, got, wanted)), f"got {got}, expected {wanted}"
     assert actual.num_rows == expected.num_rows

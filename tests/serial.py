@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from stallbook.model import rules
 from stallbook.model.schema import Table
-from stallbook.model.tables import ADDRESSES, CATEGORIES, CUSTOMERS, FEEDS, ITEMS, ORDERS, PHONES, STORED_TABLES
+from stallbook.model.tables import CATEGORIES, CUSTOMERS, FEEDS, ITEMS, ORDERS, STORED_TABLES
 from stallbook.operators.listings import REPORTED_COLUMNS
 from stallbook.operators.signups import CONTACT_FIELDS, CONTACT_LISTS, CUSTOMER_FIELDS
 from stallbook.operators.updates import EDITABLE_COLUMNS, ORDER_NUMBERS
@@ -71,7 +71,8 @@ def _decode_form(payload: str | None) -> dict:
     _reject_if(not has_shape(form, CUSTOMER_FIELDS, addresses=list, phones=list), "malformed")
     for table, name in CONTACT_LISTS.items():
         form[name] = form.get(name) or []
-        _reject_if(not all(has_shape(entry, CONTACT_FIELDS[table], is_primary=bool) for entry in form[name]), "malformed")
+        for entry in form[name]:
+            _reject_if(not has_shape(entry, CONTACT_FIELDS[table], is_primary=bool), "malformed")
     return form
 
 
@@ -161,7 +162,7 @@ class SerialMarketplace:
         stock = listing["stock_quantity"]
         _reject_if(None not in (quantity, stock) and quantity > stock, "insufficient_stock")
         order = request | {"unit_price": listing["price"], "currency": listing["currency"]}
-        _check(table, order, ["order_number", "buyer_id", "seller_id", "quantity", "unit_price", "currency", "payment_method"])
+        _check(table, order, [name for name in table.columns if name in order])
         _check_amounts(order)
         _reject_if(order["buyer_id"] not in self.tables[CUSTOMERS], "FK_ORDER_BUYER")
         _reject_if(order["seller_id"] not in self.tables[CUSTOMERS], "FK_ORDER_SELLER")
@@ -170,7 +171,9 @@ class SerialMarketplace:
         self._insert(table, ("purchase_request", request["request_id"]), order)
         listing["updated_at"] = self.now
         if stock is not None:
-            listing.update(stock_quantity=stock - quantity, status="SOLD_OUT" if stock == quantity else listing["status"])
+            listing["stock_quantity"] = stock - quantity
+        if stock == quantity:
+            listing["status"] = "SOLD_OUT"
         return "inserted"
 
     def field_update(self, update: dict, table: Table | None) -> str:

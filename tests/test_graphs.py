@@ -76,10 +76,13 @@ def test_wide_baskets_give_the_same_partners_as_listing_every_pair(spark, k, min
     shared = Counter(pair for basket in baskets.values() for pair in permutations(basket, 2))
     expected = []
     for item in sorted(items):
-        partners = sorted((-count, other) for (own, other), count in shared.items() if own == item and count >= min_shared)
-        expected += [(item, place, other, -count) for place, (count, other) in enumerate(partners[:k], start=1)]
+        counts = {other: shared[item, other] for other in items if shared[item, other] >= min_shared}
+        partners = sorted(counts, key=lambda other: (-counts[other], other))
+        expected += [(item, place, other, counts[other]) for place, other in enumerate(partners[:k], start=1)]
 
-    purchases = [(buyer, month, item) for (buyer, month), basket in baskets.items() for item in basket]
-    orders = (order(n, buyer_id=buyer, created_at=month, item_id=item) for n, (buyer, month, item) in enumerate(purchases))
+    orders = []
+    for (buyer, month), basket in baskets.items():
+        for item in basket:
+            orders.append(order(len(orders), buyer_id=buyer, created_at=month, item_id=item))
     found = bought_together(frame(spark, *orders), k, min_shared, narrow=7, block_items=8)
     assert rows_of(found.drop("confidence")) == expected

@@ -18,6 +18,7 @@ from tests.builders import category, frame, item, order, report, snapshot
 from tests.comparison import rows_of, run_sql
 
 NEW = datetime(2021, 1, 1)
+PURCHASES = "SELECT DISTINCT buyer_id, item_id FROM order_table WHERE status = 'COMPLETED'"
 
 
 @pytest.fixture
@@ -38,7 +39,7 @@ def test_failure_risk_ranks_failed_orders_higher_and_the_saved_model_scores_alik
     ranks, failed = labelled.failure_risk.rank(), labelled.failed.astype(bool)
     area_under_curve = (ranks[failed].mean() - (failed.sum() + 1) / 2) / (~failed).sum()
     assert area_under_curve > 0.7
-    assert reloaded.sort_values("order_id").failure_risk.tolist() == trained.sort_values("order_id").failure_risk.tolist()
+    assert dict(zip(reloaded.order_id, reloaded.failure_risk)) == dict(zip(trained.order_id, trained.failure_risk))
 
 
 def test_delivery_times_beat_the_mean(spark, data_dir):
@@ -96,11 +97,9 @@ def test_a_price_is_suggested_for_anything_and_ignores_unusable_and_own_prices(s
 
 def open_listings(data_dir: str) -> dict[int, list[int]]:
     """Per buyer of the history, the candidates that they may be offered, the most popular first."""
-    history = table_of(
-        data_dir, "SELECT DISTINCT buyer_id, item_id FROM order_table WHERE status = 'COMPLETED' AND year(created_at) < 2024"
-    )
-    owners = dict(table_of(data_dir, "SELECT item_id, seller_id FROM item WHERE status = 'ACTIVE' AND deleted_at IS NULL").values)
-    buyers = history.item_id.value_counts()
+    history = table_of(data_dir, f"{PURCHASES} AND year(created_at) < 2024")
+    on_offer = table_of(data_dir, "SELECT item_id, seller_id FROM item WHERE status = 'ACTIVE' AND deleted_at IS NULL")
+    owners, buyers = dict(on_offer.values), history.item_id.value_counts()
     popular = sorted(owners.keys() & set(buyers.index), key=lambda listing: (-buyers[listing], listing))
     return {
         buyer: [listing for listing in popular if listing not in bought and owners[listing] != buyer]
@@ -120,8 +119,7 @@ def assert_complete_lists(recommended: pd.DataFrame, allowed: dict[int, list[int
 def test_recommendations_are_complete_and_beat_plain_popularity(spark, data_dir):
     recommended, allowed = models.recommend_items(spark, data_dir).toPandas(), open_listings(data_dir)
     assert_complete_lists(recommended, allowed, 10)
-    sql = "SELECT buyer_id, item_id FROM order_table WHERE status = 'COMPLETED' AND year(created_at) >= 2024"
-    later = table_of(data_dir, sql)
+    later = table_of(data_dir, f"{PURCHASES} AND year(created_at) >= 2024")
     popular_hits = {buyer for buyer, listing in later.values if listing in allowed.get(buyer, [])[:10]}
     assert recommended.merge(later).buyer_id.nunique() > 1.5 * len(popular_hits)
 
@@ -196,8 +194,11 @@ def test_price_anomalies_are_judged_by_their_own_category(spark):
         6: (wild, [100]),
         7: (calm, [100]),
     }
-    points = [(number, day, price) for number, (_, path) in histories.items() for day, price in enumerate(path, start=1)]
-    snapshots = (snapshot(row, number, date(2025, 9, day), price=price) for row, (number, day, price) in enumerate(points))
+    snapshots = [
+        snapshot(number * 100 + day, number, date(2025, 9, day), price=price)
+        for number, (_, path) in histories.items()
+        for day, price in enumerate(path, start=1)
+    ]
     reports = [report(1, item_id=6, price=10_000)] * 2 + [report(2, item_id=7, price=1, currency="USD")]
     items = (item(number, category_id=category_id) for number, (category_id, _) in histories.items())
     found = prices.price_anomalies(frame(spark, *snapshots), frame(spark, *reports), frame(spark, *items))

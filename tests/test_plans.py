@@ -42,7 +42,8 @@ def test_the_seller_ranking_prunes_its_scan_and_limits_groups_before_the_shuffle
 def test_a_report_on_one_month_opens_only_that_months_files(warehouse_of, plan_of):
     warehouse = warehouse_of(order(1), order(2, created_at=LONG_AGO))
     warehouse.commit(replace(ORDERS, warehouse.read(ORDERS)))
-    assert re.search(r"PartitionFilters: .*order_month#\d+ >= 2020-01", plan_of(created_in(warehouse.read(ORDERS), 2020, 1)))
+    january = created_in(warehouse.read(ORDERS), 2020, 1)
+    assert re.search(r"PartitionFilters: .*order_month#\d+ >= 2020-01", plan_of(january))
     assert ["order_month=2020-01" in file for file in warehouse.read(ORDERS, [("2020-01",)]).inputFiles()] == [True]
 
 
@@ -57,7 +58,7 @@ def test_a_hot_key_is_split_when_rows_join_their_own_summary(without_auto_broadc
 
 
 @pytest.mark.parametrize(("text_length", "is_broadcast"), [(10, True), (1000, False)])
-def test_a_side_is_broadcast_only_if_its_measured_size_allows(without_auto_broadcast, plan_of, text_length, is_broadcast):
+def test_a_side_is_broadcast_only_if_it_measures_small(without_auto_broadcast, plan_of, text_length, is_broadcast):
     session = without_auto_broadcast
     session.conf.set(BROADCAST_SETTING, "10000")
     side = materialize_for_join(session.range(100).withColumn("text", F.repeat(F.lit("x"), text_length)))

@@ -104,7 +104,8 @@ def test_a_second_load_skips_stored_rows_and_checks_new_ones_against_them(spark,
         load_tables(warehouse, stored_tables(spark, tables(*rows)))
 
     refused = union_all(
-        warehouse.read(REJECTED_ROWS[table]).selectExpr("rule", "reason", f"{table.key} AS id") for table in STORED_TABLES
+        warehouse.read(rejected).selectExpr("rule", "reason", f"{table.key} AS id")
+        for table, rejected in REJECTED_ROWS.items()
     )
     assert rows_of(refused) == [
         ("CK_CUSTOMER_GENDER", "check", 2),

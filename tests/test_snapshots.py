@@ -27,8 +27,9 @@ def test_a_rerun_replaces_values_but_keeps_ids_and_other_dates(spark, warehouse_
     warehouse.commit(replace(ITEMS, frame(spark, item(1, price=12))))
     jobs.backfill_snapshots(warehouse, [TUESDAY, WEDNESDAY], LATER)
 
-    assert rows_of(warehouse.read(SNAPSHOTS), "snapshot_date", "price") == [(MONDAY, 10), (TUESDAY, 12), (WEDNESDAY, 12)]
-    assert rows_of(warehouse.read(SNAPSHOTS), "snapshot_id", "snapshot_date", "created_at") == identities
+    stored = warehouse.read(SNAPSHOTS)
+    assert rows_of(stored, "snapshot_date", "price") == [(MONDAY, 10), (TUESDAY, 12), (WEDNESDAY, 12)]
+    assert rows_of(stored, "snapshot_id", "snapshot_date", "created_at") == identities
     assert identities[0] == (40, TUESDAY, LONG_AGO) and len({row[0] for row in identities}) == 3
     assert warehouse.folders(SNAPSHOTS, [(MONDAY,)]) == monday_files
 
@@ -51,7 +52,8 @@ def test_a_failed_run_names_the_date_and_keeps_the_old_rows(spark, warehouse_of,
     warehouse = warehouse_of(item(1))
     jobs.populate_snapshot(warehouse, MONDAY, NOW)
     before = rows_of(warehouse.read(SNAPSHOTS))
-    monkeypatch.setattr(snapshots, "merge_snapshot", lambda stored, *_: stored.where(F.raise_error("disk full").isNull()))
+    failing = warehouse.read(SNAPSHOTS).where(F.raise_error("disk full").isNull())
+    monkeypatch.setattr(snapshots, "merge_snapshot", lambda *arguments: failing)
     with pytest.raises(jobs.SnapshotFailed, match="(?s)2025-09-15.*disk full"):
         jobs.populate_snapshot(warehouse, MONDAY, LATER)
     assert rows_of(Warehouse(spark, warehouse.root).read(SNAPSHOTS)) == before
