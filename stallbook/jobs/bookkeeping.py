@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.model.schema import Field, Table, daily_table, text
+from stallbook.operators.keyed import join_summary, matching
 from stallbook.sources.warehouse import Warehouse, Write, append
 
 
@@ -17,12 +18,14 @@ def quarantine_table(name: str, feed: Table, *extra: Field) -> Table:
 def unseen(warehouse: Warehouse, log: Table, messages: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The messages that a daily log doesn't hold yet, going by ``keys`` or else its id.
 
-    Copies of a message fall on the same day, so only the days that the messages touch are read.
+    Copies of a message fall on the same day, so only the days that the messages touch are read. A small batch
+    is broadcast to them, and the log isn't shuffled.
     """
     if not warehouse.holds(log):
         return messages
     keys = list(keys or [log.key])
-    return messages.join(warehouse.read(log, log.partitions_of(messages)).select(keys), keys, "left_anti")
+    logged = warehouse.read(log, log.partitions_of(messages)).select(keys)
+    return join_summary(messages, matching(logged, messages, *keys), keys, "left_anti")
 
 
 def quarantine(warehouse: Warehouse, table: Table, reviewed: DataFrame) -> Write:

@@ -106,8 +106,8 @@ def _from_overall_ranking(candidates: DataFrame, closed: DataFrame, buyers: Data
 
     A buyer to whom n listings are closed finds them within the first n + k places.
     """
-    popularity = candidates.groupBy("item_id").agg((-F.sum("weight")).alias("most_popular_first"))
-    ranking = scan_groups(popularity, [], ["most_popular_first", "item_id"], place=running_total(F.lit(1)))
+    popularity = candidates.groupBy("is_candidate", "item_id").agg((-F.sum("weight")).alias("most_bought_first"))
+    ranking = scan_groups(popularity, ["is_candidate"], ["most_bought_first", "item_id"], place=running_total(F.lit(1)))
     closed = closed.join(buyers, "buyer_id", "left_semi")
     places = (
         union_all([buyers, closed])

@@ -38,10 +38,10 @@ def without_copies(messages: DataFrame, message_id: str) -> DataFrame:
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] | str, how: str = "left") -> DataFrame:
-    """Join rows to an aggregate that was grouped on the same keys, letting Spark split hot keys.
+    """Join rows to a summary that has one row per key, letting Spark split hot keys.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An aggregate
-    would keep its own partitioning and prevent that. Passing it through a generator makes Spark forget it.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A summary that was
+    grouped or joined on the same keys would keep that partitioning. Passing it through a generator drops it.
     """
     unpartitioned = summary.select(F.inline(F.array(F.struct("*"))))
     return rows.join(unpartitioned, keys if isinstance(keys, str) else list(keys), how)
@@ -55,7 +55,7 @@ def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
 def flag_known(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether ``column`` is among ``ids``, a single column of distinct values."""
     known = ids.toDF(column).withColumn(flag, F.lit(True))
-    return rows.join(known, column, "left").withColumn(flag, F.col(flag).isNotNull())
+    return join_summary(rows, known, column).withColumn(flag, F.col(flag).isNotNull())
 
 
 def update_rows(target: DataFrame, changes: DataFrame, key: str, assignments: Mapping[str, Column]) -> DataFrame:

@@ -13,10 +13,11 @@ from stallbook.jobs.bookkeeping import quarantine
 from stallbook.jobs.listings import APPLIED_REPORTS, REFUSED_REPORTS, reports_to_apply
 from stallbook.model.schema import Table, fields
 from stallbook.model.tables import ITEM_REPORTS, ITEMS, SNAPSHOTS
-from stallbook.operators.keyed import flag_known, update_rows
+from stallbook.operators.keyed import flag_known, matching, update_rows
 from stallbook.operators.listings import REPORT_ORDER
 from stallbook.operators.snapshots import SNAPSHOT_KEY, STATE, close_days, reported_states
 from stallbook.operators.validation import row_faults
+from stallbook.sources.scratch import materialize, materialize_for_join
 from stallbook.sources.warehouse import Warehouse, Write, append, replace, replace_partitions
 from stallbook.streaming.runner import StreamJob
 
@@ -49,13 +50,13 @@ class ItemUpdates(StreamJob):
     def writes(self, warehouse: Warehouse, batch: DataFrame) -> Sequence[Write]:
         items = warehouse.read(ITEMS)
         faults = {"unknown_item": ~F.col("is_listed")} | row_faults(ITEMS, OFFER_COLUMNS, length=F.length)
-        flagged = flag_known(batch, "item_id", items.select("item_id"), "is_listed")
-        reviewed = flagged.withColumn("reason", first_label(faults))
-        winners = reports_to_apply(warehouse, batch, reviewed, self.run_time or datetime.now())
+        flagged = flag_known(batch, "item_id", matching(items.select("item_id"), batch, "item_id"), "is_listed")
+        reviewed = materialize(flagged.withColumn("reason", first_label(faults)))
+        winners = materialize_for_join(reports_to_apply(warehouse, reviewed, self.run_time or datetime.now()))
         assignments = {name: F.col(f"change.{name}") for name in (*OFFER_COLUMNS, "updated_by", "updated_at")}
         return [
             replace(ITEMS, update_rows(items, winners, "item_id", assignments)),
-            append(APPLIED_REPORTS, winners),
+            append(APPLIED_REPORTS, winners.withColumnRenamed("is_listed", "was_stored")),
             quarantine(warehouse, REFUSED_REPORTS, reviewed),
         ]
 

@@ -13,9 +13,9 @@ from stallbook.model.schema import Table, fields
 from stallbook.model.tables import CATEGORIES, FIELD_UPDATES, ITEMS, ORDERS
 from stallbook.operators import hierarchy, sellers
 from stallbook.operators.filters import paid_sales
-from stallbook.operators.keyed import add_up
+from stallbook.operators.keyed import add_up, matching
 from stallbook.operators.updates import SALE_STATES, edited_value, last_edits, sale_state_edits
-from stallbook.sources.scratch import materialize
+from stallbook.sources.scratch import materialize, materialize_for_join
 from stallbook.sources.warehouse import Warehouse, Write, append, replace, replace_partitions
 from stallbook.streaming.runner import StreamJob
 
@@ -50,7 +50,8 @@ class TopSellers(StreamJob):
 
     def writes(self, warehouse: Warehouse, batch: DataFrame) -> Sequence[Write]:
         scope = hierarchy.named(warehouse.read(CATEGORIES), self.category)
-        added = materialize(sellers.monthly_totals(sellers.in_categories(batch, warehouse.read(ITEMS), scope)))
+        items = matching(warehouse.read(ITEMS), batch, "item_id")
+        added = materialize(sellers.monthly_totals(sellers.in_categories(batch, items, scope)))
         years = SELLER_TOTALS.partitions_of(added)
         totals = add_up([warehouse.read(SELLER_TOTALS, years), added], ["anio", "mes", "seller_id"])
         return [
@@ -74,11 +75,11 @@ class OrderStates(StreamJob):
 
     def writes(self, warehouse: Warehouse, batch: DataFrame) -> Sequence[Write]:
         orders = warehouse.read(ORDERS).select("order_id", *SALE_STATES)
-        arrived = materialize(last_edits(batch))
+        arrived = materialize_for_join(last_edits(batch))
         before = last_edits(warehouse.read(ORDER_STATE_EDITS).join(arrived, "order_id", "left_semi"))
         touched = (
-            arrived.join(before.toDF("order_id", *(f"earlier_{name}" for name in SALE_STATES)), "order_id", "left")
-            .join(orders, "order_id")
+            orders.join(arrived, "order_id")
+            .join(before.toDF("order_id", *(f"earlier_{name}" for name in SALE_STATES)), "order_id", "left")
             .withColumns({f"last_{name}": F.greatest(f"last_{name}", f"earlier_{name}") for name in SALE_STATES})
         )
         moves = touched.select(F.inline(F.array(_tally("earlier", -1), _tally("last", 1))))

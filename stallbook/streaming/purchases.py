@@ -12,7 +12,7 @@ from stallbook.jobs.bookkeeping import unseen
 from stallbook.model.schema import Table, daily_table, fields
 from stallbook.model.tables import ITEM_REPORTS, ITEMS, PURCHASE_REQUESTS
 from stallbook.operators import shopping
-from stallbook.operators.keyed import add_up, join_summary, union_all, update_rows
+from stallbook.operators.keyed import add_up, join_summary, matching, union_all, update_rows
 from stallbook.operators.purchases import ACCEPTED, ARRIVAL_ORDER, decide, with_listing
 from stallbook.sources.scratch import materialize, materialize_measured
 from stallbook.sources.warehouse import Warehouse, Write, append, replace, replace_partitions
@@ -74,7 +74,7 @@ class PurchaseDecisions(StreamJob):
             "stock_quantity": F.col("change.stock_after"),
             "status": F.expr("IF(change.stock_after = 0, 'SOLD_OUT', status)"),
         }
-        items = update_rows(warehouse.read(ITEMS), stock, "item_id", remaining)
+        items = update_rows(matching(warehouse.read(ITEMS), batch, "item_id"), stock, "item_id", remaining)
         decided = decide(with_listing(unseen(warehouse, LIVE_DECISIONS, batch).distinct(), items), ARRIVAL_ORDER)
         paid = {name: F.expr(f"IF({ACCEPTED}, {name}, NULL)") for name in ("unit_price", "currency")}
         decisions = materialize(decided.withColumns(paid).select(LIVE_DECISIONS.columns))

@@ -13,7 +13,7 @@ from stallbook.operators.graph import connected_components
 from stallbook.operators.hierarchy import parent_chains
 from stallbook.plans.customers import trade_network_rank
 from tests.builders import category, frame, order
-from tests.comparison import rows_of, run_sql
+from tests.comparison import rows_of
 
 
 def test_parent_chains_end_at_a_root_a_gap_or_a_cycle_at_any_depth(spark):
@@ -46,9 +46,16 @@ def test_components_join_long_chains_and_large_stars(spark):
     assert rows_of(connected_components(spark.createDataFrame(links, "one bigint, other bigint"))) == expected
 
 
-def test_trade_rank_equals_power_iteration_on_the_full_matrix(spark, sample_dir):
-    sql = "SELECT buyer_id, seller_id FROM order_table WHERE status = 'COMPLETED' AND buyer_id <> seller_id"
-    ids, ends = np.unique([column.to_numpy() for column in run_sql(sample_dir("sf0.01"), sql)], return_inverse=True)
+def test_trade_rank_equals_power_iteration_on_the_full_matrix(spark, tables):
+    dice = random.Random(0)
+    # Low ids only buy, high ids only sell, one seller is hot, and some users buy from themselves.
+    trades = [(dice.randint(-3, 30), dice.choice([25, dice.randint(20, 40)])) for _ in range(400)]
+    data_dir = tables(
+        *(order(number, buyer_id=buyer, seller_id=seller) for number, (buyer, seller) in enumerate(trades)),
+        order(900, buyer_id=98, seller_id=98),
+        order(901, buyer_id=99, status=None),
+    )
+    ids, ends = np.unique(np.transpose([trade for trade in trades if len(set(trade)) == 2]), return_inverse=True)
     weights = np.zeros((len(ids), len(ids)))
     np.add.at(weights, tuple(ends.reshape(2, -1)), 1)
     spent = weights.sum(axis=1, keepdims=True)
@@ -58,7 +65,7 @@ def test_trade_rank_equals_power_iteration_on_the_full_matrix(spark, sample_dir)
     for _ in range(20):
         scores = 0.15 / len(ids) + 0.85 * scores @ flows
 
-    customers, found_scores, buyers = zip(*rows_of(trade_network_rank(spark, sample_dir("sf0.01"))))
+    customers, found_scores, buyers = zip(*rows_of(trade_network_rank(spark, data_dir)))
     assert list(customers) == ids.tolist() and list(buyers) == (weights > 0).sum(axis=0).tolist()
     assert found_scores == pytest.approx(scores, rel=1e-9)
 
