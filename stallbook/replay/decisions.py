@@ -19,8 +19,8 @@ from stallbook.operators.signups import decode_forms, form_fault, number_forms
 from stallbook.operators.validation import Tables
 from stallbook.replay import edits
 from stallbook.replay.statements import on, row_statements, valid, with_turn
-from stallbook.replay.trade import settle_trade
-from stallbook.sources.scratch import in_parallel, materialize, materialize_for_join
+from stallbook.replay.trade import LISTED_PRICE, ORDER_TERMS, settle_trade
+from stallbook.sources.scratch import in_parallel, materialize
 
 
 class Decisions(NamedTuple):
@@ -57,12 +57,13 @@ def decide_feeds(tables: Tables, feeds: Tables, highest_customer_id: int, highes
         "item_id AS row_id",
         "CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN was_listed THEN 'updated' ELSE 'inserted' END AS outcome",
     )
+    purchases = trade.where(on(ORDERS)).select("turn", "reason", "item_id", "stock_after", *ORDER_TERMS, *LISTED_PRICE)
     decided = [
-        _inserts(assign_ids(trade.where(on(ORDERS)), "order_id", highest_order_id, ["turn.message_id"]), "order_id"),
+        _inserts(assign_ids(purchases, "order_id", highest_order_id, ["turn.message_id"]), "order_id"),
         _inserts(_refused_by(forms, refusals), "customer_id"),
         edits.with_outcomes(_refused_by(statements, refusals), reports.where("outcome = 'inserted'")),
     ]
-    return Decisions(reports, *in_parallel(spark, materialize_for_join, decided))
+    return Decisions(reports, *in_parallel(spark, materialize, decided))
 
 
 def _refused_by(statements: DataFrame, refusals: DataFrame) -> DataFrame:

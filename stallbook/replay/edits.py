@@ -9,7 +9,7 @@ from stallbook.model.rules import PRIMARY_CONTACT_KEYS, Unique, rules_of
 from stallbook.model.tables import CUSTOMERS, ITEMS, ORDERS
 from stallbook.operators.keyed import flag_known, join_summary, matching, union_all
 from stallbook.operators.ordered import preceding, scan_groups
-from stallbook.operators.updates import ORDER_NUMBERS, parse_value
+from stallbook.operators.updates import ORDER_FIGURES, parse_value
 from stallbook.operators.validation import Tables
 from stallbook.replay.conflicts import revise, subject, unmet
 from stallbook.replay.statements import ROW, on
@@ -90,9 +90,9 @@ def _key_moves(tables: Tables, statements: DataFrame, forms: DataFrame) -> DataF
 
 def overflows(statements: DataFrame) -> DataFrame:
     """The otherwise valid updates after which their order's total or final price would be too large to store."""
-    new_values = {name: parse_value(ORDERS, name, F.col("new_value")) for name in ORDER_NUMBERS}
-    sets = {name: F.col("column_name") == name for name in ORDER_NUMBERS}
-    updates = statements.where(on(ORDERS) & F.col("column_name").isin(*ORDER_NUMBERS))
+    new_values = {name: parse_value(ORDERS, name, F.col("new_value")) for name in ORDER_FIGURES}
+    sets = {name: F.col("column_name") == name for name in ORDER_FIGURES}
+    updates = statements.where(on(ORDERS) & F.col("column_name").isin(*ORDER_FIGURES))
     most_units = F.greatest(F.abs(F.col("quantity").cast("bigint")), F.when(sets["quantity"], new_values["quantity"]))
     at_risk = updates.where(most_units * F.abs("unit_price") >= _SAFE_GOODS_VALUE)
     updates = matching(updates, at_risk, "row_id").selectExpr(
@@ -101,7 +101,7 @@ def overflows(statements: DataFrame) -> DataFrame:
         "column_name",
         "new_value",
         "unit_price",
-        f"struct({', '.join(ORDER_NUMBERS)}) AS stored",
+        f"struct({', '.join(ORDER_FIGURES)}) AS stored",
         "false AS is_refused",
     )
 

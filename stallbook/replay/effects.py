@@ -12,6 +12,7 @@ from stallbook.operators.keyed import latest, union_all
 from stallbook.operators.listings import REPORTED_COLUMNS
 from stallbook.operators.updates import EDITABLE_COLUMNS, parse_value
 from stallbook.replay.statements import on, valid
+from stallbook.sources.scratch import materialize_for_join
 
 
 def edited(stored: DataFrame, table: Table, statements: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def edited(stored: DataFrame, table: Table, statements: DataFrame) -> DataFrame:
         for name in EDITABLE_COLUMNS[table]
     }
     versions = [_versions(updates.withColumns(new_values), updated_by="updated_by"), _toggles(statements, table)]
-    rows = _with_last_versions(stored, table, versions, "left")
+    rows = _overwritten(stored.join(materialize_for_join(_last(versions, table)), table.key, "left"), table)
     owners = {table.key: table} | {rule.column: rule.parent for rule in rules_of(table, ForeignKey) if rule.cascades}
     for column, owner in owners.items():
         rows = rows.join(_erasures(statements, owner).selectExpr(f"row_id AS {column}"), column, "left_anti")
@@ -46,7 +47,8 @@ def listings_after(stored: DataFrame, reports: DataFrame, purchases: DataFrame,
     ]
     lives = union_all(rows.select("turn", "row_id", "outcome") for rows in (births, _erasures(statements, ITEMS)))
     gone = latest(lives, ["row_id"], ["turn"]).where("outcome = 'erased'").selectExpr("row_id AS item_id")
-    return _with_last_versions(stored, ITEMS, versions, "full").join(gone, "item_id", "left_anti")
+    listings = _overwritten(stored.join(_last(versions, ITEMS), "item_id", "full"), ITEMS)
+    return listings.join(gone, "item_id", "left_anti")
 
 
 def _erasures(statements: DataFrame, table: Table) -> DataFrame:
@@ -67,11 +69,15 @@ def _versions(statements: DataFrame, **values: str) -> DataFrame:
     return versioned.select("row_id", *(name for name in versioned.columns if name.startswith("last_")))
 
 
-def _with_last_versions(stored: DataFrame, table: Table, versions: Sequence[DataFrame], how: str) -> DataFrame:
+def _last(versions: Sequence[DataFrame], table: Table) -> DataFrame:
+    """One row per written row of the table, with the last version of each column."""
     stacked = union_all(versions).withColumnRenamed("row_id", table.key)
-    last = stacked.groupBy(table.key).agg(*(F.max(name).alias(name) for name in stacked.drop(table.key).columns))
-    written = set(last.columns)
-    return stored.join(last, table.key, how).selectExpr(
+    return stacked.groupBy(table.key).agg(*(F.max(name).alias(name) for name in stacked.drop(table.key).columns))
+
+
+def _overwritten(rows: DataFrame, table: Table) -> DataFrame:
+    written = set(rows.columns)
+    return rows.selectExpr(
         *(
             f"IF(last_{name} IS NULL, {name}, last_{name}.value) AS {name}" if f"last_{name}" in written else name
             for name in table.columns

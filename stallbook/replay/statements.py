@@ -18,7 +18,7 @@ from stallbook.model.tables import (
 )
 from stallbook.operators.deletes import OPERATIONS
 from stallbook.operators.keyed import union_all
-from stallbook.operators.updates import EDITABLE_COLUMNS, ORDER_NUMBERS, value_fault
+from stallbook.operators.updates import EDITABLE_COLUMNS, ORDER_FIGURES, value_fault
 from stallbook.operators.validation import Tables
 
 ROW = ["table_name", "row_id"]
@@ -31,7 +31,7 @@ _STORED_FACTS = {
     PHONES: _CONTACT_FACTS,
     CATEGORIES: ("nullif(parent_id, category_id) AS parent_id",),
     ITEMS: (_IS_DELETED,),
-    ORDERS: (*ORDER_NUMBERS, "unit_price", "created_at"),
+    ORDERS: (*ORDER_FIGURES, "unit_price", "created_at"),
 }
 
 

@@ -15,6 +15,7 @@ from stallbook.operators.keyed import flag_known, join_summary, matching, top_k,
 from stallbook.operators.listings import REPORTED_COLUMNS, report_faults, without_padding
 from stallbook.operators.ordered import preceding, scan_groups
 from stallbook.operators.purchases import decide, order_fault
+from stallbook.operators.updates import ORDER_FIGURES
 from stallbook.operators.validation import Tables
 from stallbook.replay.conflicts import revise, subject, unmet
 from stallbook.replay.statements import ROW, on, valid, with_turn
@@ -23,8 +24,10 @@ from stallbook.sources.scratch import materialize, materialize_for_join
 STILL_REFERENCED = "still_referenced"
 NUMBER_TAKEN = "UQ_ORDER_NUMBER"
 
-_PARTIES = ("buyer_id", "seller_id")
-_ORDER_TERMS = ("order_number", *_PARTIES, "quantity", "discount", "taxes", "shipping_cost", "payment_method")
+# What a new order takes from its request, and what from its listing.
+ORDER_TERMS = ("order_number", "buyer_id", "seller_id", *ORDER_FIGURES, "payment_method")
+LISTED_PRICE = ("unit_price", "currency")
+
 _CHANGES_LISTING = "operation IN ('UPSERT', 'HARD_DELETE')"
 _LISTING = """struct(
     IF(operation = 'HARD_DELETE', NULL, true) AS is_listed, turn.message_id AS lot_id, seller_id, category_id,
@@ -102,7 +105,7 @@ def _listing_events(tables: Tables, reports: DataFrame, requests: DataFrame, del
     purchases = with_turn(without_copies(requests, "request_id"), PURCHASE_REQUESTS, ORDERS.name)
     stored_numbers = matching(tables[ORDERS].select("order_number"), requests, "order_number").distinct()
     purchases = join_summary(
-        purchases.select("turn", "item_id", *_ORDER_TERMS),
+        purchases.select("turn", "item_id", *ORDER_TERMS),
         stored_numbers.withColumn("standing_obstacle", F.lit(NUMBER_TAKEN)),
         "order_number",
     )
@@ -133,10 +136,10 @@ def _play(events: DataFrame, guess: DataFrame) -> DataFrame:
     )
     new_listing = F.expr(f"IF(reason IS NULL AND {_CHANGES_LISTING}, {_LISTING}, NULL)")
     timeline = scan_groups(guessed, ["item_id"], ["turn"], listing=preceding(new_listing))
-    offered = ("is_listed", "lot_id", "opening_stock", "item_status", "unit_price", "currency")
+    offered = ("is_listed", "lot_id", "opening_stock", "item_status", *LISTED_PRICE)
     offers = (
         timeline.where("operation = 'INSERT'")
-        .select("turn", "item_id", "operation", "reason", *_ORDER_TERMS, *(f"listing.{name}" for name in offered))
+        .select("turn", "item_id", "operation", "reason", *ORDER_TERMS, *(f"listing.{name}" for name in offered))
         .withColumn("reason", F.coalesce(order_fault(), "reason"))
         .withColumn("is_unstorable", F.isnotnull("reason"))
     )

@@ -13,7 +13,7 @@ from stallbook.jobs.bookkeeping import quarantine
 from stallbook.jobs.listings import APPLIED_REPORTS, REFUSED_REPORTS, reports_to_apply
 from stallbook.model.schema import Table, fields
 from stallbook.model.tables import ITEM_REPORTS, ITEMS, SNAPSHOTS
-from stallbook.operators.keyed import flag_known, matching, update_rows
+from stallbook.operators.keyed import flag_known, matching, update_rows, without_copies
 from stallbook.operators.listings import REPORT_ORDER
 from stallbook.operators.snapshots import SNAPSHOT_KEY, STATE, close_days, reported_states
 from stallbook.operators.validation import row_faults
@@ -50,7 +50,8 @@ class ItemUpdates(StreamJob):
     def writes(self, warehouse: Warehouse, batch: DataFrame) -> Sequence[Write]:
         items = warehouse.read(ITEMS)
         faults = {"unknown_item": ~F.col("is_listed")} | row_faults(ITEMS, OFFER_COLUMNS, length=F.length)
-        flagged = flag_known(batch, "item_id", matching(items.select("item_id"), batch, "item_id"), "is_listed")
+        listed = matching(items.select("item_id"), batch, "item_id")
+        flagged = flag_known(without_copies(batch, "report_id"), "item_id", listed, "is_listed")
         reviewed = materialize(flagged.withColumn("reason", first_label(faults)))
         winners = materialize_for_join(reports_to_apply(warehouse, reviewed, self.run_time or datetime.now()))
         assignments = {name: F.col(f"change.{name}") for name in (*OFFER_COLUMNS, "updated_by", "updated_at")}

@@ -12,7 +12,7 @@ from stallbook.model.schema import Table
 from stallbook.model.tables import CATEGORIES, CUSTOMERS, FEEDS, ITEMS, ORDERS, STORED_TABLES
 from stallbook.operators.listings import REPORTED_COLUMNS
 from stallbook.operators.signups import CONTACT_FIELDS, CONTACT_LISTS, CUSTOMER_FIELDS
-from stallbook.operators.updates import EDITABLE_COLUMNS, ORDER_NUMBERS
+from stallbook.operators.updates import EDITABLE_COLUMNS, ORDER_FIGURES
 
 
 class Rejected(Exception):
@@ -185,7 +185,7 @@ class SerialMarketplace:
         row = self._find(table, update)
         if column == "email" and row["email"] != change["email"]:
             _reject_if(self._having(CUSTOMERS, "email", change["email"]), "UQ_CUSTOMER_EMAIL")
-        if column in ORDER_NUMBERS:
+        if column in ORDER_FIGURES:
             _check_amounts(row | change)
         row.update(change, updated_by=update["updated_by"], updated_at=self.now)
         return "updated"
