@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.keyed import join_summary, union_all
-from stallbook.sources.scratch import materialize, materialize_for_join, materialize_measured
+from stallbook.sources.scratch import carry_over, materialize, materialize_for_join, materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         tied = join_summary(lowered, _lowest_neighbour(lowered), "high").selectExpr(
             "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved"
         )
-        edges, progress = materialize_measured(
+        edges, progress = carry_over(
             tied.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")), moved=F.count_if("moved")
         )
         if not progress["moved"]:

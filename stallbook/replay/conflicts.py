@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.keyed import union_all
 from stallbook.operators.ordered import running_total, scan_groups
-from stallbook.sources.scratch import materialize_for_join
+from stallbook.sources.scratch import carry_over
 
 
 def subject(*parts: Column | str) -> Column:
@@ -25,14 +25,16 @@ def unmet(needs: DataFrame, entries: DataFrame) -> DataFrame:
     return balances.where("rule IS NOT NULL AND balance > 0").select("turn", "rule")
 
 
-def revise(guess: DataFrame, broken: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The next guess of each turn's ``obstacle``, and the turns on which it differs from the last one.
+def revise(guess: DataFrame, broken: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The next guess of each turn's ``obstacle``, and the turns on which it differs from the last, if any.
 
     Of several broken rules, the alphabetically first is the obstacle.
     """
-    compared = materialize_for_join(
+    compared, counts = carry_over(
         union_all([broken, guess])
         .groupBy("turn")
-        .agg(F.min("rule").alias("obstacle"), F.expr("NOT min(rule) <=> min(obstacle) AS is_corrected"))
+        .agg(F.min("rule").alias("obstacle"), F.expr("NOT min(rule) <=> min(obstacle) AS is_corrected")),
+        corrected=F.count_if("is_corrected"),
     )
-    return compared.select("turn", "obstacle").dropna(), compared.where("is_corrected").select("turn")
+    corrected = compared.where("is_corrected").select("turn") if counts["corrected"] else None
+    return compared.select("turn", "obstacle").dropna(), corrected

@@ -14,7 +14,7 @@ from stallbook.operators.validation import Tables
 from stallbook.replay.conflicts import revise, subject, unmet
 from stallbook.replay.statements import ROW, on
 from stallbook.replay.trade import STILL_REFERENCED
-from stallbook.sources.scratch import materialize, materialize_measured
+from stallbook.sources.scratch import carry_over, materialize
 
 # Each of an order's three charges is below 10^10, so goods worth less than this can't overflow 10^12.
 _SAFE_GOODS_VALUE = 10**12 - 3 * 10**10
@@ -62,7 +62,7 @@ def key_clashes(tables: Tables, statements: DataFrame, forms: DataFrame) -> Data
         )
         claims = changes.dropna(subset=["turn", "subject"])
         guess, corrected = revise(guess, unmet(claims, entries.dropna(subset="subject")))
-        if corrected.isEmpty():
+        if corrected is None:
             return guess
 
 
@@ -112,7 +112,7 @@ def overflows(statements: DataFrame) -> DataFrame:
         before = F.expr(f"IF(last_{name} IS NULL, stored.{name}, last_{name}.value)")
         terms_after[name] = F.when(sets[name], value).otherwise(before)
     while True:
-        updates, counts = materialize_measured(
+        updates, counts = carry_over(
             scan_groups(updates, ["row_id"], ["turn"], **last_values)
             .withColumns(terms_after)
             .withColumns({"was_refused": F.col("is_refused"), "is_refused": amounts_overflow()}),

@@ -56,7 +56,7 @@ def settle_trade(
         erasures = top_k(attempts.join(guess, "turn", "left_anti"), ROW, ["turn"], 1)
         entries = _entries(played, erasures, tables[CATEGORIES]).join(subjects, "subject", "left_semi")
         guess, corrected = revise(guess, unmet(needs, entries))
-        if corrected.isEmpty():
+        if corrected is None:
             blocked = [removals.where("standing_obstacle IS NOT NULL"), guess]
             return played.where("turn IS NOT NULL"), union_all(rows.select("turn") for rows in blocked)
         affected = materialize_for_join(needs.join(corrected, "turn", "left_semi").select("item_id").distinct())

@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, in a form that means the same from any working folder."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder doesn't exist."""
     file_system, path = _locate(spark, folder)
@@ -46,6 +52,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def discard_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this run created removed when the application ends."""
+    file_system, path = _locate(spark, folder)
+    file_system.deleteOnExit(path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. Raises FileExistsError rather than replace one."""
     (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.sources import files
+
 # The session setting that says up to how many bytes a measured intermediate result is broadcast.
 BROADCAST_SETTING = "spark.stallbook.broadcastBytes"
 _BROADCAST_BYTES = 64 << 20
@@ -43,11 +45,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Materialize the rows and return the given aggregates, gathered in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    observed, observation = _observed(rows, measures)
     return materialize(observed), observation.get
 
 
+def carry_over(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize_measured``, for the state that a loop of unknown length hands to its next pass.
+
+    A checkpoint keeps Spark's size estimate, and joins multiply estimates. After some passes the number is so
+    long that planning stalls on it. A written table starts again from its true size.
+    """
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "pass")
+    observed, observation = _observed(rows, measures)
+    observed.write.parquet(folder)
+    files.discard_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder), observation.get
+
+
+def _observed(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
+
+
 def materialize_for_join(rows: DataFrame) -> DataFrame:
     """Materialize rows that a large table will be joined with, and mark them for broadcast if they measure small.
 

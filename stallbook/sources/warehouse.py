@@ -68,6 +68,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, exports: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        exports = exports and files.absolute(spark, exports)
         self._manifest = {"version": 0, "exports": exports, "exported_ids": {}, "tables": {}, "marks": {}}
         self.refresh()
 

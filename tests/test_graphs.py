@@ -46,6 +46,11 @@ def test_components_join_long_chains_and_large_stars(spark):
     assert rows_of(connected_components(spark.createDataFrame(links, "one bigint, other bigint"))) == expected
 
 
+def test_a_chain_that_takes_many_passes_does_not_stall_the_planner(spark):
+    components = connected_components(spark.range(40_000).selectExpr("id", "id + 1"))
+    assert rows_of(components.groupBy("component").count()) == [(0, 40_001)]
+
+
 def test_trade_rank_equals_power_iteration_on_the_full_matrix(spark, tables):
     dice = random.Random(0)
     # Low ids only buy, high ids only sell, one seller is hot, and some users buy from themselves.

@@ -10,7 +10,7 @@ from stallbook.model.tables import CUSTOMERS, ITEMS, ORDERS
 from stallbook.operators.keyed import assign_ids
 from stallbook.sources.scratch import shared_folder
 from stallbook.sources.warehouse import ConcurrentCommit, Warehouse, append, replace, replace_partitions
-from tests.builders import LONG_AGO, customer, frame, item, order
+from tests.builders import LONG_AGO, customer, export, frame, item, order
 from tests.comparison import rows_of
 
 
@@ -43,6 +43,14 @@ def test_replacing_a_partition_with_nothing_empties_it_in_the_export_too(spark,
     assert warehouse.highest_id(ORDERS) == 4
 
 
+def test_folders_may_have_spaces_and_accents_in_their_names(spark, tmp_path):
+    exports = tmp_path / "año fiscal"
+    exports.mkdir()
+    warehouse = Warehouse(spark, str(tmp_path / "mi almacén"), exports=export(exports, [order(1)]))
+    warehouse.commit(append(ORDERS, frame(spark, order(2))))
+    assert rows_of(Warehouse(spark, warehouse.root).read(ORDERS), "order_id") == [(1,), (2,)]
+
+
 def test_new_ids_are_unique_dense_and_the_same_for_any_partitioning(spark):
     rows = spark.range(5000)
     numbered, renumbered = (rows_of(assign_ids(rows.repartition(parts), "new_id", 100, ["id"])) for parts in (1, 7))
