@@ -34,13 +34,13 @@ def read_text(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, file: str, content: str) -> None:
+def create_file(spark: SparkSession, file: str, content: bytes) -> None:
     """Create a file that appears complete or not at all. Raises FileExistsError rather than replace one."""
     draft = f"{file}.{uuid.uuid4().hex}.draft"
     file_system, path = _locate(spark, draft)
     stream = file_system.create(path, False)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, file)

@@ -83,8 +83,12 @@ def materialize_for_join(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark the rows for broadcast if their size is within the session's limit. Larger ones join by shuffle."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    return F.broadcast(rows) if measured_bytes <= limit else rows
+    return F.broadcast(rows) if is_small(rows.sparkSession, measured_bytes) else rows
+
+
+def is_small(spark: SparkSession, measured_bytes: int) -> bool:
+    """Whether a result of this size may be broadcast."""
+    return measured_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
 
 
 def in_parallel(spark: SparkSession, action: Callable, arguments: Iterable) -> list:

@@ -126,7 +126,7 @@ class Warehouse:
         }
         file = f"{self.root}/_manifests/{manifest['version']:012d}.json"
         try:
-            files.create_text(self.spark, file, json.dumps(manifest, indent=1))
+            files.create_file(self.spark, file, json.dumps(manifest, indent=1).encode())
         except FileExistsError as error:
             raise ConcurrentCommit(f"{self.root} has changed since version {self._manifest['version']}") from error
         self._manifest = manifest
