@@ -2,7 +2,8 @@
 
 Buyers are clustered into tastes by the categories that they buy from. Each taste has a short list of the
 listings that its members have favoured lately, and a buyer gets the best of those that are open to them.
-The few who exhaust that list go on down the overall ranking for as far as it takes.
+Those who exhaust that list go on down their taste's whole ranking, and only after its end down the overall one.
+The length of the short list therefore shapes the work, never the result.
 """
 
 from datetime import date
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stallbook.learning.features import in_fixed_order
 from stallbook.operators.filters import completed, created_before
-from stallbook.operators.keyed import top_k, union_all
+from stallbook.operators.keyed import join_summary, top_k, union_all
 from stallbook.operators.ordered import running_total, scan_groups
 from stallbook.sources.scratch import materialize, materialize_measured
 
@@ -23,13 +24,15 @@ TASTES = 24
 CATEGORY_BUCKETS = 1 << 13
 HALF_LIFE_DAYS = 730
 SHORTLIST_PER_PLACE = 5
-# How many places of the overall ranking one task looks up for one buyer.
+# How many places of a ranking one task looks up for one buyer.
 _PAGE = 10_000
 
 _PAIR = ["buyer_id", "item_id"]
 
 
-def recommend(orders: DataFrame, items: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
+def recommend(
+    orders: DataFrame, items: DataFrame, cutoff: date, k: int = 10, shortlist_per_place: int = SHORTLIST_PER_PLACE
+) -> DataFrame:
     """The best ``k`` listings for every buyer with a completed order before ``cutoff``; later orders are ignored.
 
     Candidates are the active, live listings that someone has bought, less the buyer's own purchases and
@@ -41,19 +44,22 @@ def recommend(orders: DataFrame, items: DataFrame, cutoff: date, k: int = 10) ->
     closed = union_all([candidates.select(_PAIR), candidates.selectExpr("owner_id AS buyer_id", "item_id").distinct()])
     tastes = _tastes(history) if found["purchases"] else history.selectExpr("buyer_id", "0 AS taste")
 
+    scores = candidates.join(tastes, "buyer_id").groupBy("taste", "item_id").agg(F.expr("double(sum(weight)) AS score"))
     picked, found = materialize_measured(
-        _from_shortlists(candidates, closed, tastes, k), unserved=F.count_if(F.size("picks") < k)
-    )
-    picks = picked.selectExpr("buyer_id", "size(picks) AS places", "posexplode(picks) AS (place, pick)").selectExpr(
-        "buyer_id", "place + 1 AS ranking", "pick.item_id", "pick.score", "places"
+        _from_shortlists(scores, closed, tastes, k, k * shortlist_per_place), unserved=F.count_if(F.size("picks") < k)
     )
-    if found["unserved"]:
-        begun = picks.where(F.col("places") < k)
-        unserved = picked.where(F.size("picks") < k).select("buyer_id")
-        rest = _from_overall_ranking(candidates, closed.unionByName(begun.select(_PAIR)), unserved, k)
-        completed_lists = top_k(union_all([begun, rest]), ["buyer_id"], [F.desc("score"), "item_id"], k)
-        picks = picks.where(F.col("places") == k).unionByName(completed_lists)
-    return picks.drop("places")
+    served = picked.where(F.size("picks") == k).selectExpr("buyer_id", "posexplode(picks) AS (place, pick)")
+    picks = served.selectExpr("buyer_id", "place + 1 AS ranking", "pick.item_id", "pick.score")
+    if not found["unserved"]:
+        return picks
+
+    unserved = picked.where(F.size("picks") < k).select("buyer_id", "taste")
+    popularity = candidates.groupBy("item_id").agg(F.sum("weight").alias("score")).withColumn("taste", F.lit(0))
+    by_taste = _down_ranking(scores, closed, unserved, k)
+    overall = _down_ranking(popularity, closed, unserved.withColumn("taste", F.lit(0)), k)
+    offers = union_all([by_taste, overall.withColumn("score", F.expr("double(-place)"))])
+    best = offers.groupBy(_PAIR).agg(F.max("score").alias("score"))
+    return picks.unionByName(top_k(best, ["buyer_id"], [F.desc("score"), "item_id"], k))
 
 
 def _history(orders: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
@@ -81,11 +87,10 @@ def _tastes(history: DataFrame) -> DataFrame:
     return materialize(Pipeline(stages=stages).fit(profiles).transform(profiles).select("buyer_id", "taste"))
 
 
-def _from_shortlists(candidates: DataFrame, closed: DataFrame, tastes: DataFrame, k: int) -> DataFrame:
+def _from_shortlists(scores: DataFrame, closed: DataFrame, tastes: DataFrame, k: int, length: int) -> DataFrame:
     """Per buyer, as ``picks``, up to ``k`` entries of their taste's shortlist that aren't ``closed`` to them."""
-    scores = candidates.join(tastes, "buyer_id").groupBy("taste", "item_id").agg(F.expr("double(sum(weight)) AS score"))
-    # There are at most TASTES * k * SHORTLIST_PER_PLACE entries, which bounds the broadcasts and lists below.
-    entries = materialize(top_k(scores, ["taste"], [F.desc("score"), "item_id"], k * SHORTLIST_PER_PLACE))
+    # There are at most TASTES * length entries, which bounds the broadcasts and lists below.
+    entries = materialize(top_k(scores, ["taste"], [F.desc("score"), "item_id"], length))
     best_first = F.sort_array(F.collect_list(F.struct("ranking", "item_id", "score")))
     shortlists = entries.groupBy("taste").agg(best_first.alias("entries"))
     struck_out = (
@@ -97,25 +102,25 @@ def _from_shortlists(candidates: DataFrame, closed: DataFrame, tastes: DataFrame
     return (
         tastes.join(struck_out, "buyer_id", "left")
         .join(F.broadcast(shortlists), "taste", "left")
-        .select("buyer_id", F.slice(F.coalesce(still_open, F.array()), 1, k).alias("picks"))
+        .select("buyer_id", "taste", F.slice(F.coalesce(still_open, F.array()), 1, k).alias("picks"))
     )
 
 
-def _from_overall_ranking(candidates: DataFrame, closed: DataFrame, buyers: DataFrame, k: int) -> DataFrame:
-    """At least the ``k`` most popular open candidates of each buyer, or all that there are.
+def _down_ranking(scores: DataFrame, closed: DataFrame, buyers: DataFrame, k: int) -> DataFrame:
+    """At least the ``k`` open listings with the best ``score`` for each buyer's ``taste``, or all that there are.
 
     A buyer to whom n listings are closed finds them within the first n + k places.
     """
-    popularity = candidates.groupBy("is_candidate", "item_id").agg((-F.sum("weight")).alias("most_bought_first"))
-    ranking = scan_groups(popularity, ["is_candidate"], ["most_bought_first", "item_id"], place=running_total(F.lit(1)))
+    negated = scores.withColumn("best_first", -F.col("score"))
+    ranking = scan_groups(negated, ["taste"], ["best_first", "item_id"], place=running_total(F.lit(1)))
     closed = closed.join(buyers, "buyer_id", "left_semi")
     places = (
         union_all([buyers, closed])
         .groupBy("buyer_id")
-        .agg((F.count("item_id") + k).alias("depth"))
+        .agg(F.max("taste").alias("taste"), (F.count("item_id") + k).alias("depth"))
         .withColumn("page", F.expr(f"explode(sequence(1, depth, {_PAGE}))"))
         .repartition("buyer_id", "page")
-        .selectExpr("buyer_id", f"explode(sequence(page, least(page + {_PAGE - 1}, depth))) AS place")
+        .selectExpr("buyer_id", "taste", f"explode(sequence(page, least(page + {_PAGE - 1}, depth))) AS place")
     )
-    offers = places.join(ranking, "place").selectExpr(*_PAIR, "double(-place) AS score")
+    offers = join_summary(places, ranking, ["taste", "place"], "inner").select(*_PAIR, "score", "place")
     return offers.join(closed, _PAIR, "left_anti")

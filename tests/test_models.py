@@ -136,6 +136,12 @@ def test_buyers_who_have_nearly_everything_still_get_what_is_left(spark, tables)
     assert_complete_lists(recommended.toPandas(), open_listings(data_dir), 2)
 
 
+def test_recommendations_do_not_depend_on_the_length_of_the_shortlist(spark, sample_dir):
+    tables = read_tables(spark, sample_dir("sf0.001"), ORDERS, ITEMS)
+    short, long = (recommendations.recommend(*tables, models.ORDER_CUTOFF, 3, length) for length in (1, 1000))
+    assert sorted(short.collect()) == sorted(long.collect())
+
+
 def test_segments_are_tight_and_numbered_by_spend(spark, data_dir):
     buyers = models.segment_buyers(spark, data_dir).toPandas()
     points = np.log1p(buyers[list(segments.MEASURES)].astype(float).clip(lower=0))
