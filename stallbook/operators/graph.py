@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.keyed import join_summary, union_all
-from stallbook.sources.scratch import carry_over, materialize, materialize_for_join, materialize_measured
+from stallbook.sources.scratch import carry_over, in_few_files, materialize, materialize_for_join, materialize_measured
+
+_EDGE_BYTES = 32
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         .where("one <> other")
         .selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
     )
-    edges = materialize(edges.distinct())
+    edges, found = materialize_measured(edges.distinct(), edges=F.count("*"))
     while True:
         # Large star: an edge moves down from its low end to that node's own lowest neighbour.
         lowered = join_summary(edges, _lowest_neighbour(edges).toDF("low", "lowest"), "low").selectExpr(
@@ -28,9 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         tied = join_summary(lowered, _lowest_neighbour(lowered), "high").selectExpr(
             "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved"
         )
-        edges, progress = carry_over(
-            tied.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")), moved=F.count_if("moved")
-        )
+        merged = tied.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+        edges, progress = carry_over(in_few_files(merged, _EDGE_BYTES * found["edges"]), moved=F.count_if("moved"))
         if not progress["moved"]:
             centres = edges.selectExpr("low AS node", "low AS component").distinct()
             return edges.selectExpr("high AS node", "low AS component").unionByName(centres)

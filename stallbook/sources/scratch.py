@@ -15,6 +15,7 @@ from stallbook.sources import files
 # The session setting that says up to how many bytes a measured intermediate result is broadcast.
 BROADCAST_SETTING = "spark.stallbook.broadcastBytes"
 _BROADCAST_BYTES = 64 << 20
+_TASK_BYTES = 16 << 20
 _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
 
@@ -62,6 +63,11 @@ def carry_over(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]
     return spark.read.schema(rows.schema).parquet(folder), observation.get
 
 
+def in_few_files(rows: DataFrame, source_bytes: int) -> DataFrame:
+    """Keep a result made from about this many bytes from being written as one tiny file per shuffle partition."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, source_bytes // _TASK_BYTES))
+
+
 def _observed(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     return rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
@@ -72,13 +78,19 @@ def materialize_for_join(rows: DataFrame) -> DataFrame:
 
     Adaptive execution would reach the same join, but only after it has shuffled the large table.
     """
+    return measure_for_join(rows)[0]
+
+
+def measure_for_join(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize_for_join``, and return the given aggregates too."""
     lengths = [
         F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
         for name, type_name in rows.dtypes
         if type_name.startswith(_VARIABLE_WIDTH)
     ]
-    stored, size = materialize_measured(rows, bytes=F.sum(sum(lengths, F.lit(8 * (len(rows.columns) + 1)))))
-    return broadcast_if_small(stored, size["bytes"] or 0)
+    row_bytes = sum(lengths, F.lit(8 * (len(rows.columns) + 1)))
+    stored, found = materialize_measured(rows, bytes=F.sum(row_bytes), **measures)
+    return broadcast_if_small(stored, found["bytes"] or 0), found
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
