@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.logic import or_zero
 from stallbook.operators.filters import completed, dated
 from stallbook.operators.keyed import add_up, join_summary, top_k, union_all
-from stallbook.sources.scratch import materialize, materialize_for_join, materialize_measured
+from stallbook.sources.scratch import materialize, materialize_for_join, materialize_measured, measure_for_join
 
 NARROW_BASKET = 200
 BLOCK_ITEMS = 1024
@@ -38,25 +38,53 @@ def bought_together(
     """
     month = F.expr("year(created_at) * 12 + month(created_at) AS month")
     members = materialize(dated(completed(orders)).select("buyer_id", month, "item_id").distinct())
-    wide_baskets = materialize_for_join(members.groupBy(_BASKET).count().where(F.col("count") > narrow))
-    if wide_baskets.isEmpty():
-        shared = _mirrored(_count_narrow(members, "item_id"))
+    # An item in fewer baskets than a pair must share is in no pair, and doesn't make a basket wide.
+    counted = members.groupBy("item_id").agg(F.count("*").alias("baskets"))
+    frequent = materialize_for_join(counted.where(F.col("baskets") >= min_shared))
+    members = members.join(frequent, "item_id", "left_semi")
+    wide_baskets, found = measure_for_join(
+        members.groupBy(_BASKET).count().where(F.col("count") > narrow), baskets=F.count("*")
+    )
+    if found["baskets"]:
+        shared = _count_with_wide(members, wide_baskets, k, min_shared, block_items)
     else:
-        wide = members.join(wide_baskets, _BASKET, "left_semi")
-        degrees = materialize_for_join(wide.groupBy("item_id").agg(F.count("*").alias("degree")))
-        rest = members.join(wide_baskets, _BASKET, "left_anti").join(degrees, "item_id", "left")
-        found = [
-            _mirrored(_add_wide_overlap(materialize(_count_narrow(rest, "degree", "item_id")), wide)),
-            _best_in_wide(wide, degrees.where(F.col("degree") >= min_shared), k, block_items),
-        ]
-        full_count = F.max("shared_baskets").alias("shared_baskets")
-        shared = union_all(found).groupBy("item_id", "other_item_id").agg(full_count)
+        shared = _mirrored(_count_narrow(members, "item_id"))
     best = _best(shared.where(F.col("shared_baskets") >= min_shared), k)
-    return best.join(members.groupBy("item_id").agg(F.count("*").alias("baskets")), "item_id").selectExpr(
+    return best.join(frequent, "item_id").selectExpr(
         "item_id", "ranking", "other_item_id", "shared_baskets", "shared_baskets / baskets AS confidence"
     )
 
 
+def _count_with_wide(
+    members: DataFrame, wide_baskets: DataFrame, k: int, min_shared: int, block_items: int
+) -> DataFrame:
+    """The full counts of at least those pairs that reach the ranking."""
+    wide = members.join(wide_baskets, _BASKET, "left_semi")
+    degrees = materialize_for_join(wide.groupBy("item_id").agg(F.count("*").alias("degree")))
+    rest = members.join(wide_baskets, _BASKET, "left_anti").join(degrees, "item_id", "left")
+    pairs = _contenders(materialize(_count_narrow(rest, "degree", "item_id")), degrees, k, min_shared)
+    found = [
+        _mirrored(_add_wide_overlap(materialize(pairs), wide)),
+        _best_in_wide(wide, degrees.where(F.col("degree") >= min_shared), k, block_items),
+    ]
+    return union_all(found).groupBy("item_id", "other_item_id").agg(F.max("shared_baskets").alias("shared_baskets"))
+
+
+def _contenders(pairs: DataFrame, degrees: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """The pairs that would be among either item's best ``k`` if they also shared every wide basket of ``low``."""
+    kth = _best(_mirrored(pairs).where(F.col("shared_baskets") > min_shared), k).where(F.col("ranking") == k)
+    bars = materialize_for_join(kth.select("item_id", "shared_baskets"))
+    at_best = F.col("shared_baskets") + or_zero("degree")
+    return (
+        pairs.join(degrees.toDF("low", "degree"), "low", "left")
+        .where(at_best >= min_shared)
+        .join(bars.toDF("low", "low_bar"), "low", "left")
+        .join(bars.toDF("high", "high_bar"), "high", "left")
+        .where(at_best >= F.least(or_zero("low_bar"), or_zero("high_bar")))
+        .select(pairs.columns)
+    )
+
+
 def _best(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs, ["item_id"], [F.desc("shared_baskets"), "other_item_id"], k)
 
