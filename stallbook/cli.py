@@ -77,8 +77,9 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, arguments.warehouse_dir)
-    start(STREAM_JOBS[arguments.job](), warehouse, arguments.landing_dir, arguments.interval).awaitTermination()
+    job, warehouse = STREAM_JOBS[arguments.job](), Warehouse(spark, arguments.warehouse_dir)
+    start(job, warehouse, arguments.landing_dir, arguments.interval).awaitTermination()
+    job.caught_up(warehouse)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -8,6 +8,7 @@ from stallbook.functions.text import matches
 
 MONEY = "decimal(12,2)"
 ORDER_TOTAL = "decimal(14,2)"
+ORDER_VALUE = "decimal(24,2)"
 REVENUE = "decimal(38,2)"
 
 INTEGER_PATTERN = r"-?[0-9]+"

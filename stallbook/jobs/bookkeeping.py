@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.model.schema import Field, Table, daily_table, text
-from stallbook.operators.keyed import join_summary, matching
+from stallbook.operators.keyed import thinned
 from stallbook.sources.warehouse import Warehouse, Write, append
 
 
@@ -16,16 +16,22 @@ def quarantine_table(name: str, feed: Table, *extra: Field) -> Table:
 
 
 def unseen(warehouse: Warehouse, log: Table, messages: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The messages that a daily log doesn't hold yet, going by ``keys`` or else its id.
+    """The messages that a partitioned log doesn't hold yet, going by ``keys`` or else its id.
 
-    Copies of a message fall on the same day, so only the days that the messages touch are read. A small batch
-    is broadcast to them, and the log isn't shuffled.
+    Copies of a message fall in the same partition, so only those that the messages touch are read, and they are
+    thinned to the messages' keys before any shuffle.
     """
     if not warehouse.holds(log):
         return messages
     keys = list(keys or [log.key])
     logged = warehouse.read(log, log.partitions_of(messages)).select(keys)
-    return join_summary(messages, matching(logged, messages, *keys), keys, "left_anti")
+    return messages.join(thinned(logged, messages, *keys), keys, "left_anti")
+
+
+def logged_for(warehouse: Warehouse, log: Table, messages: DataFrame) -> DataFrame:
+    """What a log holds on these messages, whether this run or an earlier one put it there."""
+    recent = logged_since(warehouse.read(log), messages, "received_at")
+    return recent.join(messages.select(log.key), log.key, "left_semi")
 
 
 def quarantine(warehouse: Warehouse, table: Table, reviewed: DataFrame) -> Write:

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from stallbook.jobs.listings import merge_item_reports
-from stallbook.jobs.purchases import place_purchases
+from stallbook.jobs.purchases import book_live_purchases, place_purchases
 from stallbook.jobs.snapshots import populate_snapshot
 from stallbook.sources.warehouse import Warehouse
 
@@ -19,16 +19,11 @@ def close_day(
 ) -> None:
     """Close a business day, by default today. Each stage works on the tables that the one before it left.
 
-    A restart skips the stages that are marked as done for the date. A stage that committed but wasn't yet
-    marked runs again and finds nothing left to do.
+    Every stage passes over the messages that it has handled, so a restart applies nothing twice, and closing a day
+    again takes in whatever has arrived since.
     """
     business_date, run_time = business_date or date.today(), run_time or datetime.now()
-    stages = {
-        "reports": lambda: merge_item_reports(warehouse, reports, run_time),
-        "purchases": lambda: place_purchases(warehouse, requests, run_time),
-        "snapshot": lambda: populate_snapshot(warehouse, business_date, run_time),
-    }
-    for name, run_stage in stages.items():
-        if warehouse.mark(f"closed/{name}") != business_date.isoformat():
-            run_stage()
-            warehouse.commit(marks={f"closed/{name}": business_date.isoformat()})
+    merge_item_reports(warehouse, reports, run_time)
+    book_live_purchases(warehouse, run_time)
+    place_purchases(warehouse, requests, run_time)
+    populate_snapshot(warehouse, business_date, run_time)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from stallbook.jobs.extracts import paid_sales_after_insert
 from stallbook.model.rules import parents_of
 from stallbook.model.schema import Table, fields
 from stallbook.model.tables import ADDRESSES, CATEGORIES, CUSTOMERS, ITEMS, ORDERS, PHONES, SNAPSHOTS, STORED_TABLES
@@ -35,7 +36,8 @@ def load_tables(warehouse: Warehouse, raw: Tables) -> None:
         parents = {parent: warehouse.read(parent) for parent in parents_of(table)}
         rows = materialize(screen(batches[table], table, losers[table], parents))
         admitted, refused = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL")
-        return [append(table, admitted), replace(REJECTED_ROWS[table], refused)]
+        derived = paid_sales_after_insert(warehouse, admitted) if table is ORDERS else []
+        return [append(table, admitted), replace(REJECTED_ROWS[table], refused), *derived]
 
     for stage in LOAD_STAGES:
         warehouse.commit(*(write for writes in in_parallel(warehouse.spark, screened, stage) for write in writes))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,11 @@ from pyspark.sql import functions as F
 # As a field's default: the time at which the row is inserted.
 NOW = object()
 
+# Runs of 2^16 ids are dealt over a fixed number of shards, so that neighbours stay together and sparse ids stay cheap.
+SHARD_BITS = 16
+SHARDS = 1024
+BY_SHARD = ("shard",)
+
 
 @dataclass(frozen=True)
 class Field:
@@ -25,7 +31,8 @@ class Field:
 class Table:
     """A table's columns and file layout. The first field is the row's id.
 
-    ``generated`` columns are computed from the fields on every write, so they are never stale.
+    ``generated`` columns are computed from the fields on every write, so they are never stale. Jobs change the
+    ``changing`` columns of a stored row by writing to the narrow table of ``amendments``, not by rewriting the row.
     """
 
     name: str
@@ -33,6 +40,12 @@ class Table:
     generated: Mapping[Field, Callable[[], Column]] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    changing: tuple[str, ...] = ()
+
+    @cached_property
+    def amendments(self) -> "Table":
+        """The present values of the ``changing`` columns, for the rows that have changed since they were written."""
+        return sharded_table(f"{self.name}_amendment", self.pick(self.key, *self.changing))
 
     @property
     def key(self) -> str:
@@ -77,7 +90,7 @@ class Table:
         )
 
     def partitions_of(self, rows: DataFrame) -> list[tuple]:
-        """The partitions that the rows fall into. Partitions are days or months, so there are few."""
+        """The partitions that the rows fall into. Partitions are days, months or shards, so there are few."""
         generated = {column.name: compute for column, compute in self.generated.items()}
         values = [name if name in rows.columns else generated[name]() for name in self.partition_by]
         return [tuple(row) for row in rows.select(*values).distinct().collect()]
@@ -96,3 +109,14 @@ def fields(**types: str) -> tuple[Field, ...]:
 def daily_table(name: str, columns: tuple[Field, ...], timestamp: str) -> Table:
     """A table partitioned by the ``day`` of one of its timestamps."""
     return Table(name, columns, {Field("day", "date"): lambda: F.to_date(timestamp)}, partition_by=("day",))
+
+
+def shard_of(id_column: str) -> Column:
+    """The shard that holds the row with this id."""
+    return F.expr(f"int(pmod(shiftright(coalesce({id_column}, 0), {SHARD_BITS}), {SHARDS}))")
+
+
+def sharded_table(name: str, columns: tuple[Field, ...], changing: tuple[str, ...] = ()) -> Table:
+    """A table partitioned by the ``shard`` of its id, so that a batch touches only the shards that it names."""
+    key = columns[0].name
+    return Table(name, columns, {Field("shard", "int"): lambda: shard_of(key)}, BY_SHARD, (key,), changing)

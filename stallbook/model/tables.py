@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import MONEY, ORDER_TOTAL, final_price, total_amount
 from stallbook.functions.times import TIMESTAMP, month_label
-from stallbook.model.schema import NOW, Field, Table, fields, text
+from stallbook.model.schema import NOW, Field, Table, fields, sharded_table, text
 
 
 def _id(name: str) -> Field:
@@ -85,7 +85,7 @@ CATEGORIES = Table(
 )
 
 # A listing in its latest state. Its history is in the snapshots.
-ITEMS = Table(
+ITEMS = sharded_table(
     "item",
     (
         _id("item_id"),
@@ -102,6 +102,10 @@ ITEMS = Table(
         *_AUDIT,
         _DELETED_AT,
     ),
+    changing=(
+        *("seller_id", "category_id", "title", "price", "currency", "stock_quantity", "status"),
+        *("updated_at", "updated_by", "deleted_at"),
+    ),
 )
 
 # A purchase of one listing; there is no cart. Seller and price are as they were at the time.
@@ -133,6 +137,10 @@ ORDERS = Table(
     },
     partition_by=("order_month",),
     sort_by=("status", "seller_id"),
+    changing=(
+        *("status", "payment_status", "shipping_status", "quantity", "discount", "taxes", "shipping_cost"),
+        *("updated_at", "updated_by"),
+    ),
 )
 
 # A listing's price and status at the end of a day.
@@ -156,21 +164,12 @@ STORED_TABLES = (CUSTOMERS, ADDRESSES, PHONES, CATEGORIES, ITEMS, ORDERS, SNAPSH
 # Feeds deliver at least once: rows with the same message id are copies, ``received_at`` included.
 PURCHASE_REQUESTS = Table(
     "purchase_request",
-    fields(
-        request_id="bigint",
-        requested_at=TIMESTAMP,
-        received_at=TIMESTAMP,
-        order_number="string",
-        buyer_id="bigint",
-        seller_id="bigint",
-        item_id="bigint",
-        quantity="int",
-        unit_price=MONEY,
-        currency="string",
-        discount=MONEY,
-        taxes=MONEY,
-        shipping_cost=MONEY,
-        payment_method="string",
+    (
+        *fields(request_id="bigint", requested_at=TIMESTAMP, received_at=TIMESTAMP, order_number="string"),
+        *fields(buyer_id="bigint", seller_id="bigint", item_id="bigint"),
+        *fields(quantity="int", unit_price=MONEY, currency="string"),
+        *ORDERS.pick("discount", "taxes", "shipping_cost"),
+        text("payment_method", default=ORDERS["payment_method"].default),
     ),
 )
 

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most rows, of 64 bits each, in the filter that ``thinned`` broadcasts.
+_SIEVE_WORDS = 1 << 21
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, with nulls where one lacks a column."""
@@ -52,6 +55,20 @@ def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return join_summary(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def thinned(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys occur among ``others``, and a few more, found without shuffling ``rows``.
+
+    The keys of ``others``, which must have the same types, become a Bloom filter of bounded size. It is sharp for
+    up to some ten million keys and lets more rows through beyond that, so an exact join has to follow.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({digest}, 18), {_SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12)))
+    sieve = others.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    passes = (word == F.col("sieve_word")) & (F.col("sieve_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def flag_known(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether ``column`` is among ``ids``, a single column of distinct values."""
     known = ids.toDF(column).withColumn(flag, F.lit(True))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.logic import all_labels
-from stallbook.functions.money import amounts_overflow, final_price, revenue, total_amount
+from stallbook.functions.money import ORDER_VALUE, amounts_overflow, final_price, order_value, revenue, total_amount
 from stallbook.functions.text import or_unknown
 from stallbook.operators import hierarchy
 from stallbook.operators.filters import dated
@@ -24,7 +24,7 @@ def amounts(orders: DataFrame) -> DataFrame:
 
 
 def sale_rows(orders: DataFrame, *extra: str) -> DataFrame:
-    """The few columns of each order that the seller reports need."""
+    """The few columns of each order that the seller reports need. ``order_value`` is the final price, however large."""
     return orders.select(
         "order_id",
         *extra,
@@ -35,6 +35,7 @@ def sale_rows(orders: DataFrame, *extra: str) -> DataFrame:
         "quantity",
         "currency",
         final_price().alias("final_price"),
+        order_value().cast(ORDER_VALUE).alias("order_value"),
     )
 
 

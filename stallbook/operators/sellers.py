@@ -176,9 +176,9 @@ def top_sellers_from_extract(
     year: int = REPORT_YEAR,
     k: int = TOP_SELLERS,
 ) -> DataFrame:
-    """The same ranking from the extract of paid sales. A final price too large to be stored there adds nothing."""
+    """The same ranking from the extract of paid sales."""
     sales = in_categories(extract.where(F.col("anio") == year), items, hierarchy.named(categories, category))
-    totals = sales.groupBy("anio", "mes", "seller_id").agg(*_sales_measures(F.sum("final_price").cast(REVENUE)))
+    totals = sales.groupBy("anio", "mes", "seller_id").agg(*_sales_measures(F.sum("order_value").cast(REVENUE)))
     return _named_ranking(totals, customers, k)
 
 

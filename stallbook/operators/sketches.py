@@ -41,6 +41,12 @@ def daily_buyers(orders: DataFrame) -> DataFrame:
     )
 
 
+def merge_daily_buyers(summaries: DataFrame) -> DataFrame:
+    """One summary per day, from several that cover different orders."""
+    merged = (F.sum("orders").alias("orders"), F.hll_union_agg("buyers").alias("buyers"))
+    return summaries.groupBy("order_date").agg(*merged)
+
+
 def rolling_buyers(summaries: DataFrame, days: int = 30) -> DataFrame:
     """Orders and distinct buyers over the ``days`` that end on each day with orders, from the daily summaries."""
     return (

@@ -11,7 +11,7 @@ from stallbook.model.rules import Check, ForeignKey, Unique, checks_on, primary_
 from stallbook.model.schema import Table
 from stallbook.operators import hierarchy
 from stallbook.operators.keyed import join_summary, union_all
-from stallbook.sources.scratch import materialize, materialize_for_join
+from stallbook.sources.scratch import in_parallel, materialize, materialize_for_join
 
 Tables = Mapping[Table, DataFrame]
 
@@ -135,20 +135,51 @@ def duplicates(tables: Tables, rules: Sequence[Unique]) -> DataFrame:
     return sharing.select("table_name", "rule", "row_id", "group_size", "first_row_id")
 
 
-def orphans(rows: DataFrame, parents: DataFrame, rule: ForeignKey) -> DataFrame:
-    """The rows whose foreign key names none of the parents. A soft-deleted parent is still there."""
-    children = rows.select(*_identified(rule.table, rule.name), F.col(rule.column).alias("missing_id"))
-    parent_ids = parents.select(F.col(rule.parent.key).alias("missing_id"))
-    return children.where("missing_id IS NOT NULL").join(parent_ids, "missing_id", "left_anti").select(children.columns)
+def _missing_parents(children: Tables, parents: Tables) -> DataFrame:
+    """Each ``missing_id`` that the children's foreign keys name in vain, with its ``parent`` table.
+
+    Every table is scanned once, and only distinct ids are shuffled, so a hot seller counts as one row.
+    """
+    named, referred = [], {}
+    for table, rows in children.items():
+        if rules := rules_of(table, ForeignKey):
+            keys = ", ".join(f"'{rule.parent.name}', {rule.column}" for rule in rules)
+            named.append(rows.selectExpr(f"stack({len(rules)}, {keys}) AS (parent, missing_id)"))
+            referred |= dict.fromkeys(rule.parent for rule in rules)
+    known = (parents[table].selectExpr(f"'{table.name}' AS parent", f"{table.key} AS missing_id") for table in referred)
+    wanted = union_all(named).where("missing_id IS NOT NULL").distinct()
+    return materialize_for_join(wanted.join(union_all(known), ["parent", "missing_id"], "left_anti"))
+
+
+def _broken_rows(rows: DataFrame, table: Table, missing: DataFrame, checks: Sequence[Check] = ()) -> DataFrame:
+    """One row per row and foreign key, or one of ``checks``, that it breaks. One scan."""
+
+    def finding(rule: Check | ForeignKey, missing_id: Column) -> Column:
+        return F.struct(F.lit(rule.name).alias("rule"), missing_id.cast("bigint").alias("missing_id"))
+
+    cases = [(check.broken_by(F.col(check.column)), finding(check, F.lit(None))) for check in checks]
+    for rule in rules_of(table, ForeignKey):
+        absent = missing.where(F.col("parent") == rule.parent.name).select(F.col("missing_id").alias(rule.name))
+        rows = rows.join(absent, F.col(rule.column) == F.col(rule.name), "left")
+        cases.append((F.isnotnull(rule.name), finding(rule, F.col(rule.column))))
+    return _findings(rows, table, cases).select("table_name", "rule", "row_id", "missing_id")
+
+
+def orphans(children: Tables, parents: Tables) -> DataFrame:
+    """The children's rows with a foreign key that names none of the parents. A soft-deleted parent is still there."""
+    missing = _missing_parents(children, parents)
+    return union_all(
+        _broken_rows(rows, table, missing) for table, rows in children.items() if rules_of(table, ForeignKey)
+    )
 
 
 def violations(tables: Tables) -> DataFrame:
     """Every (table, rule, row id) that breaks a named rule, each rule tested alone."""
-    found = [duplicates(tables, [rule for table in tables for rule in rules_of(table, Unique)])]
-    for table, rows in tables.items():
-        found.append(broken_checks(rows, table, rules_of(table, Check)))
-        found += [orphans(rows, tables[rule.parent], rule) for rule in rules_of(table, ForeignKey)]
-    return union_all(rows.select("table_name", "rule", "row_id") for rows in found)
+    keys = [rule for table in tables for rule in rules_of(table, Unique)]
+    searches = (lambda: duplicates(tables, keys), lambda: _missing_parents(tables, tables))
+    shared, missing = in_parallel(next(iter(tables.values())).sparkSession, lambda search: search(), searches)
+    broken = (_broken_rows(rows, table, missing, rules_of(table, Check)) for table, rows in tables.items())
+    return union_all(rows.select("table_name", "rule", "row_id") for rows in (shared, *broken))
 
 
 def scorecard(tables: Tables, found: DataFrame) -> DataFrame:
@@ -194,12 +225,11 @@ def screen(batch: DataFrame, table: Table, losers: DataFrame, parents: Tables) -
     rows, fault = batch.withColumn("fault", first_label(row_faults(table))), F.col("fault")
     # The checks against other rows run on the keys alone, and whole rows meet only their verdict.
     findings = [losers]
-    for rule in rules_of(table, ForeignKey):
-        known = parents[rule.parent]
-        if rule.parent is table:
-            admitted = rows.where(fault.isNull()).join(losers, F.col(table.key) == F.col("row_id"), "left_anti")
-            known = hierarchy.roots(union_all([known, admitted]))
-        findings.append(orphans(batch, known, rule).select("row_id", "rule"))
+    if table in parents:
+        admitted = rows.where(fault.isNull()).join(losers, F.col(table.key) == F.col("row_id"), "left_anti")
+        parents = {**parents, table: hierarchy.roots(union_all([parents[table], admitted]))}
+    if parents:
+        findings.append(orphans({table: batch}, parents).select("row_id", "rule"))
     keys = [primary_key(table), *rules_of(table, Unique)]
     in_order = F.lit([rule.name for rule in (*keys, *rules_of(table, ForeignKey))])
     first_place = F.min(F.array_position(in_order, F.col("rule"))).cast("int")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.jobs import signups as signup_jobs
+from stallbook.jobs.bookkeeping import logged_for
 from stallbook.model.tables import ADDRESSES, CUSTOMERS, ITEMS, ORDERS, PHONES, SIGNUPS
 from stallbook.operators import customers, signups
 from stallbook.plans.context import RUN_TIME, open_warehouse, read_table
@@ -15,10 +16,11 @@ def register_signups(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Create users and their contacts from registration forms, and tell what became of each form."""
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    signup_jobs.register_signups(warehouse, read_table(spark, data_dir, SIGNUPS), run_time)
+    warehouse, forms = open_warehouse(spark, data_dir, warehouse_dir), read_table(spark, data_dir, SIGNUPS)
+    signup_jobs.register_signups(warehouse, forms, run_time)
+    decisions = logged_for(warehouse, signup_jobs.SIGNUP_DECISIONS, forms)
     details = (f"IF(outcome = 'accepted', {name}, NULL) AS {name}" for name in ("email", "addresses", "phones"))
-    return warehouse.read(signup_jobs.SIGNUP_DECISIONS).selectExpr("signup_id", "outcome", "customer_id", *details)
+    return decisions.selectExpr("signup_id", "outcome", "customer_id", *details)
 
 
 def unpack_signup_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def refresh_paid_sales(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Patch the paid-sales extract for pending status updates and return the sales added and removed."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     changes = extracts.refresh_paid_sales(warehouse, read_table(spark, data_dir, FIELD_UPDATES))
-    return changes.drop("item_id", "currency")
+    return changes.drop("item_id", "currency", "order_value")
 
 
 def order_state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

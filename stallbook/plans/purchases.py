@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.jobs.bookkeeping import logged_for
 from stallbook.jobs.close import close_day
 from stallbook.jobs.purchases import PURCHASE_DECISIONS, place_purchases
 from stallbook.model.tables import CUSTOMERS, ITEM_REPORTS, ITEMS, ORDERS, PURCHASE_REQUESTS, SNAPSHOTS
@@ -15,8 +16,7 @@ from stallbook.sources.warehouse import Warehouse, read_tables
 
 
 def _logged_decisions(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """The stored decisions on these requests, whether this run or an earlier one made them."""
-    return warehouse.read(PURCHASE_DECISIONS).join(requests.select("request_id").distinct(), "request_id", "left_semi")
+    return logged_for(warehouse, PURCHASE_DECISIONS, requests)
 
 
 def _trial_decisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from stallbook.model.rules import (
     After,
     AtLeast,
     Check,
-    ForeignKey,
     Matches,
     OneOf,
     Unique,
@@ -111,5 +110,4 @@ def check_single_primary(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows that refer to a user, listing or category that doesn't exist."""
     tables = _stored(spark, data_dir)
-    keys = [rule for rule in RULES if isinstance(rule, ForeignKey)]
-    return union_all(validation.orphans(tables[rule.table], tables[rule.parent], rule) for rule in keys)
+    return validation.orphans(tables, tables)

@@ -1,15 +1 @@
-WITH best AS (
-    SELECT mes, anio, sale.seller_id, count(*) AS cantidad_ventas, sum(quantity)::BIGINT AS cantidad_productos,
-           sum(final_price) AS monto_total
-    FROM (${paid_sales_extract}) AS sale
-    JOIN item USING (item_id)
-    JOIN category USING (category_id)
-    WHERE anio = 2020 AND item.deleted_at IS NULL AND name = 'Celulares y Smartphones'
-    GROUP BY mes, anio, sale.seller_id
-    QUALIFY 5 >= row_number() OVER (
-        PARTITION BY mes ORDER BY monto_total DESC NULLS FIRST, cantidad_productos DESC, sale.seller_id
-    )
-)
-SELECT mes, anio, first_name AS nombre_vendedor, last_name AS apellido_vendedor, best.* EXCLUDE (mes, anio, seller_id)
-FROM best JOIN customer_account ON customer_id = seller_id
-WHERE deleted_at IS NULL
+${top_sellers_by_month}

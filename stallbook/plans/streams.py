@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.jobs.listings import APPLIED_REPORTS
+from stallbook.jobs.purchases import LIVE_DECISIONS
 from stallbook.jobs.signups import SIGNUP_DECISIONS
 from stallbook.model.tables import ITEMS
 from stallbook.operators.keyed import latest
@@ -25,11 +26,16 @@ def _streamed(job: StreamJob, spark: SparkSession, data_dir: str, batches: int,
 
 
 def stream_purchases(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    batches: int = BATCHES,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Accept or reject purchase requests in order of arrival, carrying the stock from batch to batch."""
-    warehouse = _streamed(purchases.PurchaseDecisions(), spark, data_dir, batches, warehouse_dir)
-    return warehouse.read(purchases.LIVE_DECISIONS).drop("received_at", "day")
+    """Accept or reject purchase requests in order of arrival, lowering stock as they come and then booking orders."""
+    warehouse = _streamed(purchases.PurchaseDecisions(run_time), spark, data_dir, batches, warehouse_dir)
+    decisions = warehouse.read(LIVE_DECISIONS)
+    return decisions.select("request_id", "item_id", "outcome", "stock_after", "unit_price", "currency")
 
 
 def stream_hourly_demand(

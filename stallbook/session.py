@@ -4,18 +4,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_HOT_KEY_SETTINGS = {
     # Hot sellers and listings are split by adaptive execution, even at the cost of a later shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The rows of a hot key compress well, so its partition stands out less in bytes than in rows.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    **_HOT_KEY_SETTINGS,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM never compiles a longer method, and interpreting it is far slower than doing without it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Every micro-batch and pass of a loop generates the same code again, which these let Spark compile only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,3 +33,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("stallbook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have a session that was started elsewhere split hot join keys too, unless its owner has chosen otherwise."""
+    for name, value in _HOT_KEY_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

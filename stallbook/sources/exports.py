@@ -1,13 +1,29 @@
 """Typed scans of raw exports: one ``<table>.parquet`` file or folder per table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stallbook.functions.times import TIMESTAMP
 from stallbook.model.schema import Table
 
 
 def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Scan a table with its declared schema. A declared column that the files lack reads as null."""
-    return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
+    """Scan a table with its declared schema.
+
+    A column that the files omit takes its default, where "now" is the time at which the file was written, or else
+    null. A null in a file stays null, and so does a column that only some of the files omit.
+    """
+    path = f"{folder}/{table.name}.parquet"
+    rows = spark.read.schema(table.schema).parquet(path)
+    omitted = {field.name for field in table.fields if field.default is not None}
+    # One file's footer usually shows that nothing is omitted. Only otherwise are all of them read.
+    for every_file in (False, True):
+        if omitted and rows.inputFiles():
+            omitted -= {name.lower() for name in spark.read.parquet(path, mergeSchema=every_file).columns}
+    if not omitted:
+        return rows
+    written = rows.withColumn("written_at", F.col("_metadata.file_modification_time").cast(TIMESTAMP))
+    return table.with_defaults(written.drop(*omitted), F.col("written_at")).select(table.columns)
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:

@@ -8,19 +8,25 @@ and one small manifest then lists the folders that make up each table::
     <root>/_manifests/<version>.json
 
 No file is ever changed or deleted: a failed run leaves only folders that no manifest names.
+
+Listings and orders are too large to rewrite for a change of stock or status. Such changes go to a narrow table of
+amendments, which a read joins in and which is emptied when the rows themselves are next rewritten.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.model.schema import Table
-from stallbook.model.tables import FEEDS, STORED_TABLES
+from stallbook.model.schema import BY_SHARD, Table, shard_of
+from stallbook.model.tables import FEEDS, ORDERS, STORED_TABLES
+from stallbook.operators.filters import created_before, created_since
+from stallbook.operators.keyed import thinned, union_all, update_rows
+from stallbook.session import split_hot_keys
 from stallbook.sources import files
 from stallbook.sources.exports import no_rows, read_export
 from stallbook.sources.scratch import in_parallel
@@ -58,6 +64,11 @@ def replace_partitions(table: Table, rows: DataFrame, partitions: Sequence[tuple
     return Write(table, rows, replaced_partitions=partitions)
 
 
+def shards_named(id_column: str, among: str = "true") -> Column:
+    """Aggregate: the shards, as partitions, of the ids on the rows that meet the condition ``among``."""
+    return F.collect_set(F.when(F.expr(among) & F.isnotnull(id_column), F.struct(shard_of(id_column))))
+
+
 class Warehouse:
     """The tables under ``root``, as they were when this object was opened, refreshed or committed to.
 
@@ -66,17 +77,29 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, exports: str | None = None):
+        split_hot_keys(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         exports = exports and files.absolute(spark, exports)
         self._manifest = {"version": 0, "exports": exports, "exported_ids": {}, "tables": {}, "marks": {}}
+        self._export_scans: dict[Table, DataFrame] = {}
         self.refresh()
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._manifest["version"]
+
     def refresh(self) -> None:
         """Catch up with what other jobs have committed."""
-        names = [name for name in files.children(self.spark, f"{self.root}/_manifests") if name.endswith(".json")]
-        if names:
-            self._manifest = json.loads(files.read_text(self.spark, f"{self.root}/_manifests/{names[-1]}"))
+        version = self.version
+        if not version:
+            names = files.children(self.spark, f"{self.root}/_manifests")
+            version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        while files.exists(self.spark, self._manifest_file(version + 1)):
+            version += 1
+        if version > self.version:
+            self._manifest = json.loads(files.read_text(self.spark, self._manifest_file(version)))
 
     def holds(self, table: Table) -> bool:
         """Whether any job has written the table."""
@@ -93,7 +116,7 @@ class Warehouse:
         """
         exports, exported_ids = self._manifest["exports"], self._manifest["exported_ids"]
         if exports and table.name not in exported_ids:
-            exported_ids[table.name] = read_export(self.spark, exports, table).agg(F.max(table.key)).first()[0]
+            exported_ids[table.name] = self._export(table).agg(F.max(table.key)).first()[0]
         return max(exported_ids.get(table.name) or 0, self._entry(table)["highest_id"])
 
     def folders(self, table: Table, partitions: Sequence[tuple] | None = None) -> list[str]:
@@ -107,63 +130,128 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Sequence[tuple] | None = None) -> DataFrame:
         """The table with its generated columns, or some of its partitions; empty if nothing is stored."""
-        parts = []
-        if self._entry(table)["reads_export"]:
-            parts.append(self._exported(table, partitions))
-        if folders := self.folders(table, partitions):
-            reader = self.spark.read.schema(table.stored_schema).option("basePath", f"{self.root}/{table.name}")
-            parts.append(reader.parquet(*folders).select(table.stored_columns))
-        return reduce(lambda exported, written: exported.union(written), parts) if parts else no_rows(self.spark, table)
+        shards = partitions if table.partition_by == BY_SHARD else None
+        return self._amended(table, self._as_written(table, partitions), shards)
+
+    def lookup(self, table: Table, batch: DataFrame) -> DataFrame:
+        """The rows whose id occurs in the batch, and a few others, for the batch to be joined with.
+
+        Only the shards and the range of ids that the batch names are read, and the table is not shuffled.
+        """
+        low, high, shards = batch.agg(F.min(table.key), F.max(table.key), shards_named(table.key)).first()
+        rows = self._as_written(table, shards if table.partition_by == BY_SHARD else None)
+        return self._amended(table, thinned(rows.where(F.col(table.key).between(low, high)), batch, table.key), shards)
+
+    def added_since(self, table: Table, version: int | None) -> DataFrame | None:
+        """The rows appended after an earlier ``version``, as they were written; None if any were rewritten since."""
+        if version is None:
+            return None
+        earlier = json.loads(files.read_text(self.spark, self._manifest_file(version)))["tables"] if version else {}
+        before, now = earlier.get(table.name, self._unwritten(table)), self._entry(table)
+        same_export = all(before[name] == now[name] for name in ("reads_export", "replaced_in_export"))
+        if not (same_export and set(before["folders"]) <= set(now["folders"])):
+            return None
+        added = sorted(set(now["folders"]) - set(before["folders"]))
+        return self._scan(table, [f"{self.root}/{table.name}/{folder}" for folder in added])
+
+    def amend(self, table: Table, rows: DataFrame, shards: Sequence[tuple]) -> list[Write]:
+        """The writes that give stored rows the ``changing`` columns of these, whose ids lie in ``shards``."""
+        if not shards:
+            return []
+        changed = rows.select(table.amendments.columns)
+        others = self.read(table.amendments, shards).join(changed, table.key, "left_anti")
+        return [replace_partitions(table.amendments, union_all([others, changed]), shards)]
 
     def commit(self, *writes: Write, marks: Mapping[str, object] | None = None) -> None:
         """Run the writes, at most one per table, and then publish all of them and the marks in one step."""
-        entries = in_parallel(self.spark, self._write, writes)
+        entries = dict(zip((write.table.name for write in writes), in_parallel(self.spark, self._write, writes)))
+        for write in writes:
+            if write.table.changing and self.holds(amendments := write.table.amendments):
+                entries.setdefault(amendments.name, self._without_replaced(amendments, write))
         manifest = {
             **self._manifest,
-            "version": self._manifest["version"] + 1,
-            "tables": self._manifest["tables"] | {write.table.name: entry for write, entry in zip(writes, entries)},
+            "tables": self._manifest["tables"] | entries,
             "marks": self._manifest["marks"] | dict(marks or {}),
         }
-        file = f"{self.root}/_manifests/{manifest['version']:012d}.json"
+        if self.version and manifest == self._manifest:
+            return
+        manifest["version"] += 1
+        content = json.dumps(manifest, indent=1).encode()
         try:
-            files.create_file(self.spark, file, json.dumps(manifest, indent=1).encode())
+            files.create_file(self.spark, self._manifest_file(manifest["version"]), content)
         except FileExistsError as error:
-            raise ConcurrentCommit(f"{self.root} has changed since version {self._manifest['version']}") from error
+            raise ConcurrentCommit(f"{self.root} has changed since version {self.version}") from error
         self._manifest = manifest
 
+    def _manifest_file(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:012d}.json"
+
+    def _as_written(self, table: Table, partitions: Sequence[tuple] | None) -> DataFrame:
+        folders = self.folders(table, partitions)
+        if not self._entry(table)["reads_export"]:
+            return self._scan(table, folders)
+        exported = self._exported(table, partitions)
+        return exported.union(self._scan(table, folders)) if folders else exported
+
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, table)
+        reader = self.spark.read.schema(table.stored_schema).option("basePath", f"{self.root}/{table.name}")
+        return reader.parquet(*folders).select(table.stored_columns)
+
+    def _amended(self, table: Table, rows: DataFrame, shards: Sequence[tuple] | None) -> DataFrame:
+        if not (table.changing and self.folders(table.amendments, shards)):
+            return rows
+        present = {name: F.col(f"change.{name}") for name in table.changing}
+        derived = {field.name: compute() for field, compute in table.generated.items()}
+        amended = update_rows(rows, self.read(table.amendments, shards), table.key, present)
+        return amended.withColumns({name: value for name, value in derived.items() if name not in table.partition_by})
+
     def _entry(self, table: Table) -> dict:
+        return self._manifest["tables"].get(table.name) or self._unwritten(table)
+
+    def _unwritten(self, table: Table) -> dict:
         reads_export = self._manifest["exports"] is not None and table in (*STORED_TABLES, *FEEDS)
-        unwritten = {"folders": [], "highest_id": 0, "reads_export": reads_export, "replaced_in_export": []}
-        return self._manifest["tables"].get(table.name, unwritten)
+        return {"folders": [], "highest_id": 0, "reads_export": reads_export, "replaced_in_export": []}
 
     def _exported(self, table: Table, partitions: Sequence[tuple] | None) -> DataFrame:
         """The exported rows that still belong to the table, or to some of its partitions."""
-        rows = table.with_generated(read_export(self.spark, self._manifest["exports"], table))
+        rows = table.with_generated(self._export(table))
         if replaced := self._entry(table)["replaced_in_export"]:
             rows = rows.where(~_in_partitions(table, replaced))
-        return rows if partitions is None else rows.where(_in_partitions(table, _partition_names(table, partitions)))
+        if partitions is None:
+            return rows
+        rows = _within_months(rows, partitions) if table is ORDERS else rows
+        return rows.where(_in_partitions(table, _partition_names(table, partitions)))
+
+    def _export(self, table: Table) -> DataFrame:
+        if table not in self._export_scans:
+            self._export_scans[table] = read_export(self.spark, self._manifest["exports"], table)
+        return self._export_scans[table]
 
     def _write(self, write: Write) -> dict:
         """Write the rows to a new folder and return the table's next manifest entry."""
-        table, entry = write.table, dict(self._entry(write.table))
+        table, entry, seen = write.table, self._without_replaced(write.table, write), Observation()
         rows = table.with_generated(write.rows)
         if table.partition_by:
             # Unlike a repartition, a rebalance spreads one very large month or day over many tasks.
             rows = rows.hint("rebalance", *table.partition_by).sortWithinPartitions(*table.partition_by, *table.sort_by)
-        if table in STORED_TABLES:
-            ids = Observation()
-            written = self._write_folder(table, rows.observe(ids, F.max(table.key).alias("highest")))
-            entry["highest_id"] = max(entry["highest_id"], ids.get["highest"] or 0)
-        else:
-            written = self._write_folder(table, rows)
-
+        highest = F.max(table.key if table in STORED_TABLES else F.lit(0)).alias("highest")
+        written = self._write_folder(table, rows.observe(seen, F.count("*").alias("rows"), highest))
+        if not (written and seen.get["rows"]):
+            return entry
+        highest_id = max(entry["highest_id"], seen.get["highest"] or 0)
+        return entry | {"folders": entry["folders"] + written, "highest_id": highest_id}
+
+    def _without_replaced(self, table: Table, write: Write) -> dict:
+        """The entry of the written table, or of its amendments, less what the write takes the place of."""
+        entry = dict(self._entry(table))
         if write.replaces_table:
-            return entry | {"folders": written, "reads_export": False, "replaced_in_export": []}
-        replaced = _partition_names(table, write.replaced_partitions)
+            return entry | {"folders": [], "reads_export": False, "replaced_in_export": []}
+        replaced = _partition_names(write.table, write.replaced_partitions)
         if entry["reads_export"]:
             entry["replaced_in_export"] = sorted(replaced.union(entry["replaced_in_export"]))
-        kept = [folder for folder in entry["folders"] if _partition_of(folder) not in replaced]
-        return entry | {"folders": kept + written}
+        return entry | {"folders": [folder for folder in entry["folders"] if _partition_of(folder) not in replaced]}
 
     def _write_folder(self, table: Table, rows: DataFrame) -> list[str]:
         home, folders = f"{self.root}/{table.name}", [f"write_id={uuid.uuid4()}"]
@@ -185,6 +273,7 @@ def is_warehouse(spark: SparkSession, folder: str) -> bool:
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Scan tables from ``folder``, which is either a warehouse or a folder of raw exports."""
+    split_hot_keys(spark)
     if is_warehouse(spark, folder):
         warehouse = Warehouse(spark, folder)
         return [warehouse.read(table) for table in tables]
@@ -209,3 +298,11 @@ def _in_partitions(table: Table, names: Iterable[str]) -> Column:
     """A filter for an exported table. Those have one partition column, which is never null."""
     (column,) = table.partition_by
     return F.col(column).isin([name.partition("=")[2] for name in sorted(names)])
+
+
+def _within_months(orders: DataFrame, months: Sequence[tuple]) -> DataFrame:
+    """Bound the time of creation too, since Parquet statistics can skip on that but not on a month's label."""
+    if not months or ("unknown",) in months:
+        return orders
+    first, last = (datetime.strptime(month, "%Y-%m") for (month,) in (min(months), max(months)))
+    return created_before(created_since(orders, first), last + timedelta(days=31))

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as feed files arrive.
 
 No message may be dropped for being late, so no watermark could ever release operator state. The jobs keep
-their state in warehouse tables instead, mostly partitioned by day: a micro-batch reads only the days that
-it touches, and adaptive execution, which Spark turns off for stateful operators, still splits hot keys.
+their state in warehouse tables instead, partitioned by day or by id: a micro-batch reads only the partitions
+that it touches, and adaptive execution, which Spark turns off for stateful operators, still splits hot keys.
 """

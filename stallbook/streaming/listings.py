@@ -13,12 +13,12 @@ from stallbook.jobs.bookkeeping import quarantine
 from stallbook.jobs.listings import APPLIED_REPORTS, REFUSED_REPORTS, reports_to_apply
 from stallbook.model.schema import Table, fields
 from stallbook.model.tables import ITEM_REPORTS, ITEMS, SNAPSHOTS
-from stallbook.operators.keyed import flag_known, matching, update_rows, without_copies
+from stallbook.operators.keyed import flag_known, update_rows, without_copies
 from stallbook.operators.listings import REPORT_ORDER
 from stallbook.operators.snapshots import SNAPSHOT_KEY, STATE, close_days, reported_states
 from stallbook.operators.validation import row_faults
-from stallbook.sources.scratch import materialize, materialize_for_join
-from stallbook.sources.warehouse import Warehouse, Write, append, replace, replace_partitions
+from stallbook.sources.scratch import materialize, measure_for_join
+from stallbook.sources.warehouse import Warehouse, Write, append, replace_partitions, shards_named
 from stallbook.streaming.runner import StreamJob
 
 REPORTED_DAYS = Table(
@@ -48,15 +48,17 @@ class ItemUpdates(StreamJob):
     feeds = (ITEM_REPORTS,)
 
     def writes(self, warehouse: Warehouse, batch: DataFrame) -> Sequence[Write]:
-        items = warehouse.read(ITEMS)
+        items = materialize(warehouse.lookup(ITEMS, batch).select(ITEMS.amendments.columns))
         faults = {"unknown_item": ~F.col("is_listed")} | row_faults(ITEMS, OFFER_COLUMNS, length=F.length)
-        listed = matching(items.select("item_id"), batch, "item_id")
-        flagged = flag_known(without_copies(batch, "report_id"), "item_id", listed, "is_listed")
+        flagged = flag_known(without_copies(batch, "report_id"), "item_id", items.select("item_id"), "is_listed")
         reviewed = materialize(flagged.withColumn("reason", first_label(faults)))
-        winners = materialize_for_join(reports_to_apply(warehouse, reviewed, self.run_time or datetime.now()))
+        winners, found = measure_for_join(
+            reports_to_apply(warehouse, reviewed, self.run_time or datetime.now()), shards=shards_named("item_id")
+        )
         assignments = {name: F.col(f"change.{name}") for name in (*OFFER_COLUMNS, "updated_by", "updated_at")}
+        reported = update_rows(items.join(winners, "item_id", "left_semi"), winners, "item_id", assignments)
         return [
-            replace(ITEMS, update_rows(items, winners, "item_id", assignments)),
+            *warehouse.amend(ITEMS, reported, found["shards"]),
             append(APPLIED_REPORTS, winners.withColumnRenamed("is_listed", "was_stored")),
             quarantine(warehouse, REFUSED_REPORTS, reviewed),
         ]

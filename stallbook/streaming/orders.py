@@ -6,16 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.logic import any_true, differs
 from stallbook.functions.money import REVENUE
 from stallbook.functions.text import or_unknown
 from stallbook.functions.times import TIMESTAMP
-from stallbook.model.schema import Table, fields
+from stallbook.jobs.bookkeeping import unseen
+from stallbook.model.schema import Table, fields, sharded_table
 from stallbook.model.tables import CATEGORIES, FIELD_UPDATES, ITEMS, ORDERS
 from stallbook.operators import hierarchy, sellers
 from stallbook.operators.filters import paid_sales
-from stallbook.operators.keyed import add_up, matching
+from stallbook.operators.keyed import add_up, without_copies
 from stallbook.operators.updates import SALE_STATES, edited_value, last_edits, sale_state_edits
-from stallbook.sources.scratch import materialize, materialize_for_join
+from stallbook.sources.scratch import materialize, measure_for_join
 from stallbook.sources.warehouse import Warehouse, Write, append, replace, replace_partitions
 from stallbook.streaming.runner import StreamJob
 
@@ -25,9 +27,12 @@ _SELLER_MONTH = (
 )
 SELLER_TOTALS = Table("live_seller_total", _SELLER_MONTH, partition_by=("anio",), sort_by=("mes",))
 SELLER_RANKING = Table("live_seller_ranking", (*_SELLER_MONTH, *fields(ranking="int")), partition_by=("anio",))
+COUNTED_SALES = sharded_table("counted_sale", ORDERS.pick("order_id"))
 
 _EDIT = f"struct<changed_at: {TIMESTAMP}, update_id: bigint, new_value: string>"
-ORDER_STATE_EDITS = Table("order_state_edit", fields(order_id="bigint", last_status=_EDIT, last_payment_status=_EDIT))
+ORDER_STATE_EDITS = sharded_table(
+    "order_state_edit", fields(order_id="bigint", last_status=_EDIT, last_payment_status=_EDIT)
+)
 ORDER_STATE_COUNTS = Table(
     "order_state_count", fields(status="string", payment_status="string", orders="bigint", moved_in="bigint")
 )
@@ -35,7 +40,7 @@ ORDER_STATE_COUNTS = Table(
 
 @dataclass
 class TopSellers(StreamJob):
-    """Keep a category's ``k`` best sellers of every month. A late order counts in its own month."""
+    """Keep a category's ``k`` best sellers of every month. An order counts once, in its own month however late."""
 
     category: str = sellers.MOBILE_PHONES
     k: int = sellers.TOP_SELLERS
@@ -46,15 +51,17 @@ class TopSellers(StreamJob):
 
     def select(self, orders: DataFrame) -> DataFrame:
         terms = ("quantity", "unit_price", "shipping_cost", "taxes", "discount")
-        return paid_sales(orders).select("seller_id", "item_id", "created_at", *terms)
+        return paid_sales(orders).select("order_id", "seller_id", "item_id", "created_at", *terms)
 
     def writes(self, warehouse: Warehouse, batch: DataFrame) -> Sequence[Write]:
         scope = hierarchy.named(warehouse.read(CATEGORIES), self.category)
-        items = matching(warehouse.read(ITEMS), batch, "item_id")
-        added = materialize(sellers.monthly_totals(sellers.in_categories(batch, items, scope)))
+        sales = sellers.in_categories(unseen(warehouse, COUNTED_SALES, batch), warehouse.lookup(ITEMS, batch), scope)
+        fresh = materialize(without_copies(sales, "order_id"))
+        added = sellers.monthly_totals(fresh)
         years = SELLER_TOTALS.partitions_of(added)
         totals = add_up([warehouse.read(SELLER_TOTALS, years), added], ["anio", "mes", "seller_id"])
         return [
+            append(COUNTED_SALES, fresh),
             replace_partitions(SELLER_TOTALS, totals, years),
             replace_partitions(SELLER_RANKING, sellers.best_of_month(totals, self.k), years),
         ]
@@ -74,20 +81,20 @@ class OrderStates(StreamJob):
         return sale_state_edits(updates)
 
     def writes(self, warehouse: Warehouse, batch: DataFrame) -> Sequence[Write]:
-        orders = warehouse.read(ORDERS).select("order_id", *SALE_STATES)
-        arrived = materialize_for_join(last_edits(batch))
-        before = last_edits(warehouse.read(ORDER_STATE_EDITS).join(arrived, "order_id", "left_semi"))
-        touched = (
-            orders.join(arrived, "order_id")
-            .join(before.toDF("order_id", *(f"earlier_{name}" for name in SALE_STATES)), "order_id", "left")
-            .withColumns({f"last_{name}": F.greatest(f"last_{name}", f"earlier_{name}") for name in SALE_STATES})
-        )
-        moves = touched.select(F.inline(F.array(_tally("earlier", -1), _tally("last", 1))))
-        if warehouse.holds(ORDER_STATE_COUNTS):
+        last, earlier = ([f"{edits}_{name}" for name in SALE_STATES] for edits in ("last", "earlier"))
+        before = last_edits(warehouse.lookup(ORDER_STATE_EDITS, batch)).toDF("order_id", *earlier)
+        merged = last_edits(batch).join(before, "order_id", "left")
+        merged = merged.withColumns({new: F.greatest(new, old) for new, old in zip(last, earlier)})
+        arrived, found = measure_for_join(merged.where(any_true(*map(differs, last, earlier))), orders=F.count("*"))
+        if not warehouse.holds(ORDER_STATE_COUNTS):
+            states = warehouse.read(ORDERS).groupBy(*(or_unknown(name).alias(name) for name in SALE_STATES))
+            counts = states.agg(F.count("*").alias("orders"), F.lit(0).cast("bigint").alias("moved_in"))
+        elif found["orders"]:
             counts = warehouse.read(ORDER_STATE_COUNTS)
         else:
-            states = orders.groupBy(*(or_unknown(name).alias(name) for name in SALE_STATES))
-            counts = states.agg(F.count("*").alias("orders"), F.lit(0).cast("bigint").alias("moved_in"))
+            return []
+        touched = warehouse.lookup(ORDERS, arrived).join(arrived, "order_id")
+        moves = touched.select(F.inline(F.array(_tally("earlier", -1), _tally("last", 1))))
         return [
             append(ORDER_STATE_EDITS, arrived),
             replace(ORDER_STATE_COUNTS, add_up([counts, moves], SALE_STATES).where("orders > 0")),

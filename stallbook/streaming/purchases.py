@@ -1,7 +1,8 @@
 """Streaming jobs on purchase requests: decisions, hourly demand, shopping sessions and stale quotes."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,25 +10,16 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import MONEY
 from stallbook.functions.times import TIMESTAMP, floor_minutes
 from stallbook.jobs.bookkeeping import unseen
-from stallbook.model.schema import Table, daily_table, fields
+from stallbook.jobs.purchases import LIVE_DECISIONS, book_live_purchases, settle
+from stallbook.model.schema import daily_table, fields
 from stallbook.model.tables import ITEM_REPORTS, ITEMS, PURCHASE_REQUESTS
 from stallbook.operators import shopping
-from stallbook.operators.keyed import add_up, join_summary, matching, union_all, update_rows
+from stallbook.operators.keyed import add_up, join_summary, union_all, without_copies
 from stallbook.operators.purchases import ACCEPTED, ARRIVAL_ORDER, decide, with_listing
 from stallbook.sources.scratch import materialize, materialize_measured
-from stallbook.sources.warehouse import Warehouse, Write, append, replace, replace_partitions
+from stallbook.sources.warehouse import Warehouse, Write, append, replace_partitions
 from stallbook.streaming.runner import StreamJob
 
-LIVE_DECISIONS = daily_table(
-    "live_purchase_decision",
-    (
-        *PURCHASE_REQUESTS.pick("request_id", "received_at", "item_id"),
-        *fields(outcome="string", stock_after="int", unit_price=MONEY, currency="string"),
-    ),
-    "received_at",
-)
-LIVE_STOCK = Table("live_stock", fields(item_id="bigint", stock_after="int"))
-
 COUNTED_REQUESTS = daily_table("counted_request", PURCHASE_REQUESTS.pick("request_id", "requested_at"), "requested_at")
 HOURLY_DEMAND = daily_table(
     "hourly_demand",
@@ -59,30 +51,29 @@ STALE_QUOTES = daily_table(
 )
 
 
+@dataclass
 class PurchaseDecisions(StreamJob):
-    """Accept or reject each request once, in order of arrival, against the stock that earlier batches left."""
+    """Accept or reject each request once, in order of arrival, and lower the stock of the listings that sell.
+
+    The sales become orders when the job has caught up, or else at the nightly close. Changed rows are stamped with
+    ``run_time`` or, by default, the time of their micro-batch.
+    """
+
+    run_time: datetime | None = None
 
     name = "purchase_decisions"
     feeds = (PURCHASE_REQUESTS,)
 
-    def select(self, requests: DataFrame) -> DataFrame:
-        return requests.select(*ARRIVAL_ORDER, "item_id", "buyer_id", "seller_id", "quantity")
-
     def writes(self, warehouse: Warehouse, batch: DataFrame) -> Sequence[Write]:
-        stock = warehouse.read(LIVE_STOCK)
-        remaining = {
-            "stock_quantity": F.col("change.stock_after"),
-            "status": F.expr("IF(change.stock_after = 0, 'SOLD_OUT', status)"),
-        }
-        items = update_rows(matching(warehouse.read(ITEMS), batch, "item_id"), stock, "item_id", remaining)
-        decided = decide(with_listing(unseen(warehouse, LIVE_DECISIONS, batch).distinct(), items), ARRIVAL_ORDER)
+        fresh = without_copies(unseen(warehouse, LIVE_DECISIONS, batch), "request_id")
+        decided = decide(with_listing(fresh, warehouse.lookup(ITEMS, batch)), ARRIVAL_ORDER)
         paid = {name: F.expr(f"IF({ACCEPTED}, {name}, NULL)") for name in ("unit_price", "currency")}
-        decisions = materialize(decided.withColumns(paid).select(LIVE_DECISIONS.columns))
-        levels = union_all([stock, decisions.where(ACCEPTED).select(LIVE_STOCK.columns)])
-        return [
-            append(LIVE_DECISIONS, decisions),
-            replace(LIVE_STOCK, levels.groupBy("item_id").agg(F.min("stock_after").alias("stock_after"))),
-        ]
+        decisions, stock_writes = settle(warehouse, decided.withColumns(paid), self.run_time or datetime.now())
+        return [append(LIVE_DECISIONS, decisions), *stock_writes]
+
+    def caught_up(self, warehouse: Warehouse) -> None:
+        warehouse.refresh()
+        book_live_purchases(warehouse, self.run_time)
 
 
 class HourlyDemand(StreamJob):

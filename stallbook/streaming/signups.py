@@ -25,4 +25,4 @@ class Signups(StreamJob):
     feeds = (SIGNUPS,)
 
     def writes(self, warehouse: Warehouse, batch: DataFrame) -> Sequence[Write]:
-        return signup_writes(warehouse, batch, self.run_time or datetime.now())
+        return signup_writes(warehouse, batch, self.run_time or datetime.now(), is_streamed=True)

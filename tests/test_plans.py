@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stallbook.model.tables import ORDERS
+from stallbook.model.tables import CUSTOMERS, DELETE_REQUESTS, ITEMS, ORDERS, PURCHASE_REQUESTS, STORED_TABLES
+from stallbook.operators import deletes, purchases, validation
 from stallbook.operators.filters import created_in
-from stallbook.operators.keyed import join_summary
+from stallbook.operators.keyed import join_summary, thinned
 from stallbook.plans import sellers
-from stallbook.sources.scratch import BROADCAST_SETTING, materialize_for_join
-from stallbook.sources.warehouse import replace
+from stallbook.sources.scratch import BROADCAST_SETTING, materialize, materialize_for_join
+from stallbook.sources.warehouse import read_tables, replace
 from tests.builders import LONG_AGO, order
 
 
@@ -63,3 +64,67 @@ def test_a_side_is_broadcast_only_if_it_measures_small(without_auto_broadcast, p
     session.conf.set(BROADCAST_SETTING, "10000")
     side = materialize_for_join(session.range(100).withColumn("text", F.repeat(F.lit("x"), text_length)))
     assert ("BroadcastHashJoin" in plan_of(session.range(1000).join(side, "id"))) == is_broadcast
+
+
+def steps_before_shuffle(plan: str, scanned_column: str) -> list[str]:
+    """For each scan of the column, the operators that its rows pass before they are first exchanged."""
+    nodes = [(len(indent), node) for indent, node in re.findall(r"^([^A-Z\n]*)([A-Z].*)", plan, re.MULTILINE)]
+    paths = []
+    for place, (depth, node) in enumerate(nodes):
+        if re.match(rf"FileScan parquet \[[^\]]*{scanned_column}#", node):
+            above = []
+            for outer_depth, outer in reversed(nodes[:place]):
+                if outer_depth < depth:
+                    above, depth = [*above, outer], outer_depth
+            paths.append(" ".join(above).partition("Exchange")[0])
+    return paths
+
+
+@pytest.fixture
+def stored(without_auto_broadcast, sample_dir):
+    tables = (*STORED_TABLES, PURCHASE_REQUESTS, DELETE_REQUESTS)
+    return dict(zip(tables, read_tables(without_auto_broadcast, sample_dir("sf0.001"), *tables)))
+
+
+def test_foreign_key_checks_shuffle_only_the_distinct_ids_of_orders(stored, plan_of, monkeypatch):
+    searches = []
+
+    def recorded(rows):
+        searches.append(plan_of(rows, "simple"))
+        return materialize_for_join(rows)
+
+    monkeypatch.setattr(validation, "materialize_for_join", recorded)
+    found = validation.orphans({ORDERS: stored[ORDERS]}, stored)
+    assert ["HashAggregate" in steps for steps in steps_before_shuffle(searches[0], "buyer_id")] == [True]
+    assert "hashpartitioning" not in plan_of(found, "simple")
+
+
+def test_orders_are_thinned_to_the_requested_ids_before_a_hard_delete_shuffles_them(stored, plan_of):
+    plan = plan_of(deletes.decide_hard_deletes(stored[DELETE_REQUESTS], stored, CUSTOMERS), "simple")
+    assert ["sieve_bits" in steps for steps in steps_before_shuffle(plan, "buyer_id")] == [True]
+
+
+def test_stored_numbers_users_and_listings_are_thinned_before_purchases_shuffle_them(stored, plan_of):
+    requests = materialize(stored[PURCHASE_REQUESTS])
+    plan = plan_of(purchases.checked_offers(requests, stored[ITEMS], stored[CUSTOMERS], stored[ORDERS]), "simple")
+    for column in ("order_number", "customer_id", "stock_quantity"):
+        assert ["sieve_bits" in steps for steps in steps_before_shuffle(plan, column)] == [True]
+
+
+def test_thinning_keeps_every_match_and_little_else(spark):
+    kept = {row.id for row in thinned(spark.range(200_000), spark.range(0, 200_000, 100), "id").collect()}
+    assert kept >= set(range(0, 200_000, 100)) and len(kept) < 2020
+
+
+def test_one_month_of_an_export_is_a_range_that_reaches_the_scan(warehouse_of, plan_of):
+    january = warehouse_of(order(1), order(2, created_at=LONG_AGO)).read(ORDERS, [("2020-01",)])
+    assert "GreaterThanOrEqual(created_at,2020-01-01" in plan_of(january) and january.count() == 1
+
+
+def test_a_session_without_the_librarys_settings_splits_hot_keys_too(spark, sample_dir):
+    session, forced = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    session.conf.unset(forced)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "7")
+    read_tables(session, sample_dir("sf0.001"), ORDERS)
+    assert session.conf.get(forced) == "true"
+    assert float(session.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor")) == 7
