@@ -45,21 +45,20 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     if not ratios.any():
         return ""
     smoothed = smooth(ratios, sigma) * is_prose
-    is_dense = (smoothed >= threshold(smoothed)).tolist()
+    border = threshold(smoothed)
+    is_dense = (smoothed >= border).tolist()
     holder = _widen(_heaviest(lines, blocks, is_dense), lines, blocks, is_dense)
-
-    inside = range(holder.first, holder.last)
-    dense = [number for number in inside if is_dense[number]]
-    is_whole_page = holder.parent is None
+    # Where no block encloses the article, loose text counts only between lines that owe nothing to smoothing.
+    first, last = np.flatnonzero(ratios >= np.maximum(smoothed, border))[[0, -1]]
 
     def belongs(number: int) -> bool:
         block = lines[number].block
         if block.role == Role.HEADER:
             return block.tag in HEADINGS and holder.tag in ("article", "main")
-        is_loose = block.tag not in TEXT_BLOCKS and is_whole_page
-        return is_prose[number] and (dense[0] <= number <= dense[-1] or not is_loose)
+        is_loose = block.tag not in TEXT_BLOCKS and holder.parent is None
+        return is_prose[number] and (first <= number <= last or not is_loose)
 
-    return "\n".join(lines[number].text for number in inside if belongs(number))
+    return "\n".join(lines[number].text for number in range(holder.first, holder.last) if belongs(number))
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -80,7 +79,8 @@ def threshold(ratios: np.ndarray) -> float:
 
 def _is_menu(line: Line) -> bool:
     is_linked_sentence = line.links <= 1 and (line.block.tag == "p" or line.block.tag in HEADINGS)
-    return line.link_chars >= _MENU_LINK_SHARE * (len(line.text) - 3 * max(line.links - 1, 0)) and not is_linked_sentence
+    separators = len(" | ") * max(line.links - 1, 0)
+    return line.link_chars >= _MENU_LINK_SHARE * max(len(line.text) - separators, 1) and not is_linked_sentence
 
 
 def _counter(flags) -> list[int]:
