@@ -114,8 +114,8 @@ class ItemIndex:
             is_shared = _shared_words(self._words.of(item), quoted)
             question, answer = np.split(is_shared, [self._question_words[item]])
             if leaked := _verdict(question, answer, min_overlap):
-                overlaps = {"question_overlap": question.mean(), "answer_overlap": answer.mean()}
-                yield text, {"item_id": self._item_ids[item], "leaked": leaked, "score": max(passages.values())} | overlaps
+                finding = {"item_id": self._item_ids[item], "leaked": leaked, "score": max(passages.values())}
+                yield text, finding | {"question_overlap": question.mean(), "answer_overlap": answer.mean()}
 
     def _retrieve(self, words: Hashed, min_score: float) -> dict[tuple[int, int], dict[int, float]]:
         """For each text and item, the first word and the score of every passage that retrieves the item."""

@@ -56,7 +56,9 @@ def _rarest_first(texts: DataFrame, vocabulary: set[str]) -> list[str]:
     return sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
 
 
-def _entries(templates: Sequence[Template], wordings: list[list[str]], order: list[str], min_percent: int) -> list[dict]:
+def _entries(
+    templates: Sequence[Template], wordings: list[list[str]], order: list[str], min_percent: int
+) -> list[dict]:
     """Each template's words in the global order. A block that lacks its whole ``prefix`` can't hold enough of them."""
     rank, entries = {word: place for place, word in enumerate(order)}, []
     for number, (template, words) in enumerate(zip(templates, wordings)):

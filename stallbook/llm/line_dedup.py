@@ -24,7 +24,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     windows = stage(_windows(docs, window)).rows
     place = corpus_order("first_line")
     repeated = windows.groupBy(*_WINDOW_HASH).agg(F.count("*").alias("n"), F.min(place).alias("first_place"))
-    later = join_salted(windows, stage_counts(repeated.where("n > 1")), _WINDOW_HASH).where(place > F.col("first_place"))
+    occurrences = join_salted(windows, stage_counts(repeated.where("n > 1")), _WINDOW_HASH)
+    later = occurrences.where(place > F.col("first_place"))
     covered = later.groupBy(*IDENTITY).agg(
         F.sort_array(F.collect_set(F.struct("first_line", "last_line"))).alias("windows")
     )

@@ -51,7 +51,9 @@ class PrefixTree:
                 node.children[head] = child
             node, tokens = child, tokens[common:]
 
-    def similar(self, probes: Sequence[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    def similar(
+        self, probes: Sequence[np.ndarray], sizes: np.ndarray, percent: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """Each member with the numbers of probes whose Jaccard similarity to it is at least ``percent``."""
         step = max(_TABLE_BYTES // max(self._vocabulary, 1), 1)
         for first in range(0, len(probes), step):

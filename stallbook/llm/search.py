@@ -56,7 +56,8 @@ def nearest(
             tile_queries.select(["query_id", "query_hash"]).take(np.nonzero(is_found)[0]),
             tile_vectors.select(["vec_id", "copies"]).take(rows[is_found]),
         )
-        return pa.table({name: side[name] for side in sides for name in side.column_names} | {"score": scores[is_found]})
+        columns = {name: side[name] for side in sides for name in side.column_names}
+        return pa.table(columns | {"score": scores[is_found]})
 
     query_tiles = asked.rows.selectExpr(
         "vec_id AS query_id",
