@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stallbook.llm.arrays import to_binary
 from stallbook.llm.staging import stage, with_bases
-from stallbook.llm.tokens import BATCH_BYTES, ID_TYPE, Vocabulary, encoder
+from stallbook.llm.tokens import ID_TYPE, Vocabulary, encoder
 from stallbook.llm.workers import ship_package, slices
 
 _ID_BYTES = ID_TYPE.itemsize
@@ -71,7 +71,7 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode_partition(batches):
         before = 0
-        for batch in slices(batches, size=BATCH_BYTES):
+        for batch in slices(batches):
             ids, bounds = encoder(shared.value).encode(batch["text"])
             yield pa.record_batch(
                 {

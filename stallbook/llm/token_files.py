@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stallbook.llm.arrays import run_bounds, to_binary
 from stallbook.llm.staging import stage, with_bases
-from stallbook.llm.tokens import BATCH_BYTES, ID_TYPE, Encoder, Vocabulary, encoder
+from stallbook.llm.tokens import ID_TYPE, Encoder, Vocabulary, encoder
 from stallbook.llm.workers import ship_package, slices
 from stallbook.sources import files
 
@@ -33,11 +33,11 @@ _SHARD_SCHEMA = "part long, shard string, id_type string, n_documents long, n_un
 _IDS_PER_BATCH = 1 << 21
 
 
-def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str) -> None:
+def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str, shards: int | None = None) -> None:
     """Encode the documents into ``folder``, which must be new or empty and reachable from every executor.
 
-    Each range of ids is one task and one shard. Every attempt at a task writes under a name of its own, so a lost
-    or doubled attempt can't spoil a shard.
+    Each range of ids is one task and one shard, and Spark picks their number unless ``shards`` is given. Every
+    attempt at a task writes under a name of its own, so a lost or doubled attempt can't spoil a shard.
 
     Every row is stored. Null ids come first, equal ids are ordered by a hash of their text, and a null or empty
     text is the end id alone. No rows give a manifest without shards.
@@ -51,14 +51,14 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str) -> N
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def write_partition(batches):
-        batches = slices(batches, size=BATCH_BYTES)
+        batches = slices(batches)
         if (first := next(batches, None)) is not None:
             yield pa.RecordBatch.from_pylist([_write_shard(chain([first], batches), encoder(shared.value), folder)])
 
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = stage(ordered.mapInArrow(write_partition, _SHARD_SCHEMA)).rows
-    with_bases(shards).write.parquet(f"{folder}/manifest")
+    texts, order = docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id", F.xxhash64("text")]
+    ranges = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
+    written = stage(ranges.sortWithinPartitions(*order).mapInArrow(write_partition, _SHARD_SCHEMA)).rows
+    with_bases(written).write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

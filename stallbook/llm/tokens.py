@@ -4,6 +4,7 @@ Between tasks, the ids of a text travel as one binary value of little-endian uns
 """
 
 import os
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -13,25 +14,33 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from stallbook.llm.arrays import bounds_of, from_binary, to_binary
+from stallbook.llm.arrays import bounds_of, from_binary, ranges, to_binary
+from stallbook.llm.words import leading_bytes, mix
 
 ID_TYPE = np.dtype("<u4")
-BATCH_BYTES = 4 << 20
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 4096
-
-# Made up to show whether a tokenizer lets a word's neighbours change its ids.
-_PROBE = "It's one of the 1,024 probes.  Of the\n\n two, été...\tnaïve! I 'll go; so?\n日本語 a.b, e.g. end.\r\n x \n"
-
-
-def _byte_set(*members) -> np.ndarray:
-    return np.isin(np.arange(256), list(chain(*members)))
-
-
-_LETTER = _byte_set(range(ord("A"), ord("Z") + 1), range(ord("a"), ord("z") + 1))
-_WORD_END = _byte_set(b".,;:!?\n")
-# Bytes that start a character which is never white space.
-_VISIBLE = _byte_set(range(0x21, 0x7F), range(0xC3, 0xE1), range(0xE4, 0xF5))
+_SLOT_BITS = 21
+_REMEMBERED_IDS = 8 << 20
+_REMEMBERED_BYTES = 15
+
+_LETTER, _WORD_END, _VISIBLE = 1, 2, 4
+_BYTE_KINDS = np.zeros(256, np.uint8)
+_BYTE_KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] |= _LETTER
+_BYTE_KINDS[list(b".,;:!?\n")] |= _WORD_END
+# These bytes start characters that are never white space.
+_BYTE_KINDS[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] |= _VISIBLE
+
+# Byte-level vocabularies write a printable byte as its Latin-1 character, and the others from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+_BYTE_CHARACTERS = [chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)]
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# What a tokenizer's normalizer and splitter may come to for a plain word.
+_PLAIN_FORMS = (str, lambda word: word.lstrip().lower())
+
+# Made up to show whether a shortcut changes a tokenizer's ids.
+_PROBES = (
+    "It's one of the 1,024 probes.  Of the\n\n two, été...\tnaïve! I 'll go; so?\n日本語 a.b, e.g. end.\r\n x \n",
+    *(f"{letter} {letter}x{letter}" for letter in map(chr, range(256)) if _PLAIN_WORD.fullmatch(letter)),
+)
 
 
 @dataclass(frozen=True)
@@ -53,60 +62,76 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes whole texts, asking the tokenizer only about words that it hasn't seen lately.
+    """Gives exactly the tokenizer's ids for whole texts, several times faster.
 
-    Texts are cut before a space that leads a word, and between a letter and closing punctuation. Tokenizers that
-    split into words never merge across those places. One that fails that test on a probe gets its texts uncut.
+    Texts are cut before a space that leads a word, and between a letter and closing punctuation, so that the ids
+    of each word can be remembered. A new word of plain letters goes straight to the tokenizer's model. Each of the
+    two shortcuts is taken only if it leaves the ids of some probes unchanged.
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = vocabulary.specials_as_text
-        self._end_id = vocabulary.end_id
-        self._known: dict[bytes, bytes] = {}
+        self._model, self._end_id = self._tokenizer.model, vocabulary.end_id
         self.largest_id = max(vocabulary.end_id, *self._tokenizer.get_vocab().values())
 
-        added = [f"a {token.content} b" for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probes = pa.array([_PROBE, *added])
-        self._cuts_words = False
-        whole = self.encode(probes)[0]
-        self._cuts_words = True
-        self._cuts_words = np.array_equal(self.encode(probes)[0], whole)
+        added = [f"a{token.content}b" for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes, self._plain_form = [*_PROBES, *added], None
+        expected = [token for probe in probes for token in (*self._ids_of(probe), self._end_id)]
+        for self._cuts_words, self._plain_form in (*((True, form) for form in (*_PLAIN_FORMS, None)), (False, None)):
+            self._forget()
+            if self.encode(pa.array(probes))[0].tolist() == expected:
+                break
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, each closed by the end id, and their bounds. A null text is empty."""
         data, text_bounds = from_binary(texts, np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._cuts_words:
-            is_cut[:-2] = (data[:-1] == ord(" ")) & _VISIBLE[data[1:]]
-            is_cut[1:-1] |= _LETTER[data[:-1]] & _WORD_END[data[1:]]
+            kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+            is_cut[:-2] = (data[:-1] == ord(" ")) & (kinds[1:] & _VISIBLE > 0)
+            is_cut[1:-1] |= (kinds[:-1] & _LETTER > 0) & (kinds[1:] & _WORD_END > 0)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = to_binary(data, cuts).dictionary_encode()
-        ids, word_bounds = from_binary(self._ids_of(words.dictionary).take(words.indices), ID_TYPE)
-        bounds = word_bounds[np.searchsorted(cuts, text_bounds)]
-        return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
-
-    def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, words))
-        unknown = [place for place, found in enumerate(ids) if found is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            asked = [words[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)):
-                ids[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(words[place]) <= 32:
-                    self._known[words[place]] = ids[place]
-        # Frequent words tend to be met early, so the latest arrivals make room.
-        if len(self._known) > _REMEMBERED_WORDS:
-            while len(self._known) > _REMEMBERED_WORDS * 3 // 4:
-                self._known.popitem()
-        return pa.array(ids, pa.large_binary())
+        starts, counts = self._locate(data, cuts)
+        bounds = bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
+        return np.insert(self._ids[ranges(starts, counts)], bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+
+    def _forget(self) -> None:
+        """A slot holds a word itself, in two numbers, and where its ids start in ``_ids`` and how many there are."""
+        self._slots = np.zeros((1 << _SLOT_BITS, 4), np.uint64)
+        self._ids, self._used = np.empty(_REMEMBERED_IDS, ID_TYPE), 0
+
+    def _locate(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and count of each word's ids. Words that aren't remembered are encoded, and take their slots."""
+        if self._used > _REMEMBERED_IDS:
+            self._forget()
+        lengths = np.diff(cuts)
+        head, tail = leading_bytes(data, cuts[:-1], lengths), leading_bytes(data, cuts[:-1] + 8, lengths - 8)
+        tail = tail << 8 | np.minimum(lengths, _REMEMBERED_BYTES + 1).view(np.uint64)
+        slots = (mix(head ^ mix(tail)) >> (64 - _SLOT_BITS)).view(np.int64)
+        entries = self._slots.take(slots, axis=0)
+        unknown = np.flatnonzero((entries[:, 0] != head) | (entries[:, 1] != tail))
+
+        words = to_binary(data, cuts).take(unknown).dictionary_encode()
+        found = [self._ids_of(word.decode(errors="replace")) for word in words.dictionary.to_numpy(False)]
+        bounds, numbers = self._used + bounds_of(list(map(len, found))), words.indices.to_numpy()
+        if bounds[-1] > len(self._ids):
+            self._ids = np.resize(self._ids, bounds[-1])
+        self._ids[self._used : bounds[-1]], self._used = np.fromiter(chain.from_iterable(found), ID_TYPE), bounds[-1]
+        for column, values in enumerate((head[unknown], tail[unknown], bounds[numbers], np.diff(bounds)[numbers])):
+            entries[unknown, column] = values
+        short = unknown[lengths[unknown] <= _REMEMBERED_BYTES]
+        self._slots[slots[short]] = entries[short]
+        return entries[:, 2].astype(np.int64), entries[:, 3].astype(np.int64)
+
+    def _ids_of(self, word: str) -> list[int]:
+        if self._plain_form and _PLAIN_WORD.fullmatch(word):
+            spelled = self._plain_form(word).encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=1)

@@ -63,16 +63,20 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each span, or as many as it has, as one number."""
+    eights = np.ndarray(len(data) + 8, "<u8", np.append(data, np.zeros(16, np.uint8)), strides=(1,))
+    return eights[starts] & _LOW_BYTES.take(lengths, mode="clip")
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash all bytes of each ``data[start:end]``, eight at a time."""
-    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
     lengths = ends - starts
-    hashes = mix(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    hashes = mix(leading_bytes(data, starts, lengths))
     long = np.flatnonzero(lengths > 8)
     further = (lengths[long] - 1) // 8
     skipped = 8 * ranges(1, further)
-    left = np.repeat(lengths[long], further) - skipped
-    rest = eights[np.repeat(starts[long], further) + skipped] & _LOW_BYTES[np.minimum(left, 8)]
+    rest = leading_bytes(data, np.repeat(starts[long], further) + skipped, np.repeat(lengths[long], further) - skipped)
     hashes[long] += sums(mix(mix(rest) + skipped.view(np.uint64)), bounds_of(further))
     return mix(hashes + lengths.view(np.uint64))
 
