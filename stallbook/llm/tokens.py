@@ -3,8 +3,8 @@
 Between tasks, the ids of a text travel as one binary value of little-endian unsigned 32-bit integers.
 """
 
+import codecs
 import os
-import re
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stallbook.llm.arrays import bounds_of, from_binary, ranges, to_binary
@@ -31,15 +32,17 @@ _BYTE_KINDS[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] |= _VI
 
 # Byte-level vocabularies write a printable byte as its Latin-1 character, and the others from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
-_BYTE_CHARACTERS = [chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)]
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-# What a tokenizer's normalizer and splitter may come to for a plain word.
-_PLAIN_FORMS = (str, lambda word: word.lstrip().lower())
+_BYTE_CHARACTERS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+# A plain word has only these letters, and perhaps a space before it. The pattern matches their UTF-8 bytes.
+_PLAIN_LETTERS = [letter for letter in map(chr, (*range(128), *range(0xC0, 0x100))) if letter.isalpha()]
+_PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
+# What a tokenizer's normalizer and splitter may come to for plain words.
+_PLAIN_FORMS = (str, lambda words: words.replace(" ", "").lower())
 
 # Made up to show whether a shortcut changes a tokenizer's ids.
 _PROBES = (
     "It's one of the 1,024 probes.  Of the\n\n two, été...\tnaïve! I 'll go; so?\n日本語 a.b, e.g. end.\r\n x \n",
-    *(f"{letter} {letter}x{letter}" for letter in map(chr, range(256)) if _PLAIN_WORD.fullmatch(letter)),
+    *(f"{letter} {letter}x{letter}" for letter in _PLAIN_LETTERS),
 )
 
 
@@ -78,9 +81,10 @@ class Encoder:
         self.largest_id = max(vocabulary.end_id, *self._tokenizer.get_vocab().values())
 
         added = [f"a{token.content}b" for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probes, self._plain_form = [*_PROBES, *added], None
+        probes = [*_PROBES, *added]
         expected = [token for probe in probes for token in (*self._ids_of(probe), self._end_id)]
-        for self._cuts_words, self._plain_form in (*((True, form) for form in (*_PLAIN_FORMS, None)), (False, None)):
+        for shortcuts in (*((True, form) for form in (*_PLAIN_FORMS, None)), (False, None)):
+            self._cuts_words, self._plain_form = shortcuts
             self._forget()
             if self.encode(pa.array(probes))[0].tolist() == expected:
                 break
@@ -116,22 +120,31 @@ class Encoder:
         unknown = np.flatnonzero((entries[:, 0] != head) | (entries[:, 1] != tail))
 
         words = to_binary(data, cuts).take(unknown).dictionary_encode()
-        found = [self._ids_of(word.decode(errors="replace")) for word in words.dictionary.to_numpy(False)]
-        bounds, numbers = self._used + bounds_of(list(map(len, found))), words.indices.to_numpy()
-        if bounds[-1] > len(self._ids):
-            self._ids = np.resize(self._ids, bounds[-1])
-        self._ids[self._used : bounds[-1]], self._used = np.fromiter(chain.from_iterable(found), ID_TYPE), bounds[-1]
-        for column, values in enumerate((head[unknown], tail[unknown], bounds[numbers], np.diff(bounds)[numbers])):
-            entries[unknown, column] = values
+        places = self._store(words.dictionary)[words.indices.to_numpy()]
+        entries[unknown] = np.column_stack([head[unknown], tail[unknown], places])
         short = unknown[lengths[unknown] <= _REMEMBERED_BYTES]
         self._slots[slots[short]] = entries[short]
         return entries[:, 2].astype(np.int64), entries[:, 3].astype(np.int64)
 
-    def _ids_of(self, word: str) -> list[int]:
-        if self._plain_form and _PLAIN_WORD.fullmatch(word):
-            spelled = self._plain_form(word).encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-            return [token.id for token in self._model.tokenize(spelled)]
-        return self._tokenizer.encode(word, add_special_tokens=False).ids
+    def _store(self, words: pa.Array) -> np.ndarray:
+        """Encode the words onto the end of ``_ids``, and return the start and count of each one's ids."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False) & (self._plain_form is not None)
+        texts = words.to_numpy(False)
+        found = [self._ids_of(word.decode(errors="replace")) for word in texts[~is_plain]]
+        if is_plain.any():
+            lines = self._plain_form(b"\n".join(texts[is_plain]).decode()).encode()
+            spelled = codecs.charmap_decode(lines, "strict", _BYTE_CHARACTERS)[0].split(_BYTE_CHARACTERS[ord("\n")])
+            found += [[token.id for token in tokens] for tokens in map(self._model.tokenize, spelled)]
+        bounds = self._used + bounds_of(list(map(len, found)))
+        if bounds[-1] > len(self._ids):
+            self._ids = np.pad(self._ids, (0, bounds[-1] - len(self._ids)))
+        self._ids[self._used : bounds[-1]], self._used = np.fromiter(chain.from_iterable(found), ID_TYPE), bounds[-1]
+        places = np.empty((len(words), 2), np.uint64)
+        places[np.argsort(is_plain, kind="stable")] = np.column_stack([bounds[:-1], np.diff(bounds)])
+        return places
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=1)
