@@ -1,5 +1,6 @@
 """Typed scans of raw exports: one ``<table>.parquet`` file or folder per table."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +19,23 @@ def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     omitted = {field.name for field in table.fields if field.default is not None}
     # One file's footer usually shows that nothing is omitted. Only otherwise are all of them read.
     for every_file in (False, True):
-        if omitted and rows.inputFiles():
-            omitted -= {name.lower() for name in spark.read.parquet(path, mergeSchema=every_file).columns}
+        if omitted:
+            omitted = _absent(spark, path, omitted, every_file)
     if not omitted:
         return rows
     written = rows.withColumn("written_at", F.col("_metadata.file_modification_time").cast(TIMESTAMP))
     return table.with_defaults(written.drop(*omitted), F.col("written_at")).select(table.columns)
 
 
+def _absent(spark: SparkSession, path: str, columns: set[str], every_file: bool) -> set[str]:
+    try:
+        return columns - {name.lower() for name in spark.read.parquet(path, mergeSchema=every_file).columns}
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return set()
+        raise
+
+
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty table, in a form that lets the optimizer drop every join and union with it."""
     columns = ", ".join(f"CAST(NULL AS {column.type}) AS {column.name}" for column in (*table.fields, *table.generated))

@@ -277,7 +277,7 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
     if is_warehouse(spark, folder):
         warehouse = Warehouse(spark, folder)
         return [warehouse.read(table) for table in tables]
-    return [read_export(spark, folder, table) for table in tables]
+    return in_parallel(spark, lambda table: read_export(spark, folder, table), tables)
 
 
 def _partition_of(folder: str) -> str:
