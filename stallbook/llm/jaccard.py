@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.arrays import bounds_of, from_binary, run_bounds, sums, to_binary
+from stallbook.llm.arrays import bounds_of, from_binary, owners, run_bounds, sums, to_binary
 from stallbook.llm.prefix_tree import PrefixTree
 from stallbook.llm.staging import (
     IDENTITY,
@@ -36,6 +36,7 @@ from stallbook.llm.workers import map_texts
 from stallbook.operators.graph import connected_components
 
 _BUCKET_SHINGLES = 1_500_000
+_FEWEST_BUCKETS = 128
 _SHINGLES_PER_BLOCK_SET = 512
 _SEVERAL = 0
 
@@ -55,20 +56,19 @@ def similar_groups(docs: DataFrame, n: int = 5, min_percent: int = 75, block_set
     members = stage(map_texts(texts, partial(_fingerprints, n=n), schema), shingles=F.sum("size"))
     merged = members.rows.where("size > 0").groupBy("fingerprint", "size")
     sets = merged.agg(F.count("*").alias("copies"), F.min(corpus_order()).alias("first"))
-    sets = stage(sets.withColumn("set_id", F.monotonically_increasing_id())).rows
+    sets = stage(sets.withColumn("set_id", F.monotonically_increasing_id()), members).rows
 
-    unshared = _unshared_shingles(texts, n, members.measures["shingles"] or 0)
     contenders = (
         sets.select("first.doc_id", "first.text_hash", "set_id", "size", "copies")
-        .join(unshared, "text_hash", "left")
-        .where(f"100 * (size - coalesce(unshared, 0)) >= {min_percent} * size")
+        .join(_shared_shingles(texts, n, members.measures["shingles"] or 0), "text_hash")
+        .where(f"100 * shared >= {min_percent} * size")
     )
-    ordered = _ordered_sets(docs, stage(contenders.drop("size", "unshared")), n, min_percent)
-    seats = _seats(_visits(ordered, min_percent), ordered, block_sets)
+    ordered = _ordered_sets(docs, stage(contenders.drop("size", "shared"), members), n, min_percent)
+    seats = _seats(_visits(ordered, min_percent), ordered.rows, block_sets)
     found = seats.groupBy("low", "high").applyInArrow(
         lambda tile: _join_tile(tile, min_percent), "set_id long, root long, links long"
     )
-    return _per_document(members.rows, sets, stage(found).rows)
+    return _per_document(members, sets, stage(found))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -78,8 +78,9 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     single = where_facts(docs, surplus, lambda found: found.isNull())
     if not surplus.measures["repeated"]:
         return single
-    repeated = where_facts(docs, surplus, lambda found: found["is_first"]).select(*identity(), F.struct("*").alias("row"))
-    one_each = repeated.groupBy(*IDENTITY).agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
+    repeated = where_facts(docs, surplus, lambda found: found["is_first"])
+    rows = repeated.select(*identity(), F.struct("*").alias("row"))
+    one_each = rows.groupBy(*IDENTITY).agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
     return single.union(one_each.select("row.*"))
 
 
@@ -91,54 +92,63 @@ def _fingerprints(batch: pa.RecordBatch, n: int) -> pa.RecordBatch:
     values, bounds = distinct(_shingles(batch, n))
     halves = np.column_stack([sums(mix(values), bounds), sums(mix(~values), bounds)])
     fingerprints = to_binary(halves.ravel(), 2 * np.arange(len(bounds)))
-    return pa.record_batch({name: batch[name] for name in IDENTITY} | {"size": np.diff(bounds), "fingerprint": fingerprints})
+    identities = {name: batch[name] for name in IDENTITY}
+    return pa.record_batch(identities | {"size": np.diff(bounds), "fingerprint": fingerprints})
 
 
-def _unshared_shingles(texts: DataFrame, n: int, total: int) -> DataFrame:
-    """For each ``text_hash``, a lower bound on the shingles that no other text has.
+def _shared_shingles(texts: DataFrame, n: int, total: int) -> DataFrame:
+    """For each ``text_hash``, an upper bound on its shingles that another text has too.
 
-    This is the only shuffle of all shingles, so they travel packed, as a bucket and 32 more bits. A clash of those
-    only lowers the bound. A hot shingle is merged before the shuffle and arrives once per batch of texts.
+    Shingles that are shared within a batch of texts are counted on the spot and go on once, without a holder, so a
+    hot one swamps no bucket. The others meet in their buckets. This is the only shuffle of all shingles, so they
+    travel packed, as a bucket and 32 more bits. A clash of those only raises the bound.
     """
-    buckets = max(-(-total // _BUCKET_SHINGLES), texts.sparkSession.sparkContext.defaultParallelism)
+    buckets = max(-(-total // _BUCKET_SHINGLES), _FEWEST_BUCKETS)
 
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
-        values, bounds = _shingles(batch, n)
-        keys = (values >> 32) % buckets << 32 | values & 0xFFFFFFFF
-        keys, holders = _sole_holders(keys, np.repeat(batch["text_hash"].to_numpy(), np.diff(bounds)))
+        text_hashes, rows = np.unique(batch["text_hash"].to_numpy(), return_index=True)
+        values, bounds = distinct(_shingles(batch.take(rows), n))
+        keys, holders, is_shared = _sharing((values >> 32) % buckets << 32 | values & 0xFFFFFFFF, owners(bounds))
+        counts = np.column_stack([text_hashes, np.bincount(holders[is_shared], minlength=len(rows))])
+        is_sent = ~is_shared
+        is_sent[run_bounds(keys)[:-1]] = True
+        keys, holders = keys[is_sent], np.where(is_shared, _SEVERAL, text_hashes[holders])[is_sent]
         # With each text's keys side by side, the repeated holders compress to almost nothing.
-        order = np.argsort(keys >> 32 << 32 | holders.astype(np.uint32))
-        cuts = run_bounds(keys >> 32)
+        order, cuts = np.argsort(keys >> 32 << 32 | holders.astype(np.uint32)), run_bounds(keys >> 32)
         return pa.record_batch(
             {
                 "bucket": (keys[cuts[:-1]] >> 32).view(np.int64),
                 "keys": to_binary(keys[order].astype(np.uint32), cuts),
                 "holders": to_binary(holders[order], cuts),
+                "counts": to_binary(counts.ravel(), 2 * np.linspace(0, len(counts), len(cuts), dtype=int)),
             }
         )
 
     def count(bucket: pa.Table) -> pa.Table:
-        keys = from_binary(bucket["keys"].combine_chunks(), np.uint32)[0]
-        holders = _sole_holders(keys, from_binary(bucket["holders"].combine_chunks(), np.int64)[0])[1]
-        return pa.table(list(np.unique(holders[holders != _SEVERAL], return_counts=True)), ["text_hash", "unshared"])
+        types = {"keys": np.uint32, "holders": np.int64, "counts": np.int64}
+        keys, holders, carried = (from_binary(bucket[name].combine_chunks(), types[name])[0] for name in types)
+        _, holders, is_shared = _sharing(keys, holders)
+        found = np.unique(holders[is_shared & (holders != _SEVERAL)], return_counts=True)
+        return pa.table(list(np.hstack([found, carried.reshape(-1, 2).T])), ["text_hash", "shared"])
 
-    dealt = map_texts(texts, deal, "bucket long, keys binary, holders binary", size=4 << 20)
-    counted = dealt.groupBy("bucket").applyInArrow(count, "text_hash long, unshared long")
-    return counted.groupBy("text_hash").agg(F.sum("unshared").alias("unshared"))
+    # Sorting gives a retried task the same batches as the one that it replaces.
+    in_order = texts.select("text_hash", "text").sortWithinPartitions("text_hash")
+    dealt = map_texts(in_order, deal, "bucket long, keys binary, holders binary, counts binary", size=4 << 20)
+    counted = dealt.groupBy("bucket").applyInArrow(count, "text_hash long, shared long")
+    return counted.groupBy("text_hash").agg(F.sum("shared").alias("shared"))
 
 
-def _sole_holders(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct keys, each with its one holder or the mark for several."""
+def _sharing(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys in order, their holders, and whether each key has more than one holder."""
     order = np.argsort(keys)
     keys, holders = keys[order], holders[order]
-    firsts = run_bounds(keys)[:-1]
-    contested = np.flatnonzero((keys[1:] == keys[:-1]) & (holders[1:] != holders[:-1]))
-    sole = holders[firsts]
-    sole[np.searchsorted(firsts, contested, "right") - 1] = _SEVERAL
-    return keys[firsts], sole
+    runs = owners(run_bounds(keys))
+    is_shared = np.zeros(len(keys), bool)
+    is_shared[runs[1:][(keys[1:] == keys[:-1]) & (holders[1:] != holders[:-1])]] = True
+    return keys, holders, is_shared[runs]
 
 
-def _ordered_sets(docs: DataFrame, contenders: Staged, n: int, min_percent: int) -> DataFrame:
+def _ordered_sets(docs: DataFrame, contenders: Staged, n: int, min_percent: int) -> Staged:
     """Each set's ``shingles`` that other contenders have too, rarest first, with their ``frequencies``."""
 
     def shingle(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -150,52 +160,53 @@ def _ordered_sets(docs: DataFrame, contenders: Staged, n: int, min_percent: int)
         docs.select("doc_id", "text"), contenders, lambda found: {"set_id": found["set_id"], "copies": found["copies"]}
     )
     sets = map_texts(chosen.where("set_id IS NOT NULL"), shingle, "set_id long, copies long, shingles array<long>")
-    postings = stage(sets).rows.selectExpr("set_id", "copies", "size(shingles) AS size", "shingles")
-    postings = postings.selectExpr("set_id", "copies", "bigint(size) AS size", "explode(shingles) AS shingle")
-    frequencies = stage_counts(postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"))
+    sets = stage(sets.withColumn("size", F.size("shingles").cast("long")))
+    postings = sets.rows.selectExpr("set_id", "copies", "size", "explode(shingles) AS shingle")
+    frequencies = stage_counts(postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), sets)
     ordered = (
         join_salted(postings, frequencies, ["shingle"])
         .groupBy("set_id", "copies", "size")
         .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
         .where(f"100L * size(shared) >= {min_percent} * size")
     )
-    return stage(ordered.selectExpr("* EXCEPT (shared)", "shared.shingle AS shingles", "shared.n AS frequencies")).rows
+    return stage(ordered.selectExpr("* EXCEPT (shared)", "shared.shingle AS shingles", "shared.n AS frequencies"), sets)
 
 
-def _visits(ordered: DataFrame, min_percent: int) -> DataFrame:
+def _visits(ordered: Staged, min_percent: int) -> Staged:
     """Give each set a ``home``, and list every ``other`` home, its own included, where it may have a link.
 
     A set's home is named after the first holder of its most widely held prefix shingle. A family of near copies so
     gathers in one or a few homes, and is compared once rather than once for every shingle that it shares.
     """
     prefix = f"slice(shingles, 1, int(size(shingles) - ({min_percent} * size + 99) DIV 100 + 1))"
-    entries = f"transform({prefix}, (shingle, place) -> struct(shingle AS shingle, size(shingles) - place AS remaining))"
-    postings = ordered.selectExpr("set_id", "size", f"inline({entries})")
+    entries = f"transform({prefix}, (shingle, at) -> struct(shingle AS shingle, size(shingles) - at AS remaining))"
+    postings = ordered.rows.selectExpr("set_id", "size", f"inline({entries})")
     lists = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_id").alias("leader"))
-    lists = stage_counts(lists.where("n > 1"))
+    lists = stage_counts(lists.where("n > 1"), ordered)
     gathered = join_salted(postings, lists, ["shingle"]).groupBy("set_id", "size")
     housed = gathered.agg(
         F.min(F.struct(-F.col("n"), "leader"))["leader"].alias("home"),
         F.collect_list(F.struct("shingle", "remaining")).alias("entries"),
     )
-    housed = stage(housed).rows.selectExpr("set_id", "size", "home", "inline(entries)")
+    housed = stage(housed, ordered).rows.selectExpr("set_id", "size", "home", "inline(entries)")
     hosts = housed.groupBy("shingle", F.col("home").alias("other")).agg(
         F.count("*").alias("hosts"), F.min("size").alias("least_size"), F.max("remaining").alias("most_remaining")
     )
     # From their first common shingle on, both sets must have enough left for the overlap that their sizes need.
     may_link = f"least(remaining, most_remaining) * {100 + min_percent}L >= {min_percent} * (size + least_size)"
-    visits = join_salted(housed, stage(hosts), ["shingle"], counts=lists).where("home <> other OR hosts > 1")
-    return stage(visits.where(may_link).select("set_id", "size", "home", "other").distinct()).rows
+    visits = join_salted(housed, stage(hosts, ordered), ["shingle"], counts=lists).where("home <> other OR hosts > 1")
+    return stage(visits.where(may_link).select("set_id", "size", "home", "other").distinct(), ordered)
 
 
-def _seats(visits: DataFrame, ordered: DataFrame, block_sets: int) -> DataFrame:
+def _seats(visits: Staged, ordered: DataFrame, block_sets: int) -> DataFrame:
     """Cut both sides of each meeting of two homes into blocks, and seat every set at the tiles of its block."""
     needed = F.ceil(F.greatest(F.count("*"), F.sum("size") / _SHINGLES_PER_BLOCK_SET) / block_sets)
-    sides = visits.groupBy("home", "other").agg(F.count("*").alias("n"), F.least(needed, F.count("*")).alias("blocks"))
+    blocks = F.least(needed, F.count("*")).alias("blocks")
+    sides = visits.rows.groupBy("home", "other").agg(F.count("*").alias("n"), blocks)
     facing = sides.selectExpr("other AS home", "home AS other", "blocks AS other_blocks")
-    meetings = stage_counts(sides.join(facing, ["home", "other"]).where("home <> other OR n > 1"))
+    meetings = stage_counts(sides.join(facing, ["home", "other"]).where("home <> other OR n > 1"), visits)
     seated = (
-        join_salted(visits.drop("size"), meetings, ["home", "other"])
+        join_salted(visits.rows.drop("size"), meetings, ["home", "other"])
         .join(ordered, "set_id")
         .selectExpr("*", "explode(sequence(0L, other_blocks - 1)) AS other_block")
     )
@@ -238,18 +249,19 @@ def _join_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     return pa.table({"set_id": set_ids, "root": set_ids[roots], "links": links}).filter(links > 0)
 
 
-def _per_document(members: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
-    components = connected_components(found.select("set_id", "root")).toDF("set_id", "component")
-    linked = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(components, "set_id")
-    linked = stage(linked.join(sets.select("set_id", "first"), "set_id")).rows
-    leaders = stage_counts(linked.groupBy("component").agg(F.count("*").alias("n"), F.min("first").alias("leader")))
-    led = join_salted(linked, leaders, ["component"]).select("set_id", "links", "leader")
+def _per_document(members: Staged, sets: DataFrame, found: Staged) -> DataFrame:
+    components = connected_components(found.rows.select("set_id", "root")).toDF("set_id", "component")
+    linked = found.rows.groupBy("set_id").agg(F.sum("links").alias("links")).join(components, "set_id")
+    linked = stage(linked.join(sets.select("set_id", "first"), "set_id"), members)
+    leaders = linked.rows.groupBy("component").agg(F.count("*").alias("n"), F.min("first").alias("leader"))
+    led = join_salted(linked.rows, stage_counts(leaders, linked), ["component"]).select("set_id", "links", "leader")
     results = sets.join(led, "set_id", "left").selectExpr(
         "fingerprint", "copies AS n", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(leader, first) AS leader"
     )
-    worded = join_salted(members.where("size > 0"), stage_counts(results.where("n_links > 0")), ["fingerprint"], "left")
+    results = stage_counts(results.where("n_links > 0"), members)
+    worded = join_salted(members.rows.where("size > 0"), results, ["fingerprint"], "left")
     leader = F.coalesce("leader", corpus_order())
-    return worded.unionByName(members.where("size = 0"), allowMissingColumns=True).select(
+    return worded.unionByName(members.rows.where("size = 0"), allowMissingColumns=True).select(
         *IDENTITY,
         F.col("size").alias("n_shingles"),
         leader["doc_id"].alias("component_id"),

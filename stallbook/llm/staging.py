@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.sources.scratch import broadcast_if_small, carry_over, is_small
+from stallbook.sources.scratch import broadcast_if_small, carry_over, in_few_files, is_small
 
 IDENTITY = ("doc_id", "text_hash")
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -39,8 +39,12 @@ class Staged:
         return broadcast_if_small(self.rows, self.bytes)
 
 
-def stage(rows: DataFrame, /, **measures: Column) -> Staged:
-    """Write the rows to the shared folder, where they outlive any executor, and free the shuffles that made them."""
+def stage(rows: DataFrame, source: Staged | None = None, /, **measures: Column) -> Staged:
+    """Write the rows to the shared folder, where they outlive any executor, and free the shuffles that made them.
+
+    The size of the ``source`` that they were made from, if given, limits the number of files.
+    """
+    rows = in_few_files(rows, source.bytes) if source else rows
     sizes = [_size(name, type_name) for name, type_name in rows.dtypes]
     row_bytes = F.expr(" + ".join([f"{_HASH_TABLE_ENTRY_BYTES}L", *sizes]))
     settings = rows.sparkSession.conf
@@ -84,9 +88,9 @@ def _join_facts(docs: DataFrame, facts: Staged) -> tuple[DataFrame, str]:
     return docs.join(packed, same, "left"), name
 
 
-def stage_counts(counts: DataFrame) -> Staged:
+def stage_counts(counts: DataFrame, source: Staged | None = None) -> Staged:
     """Stage a table that has one row per key and, in ``n``, the number of rows that the key has elsewhere."""
-    return stage(counts, total=F.sum("n"), largest=F.max("n"))
+    return stage(counts, source, total=F.sum("n"), largest=F.max("n"))
 
 
 def join_salted(
