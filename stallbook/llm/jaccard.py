@@ -39,13 +39,18 @@ _BUCKET_SHINGLES = 1_500_000
 _FEWEST_BUCKETS = 128
 _SHINGLES_PER_BLOCK_SET = 512
 _SEVERAL = 0
+_IS_CROWDED = "blocks > 1 AND other_blocks > 1"
 
 
-def similar_groups(docs: DataFrame, n: int = 5, min_percent: int = 75, block_sets: int = 512) -> DataFrame:
+def similar_groups(
+    docs: DataFrame, n: int = 5, min_percent: int = 75, count_links: bool = True, block_sets: int = 512
+) -> DataFrame:
     """Link documents whose sets of ``n``-word shingles have a Jaccard similarity of ``min_percent`` or more.
 
     Returns per row: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` (the smallest id that links reach),
-    ``n_links`` (the other rows that it links with) and ``is_first`` (the document that names the component).
+    ``is_linked``, ``is_first`` (the document that names the component) and, with ``count_links``, ``n_links`` (the
+    other rows that it links with). Counting costs as much as there are links between different sets, which in a
+    family of near copies is the square of its size. The components alone are just as exact and don't cost that.
 
     Words are split at ASCII white space, with A-Z lower-cased. A text of fewer than ``n`` words is one shingle,
     and a null or blank one links with nothing. Repeated rows link like any copies. A null id links too, but names
@@ -64,16 +69,15 @@ def similar_groups(docs: DataFrame, n: int = 5, min_percent: int = 75, block_set
         .where(f"100 * shared >= {min_percent} * size")
     )
     ordered = _ordered_sets(docs, stage(contenders.drop("size", "shared"), members), n, min_percent)
-    seats = _seats(_visits(ordered, min_percent), ordered.rows, block_sets)
-    found = seats.groupBy("low", "high").applyInArrow(
-        lambda tile: _join_tile(tile, min_percent), "set_id long, root long, links long"
-    )
-    return _per_document(members, sets, stage(found))
+    found = _links(ordered, min_percent, count_links, block_sets)
+    groups = _per_document(members, sets, found)
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One unchanged row for each component of ``similar_groups``: that with the smallest id. Wordless rows all stay."""
-    grouped = similar_groups(docs, **options).where("n_links > 0").groupBy(*IDENTITY, "is_first").count()
+    linked = similar_groups(docs, count_links=False, **options).where("is_linked")
+    grouped = linked.groupBy(*IDENTITY, "is_first").count()
     surplus = stage(grouped.where("NOT is_first OR count > 1"), repeated=F.count_if("is_first"))
     single = where_facts(docs, surplus, lambda found: found.isNull())
     if not surplus.measures["repeated"]:
@@ -172,6 +176,23 @@ def _ordered_sets(docs: DataFrame, contenders: Staged, n: int, min_percent: int)
     return stage(ordered.selectExpr("* EXCEPT (shared)", "shared.shingle AS shingles", "shared.n AS frequencies"), sets)
 
 
+def _links(ordered: Staged, min_percent: int, count_links: bool, block_sets: int) -> DataFrame:
+    """The findings of all tiles or, unless links are counted, of all that can still join two components."""
+
+    def compare(visits: Staged, meetings: Staged, every_tile: bool) -> DataFrame:
+        tiles = _seats(visits, meetings, ordered.rows, every_tile).groupBy("low", "high")
+        schema = "set_id long, root long, links long"
+        return stage(tiles.applyInArrow(lambda tile: _join_tile(tile, min_percent), schema)).rows
+
+    visits = _visits(ordered, min_percent)
+    meetings = _meetings(visits, block_sets)
+    found = compare(visits, meetings, every_tile=count_links)
+    if count_links or meetings.rows.where(_IS_CROWDED).isEmpty():
+        return found
+    rest = _unsettled(visits, meetings, _components(found), block_sets)
+    return found.union(compare(rest, _meetings(rest, block_sets), every_tile=True))
+
+
 def _visits(ordered: Staged, min_percent: int) -> Staged:
     """Give each set a ``home``, and list every ``other`` home, its own included, where it may have a link.
 
@@ -198,19 +219,47 @@ def _visits(ordered: Staged, min_percent: int) -> Staged:
     return stage(visits.where(may_link).select("set_id", "size", "home", "other").distinct(), ordered)
 
 
-def _seats(visits: Staged, ordered: DataFrame, block_sets: int) -> DataFrame:
-    """Cut both sides of each meeting of two homes into blocks, and seat every set at the tiles of its block."""
+def _meetings(visits: Staged, block_sets: int) -> Staged:
+    """Both sides of each meeting of two homes, with the number of ``blocks`` that each is cut into."""
     needed = F.ceil(F.greatest(F.count("*"), F.sum("size") / _SHINGLES_PER_BLOCK_SET) / block_sets)
     blocks = F.least(needed, F.count("*")).alias("blocks")
     sides = visits.rows.groupBy("home", "other").agg(F.count("*").alias("n"), blocks)
     facing = sides.selectExpr("other AS home", "home AS other", "blocks AS other_blocks")
-    meetings = stage_counts(sides.join(facing, ["home", "other"]).where("home <> other OR n > 1"), visits)
+    return stage_counts(sides.join(facing, ["home", "other"]).where("home <> other OR n > 1"), visits)
+
+
+def _unsettled(visits: Staged, meetings: Staged, components: DataFrame, block_sets: int) -> Staged:
+    """The visits that crowded meetings still need after every block has met the other side's first.
+
+    A component that fills a block by now becomes a home of its own, which meets all the others but not itself.
+    """
+    crowded = join_salted(visits.rows, meetings, ["home", "other"]).where(_IS_CROWDED).select(visits.rows.columns)
+    labelled = stage(crowded.join(components, "set_id", "left"), visits).rows
+    side = ["home", "other", "component"]
+    sizes = labelled.where("component IS NOT NULL").groupBy(side).agg(F.count("*").alias("n"))
+    families = stage_counts(sizes.where(F.col("n") >= block_sets), visits)
+    leftovers = meetings.rows.where(_IS_CROWDED).selectExpr("home", "other", "bigint(NULL) AS component")
+    facing = stage(families.rows.select(side).union(leftovers).toDF("other", "home", "other_family"), visits)
+    pending = (
+        join_salted(labelled.fillna(-1, ["component"]), families, side, "left")
+        .withColumn("family", F.expr("IF(n IS NULL, NULL, component)"))
+        .join(facing.for_join, ["home", "other"])
+        .where("(family = other_family) IS NOT TRUE")
+    )
+    homes = {"home": F.xxhash64("home", "other", "family"), "other": F.xxhash64("other", "home", "other_family")}
+    return stage(pending.withColumns(homes).select(visits.rows.columns), visits)
+
+
+def _seats(visits: Staged, meetings: Staged, ordered: DataFrame, every_tile: bool) -> DataFrame:
+    """Seat each set at every tile of its block, or only at those that have a first block on one side."""
+    last_tile = "other_blocks - 1" if every_tile else "IF(block = 0, other_blocks - 1, 0)"
     seated = (
         join_salted(visits.rows.drop("size"), meetings, ["home", "other"])
+        .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
         .join(ordered, "set_id")
-        .selectExpr("*", "explode(sequence(0L, other_blocks - 1)) AS other_block")
+        .selectExpr("*", f"explode(sequence(0L, {last_tile})) AS other_block")
     )
-    mine, theirs = "array(home, pmod(xxhash64(set_id), blocks))", "array(other, other_block)"
+    mine, theirs = "array(home, block)", "array(other, other_block)"
     return seated.selectExpr(
         *ordered.columns,
         f"least({mine}, {theirs}) AS low",
@@ -249,9 +298,12 @@ def _join_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     return pa.table({"set_id": set_ids, "root": set_ids[roots], "links": links}).filter(links > 0)
 
 
-def _per_document(members: Staged, sets: DataFrame, found: Staged) -> DataFrame:
-    components = connected_components(found.rows.select("set_id", "root")).toDF("set_id", "component")
-    linked = found.rows.groupBy("set_id").agg(F.sum("links").alias("links")).join(components, "set_id")
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.select("set_id", "root")).toDF("set_id", "component")
+
+
+def _per_document(members: Staged, sets: DataFrame, found: DataFrame) -> DataFrame:
+    linked = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(_components(found), "set_id")
     linked = stage(linked.join(sets.select("set_id", "first"), "set_id"), members)
     leaders = linked.rows.groupBy("component").agg(F.count("*").alias("n"), F.min("first").alias("leader"))
     led = join_salted(linked.rows, stage_counts(leaders, linked), ["component"]).select("set_id", "links", "leader")
@@ -266,5 +318,6 @@ def _per_document(members: Staged, sets: DataFrame, found: Staged) -> DataFrame:
         F.col("size").alias("n_shingles"),
         leader["doc_id"].alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.isnotnull("leader").alias("is_linked"),
         (leader == corpus_order()).alias("is_first"),
     )

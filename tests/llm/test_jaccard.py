@@ -8,6 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stallbook.llm import jaccard
 from stallbook.llm.jaccard import similar_groups
 from stallbook.llm.prefix_tree import PrefixTree
 from tests.llm.builders import LONG_TEXT, ODD_ROWS, documents, prose
@@ -56,7 +57,7 @@ def every_pair(rows) -> Counter:
     return Counter((rows[row][0], len(sets[row]), names[row], links[row]) for row in range(len(rows)))
 
 
-def test_families_chains_borderline_and_odd_documents_match_every_pair(as_if_huge):
+def families_chains_and_odd_documents() -> list[tuple]:
     draw, base, stream = random.Random(0), prose(1, 80).split(), [f"w{number}" for number in range(400)]
 
     def edited() -> str:
@@ -69,6 +70,24 @@ def test_families_chains_borderline_and_odd_documents_match_every_pair(as_if_hug
     texts += [" ".join(draw.choices("ab", k=draw.randint(1, 70))) for _ in range(60)]
     texts += [prose(seed, 40) for seed in range(10, 30)] + [f"{LONG_TEXT} and more"]
     draw.shuffle(texts)
-    rows = [*enumerate(texts), *ODD_ROWS, (None, " ".join(base))]
+    return [*enumerate(texts), *ODD_ROWS, (None, " ".join(base))]
+
+
+def test_links_and_components_match_every_pair(as_if_huge):
+    rows = families_chains_and_odd_documents()
     found = similar_groups(documents(as_if_huge, rows), block_sets=24).collect()
     assert Counter((row.doc_id, row.n_shingles, row.component_id, row.n_links) for row in found) == every_pair(rows)
+
+
+def test_components_alone_are_as_exact_and_do_not_compare_a_family_with_itself(spark, monkeypatch):
+    seats, seat = [], jaccard._seats
+    monkeypatch.setattr(jaccard, "_seats", lambda *arguments: seats.append(seat(*arguments)) or seats[-1])
+    # Each outlier links with one member of the family alone.
+    base = prose(7, 64)
+    family = [f"{base} a{number} b{number} c{number}" for number in range(960)]
+    outliers = [f"{member} {prose(number, 20, f'o{number} p q r s')}" for number, member in enumerate(family[:12])]
+    rows = families_chains_and_odd_documents() + list(enumerate(family + outliers, 1000))
+    found = similar_groups(documents(spark, rows), count_links=False, block_sets=24).collect()
+    expected = Counter(row[:3] for row in every_pair(rows).elements())
+    assert Counter((row.doc_id, row.n_shingles, row.component_id) for row in found) == expected
+    assert sum(wave.count() for wave in seats) < 6 * len(rows)
