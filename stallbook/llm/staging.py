@@ -4,13 +4,18 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.sources.scratch import broadcast_if_small, carry_over, in_few_files, is_small
 
 IDENTITY = ("doc_id", "text_hash")
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STAGING = {
+    # Nothing reads a shuffle again once its result is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the executor and its Python worker hold on to the memory of their largest batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _HASH_TABLE_ENTRY_BYTES = 48
 _SMALLEST_LANE = 100
 
@@ -47,16 +52,22 @@ def stage(rows: DataFrame, source: Staged | None = None, /, **measures: Column)
     rows = in_few_files(rows, source.bytes) if source else rows
     sizes = [_size(name, type_name) for name, type_name in rows.dtypes]
     row_bytes = F.expr(" + ".join([f"{_HASH_TABLE_ENTRY_BYTES}L", *sizes]))
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    before = _configure(rows.sparkSession, _WHILE_STAGING)
     try:
         stored, found = carry_over(rows, count=F.count("*"), bytes=F.sum(row_bytes), **measures)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        _configure(rows.sparkSession, before)
     return Staged(stored, found["count"], found["bytes"] or 0, found)
 
 
+def _configure(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Apply the settings and return the values that they replace."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    return before
+
+
 def _size(column: str, type_name: str) -> str:
     name = "`{}`".format(column.replace("`", "``"))
     if type_name == "array<bigint>":
