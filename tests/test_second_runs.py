@@ -42,7 +42,7 @@ def test_a_new_checkpoint_and_bounded_batches_lose_and_repeat_nothing(spark, war
     for landing, deliveries in {"old": [[order(1)]], "new": [[order(1), order(2)], [order(3)]]}.items():
         for rows in deliveries:
             frame(spark, *rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{landing}/{ORDERS.name}")
-        query = start(orders.TopSellers(), warehouse, f"{tmp_path}/{landing}", max_bytes="1")
+        query = start(orders.TopSellers(), warehouse, f"{tmp_path}/{landing}", max_bytes=1)
         query.awaitTermination()
         assert query.lastProgress.batchId == len(deliveries) - 1
     assert rows_of(warehouse.read(orders.SELLER_RANKING), "cantidad_ventas") == [(3,)]

@@ -50,10 +50,10 @@ def test_a_crash_before_or_after_a_batchs_commit_loses_and_repeats_nothing(
 def test_a_batch_is_worked_out_again_if_another_job_commits_first(spark, warehouse_of, monkeypatch):
     warehouse = warehouse_of(item(1))
 
-    def lose_the_race(*writes, marks):
+    def lose_the_race(*writes):
         monkeypatch.undo()
         Warehouse(spark, warehouse.root).commit(append(ITEMS, frame(spark, item(2))))
-        warehouse.commit(*writes, marks=marks)
+        warehouse.commit(*writes)
 
     warehouse.commit()
     monkeypatch.setattr(warehouse, "commit", lose_the_race)
