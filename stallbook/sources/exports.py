@@ -1,39 +1,38 @@
 """Typed scans of raw exports: one ``<table>.parquet`` file or folder per table."""
 
-from pyspark.errors import AnalysisException
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stallbook.functions.times import TIMESTAMP
-from stallbook.model.schema import Table
+from stallbook.model.schema import NOW, Table
+from stallbook.sources import files
 
 
-def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Scan a table with its declared schema.
+def read_export(spark: SparkSession, folder: str, table: Table, now: datetime | None = None) -> DataFrame:
+    """Scan a table with its declared schema. Its files may differ in their columns.
 
-    A column that the files omit takes its default, where "now" is the time at which the file was written, or else
-    null. A null in a file stays null, and so does a column that only some of the files omit.
+    A column that a file omits takes its default, or else null; a null in a file stays null. Times default to ``now``
+    or, without it, to the time at which the export was written, so that every scan gives the same rows.
     """
     path = f"{folder}/{table.name}.parquet"
-    rows = spark.read.schema(table.schema).parquet(path)
-    omitted = {field.name for field in table.fields if field.default is not None}
-    # One file's footer usually shows that nothing is omitted. Only otherwise are all of them read.
-    for every_file in (False, True):
-        if omitted:
-            omitted = _absent(spark, path, omitted, every_file)
-    if not omitted:
-        return rows
-    written = rows.withColumn("written_at", F.col("_metadata.file_modification_time").cast(TIMESTAMP))
-    return table.with_defaults(written.drop(*omitted), F.col("written_at")).select(table.columns)
-
-
-def _absent(spark: SparkSession, path: str, columns: set[str], every_file: bool) -> set[str]:
-    try:
-        return columns - {name.lower() for name in spark.read.parquet(path, mergeSchema=every_file).columns}
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return set()
-        raise
+    schema = schema_with_defaults(table, now or files.modified_at(spark, path) or datetime.now())
+    return spark.read.schema(schema).parquet(path)
+
+
+def schema_with_defaults(table: Table, now: datetime) -> StructType:
+    """The declared schema, with the values that Spark's reader gives to the columns that a file lacks.
+
+    This is how Spark itself reads files written before an ``ADD COLUMN ... DEFAULT``. Each task decides by the footer
+    that it has open anyway, so no file is inspected beforehand and filters still reach the scan.
+    """
+    schema = StructType.fromDDL(table.schema)
+    for column, declared in zip(schema, table.fields):
+        if declared.default is NOW:
+            column.metadata = {"EXISTS_DEFAULT": f"TIMESTAMP_NTZ '{now.isoformat()}'"}
+        elif declared.default is not None:
+            column.metadata = {"EXISTS_DEFAULT": repr(declared.default)}
+    return schema
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small-file operations on whichever file system a path names (HDFS, an object store or a local disk)."""
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime | None:
+    """When the file or folder last changed, in local time; None if there is none."""
+    file_system, located = _locate(spark, path)
+    found = file_system.globStatus(located)
+    return datetime.fromtimestamp(found[0].getModificationTime() / 1000) if found else None
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _locate(spark, file)
