@@ -27,7 +27,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=f"default: {default}")
         return
-    is_required = kind is date and default is not None and parameter.name not in _PRESENT
+    is_required = kind in _PARSERS and default is not None and parameter.name not in _PRESENT
     parser.add_argument(
         flag,
         type=_PARSERS.get(kind, kind),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.model.schema import Field, Table, daily_table, text
-from stallbook.operators.keyed import thinned
+from stallbook.operators.keyed import join_summary, thinned
 from stallbook.sources.warehouse import Warehouse, Write, append
 
 
@@ -49,4 +49,4 @@ def newer_than_logged(changes: DataFrame, logged: DataFrame, keys: Sequence[str]
     """The changes that come after all logged ones of their key, so that a repeated or late one undoes nothing."""
     applied = logged.groupBy(*keys).agg(F.max(F.struct(*version)).alias("applied"))
     is_newer = F.isnull("applied") | (F.struct(*version) > F.col("applied"))
-    return changes.join(applied, list(keys), "left").where(is_newer).drop("applied")
+    return join_summary(changes, applied, keys).where(is_newer).drop("applied")

@@ -27,3 +27,9 @@ def close_day(
     book_live_purchases(warehouse, run_time)
     place_purchases(warehouse, requests, run_time)
     populate_snapshot(warehouse, business_date, run_time)
+    warehouse.commit(marks={f"closed/{business_date}": True})
+
+
+def is_closed(warehouse: Warehouse, business_date: date) -> bool:
+    """Whether a close of the day has ever run to its end. That never keeps ``close_day`` from running again."""
+    return warehouse.mark(f"closed/{business_date}", False)

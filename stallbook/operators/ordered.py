@@ -88,6 +88,16 @@ def running_total(value: Column) -> Scan:
     )
 
 
+def running_max(value: Column) -> Scan:
+    """The greatest value from the group's first row through this one."""
+    return Scan(
+        within=lambda window: F.max(value).over(window.rowsBetween(Window.unboundedPreceding, 0)),
+        summarize=lambda position: F.max(value),
+        carry=lambda summary, window: F.max(summary).over(_earlier(window)),
+        resume=F.greatest,
+    )
+
+
 def group_total(value: Column) -> Scan:
     """The sum of a non-null value over the whole group."""
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)

@@ -13,7 +13,9 @@ from stallbook.sources.warehouse import Warehouse, is_warehouse, read_tables
 HISTORY_START = date(2025, 9, 1)
 HISTORY_END = date(2025, 9, 14)
 WEEK_START = date(2025, 9, 15)
+MIDWEEK = date(2025, 9, 18)
 WEEK_END = date(2025, 9, 21)
+EARLY_RUN_TIME = datetime(2025, 9, 21, 12)
 RUN_DATE = date(2025, 9, 22)
 RUN_TIME = datetime(2025, 9, 22)
 

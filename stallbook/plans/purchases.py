@@ -5,13 +5,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions.times import moment
 from stallbook.jobs.bookkeeping import logged_for
-from stallbook.jobs.close import close_day
+from stallbook.jobs.close import close_day, is_closed
 from stallbook.jobs.purchases import PURCHASE_DECISIONS, place_purchases
 from stallbook.model.tables import CUSTOMERS, ITEM_REPORTS, ITEMS, ORDERS, PURCHASE_REQUESTS, SNAPSHOTS
 from stallbook.operators import purchases
 from stallbook.operators.keyed import flag_known
-from stallbook.plans.context import RUN_TIME, WEEK_END, open_warehouse, read_table
+from stallbook.plans.context import EARLY_RUN_TIME, RUN_TIME, WEEK_END, open_warehouse, read_table
 from stallbook.sources.warehouse import Warehouse, read_tables
 
 
@@ -99,3 +100,40 @@ def nightly_close(
     )
     snapshot = warehouse.read(SNAPSHOTS, [(business_date,)])
     return flag_known(closing, "item_id", snapshot.select("item_id"), "in_snapshot")
+
+
+def reprocess_closed_day(
+    spark: SparkSession,
+    data_dir: str,
+    business_date: date = WEEK_END,
+    first_run_time: datetime = EARLY_RUN_TIME,
+    run_time: datetime = RUN_TIME,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Close a day again with the messages that came after its first close, and tell what each close sold per listing.
+
+    The first close covers what was received before ``first_run_time``. It is made here unless the warehouse has closed
+    the day already. Old reports restore no stock, old requests keep their outcome, and the snapshot is corrected.
+    """
+    warehouse, was_early = open_warehouse(spark, data_dir, warehouse_dir), F.col("received_at") < moment(first_run_time)
+    reports, requests = read_tables(spark, data_dir, ITEM_REPORTS, PURCHASE_REQUESTS)
+    if not is_closed(warehouse, business_date):
+        close_day(warehouse, reports.where(was_early), requests.where(was_early), business_date, first_run_time)
+    close_day(warehouse, reports, requests, business_date, run_time)
+    measures = {
+        "first_orders": F.count_if(was_early),
+        "late_orders": F.count_if(~was_early),
+        "units_sold": F.sum("quantity"),
+    }
+    accepted = _logged_decisions(warehouse, requests).where(purchases.ACCEPTED)
+    sales = accepted.groupBy("item_id").agg(*(measure.alias(name) for name, measure in measures.items()))
+    snapshot = warehouse.read(SNAPSHOTS, [(business_date,)]).selectExpr(
+        "item_id", *(f"{name} AS snapshot_{name}" for name in ("price", "status", "created_at"))
+    )
+    return (
+        warehouse.read(ITEMS)
+        .select("item_id", "price", "currency", "status", "stock_quantity")
+        .join(sales, "item_id", "left")
+        .fillna(0, list(measures))
+        .join(snapshot, "item_id", "left")
+    )

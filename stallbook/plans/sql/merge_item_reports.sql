@@ -1,12 +1,5 @@
 WITH winners AS (
-    SELECT DISTINCT ON (item_id) *
-    FROM item_report
-    WHERE item_id IS NOT NULL AND price >= 0 AND coalesce(stock_quantity, 0) >= 0
-        AND length(rtrim(title, ' ')) <= 255 AND length(rtrim(currency, ' ')) <= 3
-        AND (status IS NULL OR status IN ('DRAFT', 'ACTIVE', 'INACTIVE', 'SOLD_OUT', 'DELETED'))
-        AND seller_id IN (SELECT customer_id FROM customer_account)
-        AND category_id IN (SELECT category_id FROM category)
-    ORDER BY reported_at DESC, report_id DESC
+    SELECT DISTINCT ON (item_id) * FROM (${valid_reports}) ORDER BY reported_at DESC, report_id DESC
 )
 SELECT item_id, seller_id, category_id, left(title, 255) AS title, price, left(currency, 3) AS currency, stock_quantity,
        status, if(is_stored, created_at, TIMESTAMP '2025-09-22') AS created_at, TIMESTAMP '2025-09-22' AS updated_at,

@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.jobs.listings import APPLIED_REPORTS
-from stallbook.jobs.purchases import LIVE_DECISIONS
+from stallbook.jobs.purchases import LIVE_DECISIONS, PURCHASE_DECISIONS
 from stallbook.jobs.signups import SIGNUP_DECISIONS
-from stallbook.model.tables import ITEMS
-from stallbook.operators.keyed import latest
+from stallbook.model.tables import ITEMS, ORDERS
+from stallbook.operators.keyed import join_summary, latest, thinned
 from stallbook.operators.listings import REPORT_ORDER
+from stallbook.operators.purchases import ACCEPTED
 from stallbook.operators.sellers import MOBILE_PHONES, SALES_MEASURES, TOP_SELLERS
 from stallbook.plans.context import RUN_TIME, open_warehouse
 from stallbook.sources.warehouse import Warehouse, read_tables
@@ -38,6 +39,25 @@ def stream_purchases(
     return decisions.select("request_id", "item_id", "outcome", "stock_after", "unit_price", "currency")
 
 
+def stream_order_placement(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    batches: int = BATCHES,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Place orders and apply listing reports as they arrive; return each request with its order and closing listing."""
+    warehouse = _streamed(purchases.OrderPlacement(run_time), spark, data_dir, batches, warehouse_dir)
+    decisions = warehouse.read(PURCHASE_DECISIONS)
+    accepted = decisions.where(ACCEPTED).select("request_id", "order_number")
+    placed = thinned(warehouse.read(ORDERS), accepted, "order_number").join(accepted, "order_number")
+    answered = decisions.select("request_id", "item_id", "outcome", "stock_after").join(
+        placed.select("request_id", "order_id", "unit_price", "currency", "final_price"), "request_id", "left"
+    )
+    closing = warehouse.read(ITEMS).selectExpr("item_id", "stock_quantity AS closing_stock", "status AS closing_status")
+    return join_summary(answered, closing, "item_id").select(*answered.columns, "closing_stock", "closing_status")
+
+
 def stream_hourly_demand(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streaming jobs on purchase requests: decisions, hourly demand, shopping sessions and stale quotes."""
+"""Streaming jobs on purchase requests: decisions, orders, hourly demand, shopping sessions and stale quotes."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import MONEY
 from stallbook.functions.times import TIMESTAMP, floor_minutes
 from stallbook.jobs.bookkeeping import unseen
-from stallbook.jobs.purchases import LIVE_DECISIONS, book_live_purchases, settle
+from stallbook.jobs.purchases import LIVE_DECISIONS, book_live_purchases, settle, trading_writes
 from stallbook.model.schema import daily_table, fields
 from stallbook.model.tables import ITEM_REPORTS, ITEMS, PURCHASE_REQUESTS
 from stallbook.operators import shopping
@@ -76,6 +76,27 @@ class PurchaseDecisions(StreamJob):
         book_live_purchases(warehouse, self.run_time)
 
 
+@dataclass
+class OrderPlacement(StreamJob):
+    """Run the shop: requests become orders and take stock, while reports restock, reprice and add listings.
+
+    Each micro-batch commits its orders, listings and refusals together. The job shares its logs with the nightly close,
+    so a message may be given to both. Rows are stamped with ``run_time`` or, by default, the time of their micro-batch.
+    """
+
+    run_time: datetime | None = None
+
+    name = "order_placement"
+    feeds = (PURCHASE_REQUESTS, ITEM_REPORTS)
+
+    def select(self, requests: DataFrame, reports: DataFrame) -> DataFrame:
+        return union_all([requests, reports])
+
+    def writes(self, warehouse: Warehouse, batch: DataFrame) -> Sequence[Write]:
+        requests, reports = (batch.where(F.isnotnull(feed.key)).select(feed.columns) for feed in self.feeds)
+        return trading_writes(warehouse, requests, reports, self.run_time or datetime.now())
+
+
 class HourlyDemand(StreamJob):
     """Count requests and units per hour and category. A late request still counts in its own hour."""
 

@@ -31,7 +31,11 @@ def test_every_stream_takes_in_a_second_feed_that_repeats_the_first(spark, table
         root = str(tmp_path / name)
         Warehouse(spark, root, exports=chaos_dir).commit()
         QUERIES[name](spark, first_feed, batches=1, warehouse_dir=root)
-        assert_matches_sql(QUERIES[name](spark, chaos_dir, batches=1, warehouse_dir=root), chaos_dir, plain_sql(name))
+        result = QUERIES[name](spark, chaos_dir, batches=1, warehouse_dir=root)
+        if sql := plain_sql(name):
+            assert_matches_sql(result, chaos_dir, sql)
+        else:
+            assert_matches_sql(result.drop("order_id"), chaos_dir, plain_sql(f"{name}_without_ids"))
 
     with ThreadPoolExecutor() as pool:
         list(pool.map(check, [name for name in QUERIES if name.startswith("stream_")]))
