@@ -1,4 +1,4 @@
-"""Loading raw rows into the warehouse so that every declared constraint holds."""
+"""Loading raw rows into the warehouse, under the declared constraints or as they are."""
 
 from pyspark.sql import DataFrame
 
@@ -6,7 +6,7 @@ from stallbook.jobs.extracts import paid_sales_after_insert
 from stallbook.model.rules import parents_of
 from stallbook.model.schema import Table, fields
 from stallbook.model.tables import ADDRESSES, CATEGORIES, CUSTOMERS, ITEMS, ORDERS, PHONES, SNAPSHOTS, STORED_TABLES
-from stallbook.operators.keyed import union_all
+from stallbook.operators.keyed import thinned, union_all
 from stallbook.operators.validation import Tables, key_losers, screen
 from stallbook.sources.scratch import in_parallel, materialize
 from stallbook.sources.warehouse import Warehouse, Write, append, replace
@@ -43,6 +43,19 @@ def load_tables(warehouse: Warehouse, raw: Tables) -> None:
         warehouse.commit(*(write for writes in in_parallel(warehouse.spark, screened, stage) for write in writes))
 
 
+def load_unchecked(warehouse: Warehouse, raw: Tables) -> None:
+    """Add rows with distinct ids as they are, valid or not, in one commit with what they add to the paid sales.
+
+    A row whose id is already stored is skipped, so a rerun loads nothing twice.
+    """
+    writes = []
+    for table, rows in raw.items():
+        stored_ids = thinned(warehouse.read(table).select(table.key), rows, table.key)
+        fresh = rows.join(stored_ids, table.key, "left_anti")
+        writes += [append(table, fresh), *(paid_sales_after_insert(warehouse, fresh) if table is ORDERS else [])]
+    warehouse.commit(*writes)
+
+
 def load_report(warehouse: Warehouse) -> DataFrame:
     """Per table, the rows that it holds and those that the last load refused, by kind of reason."""
     counts = []

@@ -139,7 +139,7 @@ ORDERS = Table(
     sort_by=("status", "seller_id"),
     changing=(
         *("status", "payment_status", "shipping_status", "quantity", "discount", "taxes", "shipping_cost"),
-        *("updated_at", "updated_by"),
+        *("buyer_id", "seller_id", "delivered_at", "updated_at", "updated_by"),
     ),
 )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.functions.logic import all_labels
+from stallbook.functions.logic import all_labels, differs, first_label
 from stallbook.functions.money import ORDER_VALUE, amounts_overflow, final_price, order_value, revenue, total_amount
 from stallbook.functions.text import or_unknown
 from stallbook.operators import hierarchy
@@ -39,6 +39,22 @@ def sale_rows(orders: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def compare_sales(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each sale in either version of the extract, as it last stood, and as ``change_type`` what became of it."""
+    sale = F.struct("anio", "mes", "seller_id", "item_id", "quantity", "currency", "final_price")
+    old, new = before.select("order_id", sale.alias("old")), after.select("order_id", sale.alias("new"))
+    changes = {
+        "added": F.isnull("old"),
+        "removed": F.isnull("new"),
+        "changed": differs("old.quantity", "new.quantity") | differs("old.final_price", "new.final_price"),
+    }
+    return (
+        old.join(new, "order_id", "full")
+        .withColumn("sale", F.coalesce("new", "old"))
+        .select("order_id", "sale.*", first_label(changes, otherwise="kept").alias("change_type"))
+    )
+
+
 def month_summary(orders: DataFrame) -> DataFrame:
     """What each ``order_month`` of the partitioned order table holds."""
     return orders.groupBy("order_month").agg(

@@ -3,12 +3,16 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stallbook.functions.times import moment
 from stallbook.jobs import signups as signup_jobs
+from stallbook.jobs.accounts import MERGED_ACCOUNTS, merge_duplicate_accounts
 from stallbook.jobs.bookkeeping import logged_for
 from stallbook.model.tables import ADDRESSES, CUSTOMERS, ITEMS, ORDERS, PHONES, SIGNUPS
-from stallbook.operators import customers, signups
+from stallbook.operators import accounts, customers, signups
 from stallbook.plans.context import RUN_TIME, open_warehouse, read_table
+from stallbook.sources.scratch import materialize_for_join
 from stallbook.sources.warehouse import read_tables
 
 
@@ -23,6 +27,17 @@ def register_signups(
     return decisions.selectExpr("signup_id", "outcome", "customer_id", *details)
 
 
+def merge_duplicate_customers(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Merge the accounts that share a national id, and tell what each surviving account has afterwards."""
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    merge_duplicate_accounts(warehouse, run_time)
+    merged = warehouse.read(MERGED_ACCOUNTS).where(F.col("merged_at") == moment(run_time))
+    survivors = materialize_for_join(merged.groupBy("survivor_id").count().toDF("customer_id", "accounts_removed"))
+    return accounts.holdings(survivors, {table: warehouse.read(table) for table in (ADDRESSES, PHONES, ITEMS, ORDERS)})
+
+
 def unpack_signup_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses and phones on registration forms as rows, showing where the primary flag was defaulted."""
     return signups.unpack_contacts(read_table(spark, data_dir, SIGNUPS))

@@ -59,6 +59,14 @@ def category_paths(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return located.select("category_id", "root_id", "level", "path")
 
 
+def move_category_branches(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Move active branches out from under deactivated categories, which stay for history, and return the new tree."""
+    tree = listing_jobs.move_category_branches(open_warehouse(spark, data_dir, warehouse_dir), run_time)
+    return tree.select("category_id", "parent_id", "moved", "level", "path", "updated_at")
+
+
 def category_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ancestor and descendant pair of the tree, so that one join finds all above or below a category."""
     return hierarchy.closure(read_table(spark, data_dir, CATEGORIES))

@@ -1,11 +1,20 @@
 """Layouts, extracts and reports of the order table."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stallbook.functions.logic import any_true
+from stallbook.functions.times import moment
 from stallbook.jobs import extracts
+from stallbook.jobs.load import load_unchecked
+from stallbook.jobs.updates import apply_field_updates
 from stallbook.model.tables import FIELD_UPDATES, ITEMS, ORDERS, SNAPSHOTS
 from stallbook.operators import baskets, orders, updates
-from stallbook.plans.context import open_warehouse, read_table
+from stallbook.operators.keyed import union_all
+from stallbook.plans.context import HISTORY_START, MIDWEEK, RUN_TIME, open_warehouse, read_table
+from stallbook.sources.exports import read_export
 from stallbook.sources.warehouse import read_tables, replace
 
 
@@ -37,6 +46,51 @@ def refresh_paid_sales(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return changes.drop("item_id", "currency", "order_value")
 
 
+def sync_orders_and_paid_sales(
+    spark: SparkSession,
+    data_dir: str,
+    new_orders_from: date = HISTORY_START,
+    late_updates_from: date = MIDWEEK,
+    run_time: datetime = RUN_TIME,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Keep the orders and their paid-sales extract in step through loads and updates, and tell how each sale changed.
+
+    Both tables start from the orders that are undated or older than ``new_orders_from``. Three deliveries follow, each
+    one commit to both: the other orders, the updates received before ``late_updates_from``, and the remaining updates.
+    """
+    warehouse = open_warehouse(spark, None, warehouse_dir)
+    all_orders, feed = read_tables(spark, data_dir, ORDERS, FIELD_UPDATES)
+    is_new = any_true(F.col("created_at") >= moment(new_orders_from))
+    is_late = any_true(F.col("received_at") >= moment(late_updates_from))
+    load_unchecked(warehouse, {ORDERS: all_orders.where(~is_new)})
+    starting = extracts.stored_paid_sales(warehouse)
+    load_unchecked(warehouse, {ORDERS: all_orders.where(is_new)})
+    for delivery in (feed.where(~is_late), feed.where(is_late)):
+        apply_field_updates(warehouse, delivery, [ORDERS], run_time)
+    return orders.compare_sales(starting, warehouse.read(extracts.PAID_SALES))
+
+
+def load_listings_and_orders(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load listing and order files as they are, defaulting the columns that each file lacks, and return those columns.
+
+    No row is refused and a null in a file stays null. Rows that are already stored are left alone.
+    """
+    warehouse = open_warehouse(spark, None, warehouse_dir)
+    raw = {table: read_export(spark, data_dir, table, run_time) for table in (ITEMS, ORDERS)}
+    load_unchecked(warehouse, raw)
+    loaded = union_all(
+        warehouse.read(table).selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS row_id", "*")
+        for table in raw
+    )
+    return loaded.select(
+        *("table_name", "row_id", "status", "stock_quantity", "discount", "taxes", "shipping_cost", "final_price"),
+        *("payment_status", "shipping_status", "payment_method", "created_at", "updated_at"),
+    )
+
+
 def order_state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and buyers by year and by order, payment and shipping status, with every subtotal."""
     return orders.state_rollup(read_table(spark, data_dir, ORDERS))
