@@ -4,7 +4,8 @@
 2. A set with too many shingles that no other text has can't link, and drops out. That is most of a corpus.
 3. The others are put in one global order, by frequency. Linked sets must share one of their rarest shingles.
 4. Sets that do are brought together in tiles of bounded size. In each, one side is stored in a prefix tree and
-   the other walks it. A tile returns one row per set, never pairs.
+   the other walks it. A tile returns one row per set, never pairs. In a large family, the sets whose overlap with
+   its common text already proves their links are not compared with each other.
 5. Connected components join the tiles' findings.
 
 Shingles and texts are compared by 64-bit hashes, and whole sets by 128-bit ones.
@@ -49,8 +50,8 @@ def similar_groups(
 
     Returns per row: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` (the smallest id that links reach),
     ``is_linked``, ``is_first`` (the document that names the component) and, with ``count_links``, ``n_links`` (the
-    other rows that it links with). Counting costs as much as there are links between different sets, which in a
-    family of near copies is the square of its size. The components alone are just as exact and don't cost that.
+    other rows that it links with). Counting is linear in the members of a family that stay close to its common
+    text, but each looser member is compared with all. The components alone are just as exact and don't cost that.
 
     Words are split at ASCII white space, with A-Z lower-cased. A text of fewer than ``n`` words is one shingle,
     and a null or blank one links with nothing. Repeated rows link like any copies. A null id links too, but names
@@ -177,7 +178,7 @@ def _ordered_sets(docs: DataFrame, contenders: Staged, n: int, min_percent: int)
 
 
 def _links(ordered: Staged, min_percent: int, count_links: bool, block_sets: int) -> DataFrame:
-    """The findings of all tiles or, unless links are counted, of all that can still join two components."""
+    """Every set's links or, unless they are counted, enough of them to join up the components."""
 
     def compare(visits: Staged, meetings: Staged, every_tile: bool) -> DataFrame:
         tiles = _seats(visits, meetings, ordered.rows, every_tile).groupBy("low", "high")
@@ -186,10 +187,14 @@ def _links(ordered: Staged, min_percent: int, count_links: bool, block_sets: int
 
     visits = _visits(ordered, min_percent)
     meetings = _meetings(visits, block_sets)
-    found = compare(visits, meetings, every_tile=count_links)
-    if count_links or meetings.rows.where(_IS_CROWDED).isEmpty():
-        return found
-    rest = _unsettled(visits, meetings, _components(found), block_sets)
+    if meetings.rows.where(_IS_CROWDED).isEmpty():
+        return compare(visits, meetings, every_tile=True)
+    if count_links:
+        cores = _cores(visits, meetings, ordered, min_percent)
+        found, rest = _core_links(cores), _around_cores(visits, meetings, cores)
+    else:
+        found = compare(visits, meetings, every_tile=False)
+        rest = _unsettled(visits, meetings, _components(found), block_sets)
     return found.union(compare(rest, _meetings(rest, block_sets), every_tile=True))
 
 
@@ -224,10 +229,59 @@ def _meetings(visits: Staged, block_sets: int) -> Staged:
     needed = F.ceil(F.greatest(F.count("*"), F.sum("size") / _SHINGLES_PER_BLOCK_SET) / block_sets)
     blocks = F.least(needed, F.count("*")).alias("blocks")
     sides = visits.rows.groupBy("home", "other").agg(F.count("*").alias("n"), blocks)
-    facing = sides.selectExpr("other AS home", "home AS other", "blocks AS other_blocks")
+    facing = sides.selectExpr("other AS home", "home AS other", "n AS other_n", "blocks AS other_blocks")
     return stage_counts(sides.join(facing, ["home", "other"]).where("home <> other OR n > 1"), visits)
 
 
+def _cores(visits: Staged, meetings: Staged, ordered: Staged, min_percent: int) -> Staged:
+    """The visitors of each crowded meeting that are so close to its common text that any two of them link.
+
+    The common text is the shingles that most visitors have, so it is shorter than two average sets. Two sets overlap
+    in at least what each has of it, less its size. A member of the core brings its own half of the overlap needed.
+    """
+    meeting = ["low", "high"]
+    crowded = join_salted(visits.rows, meetings, ["home", "other"]).where(_IS_CROWDED)
+    visitors = crowded.selectExpr(
+        "set_id",
+        "home",
+        "other",
+        "least(home, other) AS low",
+        "greatest(home, other) AS high",
+        "IF(home = other, n, n + other_n) AS n",
+    ).join(ordered.rows.drop("frequencies"), "set_id")
+    holders = visitors.select(*meeting, "n", F.explode("shingles").alias("shingle")).groupBy(*meeting, "n", "shingle")
+    texts = holders.count().where("2 * count > n").groupBy(*meeting, "n").agg(F.collect_list("shingle").alias("common"))
+    twice_brought = "2L * size(array_intersect(shingles, common)) - size(common)"
+    close = join_salted(visitors.drop("n"), stage_counts(texts, visits), meeting).where(
+        f"({twice_brought}) * {100 + min_percent} >= {2 * min_percent} * size"
+    )
+    return stage(close.select("set_id", "copies", "home", "other"), ordered)
+
+
+def _core_links(cores: Staged) -> DataFrame:
+    """What the tiles between two facing cores would find, worked out from their totals."""
+    sides = cores.rows.groupBy("home", "other").agg(
+        F.count("*").alias("n"), F.sum("copies").alias("total"), F.min("set_id").alias("lowest")
+    )
+    facing = sides.selectExpr("other AS home", "home AS other", "total AS other_total", "lowest AS other_lowest")
+    met = join_salted(cores.rows, stage_counts(sides.join(facing, ["home", "other"]), cores), ["home", "other"])
+    links = "other_total - IF(home = other, copies, 0) AS links"
+    return met.selectExpr("set_id", "least(lowest, other_lowest) AS root", links).where("links > 0")
+
+
+def _around_cores(visits: Staged, meetings: Staged, cores: Staged) -> Staged:
+    """The visits that remain when each core becomes a home of its own, which doesn't meet the core that it faces."""
+    members = cores.for_join.selectExpr("set_id", "home", "other", "true AS in_core")
+    pending = (
+        join_salted(visits.rows, meetings, ["home", "other"])
+        .join(members, ["set_id", "home", "other"], "left")
+        .fillna(False, ["in_core"])
+        .selectExpr("*", f"explode(IF({_IS_CROWDED} AND NOT in_core, array(false, true), array(false))) AS to_core")
+    )
+    homes = {"home": F.xxhash64("home", "other", "in_core"), "other": F.xxhash64("other", "home", "to_core")}
+    return stage(pending.withColumns(homes).select(visits.rows.columns), visits)
+
+
 def _unsettled(visits: Staged, meetings: Staged, components: DataFrame, block_sets: int) -> Staged:
     """The visits that crowded meetings still need after every block has met the other side's first.
 

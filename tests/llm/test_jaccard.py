@@ -5,12 +5,14 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stallbook.llm import jaccard
 from stallbook.llm.jaccard import similar_groups
 from stallbook.llm.prefix_tree import PrefixTree
+from stallbook.llm.staging import stage
 from tests.llm.builders import LONG_TEXT, ODD_ROWS, documents, prose
 
 
@@ -50,9 +52,10 @@ def every_pair(rows) -> Counter:
         common = len(sets[a] & sets[b])
         if common and 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
             links.update((a, b))
-            merged = groups[a] | groups[b]
-            for row in merged:
-                groups[row] = merged
+            if groups[a] is not groups[b]:
+                merged = groups[a] | groups[b]
+                for row in merged:
+                    groups[row] = merged
     names = [min((rows[row][0] for row in group if rows[row][0] is not None), default=None) for group in groups]
     return Counter((rows[row][0], len(sets[row]), names[row], links[row]) for row in range(len(rows)))
 
@@ -79,15 +82,49 @@ def test_links_and_components_match_every_pair(as_if_huge):
     assert Counter((row.doc_id, row.n_shingles, row.component_id, row.n_links) for row in found) == every_pair(rows)
 
 
-def test_components_alone_are_as_exact_and_do_not_compare_a_family_with_itself(spark, monkeypatch):
-    seats, seat = [], jaccard._seats
-    monkeypatch.setattr(jaccard, "_seats", lambda *arguments: seats.append(seat(*arguments)) or seats[-1])
-    # Each outlier links with one member of the family alone.
+@pytest.fixture
+def seats(monkeypatch):
+    """Count the times that a set has been sent to a tile."""
+    waves, seat = [], jaccard._seats
+    monkeypatch.setattr(jaccard, "_seats", lambda *arguments: waves.append(seat(*arguments)) or waves[-1])
+    return lambda: sum(wave.count() for wave in waves)
+
+
+def family_with_outliers() -> list[tuple]:
+    """Near copies that all link, and a few texts that each link with one of them alone."""
     base = prose(7, 64)
     family = [f"{base} a{number} b{number} c{number}" for number in range(960)]
     outliers = [f"{member} {prose(number, 20, f'o{number} p q r s')}" for number, member in enumerate(family[:12])]
-    rows = families_chains_and_odd_documents() + list(enumerate(family + outliers, 1000))
+    return list(enumerate(family + outliers, 1000))
+
+
+def test_components_alone_are_as_exact_and_do_not_compare_a_family_with_itself(spark, seats):
+    rows = families_chains_and_odd_documents() + family_with_outliers()
     found = similar_groups(documents(spark, rows), count_links=False, block_sets=24).collect()
     expected = Counter(row[:3] for row in every_pair(rows).elements())
     assert Counter((row.doc_id, row.n_shingles, row.component_id) for row in found) == expected
-    assert sum(wave.count() for wave in seats) < 6 * len(rows)
+    assert seats() < 6 * len(rows)
+
+
+def test_the_links_of_a_close_family_are_counted_without_comparing_it_with_itself(spark, seats):
+    rows = family_with_outliers()
+    # Ten more words leave two texts exactly at the threshold, and eleven just below it.
+    tails = [" ".join(f"{own}{words}-{at}" for at in range(words)) for words in (10, 11) for own in "uv"]
+    borderline = [f"{prose(7, 64)} {tail}" for tail in tails]
+    rows += [*enumerate(borderline, 3000), *rows[:3], (None, rows[5][1])]
+    found = similar_groups(documents(spark, rows), block_sets=24).collect()
+    assert Counter((row.doc_id, row.n_shingles, row.component_id, row.n_links) for row in found) == every_pair(rows)
+    assert seats() < 3 * len(rows)
+
+
+def test_a_branching_family_that_is_spread_over_several_homes_has_each_link_counted_once(spark, monkeypatch):
+    scattered = ("set_id", "size", "pmod(xxhash64(set_id), 3) AS home", "explode(sequence(0L, 2L)) AS other")
+    monkeypatch.setattr(jaccard, "_visits", lambda ordered, _: stage(ordered.rows.selectExpr(*scattered)))
+    base = prose(8, 100)
+    endings = [prose(seed, words, "ba du fi go") for seed, words in ((1, 14), (2, 16), (3, 30))]
+    texts = [f"{base} {ending} own{number}" for ending in endings for number in range(40)]
+    texts += [f"{base.split(maxsplit=cut)[-1]} own{number}" for cut in (3, 7, 12) for number in range(40)]
+    random.Random(1).shuffle(texts)
+    rows = list(enumerate(texts + texts[:20]))
+    found = similar_groups(documents(spark, rows), block_sets=8).collect()
+    assert Counter((row.doc_id, row.n_shingles, row.component_id, row.n_links) for row in found) == every_pair(rows)
