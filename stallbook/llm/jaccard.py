@@ -171,7 +171,7 @@ def _ordered_sets(docs: DataFrame, contenders: Staged, n: int, min_percent: int)
     ordered = (
         join_salted(postings, frequencies, ["shingle"])
         .groupBy("set_id", "copies", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+        .agg(F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("shared"))
         .where(f"100L * size(shared) >= {min_percent} * size")
     )
     return stage(ordered.selectExpr("* EXCEPT (shared)", "shared.shingle AS shingles", "shared.n AS frequencies"), sets)

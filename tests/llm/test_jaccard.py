@@ -82,6 +82,13 @@ def test_links_and_components_match_every_pair(as_if_huge):
     assert Counter((row.doc_id, row.n_shingles, row.component_id, row.n_links) for row in found) == every_pair(rows)
 
 
+def test_repeating_a_row_does_not_add_to_its_overlap_with_others(spark):
+    # The two texts share 32 of their 48 shingles.
+    rows = 2 * [(first, " ".join(f"w{first + at}" for at in range(44))) for first in (0, 8)]
+    found = similar_groups(documents(spark, rows)).select("doc_id", "component_id", "n_links").collect()
+    assert sorted(found) == [(0, 0, 1), (0, 0, 1), (8, 8, 1), (8, 8, 1)]
+
+
 @pytest.fixture
 def seats(monkeypatch):
     """Count the times that a set has been sent to a tile."""
