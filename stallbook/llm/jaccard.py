@@ -40,6 +40,9 @@ _BUCKET_SHINGLES = 1_500_000
 _FEWEST_BUCKETS = 128
 _SHINGLES_PER_BLOCK_SET = 512
 _SEVERAL = 0
+# A rank has 9 bits for the class of frequency, and room for the serial numbers of two million partitions.
+_CLASSES_PER_DOUBLING = 8
+_SERIAL_BITS = 54
 _IS_CROWDED = "blocks > 1 AND other_blocks > 1"
 
 
@@ -69,7 +72,7 @@ def similar_groups(
         .join(_shared_shingles(texts, n, members.measures["shingles"] or 0), "text_hash")
         .where(f"100 * shared >= {min_percent} * size")
     )
-    ordered = _ordered_sets(docs, stage(contenders.drop("size", "shared"), members), n, min_percent)
+    ordered = _ordered_sets(docs, stage(contenders.drop("shared"), members), n, min_percent)
     found = _links(ordered, min_percent, count_links, block_sets)
     groups = _per_document(members, sets, found)
     return groups if count_links else groups.drop("n_links")
@@ -154,27 +157,29 @@ def _sharing(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _ordered_sets(docs: DataFrame, contenders: Staged, n: int, min_percent: int) -> Staged:
-    """Each set's ``shingles`` that other contenders have too, rarest first, with their ``frequencies``."""
+    """Each set's ``shingles`` that other contenders have too, rarest first.
+
+    From here on a shingle is its rank: its class of frequency above a serial number. That one integer gives the
+    global order and, unlike a hash, compresses in every later shuffle.
+    """
 
     def shingle(batch: pa.RecordBatch) -> pa.RecordBatch:
         values, bounds = distinct(_shingles(batch, n))
         shingles = pa.ListArray.from_arrays(bounds, values.view(np.int64))
-        return pa.record_batch({"set_id": batch["set_id"], "copies": batch["copies"], "shingles": shingles})
+        return pa.record_batch({"set_id": batch["set_id"], "shingles": shingles})
 
-    chosen = with_facts(
-        docs.select("doc_id", "text"), contenders, lambda found: {"set_id": found["set_id"], "copies": found["copies"]}
-    )
-    sets = map_texts(chosen.where("set_id IS NOT NULL"), shingle, "set_id long, copies long, shingles array<long>")
-    sets = stage(sets.withColumn("size", F.size("shingles").cast("long")))
-    postings = sets.rows.selectExpr("set_id", "copies", "size", "explode(shingles) AS shingle")
-    frequencies = stage_counts(postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), sets)
+    chosen = with_facts(docs.select("doc_id", "text"), contenders, lambda found: {"set_id": found["set_id"]})
+    sets = stage(map_texts(chosen.where("set_id IS NOT NULL"), shingle, "set_id long, shingles array<long>"))
+    postings = sets.rows.selectExpr("set_id", "explode(shingles) AS shingle")
+    frequencies = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    rank = F.shiftleft(F.floor(_CLASSES_PER_DOUBLING * F.log2("n")), _SERIAL_BITS) + F.monotonically_increasing_id()
     ordered = (
-        join_salted(postings, frequencies, ["shingle"])
-        .groupBy("set_id", "copies", "size")
-        .agg(F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("shared"))
-        .where(f"100L * size(shared) >= {min_percent} * size")
+        join_salted(postings, stage_counts(frequencies.withColumn("rank", rank), sets), ["shingle"])
+        .groupBy("set_id")
+        .agg(F.sort_array(F.collect_set("rank")).alias("shingles"))
+        .join(contenders.for_join.select("set_id", "copies", "size"), "set_id")
     )
-    return stage(ordered.selectExpr("* EXCEPT (shared)", "shared.shingle AS shingles", "shared.n AS frequencies"), sets)
+    return stage(ordered.where(f"100L * size(shingles) >= {min_percent} * size"), sets)
 
 
 def _links(ordered: Staged, min_percent: int, count_links: bool, block_sets: int) -> DataFrame:
@@ -248,7 +253,7 @@ def _cores(visits: Staged, meetings: Staged, ordered: Staged, min_percent: int)
         "least(home, other) AS low",
         "greatest(home, other) AS high",
         "IF(home = other, n, n + other_n) AS n",
-    ).join(ordered.rows.drop("frequencies"), "set_id")
+    ).join(ordered.rows, "set_id")
     holders = visitors.select(*meeting, "n", F.explode("shingles").alias("shingle")).groupBy(*meeting, "n", "shingle")
     texts = holders.count().where("2 * count > n").groupBy(*meeting, "n").agg(F.collect_list("shingle").alias("common"))
     twice_brought = "2L * size(array_intersect(shingles, common)) - size(common)"
@@ -328,15 +333,12 @@ def _join_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     tile = tile.sort_by("set_id")
     set_ids, sizes, copies = (tile[name].to_numpy() for name in ("set_id", "size", "copies"))
     stored, probes = (np.flatnonzero(tile[name].to_numpy()) for name in ("is_stored", "is_probe"))
-    shingles, frequencies = (pc.list_flatten(tile[name]).to_numpy() for name in ("shingles", "frequencies"))
     bounds = bounds_of(pc.list_value_length(tile["shingles"]).to_numpy())
 
     # The tree reads the global order backwards, so that sets share the path of their commonest shingles.
-    _, examples, numbers = np.unique(shingles, return_index=True, return_inverse=True)
-    ranks = np.empty(len(examples), np.int64)
-    ranks[np.argsort(frequencies[examples], kind="stable")] = np.arange(len(examples))[::-1]
-    paths = [path[::-1] for path in np.split(ranks[numbers], bounds[1:-1])]
-    tree = PrefixTree(len(ranks))
+    vocabulary, numbers = np.unique(-pc.list_flatten(tile["shingles"]).to_numpy(), return_inverse=True)
+    paths = [path[::-1] for path in np.split(numbers, bounds[1:-1])]
+    tree = PrefixTree(len(vocabulary))
     for member in stored.tolist():
         tree.insert(member, paths[member], int(sizes[member]))
 
