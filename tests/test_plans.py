@@ -5,14 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stallbook.jobs import deletes as delete_jobs
+from stallbook.jobs.bookkeeping import unseen
+from stallbook.jobs.purchases import REJECTED_PURCHASES
+from stallbook.jobs.updates import apply_field_updates
 from stallbook.model.tables import CUSTOMERS, DELETE_REQUESTS, ITEMS, ORDERS, PURCHASE_REQUESTS, STORED_TABLES
 from stallbook.operators import deletes, purchases, validation
 from stallbook.operators.filters import created_in
 from stallbook.operators.keyed import join_summary, thinned
 from stallbook.plans import sellers
 from stallbook.sources.scratch import BROADCAST_SETTING, materialize, materialize_for_join
-from stallbook.sources.warehouse import read_tables, replace
-from tests.builders import LONG_AGO, order
+from stallbook.sources.warehouse import Warehouse, append, read_tables, replace
+from tests.builders import LONG_AGO, customer, deletion, frame, order, request, update
+from tests.comparison import rows_of
 
 
 @pytest.fixture
@@ -104,6 +109,43 @@ def test_orders_are_thinned_to_the_requested_ids_before_a_hard_delete_shuffles_t
     assert ["sieve_bits" in steps for steps in steps_before_shuffle(plan, "buyer_id")] == [True]
 
 
+def test_amended_orders_are_thinned_too_and_block_only_their_present_parties(
+    without_auto_broadcast, tables, tmp_path, plan_of, monkeypatch
+):
+    session, plans, measure = without_auto_broadcast, [], delete_jobs.measure_for_join
+
+    def recorded(rows, **measures):
+        plans.append(plan_of(rows, "simple"))
+        return measure(rows, **measures)
+
+    monkeypatch.setattr(delete_jobs, "measure_for_join", recorded)
+    market = tables(*map(customer, range(1, 7)), order(1, buyer_id=1, seller_id=2), order(2, buyer_id=4, seller_id=5))
+    warehouse = Warehouse(session, str(tmp_path), exports=market)
+    warehouse.commit(*warehouse.amend(ORDERS, frame(session, order(1, buyer_id=3, seller_id=2)), [(0,)]))
+    requests = frame(session, *(deletion(number, "HARD_DELETE", customer_id=number) for number in range(1, 7)))
+    outcomes = dict(rows_of(delete_jobs.hard_delete(warehouse, requests, CUSTOMERS), "row_id", "outcome"))
+    assert outcomes == {1: "deleted", 2: "blocked", 3: "blocked", 4: "blocked", 5: "blocked", 6: "deleted"}
+    assert ["sieve_bits" in steps for steps in steps_before_shuffle(plans[0], "buyer_id")] == [True, True]
+
+
+def test_a_batch_of_updates_searches_the_orders_once(spark, warehouse_of, monkeypatch):
+    warehouse, searched = warehouse_of(order(1, quantity=1), order(2, quantity=1)), []
+    lookup = warehouse.lookup
+    monkeypatch.setattr(warehouse, "lookup", lambda table, batch: searched.append(table) or lookup(table, batch))
+    apply_field_updates(warehouse, frame(spark, update(1, "quantity", "3", order_id=2)), [ORDERS])
+    assert rows_of(warehouse.read(ORDERS), "order_id", "quantity") == [(1, 1), (2, 3)]
+    assert searched == [ORDERS]
+
+
+def test_messages_are_not_shuffled_to_drop_those_that_were_logged(without_auto_broadcast, tmp_path, plan_of):
+    warehouse = Warehouse(without_auto_broadcast, str(tmp_path))
+    messages = frame(without_auto_broadcast, request(1), request(2))
+    warehouse.commit(append(REJECTED_PURCHASES, messages.where("request_id = 1").withColumn("reason", F.lit("any"))))
+    fresh = unseen(warehouse, REJECTED_PURCHASES, messages)
+    assert "hashpartitioning" not in plan_of(fresh, "simple")
+    assert rows_of(fresh, "request_id") == [(2,)]
+
+
 def test_stored_numbers_users_and_listings_are_thinned_before_purchases_shuffle_them(stored, plan_of):
     requests = materialize(stored[PURCHASE_REQUESTS])
     plan = plan_of(purchases.checked_offers(requests, stored[ITEMS], stored[CUSTOMERS], stored[ORDERS]), "simple")
