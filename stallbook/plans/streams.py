@@ -8,7 +8,7 @@ from stallbook.jobs.listings import APPLIED_REPORTS
 from stallbook.jobs.purchases import LIVE_DECISIONS, PURCHASE_DECISIONS
 from stallbook.jobs.signups import SIGNUP_DECISIONS
 from stallbook.model.tables import ITEMS, ORDERS
-from stallbook.operators.keyed import join_summary, latest, thinned
+from stallbook.operators.keyed import join_summary, latest, thinned, union_all
 from stallbook.operators.listings import REPORT_ORDER
 from stallbook.operators.purchases import ACCEPTED
 from stallbook.operators.sellers import MOBILE_PHONES, SALES_MEASURES, TOP_SELLERS
@@ -49,11 +49,12 @@ def stream_order_placement(
     """Place orders and apply listing reports as they arrive; return each request with its order and closing listing."""
     warehouse = _streamed(purchases.OrderPlacement(run_time), spark, data_dir, batches, warehouse_dir)
     decisions = warehouse.read(PURCHASE_DECISIONS)
-    accepted = decisions.where(ACCEPTED).select("request_id", "order_number")
-    placed = thinned(warehouse.read(ORDERS), accepted, "order_number").join(accepted, "order_number")
-    answered = decisions.select("request_id", "item_id", "outcome", "stock_after").join(
-        placed.select("request_id", "order_id", "unit_price", "currency", "final_price"), "request_id", "left"
-    )
+    decided = ("request_id", "item_id", "outcome", "stock_after")
+    ordered = ("order_id", "unit_price", "currency", "final_price")
+    accepted = decisions.where(ACCEPTED).select(*decided, "order_number")
+    stored = thinned(warehouse.read(ORDERS), accepted, "order_number").select("order_number", *ordered)
+    placed = accepted.join(stored, "order_number", "left").select(*decided, *ordered)
+    answered = union_all([placed, decisions.where(f"NOT {ACCEPTED}").select(*decided)])
     closing = warehouse.read(ITEMS).selectExpr("item_id", "stock_quantity AS closing_stock", "status AS closing_status")
     return join_summary(answered, closing, "item_id").select(*answered.columns, "closing_stock", "closing_status")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.jobs import deletes as delete_jobs
 from stallbook.jobs.bookkeeping import unseen
-from stallbook.jobs.purchases import REJECTED_PURCHASES
+from stallbook.jobs.purchases import REJECTED_PURCHASES, place_purchases
 from stallbook.jobs.updates import apply_field_updates
 from stallbook.model.tables import CUSTOMERS, DELETE_REQUESTS, ITEMS, ORDERS, PURCHASE_REQUESTS, STORED_TABLES
 from stallbook.operators import deletes, purchases, validation
@@ -16,7 +16,7 @@ from stallbook.operators.keyed import join_summary, thinned
 from stallbook.plans import sellers
 from stallbook.sources.scratch import BROADCAST_SETTING, materialize, materialize_for_join
 from stallbook.sources.warehouse import Warehouse, append, read_tables, replace
-from tests.builders import LONG_AGO, customer, deletion, frame, order, request, update
+from tests.builders import LONG_AGO, customer, deletion, frame, item, order, report, request, update
 from tests.comparison import rows_of
 
 
@@ -153,6 +153,33 @@ def test_stored_numbers_users_and_listings_are_thinned_before_purchases_shuffle_
         assert ["sieve_bits" in steps for steps in steps_before_shuffle(plan, column)] == [True]
 
 
+def test_requests_for_an_ordinary_listing_meet_report_listing_and_stock_after_one_shuffle(
+    without_auto_broadcast, plan_of
+):
+    session = without_auto_broadcast
+    requests = frame(session, request(1, quantity=5), request(2), request(4)).withColumn("is_eligible", F.lit(True))
+    reports, items = frame(session, report(3, stock_quantity=2)), frame(session, item(1))
+    decisions = purchases.decide_on_arrival(requests, reports, items)
+    plan = plan_of(decisions, "simple")
+    assert all(step in plan for step in ("Window", "SortMergeJoin", "MapInArrow"))
+    # One exchange is that of the messages, the other that of the listings.
+    assert plan.count("Exchange") == 2
+    assert rows_of(decisions, "request_id", "outcome", "stock_after") == [
+        (1, "accepted", 0),
+        (2, "item_not_active", 0),
+        (4, "accepted", 1),
+    ]
+
+
+def test_new_orders_are_not_shuffled_again_once_they_are_numbered(spark, warehouse_of, plan_of, monkeypatch):
+    warehouse, written = warehouse_of(customer(1), customer(2), item(1)), {}
+    write = warehouse._write_folder
+    monkeypatch.setattr(warehouse, "_write_folder", lambda table, rows: write(table, written.setdefault(table, rows)))
+    place_purchases(warehouse, frame(spark, request(1), request(2)))
+    assert plan_of(written[ORDERS], "simple").count("Exchange") == 1
+    assert rows_of(warehouse.read(ORDERS), "order_number") == [("R-1",), ("R-2",)]
+
+
 def test_thinning_keeps_every_match_and_little_else(spark):
     kept = {row.id for row in thinned(spark.range(200_000), spark.range(0, 200_000, 100), "id").collect()}
     assert kept >= set(range(0, 200_000, 100)) and len(kept) < 2020
